@@ -1,0 +1,5 @@
+-- Holds when the topic is taken in one batch, so that no day is closed before its last message.
+SELECT location_id, app_id, provider, ad_id, ad_type, data_source, event, pt, count(imei) AS count
+FROM messages
+WHERE event_time <= arrived_at + INTERVAL 1 HOUR
+GROUP BY ALL

@@ -1,0 +1,44 @@
+"""Running totals for figures that a stream yields as changes per batch."""
+
+from __future__ import annotations
+
+from collections.abc import Collection
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from adtally.sinks.parquet_tables import ParquetStore
+from adtally.sinks.tables import Layout
+from adtally.streaming.runner import StreamSettings
+
+
+def state_store(spark: SparkSession, settings: StreamSettings) -> ParquetStore:
+    """Tables that are part of a job's state. They lie in its checkpoint, and so come and go with it."""
+    return ParquetStore(spark, f"{settings.checkpoint}/tables")
+
+
+class RunningTotals:
+    """Sums per key to which each batch is added exactly once.
+
+    Adding is not safe to repeat, so the name of the batch is stored together with the new sums. Outputs
+    are then given absolute values, which they can take any number of times. Columns named as ``absolute``
+    arrive as rising totals already and are only carried along.
+    """
+
+    def __init__(
+        self, spark: SparkSession, settings: StreamSettings, layout: Layout, absolute: Collection[str] = ()
+    ) -> None:
+        self._table = state_store(spark, settings).table(layout)
+        self._keys = list(layout.keys)
+        self._combine = {name: F.max if name in absolute else F.sum for name in layout.values}
+
+    def add(self, changes: DataFrame, batch: str) -> DataFrame:
+        """The totals of the keys that this batch changed. ``changes`` is read more than once."""
+        if self._table.note("batch") != batch:
+            both = self._table.lookup(changes.select(self._keys)).unionByName(changes)
+            totals = both.groupBy(self._keys).agg(*(f(name).alias(name) for name, f in self._combine.items()))
+            self._table.upsert(totals, {"batch": batch})
+        else:
+            # The stream's own state only advances when the replayed batch is computed.
+            changes.count()
+        return self._table.last_upsert()
