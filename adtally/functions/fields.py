@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+from functools import reduce
+from operator import and_
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -16,6 +19,11 @@ def app_or_default() -> Column:
     return F.coalesce("app_id", F.lit(DEFAULT_APP)).alias("app_id")
 
 
+def filled(*names: str) -> Column:
+    """Whether none of the fields is null. Unlike ``dropna``, this condition reaches the Parquet reader."""
+    return reduce(and_, map(F.isnotnull, names))
+
+
 def non_empty(name: str) -> Column:
     """The field, or null where it is empty text."""
     return F.when(F.col(name) != "", F.col(name))

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from datetime import date, timedelta
+from datetime import UTC, date, datetime, timedelta
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -15,16 +15,21 @@ MICROS_PER_SECOND = 1_000_000
 _DATE = r"\d{4}-\d\d-\d\d"
 _CLOCK = r"[ T]\d\d:\d\d:\d\d(?:\.\d+)?"
 _OFFSET = r"(?:Z|[+-]\d\d:\d\d)"
+_USUAL_LENGTH = len("yyyy-MM-dd HH:mm:ss")
+_USUAL_FIRST_COLON = len("yyyy-MM-dd HH:")
 
 
 def read_time(text: Column | str) -> Column:
     """The instant written as ``yyyy-MM-dd[ HH:mm:ss[.fraction][offset]]``, UTC by default, else null.
 
     The form is checked first, because a bare cast takes ``1709`` for a year and ``10:00:00`` for today.
+    Nearly all times are in whole seconds without an offset; those are told by their shape, which is cheaper.
     """
     trimmed = F.trim(text)
+    is_usual = (F.octet_length(text) == _USUAL_LENGTH) & (F.instr(text, ":") == _USUAL_FIRST_COLON)
     with_offset = (
-        F.when(trimmed.rlike(rf"^{_DATE}{_CLOCK}\z"), F.concat(trimmed, F.lit("Z")))
+        F.when(is_usual, F.concat(text, F.lit("Z")))
+        .when(trimmed.rlike(rf"^{_DATE}{_CLOCK}\z"), F.concat(trimmed, F.lit("Z")))
         .when(trimmed.rlike(rf"^{_DATE}{_CLOCK}{_OFFSET}\z"), trimmed)
         .when(trimmed.rlike(rf"^{_DATE}\z"), F.concat(trimmed, F.lit(" 00:00:00Z")))
     )
@@ -45,6 +50,11 @@ def utc_date(instant: Column | str) -> Column:
     return F.date_from_unix_date(time_slot(instant, DAY).cast("int"))
 
 
+def day_start(day: Column) -> Column:
+    """The instant at which a UTC date begins."""
+    return F.timestamp_seconds(F.unix_date(day).cast("bigint") * DAY)
+
+
 def utc_day(instant: Column | str) -> Column:
     """The day key of an instant: its UTC date as ``yyyy-MM-dd`` text."""
     return utc_date(instant).cast("string")
@@ -68,6 +78,10 @@ def parse_day(text: str) -> date:
     return day
 
 
+def current_day() -> str:
+    return datetime.now(UTC).date().isoformat()
+
+
 def shift_day(day: str, days: int) -> str:
     return (parse_day(day) + timedelta(days)).isoformat()
 

@@ -106,10 +106,17 @@ def wide_counts(log: DataFrame) -> DataFrame:
     return counted.groupBy(*counter_keys()).agg(*counter_sums())
 
 
-def long_counts(counters: DataFrame, name: str) -> DataFrame:
-    """One row per written counter, with its ``event`` code and its value as ``name``."""
-    by_code = counters.withColumnsRenamed(COUNTERS)
-    return by_code.unpivot(list(COUNTER_KEYS), list(COUNTED_EVENTS), "event", name).dropna(subset=name)
+def side_by_side(left: DataFrame, right: DataFrame, names: tuple[str, str]) -> DataFrame:
+    """One row per key and ``event`` code that either counter table has a count for, with both counts."""
+    left, right = (
+        table.select(*COUNTER_KEYS, F.array(*COUNTERS).alias(name)) for table, name in zip((left, right), names)
+    )
+    return (
+        left.join(right, list(COUNTER_KEYS), "full")
+        .select("*", F.posexplode(F.lit(list(COUNTED_EVENTS))).alias("place", "event"))
+        .select(*COUNTER_KEYS, "event", *(F.get(name, "place").alias(name) for name in names))
+        .dropna(how="all", subset=list(names))
+    )
 
 
 class CounterTables:

@@ -8,6 +8,7 @@ from fractions import Fraction
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from adtally.functions.fields import filled
 from adtally.operators.joins import join_null_safe
 
 _DIGIT_BITS = 18
@@ -25,7 +26,7 @@ def exact_quantiles(
     position is chosen, and the next 18 bits are counted within that cell only. If the values fit in
     ``value_bits``, no task orders more than 2^18 rows of a group; if not, the result is still exact.
     """
-    histogram = histogram.dropna(subset=value)
+    histogram = histogram.where(filled(value))
     wanted = F.array(
         *(
             F.struct(F.lit(name).alias("_name"), F.lit(s.numerator).alias("_num"), F.lit(s.denominator).alias("_den"))

@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from adtally.functions.fields import app_or_default
+from adtally.functions.fields import app_or_default, filled
 from adtally.functions.times import day_range, read_day
 
 PAIR = ("imei", "app_id")
@@ -22,9 +22,9 @@ def visits(log: DataFrame) -> DataFrame:
 
 def user_days(log: DataFrame, network: bool = False) -> DataFrame:
     """Distinct user, app and calendar ``day``, from the rows with a user and a valid day key."""
-    rows = visits(log).dropna(subset="imei")
+    rows = visits(log).where(filled("imei"))
     distinct = (with_network(rows) if network else rows).distinct()
-    return distinct.select(*PAIR, read_day("pt").alias("day")).dropna(subset="day")
+    return distinct.select(*PAIR, read_day("pt").alias("day")).where(filled("day"))
 
 
 def with_network(rows: DataFrame) -> DataFrame:

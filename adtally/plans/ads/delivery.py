@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from adtally.folders import materialize
-from adtally.functions.fields import app_or_default, count_event, is_event
+from adtally.functions.fields import app_or_default, count_event, filled, is_event
 from adtally.functions.times import DAY, plus_seconds
 from adtally.operators.columns import timed
 from adtally.operators.running import SlicedWindow, with_running
@@ -21,7 +21,7 @@ def top_ads(log: DataFrame, places: int = TOP_ADS) -> DataFrame:
     """Each app's most clicked ads per day; of two with equal clicks, the one that was shown less is ahead."""
     app_day = ["app_id", "pt"]
     clicked = (
-        log.dropna(subset=["imei", "ad_id", "pt"])
+        log.where(filled("imei", "ad_id", "pt"))
         .where(is_event(IMPRESSION, CLICK))
         .groupBy(app_or_default(), "pt", "ad_id")
         .agg(count_event(IMPRESSION).alias("impressions"), count_event(CLICK).alias("clicks"))
@@ -41,7 +41,7 @@ def reach_and_frequency(log: DataFrame) -> DataFrame:
     first_day = F.min("pt").over(Window.partitionBy("ad_id", "imei"))
     so_far = Window.partitionBy("ad_id").orderBy("pt")
     return (
-        log.dropna(subset=["imei", "ad_id", "pt"])
+        log.where(filled("imei", "ad_id", "pt"))
         .where(is_event(IMPRESSION))
         .groupBy("ad_id", "imei", "pt")
         .count()

@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from adtally.folders import materialize
-from adtally.functions.fields import app_or_default, is_event, nulls_last
+from adtally.functions.fields import app_or_default, filled, is_event, nulls_last
 from adtally.functions.times import DAY, MINUTE, time_slot
 from adtally.operators.columns import timed
 from adtally.operators.quantiles import exact_quantiles
@@ -82,7 +82,7 @@ def install_delays(log: DataFrame) -> DataFrame:
     installs = events.where(is_event(INSTALL)).groupBy(*keys).agg(F.min("at").alias("installed_at"))
     matched = asof_join(installs, events.where(is_event(CLICK)).drop("event"), keys, "installed_at", "at")
     delay = F.unix_seconds("installed_at") - F.unix_seconds("at")
-    return matched.dropna(subset="at").select(*keys, delay.alias("delay"))
+    return matched.where(filled("at")).select(*keys, delay.alias("delay"))
 
 
 def delay_distribution(delays: DataFrame) -> DataFrame:

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from adtally.folders import materialize
-from adtally.functions.fields import count_event, is_event
+from adtally.functions.fields import count_event, filled, is_event
 from adtally.operators.columns import timed
 from adtally.operators.markov import removal_effects
 from adtally.operators.running import SlicedWindow, with_previous
@@ -60,7 +60,7 @@ def adjusted_click_rates(
     Rates and factors are fitted in turn, each to match its own clicks given the other.
     """
     cells = (
-        log.dropna(subset=["imei", "ad_id", "location_id"])
+        log.where(filled("imei", "ad_id", "location_id"))
         .where(is_event(IMPRESSION, CLICK))
         .groupBy("ad_id", "location_id")
         .agg(count_event(IMPRESSION).alias("impressions"), count_event(CLICK).alias("clicks"))

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from adtally.functions.fields import app_or_default, is_event, price, usable_uuid
+from adtally.functions.fields import app_or_default, filled, is_event, price, usable_uuid
 from adtally.functions.times import day_range, read_day, shift_day
 from adtally.schema import CLICK, IMPRESSION, INSTALL
 from adtally.sources.dataset import LAST_ARCHIVED_DAY, Dataset
@@ -24,7 +24,7 @@ def monthly_settlement(log: DataFrame) -> DataFrame:
     billed = (
         log.where(is_event(*BILLED_EVENTS))
         .withColumns({"uuid": usable_uuid(), "day": read_day("pt")})
-        .dropna(subset="day")
+        .where(filled("day"))
         .groupBy("uuid", "provider", app_or_default(), "event", "value", F.when(~has_id, F.col("day")))
         .agg(F.min("day").alias("day"), F.when(has_id, 1).otherwise(F.count("*")).alias("events"))
     )
@@ -52,7 +52,7 @@ def traffic_anomalies(log: DataFrame, first_day: str, last_day: str) -> DataFram
     )
     # Days outside the calendar become one null day, which keeps a provider who is silent throughout it.
     return (
-        log.dropna(subset=["imei", "provider"])
+        log.where(filled("imei", "provider"))
         .where(is_event(IMPRESSION))
         .groupBy("provider", F.when(F.col("pt").isin(calendar), F.col("pt")).alias("pt"))
         .count()

@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from adtally.folders import materialize
+from adtally.functions.fields import filled
 from adtally.operators.users import PAIR, scope, user_days
 from adtally.sources.dataset import Dataset
 
@@ -43,7 +44,7 @@ def rolling_users(log: DataFrame) -> DataFrame:
 
 def users_cube(log: DataFrame, attributes: Sequence[str]) -> DataFrame:
     """New and active users per day and subset of the attributes. ``rolled_up`` has a bit for each one left out."""
-    seen = log.dropna(subset=["imei", "pt"]).select("imei", "pt", *attributes).distinct()
+    seen = log.where(filled("imei", "pt")).select("imei", "pt", *attributes).distinct()
     seen = materialize(seen, "user-attributes")
     # Joining on the day as well spreads a very large imei over as many tasks as it has days.
     debuts = seen.groupBy("imei").agg(F.min("pt").alias("pt"), F.lit(True).alias("is_new"))

@@ -10,14 +10,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from adtally.folders import materialize
-from adtally.functions.fields import app_or_default
+from adtally.functions.fields import app_or_default, filled
 from adtally.operators.overlap import overlapping_pairs, shared_memberships
 from adtally.sources.dataset import Dataset
 
 
 def audience_overlap(log: DataFrame, min_shared: int = 2) -> DataFrame:
     """Each pair of apps with at least ``min_shared`` common users, their audiences and the Jaccard index."""
-    users = log.dropna(subset="imei").select(app_or_default().alias("member"), F.col("imei").alias("group"))
+    users = log.where(filled("imei")).select(app_or_default().alias("member"), F.col("imei").alias("group"))
     memberships = materialize(users.distinct(), "app-users")
     audiences = materialize(memberships.groupBy("member").count(), "audiences")
     return (

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from adtally.folders import materialize
 from adtally.functions.times import between_days
-from adtally.operators.counts import ALL_TARGETS, COUNTER_KEYS, CP, CounterTables, long_counts, wide_counts
+from adtally.operators.counts import ALL_TARGETS, COUNTER_KEYS, CP, CounterTables, side_by_side, wide_counts
 from adtally.sinks.tables import Store
 from adtally.sources.dataset import LAST_ARCHIVED_DAY, Dataset
 from adtally.workspace import Workspace
@@ -29,12 +29,8 @@ def counter_differences(log: DataFrame, counters: DataFrame, first_day: str, las
         .when(stored < archived, "low")
         .otherwise("high")
     )
-    return (
-        long_counts(counters.where(audited), "stored_count")
-        .join(long_counts(wide_counts(log.where(audited)), "archive_count"), [*COUNTER_KEYS, "event"], "full")
-        .where(~stored.eqNullSafe(archived))
-        .withColumn("status", status)
-    )
+    both = side_by_side(counters.where(audited), wide_counts(log.where(audited)), ("stored_count", "archive_count"))
+    return both.where(~stored.eqNullSafe(archived)).withColumn("status", status)
 
 
 def counts_repair_from_archive(

@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from adtally.folders import materialize
-from adtally.functions.fields import app_or_default, has_own_imei, is_event
+from adtally.functions.fields import app_or_default, filled, has_own_imei, is_event
 from adtally.functions.times import MINUTE, time_slot
 from adtally.operators.columns import timed
 from adtally.operators.running import asof_join
@@ -62,7 +62,7 @@ def warning_signs(log: DataFrame) -> DataFrame:
     return (
         reduce(DataFrame.union, signs)
         .unpivot(["sign", "hits", "trials"], ["user", "app"], *_ENTITY)
-        .dropna(subset="entity_id")
+        .where(filled("entity_id"))
         .groupBy(*_ENTITY, "sign")
         .agg(F.sum("hits").alias("hits"), F.sum("trials").alias("trials"))
     )

@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from adtally.folders import materialize
+from adtally.functions.fields import filled
 from adtally.functions.times import read_day, shift_day
 from adtally.plans.models.evaluation import train_and_score
 from adtally.sources.dataset import Dataset
@@ -28,7 +29,7 @@ def users_at_cuts(log: DataFrame, cuts: Sequence[str]) -> DataFrame:
     is_recent = ago.between(0, ACTIVE_DAYS - 1)
     idle_days = F.min(F.when(is_recent, ago))
     return (
-        log.dropna(subset="imei")
+        log.where(filled("imei"))
         .where(F.col("pt").between(shift_day(min(cuts), 1 - ACTIVE_DAYS), shift_day(max(cuts), HORIZON_DAYS)))
         .groupBy("imei", "pt")
         .count()
@@ -43,7 +44,7 @@ def users_at_cuts(log: DataFrame, cuts: Sequence[str]) -> DataFrame:
             F.bool_or(ago.between(HORIZON_DAYS, ACTIVE_DAYS - 1)).alias("was_seen_earlier"),
             (~F.bool_or(ago.between(-HORIZON_DAYS, -1))).cast("double").alias("label"),
         )
-        .dropna(subset="idle_days")
+        .where(filled("idle_days"))
     )
 
 

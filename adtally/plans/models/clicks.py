@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from adtally.folders import materialize
-from adtally.functions.fields import count_event, is_event
+from adtally.functions.fields import count_event, filled, is_event
 from adtally.functions.times import between_days, read_day
 from adtally.plans.models.evaluation import train_and_score
 from adtally.schema import CLICK, IMPRESSION
@@ -26,11 +26,11 @@ _MAX_HASH_BITS = 22
 def click_cases(log: DataFrame) -> DataFrame:
     """One row per day, user, app, placement and ad that was shown, with ``label`` 1 if it was also clicked."""
     return (
-        log.dropna(subset=list(CASE))
+        log.where(filled(*CASE))
         .where(is_event(IMPRESSION, CLICK) & read_day("pt").isNotNull())
         .groupBy(*CASE)
         .agg(F.log(count_event(IMPRESSION)).alias("exposure"), F.bool_or(is_event(CLICK)).cast("double").alias("label"))
-        .dropna(subset="exposure")
+        .where(filled("exposure"))
     )
 
 

@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from adtally.folders import materialize
+from adtally.functions.fields import filled
 from adtally.functions.times import day_range, shift_day
 from adtally.operators.users import visits
 from adtally.plans.models.evaluation import report_metrics
@@ -37,7 +38,7 @@ def forecast_active_users(log: DataFrame, first_day: str) -> DataFrame:
     apps = (
         visits(log)
         .where(F.col("pt").isin(calendar))
-        .dropna(subset="imei")
+        .where(filled("imei"))
         .distinct()
         .groupBy("app_id")
         .agg(F.array(*(F.count_if(F.col("pt") == day) for day in calendar)).alias("series"))

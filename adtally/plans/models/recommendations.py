@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from adtally.folders import materialize
-from adtally.functions.fields import app_or_default, is_event
+from adtally.functions.fields import app_or_default, filled, is_event
 from adtally.functions.times import read_day
 from adtally.operators.joins import join_null_safe
 from adtally.operators.running import SlicedWindow, with_running
@@ -83,7 +83,7 @@ def hit_rates(training: DataFrame, held_out: DataFrame, **lists: DataFrame) -> d
 
 def recommend_ads(log: DataFrame, first_held_out_day: str, work: Workspace) -> DataFrame:
     """Store recommendations learnt from earlier clicks, and report their hit rate beside that of popularity."""
-    clicks = log.dropna(subset=_CLICKED).where(is_event(CLICK) & read_day("pt").isNotNull())
+    clicks = log.where(filled(*_CLICKED)).where(is_event(CLICK) & read_day("pt").isNotNull())
     is_training = (F.col("pt") < first_held_out_day).alias("is_training")
     clicks = materialize(clicks.select(*_CLICKED, "app_id", is_training).distinct(), "clicks")
     training, held_out = clicks.where("is_training"), clicks.where("NOT is_training")

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from adtally.folders import materialize
-from adtally.functions.fields import app_or_default, count_event
+from adtally.functions.fields import app_or_default, count_event, filled
 from adtally.schema import CLICK, IMPRESSION, INSTALL, local_rows
 from adtally.sinks.parquet_tables import ParquetStore
 from adtally.sinks.tables import Layout
@@ -32,7 +32,7 @@ SEGMENT_CENTRES = Layout(
 def user_activity(log: DataFrame) -> DataFrame:
     """The five measures of each user."""
     return (
-        log.dropna(subset="imei")
+        log.where(filled("imei"))
         .groupBy("imei", app_or_default(), "pt")
         .agg(*(count_event(code).alias(name) for name, code in _EVENTS.items()))
         .groupBy("imei")

@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from adtally.folders import materialize
-from adtally.functions.fields import handset_millis, non_empty
+from adtally.functions.fields import filled, handset_millis, non_empty
 from adtally.functions.times import read_time
 from adtally.operators.joins import join_null_safe
 from adtally.operators.quantiles import exact_quantiles
@@ -44,7 +44,7 @@ def shared_imeis(log: DataFrame) -> DataFrame:
     """Each imei seen with several system ids or models, and its share of all log rows."""
     handset = [non_empty(name).alias(name) for name in ("android_id", "model")]
     sightings = materialize(log.groupBy("imei", "pt", *handset).count(), "sightings")
-    users = sightings.dropna(subset="imei")
+    users = sightings.where(filled("imei"))
     shared = (
         users.groupBy("imei")
         .agg(
@@ -55,7 +55,7 @@ def shared_imeis(log: DataFrame) -> DataFrame:
         .where("android_ids > 1 OR models > 1")
     )
     peaks = (
-        users.dropna(subset="pt")
+        users.where(filled("pt"))
         .groupBy("imei", "pt")
         .agg(F.count_distinct("android_id").alias("ids"))
         .groupBy("imei")

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from adtally.folders import materialize
-from adtally.functions.fields import is_event, user_sketch
+from adtally.functions.fields import filled, is_event, user_sketch
 from adtally.functions.times import read_day
 from adtally.operators.overlap import tiled_pairs
 from adtally.operators.users import scope, visits, with_network
@@ -26,7 +26,7 @@ _SKETCHES_PER_TILE = 50
 
 def daily_user_sketches(log: DataFrame) -> DataFrame:
     """One HyperLogLog sketch of the users per app and valid day."""
-    sketches = visits(log).dropna(subset="imei").groupBy("pt", "app_id").agg(user_sketch().alias("sketch"))
+    sketches = visits(log).where(filled("imei")).groupBy("pt", "app_id").agg(user_sketch().alias("sketch"))
     return sketches.where(read_day("pt").isNotNull())
 
 
@@ -52,7 +52,7 @@ def provider_overlap(log: DataFrame) -> DataFrame:
     The result has a row for every pair, but only Theta sketches are paired, never users.
     """
     sketches = (
-        log.dropna(subset=["imei", "provider"])
+        log.where(filled("imei", "provider"))
         .where(is_event(IMPRESSION))
         .groupBy("provider")
         .agg(F.theta_sketch_agg(F.xxhash64("imei"), _THETA_BITS).alias("sketch"))

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from adtally.functions.fields import filled
 from adtally.operators.bloom import bloom_words, build_bloom, with_bloom_match
 from adtally.operators.users import PAIR, visits
 from adtally.sinks.tables import Layout, longs
@@ -16,14 +17,14 @@ KNOWN_PAIRS = Layout("known_pairs_filter", longs("word_no"), longs("bits", "word
 
 def history_filter(log: DataFrame) -> DataFrame:
     """A filter of the log's user-app pairs, sized to their number."""
-    pairs = visits(log).dropna(subset="imei")
+    pairs = visits(log).where(filled("imei"))
     distinct_pairs = pairs.agg(F.approx_count_distinct(F.xxhash64(*PAIR))).first()[0]
     return build_bloom(pairs, PAIR, bloom_words(distinct_pairs))
 
 
 def estimate_new_users(day_log: DataFrame, known_pairs: DataFrame) -> DataFrame:
     """Exact active and estimated new users per app. A known user is never taken for new."""
-    pairs = visits(day_log).dropna(subset="imei").select(*PAIR).distinct()
+    pairs = visits(day_log).where(filled("imei")).select(*PAIR).distinct()
     return (
         with_bloom_match(pairs, "is_known", PAIR, known_pairs)
         .groupBy("app_id")

@@ -8,6 +8,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from adtally.functions.fields import filled
 from adtally.functions.times import utc_date, utc_day
 from adtally.operators.columns import timed
 from adtally.operators.counts import is_fresh
@@ -32,7 +33,7 @@ def heavy_hitters(log: DataFrame, fields: Sequence[str], share: float = HEAVY_SH
     values = log.withColumn("part", F.spark_partition_id() % _MERGE_FAN_IN)
     return (
         values.unpivot("part", list(fields), "field_name", "field_value")
-        .dropna(subset="field_value")
+        .where(filled("field_value"))
         .groupBy("field_name", "part")
         .agg(F.expr(f"approx_top_k_accumulate(field_value, {tracked})").alias("sketch"), F.count("*").alias("rows"))
         .groupBy("field_name")

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from adtally.functions.fields import filled
 from adtally.operators.users import PAIR, visits
 from adtally.sinks.parquet_tables import ParquetStore
 from adtally.sinks.tables import Layout, text
@@ -27,7 +28,7 @@ class Registry:
         ``merge_state`` says how a pair last changed: ``inserted``, ``backdated`` or ``extended``. It is
         ``unchanged`` for pairs that are as the first load left them.
         """
-        spans = visits(log).dropna(subset="imei").distinct().groupBy(*PAIR)
+        spans = visits(log).where(filled("imei")).distinct().groupBy(*PAIR)
         spans = spans.agg(F.min("pt").alias("earliest"), F.max("pt").alias("latest"))
         state = (
             F.when(F.isnull("first_pt"), "unchanged" if self.table.is_new() else "inserted")
@@ -40,7 +41,7 @@ class Registry:
             F.greatest("last_pt", "latest").alias("last_pt"),
             state.alias("merge_state"),
         )
-        self.table.upsert(merged.dropna(subset="merge_state"))
+        self.table.upsert(merged.where(filled("merge_state")))
 
     def first_visits(self) -> DataFrame:
         """One visit per pair, on its first day: all that counting new users needs of the history."""

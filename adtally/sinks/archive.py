@@ -12,6 +12,7 @@ look, and what becomes of them is up to the archive's owner.
 from __future__ import annotations
 
 import json
+import posixpath
 from collections.abc import Iterable
 from concurrent.futures import ThreadPoolExecutor
 from urllib.parse import unquote
@@ -45,13 +46,12 @@ class Archive:
     def read(self) -> DataFrame:
         """All rows, with ``pt`` as text. A filter on ``pt`` skips the folders of the other days."""
         self._finish_pending()
-        return self._scan(self.folder.path)
+        return self._scan("")
 
     def day_folders(self) -> dict[str | None, str]:
         """The name of each day's folder, by day key."""
         self._finish_pending()
-        keys = {name: unquote(name[3:]) for name in self.folder.names() if name.startswith("pt=")}
-        return {{_NULL_DAY: None, _EMPTY_DAY: ""}.get(key, key): name for name, key in keys.items()}
+        return {_day_of(name): name for name in self.folder.names() if name.startswith("pt=")}
 
     def files(self) -> dict[str | None, dict[str, int]]:
         """The names and sizes of each day's data files, by day key."""
@@ -62,23 +62,30 @@ class Archive:
 
     def read_files(self, names: Iterable[str]) -> DataFrame:
         """The rows of just the named files or day folders."""
-        return self._scan(*(self.folder / name for name in names), basePath=self.folder.path)
+        return self._scan("", [self.folder / name for name in names])
+
+    def read_change(self, change: str, after_day: str) -> DataFrame:
+        """The rows that a change added to the days after ``after_day``, provided their files are still in place."""
+        self._finish_pending()
+        published = json.loads(self.folder.read(f"{_DONE}/{change}"))["publish"].values()
+        return self.read_files(name for name in published if (_day_of(name) or "") > after_day)
 
     def holds(self, change: str) -> bool:
         """Whether a change of this name has been recorded."""
         return self.folder.exists(f"{_PENDING}/{change}") or self.folder.exists(f"{_DONE}/{change}")
 
-    def append(self, rows: DataFrame, change: str) -> None:
+    def append(self, rows: DataFrame, change: str, rebalance: bool = True) -> None:
         """Add rows to their days, unless a change of this name has done so already."""
         if self.holds(change):
             self._finish_pending()
         else:
-            self.commit(change, self.stage(rows))
+            self.commit(change, self.stage(rows, rebalance))
 
     def stage(self, rows: DataFrame, rebalance: bool = True) -> str:
         """Write rows where readers do not see them yet, and return the name of that place.
 
-        Rebalancing gathers a small day into one file and splits a large one over many tasks.
+        Rebalancing gathers a small day into one file and splits a large one over many tasks. Rows that come
+        from another archive are arranged that way already and can do without its shuffle.
         """
         self._require_plain_folder()
         rows = conform(rows, self.schema.archive_columns).withColumn("pt", _swap_day("", _EMPTY_DAY))
@@ -88,7 +95,7 @@ class Archive:
         return staged
 
     def read_staged(self, staged: str) -> DataFrame:
-        return self._scan(self.folder / staged)
+        return self._scan(staged)
 
     def commit(self, change: str, staged: str | None = None, retire: Iterable[str] = ()) -> None:
         """As one change, retire the named files or day folders and publish the staged rows."""
@@ -117,9 +124,12 @@ class Archive:
         if not self.folder.move(source, target) and not self.folder.exists(target):
             raise OSError(f"cannot rename {source} to {target} in {self.folder.path}")
 
-    def _scan(self, *paths: str, **options: str) -> DataFrame:
-        rows = self.spark.read.schema(ddl(self.schema.archive_columns)).options(**options).parquet(*paths)
-        return rows.withColumn("pt", _swap_day(_EMPTY_DAY, ""))
+    def _scan(self, root: str, paths: list[str] | None = None) -> DataFrame:
+        reader = self.spark.read.schema(ddl(self.schema.archive_columns))
+        base = self.folder / root
+        rows = reader.parquet(base) if paths is None else reader.option("basePath", base).parquet(*paths)
+        has_empty_day = self.folder.exists(posixpath.join(root, f"pt={_EMPTY_DAY}"))
+        return rows.withColumn("pt", _swap_day(_EMPTY_DAY, "")) if has_empty_day else rows
 
     def _require_plain_folder(self) -> None:
         if self.folder.exists("_spark_metadata"):
@@ -129,5 +139,11 @@ class Archive:
             )
 
 
+def _day_of(name: str) -> str | None:
+    """The day key of a day's folder, or of a file in it."""
+    key = unquote(name.partition("/")[0].removeprefix("pt="))
+    return {_NULL_DAY: None, _EMPTY_DAY: ""}.get(key, key)
+
+
 def _swap_day(old: str, new: str) -> Column:
     return F.when(F.col("pt") == old, new).otherwise(F.col("pt"))

@@ -8,9 +8,9 @@ CONSOLE_ROWS = 20
 
 
 def show_batch(rows: DataFrame, batch: str, max_rows: int = CONSOLE_ROWS) -> None:
-    """Print a batch's size and its first rows.
+    """Print a batch's name and its first rows.
 
     Spark's own console sink fetches every row of a batch in order to print a few; this fetches only those.
     """
-    print(f"Batch {batch}: {rows.count()} rows", flush=True)
+    print(f"Batch {batch}", flush=True)
     rows.show(max_rows)

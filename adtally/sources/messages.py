@@ -2,14 +2,19 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+import re
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from adtally.functions.fields import is_event
 from adtally.functions.times import read_time, utc_day
-from adtally.operators.columns import with_column_once
+from adtally.operators.columns import timed, with_column_once
 from adtally.schema import FULL_LOG, LogSchema, conform, ddl
 
 _UNPARSED = "_unparsed"
+_STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
 
 def parse_messages(topic: DataFrame, schema: LogSchema = FULL_LOG) -> DataFrame:
@@ -23,12 +28,13 @@ def parse_messages(topic: DataFrame, schema: LogSchema = FULL_LOG) -> DataFrame:
     rows = with_column_once(
         topic.withColumnRenamed("value", "raw_value"),
         "_text",
-        F.from_json(body, text_members, {"columnNameOfCorruptRecord": _UNPARSED}),
+        F.from_json(body, text_members, {**_STRICT_JSON, "columnNameOfCorruptRecord": _UNPARSED}),
     )
     # Integer members are read apart: a mistyped one would otherwise mark the whole message as malformed.
     integers = {name: kind for name, kind in schema.members.items() if kind != "string"}
     if integers:
-        rows = with_column_once(rows, "_integers", F.from_json(body, ddl(integers)))
+        with_numbers = F.when(_may_have(body, list(integers), r"[-\d]"), body)
+        rows = with_column_once(rows, "_integers", F.from_json(with_numbers, ddl(integers)))
 
     well_formed = f"_text IS NOT NULL AND _text.{_UNPARSED} IS NULL"
     fields = [
@@ -45,6 +51,34 @@ def parse_fields(topic: DataFrame, *fields: str, time_field: str = "server_time"
     return parse_messages(topic, LogSchema((*fields, time_field), time_field=time_field))
 
 
+def parse_events(topic: DataFrame, codes: Sequence[str], *fields: str) -> DataFrame:
+    """``parse_fields`` for the messages that have one of the event codes, an ``imei`` and a readable time."""
+    likely = topic.where(may_hold("event", *codes))
+    return timed(parse_fields(likely, "imei", "event", *fields), "imei").where(is_event(*codes))
+
+
 def archive_rows(topic: DataFrame, schema: LogSchema = FULL_LOG) -> DataFrame:
     """Messages as the archive stores them: the declared fields, unchanged, and the day key."""
     return conform(parse_messages(topic, schema), schema.archive_columns)
+
+
+def may_hold(field: str, *values: str) -> Column:
+    """A condition on raw messages that is true whenever the field has one of the values, and seldom else.
+
+    Searching a message costs a tenth of parsing it, so selective jobs do that first (Palkar et al., 2018).
+    """
+    if not _are_plain(values):
+        return F.lit(True)
+    return _may_have(F.col("value").cast("string"), [field], f'"?(?:{"|".join(values)})')
+
+
+def _may_have(body: Column, members: Sequence[str], value_start: str) -> Column:
+    """Plain words can be spelled otherwise only by numeric escapes, so any message with one of those passes."""
+    if not _are_plain(members):
+        return F.lit(True)
+    names = members[0] if len(members) == 1 else f"(?:{'|'.join(members)})"
+    return body.rlike(rf'"{names}"\s*:\s*{value_start}') | body.contains("\\u00")
+
+
+def _are_plain(words: Sequence[str]) -> bool:
+    return all(re.fullmatch(r"\w+", word, re.ASCII) for word in words)

@@ -6,12 +6,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from adtally.functions.fields import count_event, is_event, user_sketch
-from adtally.operators.columns import timed
+from adtally.functions.fields import count_event, user_sketch
 from adtally.schema import CLICK, IMPRESSION
 from adtally.sinks.tables import Layout, Store, instants, longs, text
 from adtally.sources.dataset import Dataset
-from adtally.sources.messages import parse_fields
+from adtally.sources.messages import parse_events
 from adtally.streaming.runner import StreamSettings, start_upserts
 from adtally.workspace import Workspace
 
@@ -28,8 +27,7 @@ def start_click_rates(
 ) -> StreamingQuery:
     """Keep each provider's impressions, clicks and their ratio per sliding window of event time."""
     rates = (
-        timed(parse_fields(topic, "imei", "provider", "event"), "imei")
-        .where(is_event(IMPRESSION, CLICK))
+        parse_events(topic, [IMPRESSION, CLICK], "provider")
         .groupBy("provider", F.window("event_time", length, slide))
         .agg(count_event(IMPRESSION).alias("impressions"), count_event(CLICK).alias("clicks"))
         .withColumns({"window_start": F.col("window.start"), "click_rate": F.try_divide("clicks", "impressions")})
@@ -40,8 +38,7 @@ def start_click_rates(
 def start_ad_reach(topic: DataFrame, store: Store, settings: StreamSettings) -> StreamingQuery:
     """Keep each ad's impressions and estimated users per day. Its state is one sketch of bounded size."""
     reach = (
-        timed(parse_fields(topic, "imei", "ad_id", "event"), "imei")
-        .where(is_event(IMPRESSION))
+        parse_events(topic, [IMPRESSION], "ad_id")
         .groupBy("ad_id", "pt")
         .agg(F.count("*").alias("impressions"), F.hll_sketch_estimate(user_sketch()).alias("reach"))
     )

@@ -8,11 +8,12 @@ from pyspark.sql.streaming import StreamingQuery
 from adtally.schema import FULL_LOG, LogSchema
 from adtally.sinks.archive import Archive
 from adtally.sinks.console import CONSOLE_ROWS, show_batch
-from adtally.sinks.tables import Layout, Table, longs
+from adtally.sinks.parquet_tables import ParquetTable
+from adtally.sinks.tables import Layout, longs
 from adtally.sources.dataset import Dataset
 from adtally.sources.messages import archive_rows, parse_messages
 from adtally.sources.topic import POSITION
-from adtally.streaming.runner import StreamSettings, cached, keep_running, start_stream
+from adtally.streaming.runner import StreamSettings, keep_running, start_stream
 from adtally.workspace import Workspace
 
 CONSOLE_TRANSCRIPT = Layout("console_transcript", longs(*POSITION), FULL_LOG.archive_columns)
@@ -28,7 +29,7 @@ def start_console(
     settings: StreamSettings,
     schema: LogSchema = FULL_LOG,
     max_rows: int = CONSOLE_ROWS,
-    transcript: Table | None = None,
+    transcript: ParquetTable | None = None,
 ) -> StreamingQuery:
     """Print each batch's rows as the archive would store them, without writing an archive.
 
@@ -37,10 +38,10 @@ def start_console(
     rows = parse_messages(topic, schema).select(*POSITION, *schema.archive_columns)
 
     def write(new_rows: DataFrame, batch: str) -> None:
-        with cached(new_rows):
-            show_batch(new_rows.drop(*POSITION), batch, max_rows)
-            if transcript:
-                transcript.upsert(new_rows)
+        if transcript:
+            transcript.upsert(new_rows)
+            new_rows = transcript.last_upsert()
+        show_batch(new_rows.drop(*POSITION), batch, max_rows)
 
     return start_stream(rows, write, settings)
 

@@ -6,13 +6,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from adtally.functions.fields import is_event
+from adtally.functions.fields import filled
 from adtally.functions.times import MINUTE, time_slot
-from adtally.operators.columns import timed
 from adtally.schema import CLICK
 from adtally.sinks.tables import Layout, Store, instants, longs, text
 from adtally.sources.dataset import Dataset
-from adtally.sources.messages import parse_fields
+from adtally.sources.messages import parse_events
 from adtally.streaming.distinct import start_distinct_counts
 from adtally.streaming.runner import StreamSettings
 from adtally.workspace import Workspace
@@ -28,8 +27,8 @@ def start_click_bursts(
     """Store an alert once a user's minute reaches ``min_ads`` ads, and update it as more clicks arrive."""
     table = store.table(CLICK_BURSTS)
     clicks = (
-        timed(parse_fields(topic, "imei", "ad_id", "event"), "imei", "ad_id")
-        .where(is_event(CLICK))
+        parse_events(topic, [CLICK], "ad_id")
+        .where(filled("ad_id"))
         .withColumn("minute_start", F.timestamp_seconds(time_slot("event_time", MINUTE) * MINUTE))
     )
 

@@ -11,15 +11,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from adtally.functions.fields import is_event
+from adtally.functions.fields import filled, is_event
 from adtally.functions.times import MINUTE, time_slot, utc_day
-from adtally.operators.columns import timed
 from adtally.operators.running import asof_join
 from adtally.schema import CLICK, IMPRESSION
 from adtally.sinks.parquet_tables import ParquetStore
 from adtally.sinks.tables import Layout, instants, longs, text
 from adtally.sources.dataset import Dataset
-from adtally.sources.messages import parse_fields
+from adtally.sources.messages import parse_events
 from adtally.sources.topic import POSITION
 from adtally.streaming.runner import StreamSettings, cached, start_stream
 from adtally.streaming.totals import state_store
@@ -38,8 +37,8 @@ def start_click_matching(topic: DataFrame, store: ParquetStore, settings: Stream
     matches = store.table(CLICK_MATCHES)
     impressions = state_store(topic.sparkSession, settings).table(_IMPRESSIONS)
     events = (
-        timed(parse_fields(topic, *_VIEWER, "event"), *_VIEWER)
-        .where(is_event(IMPRESSION, CLICK))
+        parse_events(topic, [IMPRESSION, CLICK], "ad_id")
+        .where(filled("ad_id"))
         .withColumn("slot", time_slot("event_time", MATCH_WINDOW))
         .select(*_SLOT, *POSITION, "event", "event_time")
     )

@@ -8,19 +8,20 @@ zero and overwrites higher counters; ``plans.counters.repair`` restores them fro
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
+from operator import or_
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from adtally.functions.times import utc_date
+from adtally.functions.times import day_start, utc_date
 from adtally.operators import counts
 from adtally.operators.columns import timed
-from adtally.operators.counts import COUNT_KEYS, COUNTER_JOBS, COUNTER_KEYS, COUNTERS, CounterTables, CounterTarget
-from adtally.schema import DIMENSIONS
+from adtally.operators.counts import COUNT_KEYS, COUNTER_JOBS, COUNTERS, CounterTables, CounterTarget
 from adtally.sinks.tables import Store
 from adtally.sources.dataset import TODAY, Dataset
-from adtally.sources.messages import parse_fields
+from adtally.sources.messages import may_hold, parse_fields
 from adtally.streaming.runner import StreamSettings, cached, start_stream
 from adtally.workspace import Workspace
 
@@ -36,17 +37,34 @@ def start_counters(
 ) -> StreamingQuery:
     """Count the topic into the target tables. Without ``today``, freshness follows the clock.
 
-    Unwanted messages are dropped before they are counted, stale ones too: a day never turns fresh again.
+    Unwanted messages are dropped before they are counted, stale ones too. A day never turns fresh again, so
+    its state is released and the job can run forever.
     """
     tables = CounterTables(store, targets)
-    wanted = counts.taken_by_any(targets) & counts.is_fresh(counts.today_or_clock(today))
-    running = counts.wide_counts(parse_fields(topic, "imei", *COUNT_KEYS).where(wanted))
+    clock = counts.today_or_clock(today)
+    if all(target.field for target in targets):
+        topic = topic.where(reduce(or_, (may_hold(target.field, target.value) for target in targets)))
+    wanted = counts.is_counted_event() & counts.taken_by_any(targets) & counts.is_fresh(clock)
+    events = _with_expiring_day(parse_fields(topic, "imei", *COUNT_KEYS).where(wanted), clock)
+    running = events.groupBy("day", *counts.counter_keys()).agg(*counts.counter_sums()).drop("day")
 
     def write(changed: DataFrame, batch: str) -> None:
         with cached(changed):
             tables.upsert(changed)
 
-    return start_stream(running, write, settings, "update")
+    # Stale days can wait for the next batch with messages; releasing them writes nothing.
+    return start_stream(running, write, settings, "update", {"spark.sql.streaming.noDataMicroBatches.enabled": "false"})
+
+
+def _with_expiring_day(events: DataFrame, today: Column) -> DataFrame:
+    """Add ``day``, a grouping key whose state Spark releases once the calendar has made that day stale.
+
+    A watermark on the events' own times would let one message from a wrong clock close every real day. So it
+    is taken from the calendar, and ``day`` is given the mark of the column that a watermark applies to.
+    """
+    marked = events.withColumn("today", day_start(today)).withWatermark("today", f"{counts.FRESH_DAYS} days")
+    day = day_start(utc_date("event_time")).alias("day", metadata=marked.schema["today"].metadata)
+    return marked.select(*events.columns, day)
 
 
 def start_moving_day_counts(topic: DataFrame, store: Store, settings: StreamSettings) -> StreamingQuery:
@@ -103,7 +121,6 @@ def counts_moving_day_stream(spark: SparkSession, data_dir: str, work_dir: str |
     """Each count in full, beside what is written when days go stale as the calendar moves."""
     work = Workspace(spark, work_dir)
     start_moving_day_counts(Dataset(spark, data_dir).topic_stream(), work.store, work.replay).awaitTermination()
-    full = counts.long_counts(work.store.table(FULL_COUNTS).read(), "full_count")
-    written = counts.long_counts(work.store.table(counts.CP.layout).read(), "written_count")
-    both = full.join(written, [*COUNTER_KEYS, "event"], "left")
-    return both.select(*DIMENSIONS, "event", "pt", "full_count", "written_count")
+    full, written = work.store.table(FULL_COUNTS).read(), work.store.table(counts.CP.layout).read()
+    both = counts.side_by_side(full, written, ("full_count", "written_count"))
+    return both.select(*COUNT_KEYS, "pt", "full_count", "written_count")

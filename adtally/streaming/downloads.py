@@ -14,7 +14,7 @@ from adtally.schema import DOWNLOAD_BEGUN, DOWNLOAD_DONE
 from adtally.sinks.parquet_tables import ParquetStore
 from adtally.sinks.tables import Layout, instants, text
 from adtally.sources.dataset import Dataset
-from adtally.sources.messages import parse_fields
+from adtally.sources.messages import may_hold, parse_fields
 from adtally.streaming.runner import StreamSettings, cached, start_stream
 from adtally.streaming.totals import state_store
 from adtally.workspace import Workspace
@@ -36,6 +36,8 @@ def start_downloads(
     """
     downloads = store.table(DOWNLOADS)
     finishes = state_store(topic.sparkSession, settings).table(_FINISHES)
+    # Other messages only move the clock, so they are not parsed.
+    topic = topic.withColumn("value", F.when(may_hold("event", DOWNLOAD_BEGUN, DOWNLOAD_DONE), F.col("value")))
     messages = parse_fields(topic, *_DOWNLOAD, "event").select(*_DOWNLOAD, "event", "event_time", "arrived_at")
 
     def write(news: DataFrame, batch: str) -> None:

@@ -6,11 +6,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from adtally.functions.times import current_day, shift_day
 from adtally.operators import counts
 from adtally.sinks.archive import Archive
 from adtally.sinks.tables import Store
 from adtally.sources.dataset import TODAY, Dataset
-from adtally.sources.messages import parse_messages
+from adtally.sources.messages import archive_rows
 from adtally.streaming.runner import StreamSettings, cached, start_stream
 from adtally.streaming.totals import RunningTotals
 from adtally.workspace import Workspace
@@ -19,21 +20,21 @@ from adtally.workspace import Workspace
 def start_fanout(
     topic: DataFrame, archive: Archive, store: Store, settings: StreamSettings, today: str | None = None
 ) -> StreamingQuery:
-    """Parse each batch once, archive it, and add its fresh counts to the four counter tables.
+    """Archive each batch, and add its fresh counts to the four counter tables.
 
-    Each output on its own tolerates a replayed batch, so the job may stop between any two of them.
+    The counts are taken from the few columns they need of the files just archived, so the topic is read and
+    parsed once. Each output on its own tolerates a replayed batch, so the job may stop between any two of them.
     """
     tables = counts.CounterTables(store)
     totals = RunningTotals(topic.sparkSession, settings, counts.counter_layout("counters"))
-    fresh = counts.is_fresh(counts.today_or_clock(today)).alias("is_fresh")
-    rows = parse_messages(topic, archive.schema).select(*archive.schema.archive_columns, fresh)
 
     def write(messages: DataFrame, batch: str) -> None:
-        with cached(messages):
-            archive.append(messages, batch)
-            tables.upsert(totals.add(counts.wide_counts(messages.where("is_fresh")), batch))
+        archive.append(messages, batch)
+        last_stale_day = shift_day(today or current_day(), -counts.FRESH_DAYS)
+        with cached(counts.wide_counts(archive.read_change(batch, last_stale_day))) as changes:
+            tables.upsert(totals.add(changes, batch))
 
-    return start_stream(rows, write, settings)
+    return start_stream(archive_rows(topic, archive.schema), write, settings)
 
 
 def all_outputs_fanout_stream(

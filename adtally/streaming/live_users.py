@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from adtally.folders import Folder
+from adtally.functions.fields import filled
 from adtally.operators.users import PAIR, visits
 from adtally.sinks.tables import Layout, Store, longs, text
 from adtally.sources.dataset import Dataset
@@ -30,7 +31,7 @@ def start_live_users(
     """
     table = store.table(LIVE_USERS)
     totals = RunningTotals(topic.sparkSession, settings, LIVE_USERS)
-    arrivals = visits(parse_fields(topic, *PAIR)).dropna(subset="imei")
+    arrivals = visits(parse_fields(topic, *PAIR)).where(filled("imei"))
     tracked = track_items(
         arrivals.unionByName(_known_pairs(history, settings), allowMissingColumns=True),
         PAIR,
@@ -50,7 +51,7 @@ def _known_pairs(history: DataFrame, settings: StreamSettings) -> DataFrame:
     """A stream that delivers each pair's first archived day once, from a snapshot in the checkpoint."""
     spark = history.sparkSession
     folder = Folder(spark, f"{settings.checkpoint}/history")
-    known = visits(history).dropna(subset="imei").groupBy(*PAIR).agg(F.min("pt").alias("known_since"))
+    known = visits(history).where(filled("imei")).groupBy(*PAIR).agg(F.min("pt").alias("known_since"))
     if not folder.exists("current"):
         snapshot = folder.new_name("snapshot-")
         known.write.parquet(folder / snapshot)

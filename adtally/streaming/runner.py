@@ -5,11 +5,10 @@ from __future__ import annotations
 import logging
 import re
 import time
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterator, Mapping
 from contextlib import contextmanager
 from dataclasses import dataclass
 
-from pyspark.errors import StreamingQueryException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
@@ -19,7 +18,15 @@ logger = logging.getLogger(__name__)
 
 TRIGGER_UNITS = ("seconds", "minutes", "hours", "days")
 
+_MAX_PAUSE_SECONDS = 300
+
+# State is kept on disk rather than on the heap. A cached batch lives for seconds, so it is not compressed.
 _ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+_STREAM_DEFAULTS = {
+    "spark.sql.streaming.stateStore.providerClass": _ROCKSDB,
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    "spark.sql.inMemoryColumnarStorage.compressed": "false",
+}
 
 
 def trigger_interval(amount: str | int, unit: str) -> str:
@@ -43,9 +50,13 @@ class StreamSettings:
 
 
 def start_stream(
-    rows: DataFrame, write: Callable[[DataFrame, str], None], settings: StreamSettings, mode: str = "append"
+    rows: DataFrame,
+    write: Callable[[DataFrame, str], None],
+    settings: StreamSettings,
+    mode: str = "append",
+    defaults: Mapping[str, str] | None = None,
 ) -> StreamingQuery:
-    """Call ``write(rows, batch)`` on every trigger.
+    """Call ``write(rows, batch)`` on every trigger. ``defaults`` are Spark settings for this query alone.
 
     A batch that is replayed after a failure has the same name as before, and no batch of another checkpoint
     has that name. Sinks use it to recognise what they have stored already.
@@ -60,7 +71,7 @@ def start_stream(
 
     trigger = {"processingTime": settings.trigger} if settings.trigger else {"availableNow": True}
     writer = rows.writeStream.foreachBatch(write_named).outputMode(mode).trigger(**trigger)
-    with _state_defaults(spark):
+    with _unless_set(spark, {**_STREAM_DEFAULTS, **(defaults or {})}):
         return writer.option("checkpointLocation", settings.checkpoint).start()
 
 
@@ -70,15 +81,8 @@ def start_upserts(aggregate: DataFrame, table: Table, settings: StreamSettings)
 
 
 @contextmanager
-def _state_defaults(spark: SparkSession) -> Iterator[None]:
-    """Keep state on disk rather than on the heap, in one partition per core, unless the session says otherwise.
-
-    A query copies the session's settings when it starts, so they can be taken back right after.
-    """
-    defaults = {
-        "spark.sql.streaming.stateStore.providerClass": _ROCKSDB,
-        "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
-    }
+def _unless_set(spark: SparkSession, defaults: Mapping[str, str]) -> Iterator[None]:
+    """Apply the settings that the session leaves open. A query copies them when it starts."""
     unset = [name for name in defaults if spark.conf.get(name, None) is None]
     for name in unset:
         spark.conf.set(name, defaults[name])
@@ -99,21 +103,23 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
         rows.unpersist()
 
 
-def keep_running(start: Callable[[], StreamingQuery], attempts: int = 10, pause: float = 1.0) -> None:
+def keep_running(start: Callable[[], StreamingQuery], attempts: int = 20, pause: float = 1.0) -> None:
     """Wait for a query to end, starting it again from its checkpoint whenever it fails.
 
-    The pause doubles while the query makes no progress. After ``attempts`` such failures in a row the error
-    is raised, so that a job which cannot work does not look alive.
+    An error in the first start points to wrong settings and is raised at once. Later ones, such as a
+    database that is still down, count as failures. The pause doubles while there is no progress, and after
+    ``attempts`` failures in a row the error is raised, so that a job which cannot work does not look alive.
     """
-    failures = 0
+    query, failures = start(), 0
     while True:
-        query = start()
         try:
+            query = query or start()
             query.awaitTermination()
             return
-        except StreamingQueryException:
-            failures = 1 if query.lastProgress else failures + 1
+        except Exception:
+            failures = 1 if query and query.lastProgress else failures + 1
             if failures >= attempts:
                 raise
             logger.exception("the stream failed and will be restarted")
-            time.sleep(pause * 2 ** (failures - 1))
+        query = None
+        time.sleep(min(pause * 2 ** (failures - 1), _MAX_PAUSE_SECONDS))

@@ -9,11 +9,12 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from adtally.sinks.console import show_batch
-from adtally.sinks.tables import Layout, Table, longs, text
+from adtally.sinks.parquet_tables import ParquetTable
+from adtally.sinks.tables import Layout, longs, text
 from adtally.sources.dataset import Dataset
 from adtally.sources.messages import parse_fields
 from adtally.sources.topic import KafkaTopic
-from adtally.streaming.runner import StreamSettings, cached, start_stream
+from adtally.streaming.runner import StreamSettings, start_stream
 from adtally.workspace import Workspace
 
 ZONE_COUNTS = Layout("zone_counts", text("zone_id", "pt"), longs("count"))
@@ -34,15 +35,15 @@ def zone_counts(topic: DataFrame) -> DataFrame:
 
 
 def start_zone_counts(
-    topic: DataFrame, settings: StreamSettings, max_rows: int = ZONE_ROWS, table: Table | None = None
+    topic: DataFrame, settings: StreamSettings, max_rows: int = ZONE_ROWS, table: ParquetTable | None = None
 ) -> StreamingQuery:
     """Show the complete counts on each trigger, newest day first, and keep them in ``table`` if one is given."""
 
     def write(all_counts: DataFrame, batch: str) -> None:
-        with cached(all_counts):
-            show_batch(all_counts.orderBy(F.desc("pt"), "zone_id"), batch, max_rows)
-            if table:
-                table.upsert(all_counts)
+        if table:
+            table.upsert(all_counts)
+            all_counts = table.last_upsert().select(all_counts.columns)
+        show_batch(all_counts.orderBy(F.desc("pt"), "zone_id"), batch, max_rows)
 
     return start_stream(zone_counts(topic), write, settings, "complete")
 

@@ -38,7 +38,7 @@ class Workspace:
     def archive_copy(self, data: Dataset) -> Archive:
         """The workspace's archive, starting as a day-partitioned copy of the data folder's."""
         archive = self.archive()
-        archive.append(data.log(), "history")
+        archive.append(data.log(), "history", rebalance=not data.archive().day_folders())
         return archive
 
     def counter_copies(self, data: Dataset, targets: Sequence[CounterTarget]) -> CounterTables:
