@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from itertools import count
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from adtally.folders import materialize
@@ -44,7 +44,7 @@ def _leaders(edges: DataFrame, seed: int) -> DataFrame:
     return offers.groupBy("node").agg(F.min("lot")["node"].alias("leader"))
 
 
-def _lot(node: str, seed: int):
+def _lot(node: str, seed: int) -> Column:
     return F.struct(F.xxhash64(F.lit(seed), node).alias("hash"), F.col(node).alias("node"))
 
 

@@ -1,4 +1,4 @@
-"""Joins in which a null key is a value like any other."""
+"""Helpers for joins: null as a key like any other, and inputs that grow a lot when joined."""
 
 from __future__ import annotations
 
@@ -8,6 +8,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
+def spread(rows: DataFrame, *keys: str) -> DataFrame:
+    """Deal rows out to all shuffle partitions ahead of a step that multiplies them.
+
+    Left to itself, Spark would merge the partitions by the small size of that step's input.
+    """
+    return rows.repartition(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), *keys)
+
+
 def join_null_safe(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
     """Inner, left, semi or anti join with null matching null. The keys appear once in the result."""
     renamed = {key: f"_right_{key}" for key in keys}

@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from adtally.folders import materialize
+from adtally.operators.joins import spread
 
 TILE_SIDE = 1000
 
@@ -75,8 +76,5 @@ def tiled_pairs(members: DataFrame, tiles_per_side: Column) -> DataFrame:
     every = F.explode(F.sequence(F.lit(0).cast("bigint"), tiles_per_side - 1))
     rows = members.select("group", own.alias("tile_row"), every.alias("tile_column"), F.col("member").alias("a"))
     columns = members.select("group", every.alias("tile_row"), own.alias("tile_column"), F.col("member").alias("b"))
-    # A stated number of partitions keeps Spark from merging tiles by the small size of their input.
     tile = ["group", "tile_row", "tile_column"]
-    partitions = int(members.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    pairs = rows.repartition(partitions, *tile).join(columns, tile)
-    return pairs.where(F.col("a") < F.col("b")).select("group", "a", "b")
+    return spread(rows, *tile).join(columns, tile).where(F.col("a") < F.col("b")).select("group", "a", "b")

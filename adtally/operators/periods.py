@@ -7,22 +7,29 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from adtally.folders import materialize
 from adtally.functions.times import HOUR, time_slot
 
 
 def validity_periods(observations: DataFrame, keys: Sequence[str], time: str, value: str) -> DataFrame:
     """One row per longest run of equal values: ``period_no``, the value, ``valid_from`` and ``valid_to``.
 
-    Needs non-null columns and one row per key and instant. Changes are found hour by hour; a second scan
-    over one row per hour links the hours, so no task sees all observations of a key.
+    Needs non-null columns; of several values at one instant the greatest counts. Changes are found hour by
+    hour, and a second scan over one row per hour links the hours, so no task sees all observations of a key.
     """
     hour = [*keys, "_hour"]
-    in_hour = Window.partitionBy(*hour).orderBy(time)
+    in_hour = Window.partitionBy(*hour).orderBy(time, value)
     steps = (
-        observations.withColumn("_hour", time_slot(time, HOUR))
+        observations.select(*keys, time, value)
+        .distinct()
+        .withColumn("_hour", time_slot(time, HOUR))
+        .withColumn("_next", F.lead(time).over(in_hour))
+        .where(~F.col("_next").eqNullSafe(F.col(time)))
         .withColumn("_before", F.lag(value).over(in_hour))
         .where(~F.col("_before").eqNullSafe(F.col(value)))
+        .withColumns({"_step": F.row_number().over(in_hour) - 1, "_next": F.lead(time).over(in_hour)})
     )
+    steps = materialize(steps, "value-changes")
 
     hours = Window.partitionBy(*keys).orderBy("_hour")
     later_hours = Window.partitionBy(*keys).orderBy(F.desc("_hour")).rowsBetween(Window.unboundedPreceding, -1)
@@ -46,8 +53,7 @@ def validity_periods(observations: DataFrame, keys: Sequence[str], time: str, va
     )
 
     return (
-        steps.withColumns({"_step": F.row_number().over(in_hour) - 1, "_next": F.lead(time).over(in_hour)})
-        .join(links, hour)
+        steps.join(links, hour)
         .where((F.col("_step") > 0) | F.col("_opens"))
         .select(
             *keys,

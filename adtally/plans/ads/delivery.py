@@ -7,14 +7,14 @@ from pyspark.sql import functions as F
 
 from adtally.folders import materialize
 from adtally.functions.fields import app_or_default, count_event, filled, is_event
-from adtally.functions.times import DAY, plus_seconds
+from adtally.functions.times import HOUR, plus_seconds, time_slot
 from adtally.operators.columns import timed
-from adtally.operators.running import SlicedWindow, with_running
 from adtally.schema import CLICK, IMPRESSION
 from adtally.sources.dataset import Dataset
 
 TOP_ADS = 5
 FREQUENCY_CAP = 5
+CAP_HOURS = 24
 
 
 def top_ads(log: DataFrame, places: int = TOP_ADS) -> DataFrame:
@@ -62,32 +62,38 @@ def reach_and_frequency(log: DataFrame) -> DataFrame:
     )
 
 
-def cap_breaches(log: DataFrame, cap: int = FREQUENCY_CAP, period: int = DAY) -> DataFrame:
-    """Each user and ad with more than ``cap`` impressions within some span of ``period`` seconds.
+def cap_breaches(log: DataFrame, cap: int = FREQUENCY_CAP, hours: int = CAP_HOURS) -> DataFrame:
+    """Each user and ad with more than ``cap`` impressions within some span of so many hours.
 
-    The load is a running sum to which an impression is added when shown and from which it is taken a period
-    later. A sliding window frame would add up the whole span again for every impression.
+    The load is a running sum to which an impression is added when shown and from which it is taken a span
+    later. Hourly counts give the load that each hour starts with and rule out most hours altogether. The
+    others are gone through instant by instant, each hour of a user and ad on its own.
     """
-    viewer = ["imei", "ad_id"]
-    shown = timed(log.where(is_event(IMPRESSION)), *viewer).groupBy(*viewer, "event_time").count()
-    count, change, load = F.col("count"), F.col("change"), F.col("load")
+    viewer, count, load = ["imei", "ad_id"], F.col("count"), F.col("load")
+    shown = timed(log.where(is_event(IMPRESSION)), *viewer)
+    span_before = Window.partitionBy(viewer).orderBy("hour").rangeBetween(-hours, -1)
+    busy_hours = (
+        shown.groupBy(*viewer, time_slot("event_time", HOUR).alias("hour"))
+        .count()
+        .withColumn("carried", F.coalesce(F.sum(count).over(span_before), F.lit(0)))
+        .withColumn("impressions", F.sum(count).over(Window.partitionBy(viewer)))
+        .where(F.col("carried") + count > cap)
+        .drop("count")
+    )
     steps = F.array(
         F.struct(F.col("event_time").alias("at"), count.alias("change")),
-        F.struct(plus_seconds("event_time", period).alias("at"), (-count).alias("change")),
+        F.struct(plus_seconds("event_time", hours * HOUR).alias("at"), (-count).alias("change")),
     )
-    # Ordering by the change lets impressions lapse before those of the same instant are added.
-    in_order = SlicedWindow.hourly(viewer, "at", "change")
     return (
-        with_running(shown.select(*viewer, F.inline(steps)), "load", F.sum, change, in_order)
-        .where(change > 0)
-        .groupBy(viewer)
-        .agg(
-            F.sum(change).alias("impressions"),
-            F.sum(F.when(load > cap, change)).alias("over_cap"),
-            F.max(load).alias("peak_load"),
-            F.min(F.when(load > cap, F.col("at"))).alias("first_breach_at"),
-        )
-        .where(F.col("peak_load") > cap)
+        shown.groupBy(*viewer, "event_time")
+        .count()
+        .select(*viewer, F.inline(steps))
+        .withColumn("hour", time_slot("at", HOUR))
+        .join(materialize(busy_hours, "busy-hours"), [*viewer, "hour"])
+        .withColumn("load", F.col("carried") + F.sum("change").over(Window.partitionBy(*viewer, "hour").orderBy("at")))
+        .where((F.col("change") > 0) & (load > cap))
+        .groupBy(*viewer, "impressions")
+        .agg(F.sum("change").alias("over_cap"), F.max(load).alias("peak_load"), F.min("at").alias("first_breach_at"))
     )
 
 

@@ -22,9 +22,10 @@ _JOURNEY = ["imei", "ad_id"]
 
 def journey_touches(log: DataFrame) -> DataFrame:
     """Where a user was shown an ad, up to their first install of it, and whether they ``converted``."""
-    events = timed(log.where(is_event(IMPRESSION, INSTALL)), *_JOURNEY)
-    shown = events.where(is_event(IMPRESSION)).select(*_JOURNEY, "event_time", "location_id").dropna().distinct()
-    installs = events.where(is_event(INSTALL)).groupBy(_JOURNEY).agg(F.min("event_time").alias("installed_at"))
+    shown = timed(log.where(is_event(IMPRESSION)), *_JOURNEY, "location_id")
+    shown = shown.select(*_JOURNEY, "event_time", "location_id").distinct()
+    installs = timed(log.where(is_event(INSTALL)), *_JOURNEY)
+    installs = installs.groupBy(_JOURNEY).agg(F.min("event_time").alias("installed_at"))
     converted = F.col("installed_at").isNotNull()
     return (
         shown.join(materialize(installs, "first-installs"), _JOURNEY, "left")

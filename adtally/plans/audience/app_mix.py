@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from adtally.folders import materialize
 from adtally.functions.fields import app_or_default, filled
 from adtally.operators.overlap import overlapping_pairs, shared_memberships
+from adtally.operators.users import PAIR
 from adtally.sources.dataset import Dataset
 
 
@@ -43,7 +44,7 @@ def app_bundles(
     Rare apps are removed before baskets are formed. At most ``mean basket size / min_support`` apps can be
     frequent, which bounds even the basket of a default imei that appears in every app.
     """
-    owned = materialize(log.select("imei", "app_id").dropna().distinct(), "owned-apps")
+    owned = materialize(log.where(filled(*PAIR)).select(*PAIR).distinct(), "owned-apps")
     users = owned.select("imei").distinct().count()
     needed = max(min_users, math.ceil(users * min_support))
     frequent = materialize(owned.groupBy("app_id").count().where(F.col("count") >= needed), "frequent-apps")

@@ -29,34 +29,26 @@ USER_PROFILES = Layout(
 
 def user_profiles(log: DataFrame) -> DataFrame:
     """One row per user. Each attribute is, on its own, the latest value that was not null or empty."""
-    latest = [F.max(F.when(F.col(name) != "", F.struct("event_time", name))).alias(name) for name in _ATTRIBUTES]
-    per_day_and_app = (
-        timed(log, "imei")
-        .groupBy("imei", app_or_default(), utc_date("event_time").alias("day"))
-        .agg(
-            F.min("event_time").alias("first_seen"),
-            F.max("event_time").alias("last_seen"),
-            *latest,
-            *(count_event(code).alias(name) for name, code in _TOTALS.items()),
-        )
+    events = timed(log, "imei")
+    per_app_and_handset = events.groupBy("imei", app_or_default(), *_ATTRIBUTES).agg(
+        F.min("event_time").alias("first_seen"),
+        F.max("event_time").alias("last_seen"),
+        *(count_event(code).alias(name) for name, code in _TOTALS.items()),
     )
-    return per_day_and_app.groupBy("imei").agg(
+    profiles = per_app_and_handset.groupBy("imei").agg(
         F.min("first_seen").alias("first_seen"),
         F.max("last_seen").alias("last_seen"),
-        *(F.max(name)[name].alias(name) for name in _ATTRIBUTES),
-        F.count_distinct("day").alias("active_days"),
+        *(F.max(F.when(F.col(name) != "", F.struct("last_seen", name)))[name].alias(name) for name in _ATTRIBUTES),
         F.count_distinct("app_id").alias("apps"),
         *(F.sum(name).alias(name) for name in _TOTALS),
     )
+    days = events.groupBy("imei").agg(F.count_distinct(utc_date("event_time")).alias("active_days"))
+    return profiles.join(days, "imei").select(*USER_PROFILES.columns)
 
 
 def version_periods(log: DataFrame) -> DataFrame:
     """The periods in which each user ran each library version in each app; at one instant the greatest counts."""
-    versions = (
-        timed(log, "imei", "sdk_version")
-        .groupBy("imei", app_or_default(), "event_time")
-        .agg(F.max("sdk_version").alias("sdk_version"))
-    )
+    versions = timed(log, "imei", "sdk_version").withColumn("app_id", app_or_default())
     return validity_periods(versions, PAIR, "event_time", "sdk_version")
 
 

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from adtally.folders import materialize
 from adtally.functions.times import between_days
-from adtally.operators.counts import ALL_TARGETS, COUNTER_KEYS, CP, CounterTables, side_by_side, wide_counts
+from adtally.operators.counts import ALL_TARGETS, CP, CounterTables, side_by_side, wide_counts
 from adtally.sinks.tables import Store
 from adtally.sources.dataset import LAST_ARCHIVED_DAY, Dataset
 from adtally.workspace import Workspace

@@ -39,7 +39,7 @@ def link_devices(log: DataFrame, max_installs: int = MAX_INSTALLS_PER_IDENTIFIER
         sightings.select("mid")
         .distinct()
         .join(devices, "mid", "left")
-        .select("mid", F.coalesce("component", "mid").alias("device_id"), F.coalesce("size", F.lit(1)).alias("device_mids"))
+        .selectExpr("mid", "coalesce(component, mid) AS device_id", "coalesce(size, 1) AS device_mids")
     )
 
 

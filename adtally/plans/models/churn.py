@@ -4,9 +4,6 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.ml import Pipeline
-from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.feature import VectorAssembler
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -19,6 +16,7 @@ from adtally.workspace import Workspace
 
 ACTIVE_DAYS = 14
 HORIZON_DAYS = 7
+TRAINING_CUTS = 2
 
 _FEATURES = ("idle_days", "log_idle_days", "log_days_last_week", "log_days", "log_rows", "was_seen_earlier")
 
@@ -49,17 +47,11 @@ def users_at_cuts(log: DataFrame, cuts: Sequence[str]) -> DataFrame:
 
 
 def predict_churn(log: DataFrame, cut: str, work: Workspace) -> DataFrame:
-    """Score the users at a cut with a model of the cut a week earlier, whose outcomes are known by now."""
-    earlier = shift_day(cut, -HORIZON_DAYS)
-    users = materialize(users_at_cuts(log, [earlier, cut]), "churn-users")
-    pipeline = Pipeline(
-        stages=[
-            VectorAssembler(inputCols=list(_FEATURES), outputCol="features"),
-            LogisticRegression(family="binomial", regParam=0.01, maxIter=30, tol=1e-4),
-        ]
-    )
-    training, cases = users.where(F.col("cut") == earlier), users.where(F.col("cut") == cut)
-    scored = train_and_score("churn_model", pipeline, training, cases, work)
+    """Score the users at a cut with a model of the cuts in the weeks before, whose outcomes are known by now."""
+    cuts = [shift_day(cut, -weeks * HORIZON_DAYS) for weeks in range(TRAINING_CUTS + 1)]
+    users = materialize(users_at_cuts(log, cuts), "churn-users")
+    training, cases = users.where(F.col("cut") < cut), users.where(F.col("cut") == cut)
+    scored = train_and_score("churn_model", _FEATURES, training, cases, work)
     return scored.select("imei", "idle_days", (F.col("label") == 1).alias("churned"), "probability")
 
 

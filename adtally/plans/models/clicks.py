@@ -1,10 +1,11 @@
-"""The chance that a shown ad is clicked."""
+"""The chance that a shown ad is clicked.
+
+There are too many ids for a weight each in one machine's memory. So the model is a table of how often each
+ad, placement, app and user was shown and clicked, and a small regression that weighs these four records.
+"""
 
 from __future__ import annotations
 
-from pyspark.ml import Pipeline
-from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.feature import FeatureHasher
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -13,14 +14,20 @@ from adtally.functions.fields import count_event, filled, is_event
 from adtally.functions.times import between_days, read_day
 from adtally.plans.models.evaluation import train_and_score
 from adtally.schema import CLICK, IMPRESSION
+from adtally.sinks.tables import Layout, text
 from adtally.sources.dataset import FIRST_HELD_OUT_DAY, LAST_ARCHIVED_DAY, Dataset
 from adtally.workspace import Workspace
 
-CASE = ("pt", "imei", "app_id", "location_id", "ad_id")
+IDS = ("imei", "app_id", "location_id", "ad_id")
+CASE = ("pt", *IDS)
+
+# How far an id's record lifts the log odds of a click: over all cases, and then without each fold in turn.
+CLICK_LIFTS = Layout("click_lifts", text("field", "id"), {"lifts": "array<double>"})
 
-# The penalty of a normal prior under which one id moves the log odds by about 0.35.
-_PRIOR_PRECISION = 8.0
-_MAX_HASH_BITS = 22
+_FOLDS = 5
+# Each record starts from this many average cases, which keeps a rarely shown id close to the average.
+_PRIOR_CASES = 50
+_FEATURES = (*(f"{name}_lift" for name in IDS), "exposure")
 
 
 def click_cases(log: DataFrame) -> DataFrame:
@@ -34,24 +41,42 @@ def click_cases(log: DataFrame) -> DataFrame:
     )
 
 
-def click_model(training_cases: int) -> Pipeline:
-    """Logistic regression on hashed ids and on how often the ad was shown.
+def id_lifts(training: DataFrame) -> DataFrame:
+    """The rows of ``CLICK_LIFTS`` for cases that have a ``fold`` from 1 on."""
+    average = training.agg((F.sum("label") + 1) / (F.count("*") + 2)).first()[0] or 0.5
+    lifts = []
+    for left_out in range(_FOLDS + 1):
+        label = F.when(F.col("fold") != left_out, F.col("label"))
+        clicks, misses = F.count_if(label == 1) / average, F.count_if(label == 0) / (1 - average)
+        lifts.append(F.log((clicks + _PRIOR_CASES) / (misses + _PRIOR_CASES)))
+    by_id = training.unpivot(["fold", "label"], list(IDS), "field", "id").groupBy("field", "id")
+    return by_id.agg(F.array(*lifts).alias("lifts"))
 
-    Hashing needs no dictionary of ids, so nothing is joined or collected and unseen ids can be scored. The
-    penalty keeps an id with few cases close to the average.
-    """
-    bits = min(training_cases.bit_length() + 1, _MAX_HASH_BITS)
-    features = FeatureHasher(inputCols=[*CASE[1:], "exposure"], outputCol="features", numFeatures=1 << bits)
-    penalty = _PRIOR_PRECISION / max(training_cases, 1)
-    regression = LogisticRegression(family="binomial", regParam=penalty, standardization=False, maxIter=40, tol=1e-4)
-    return Pipeline(stages=[features, regression])
+
+def with_lifts(cases: DataFrame, lifts: DataFrame) -> DataFrame:
+    """Add each id's lift as learnt without the case's ``fold``, 0 leaving none out. An unseen id lifts nothing."""
+    for name in IDS:
+        of_field = lifts.where(F.col("field") == name).select(F.col("id").alias(name), "lifts")
+        lift = F.coalesce(F.get("lifts", "fold"), F.lit(0.0))
+        cases = cases.join(of_field, name, "left").withColumn(f"{name}_lift", lift).drop("lifts")
+    return cases
 
 
 def predict_clicks(log: DataFrame, first_day: str, last_day: str, work: Workspace) -> DataFrame:
-    """Learn from the days before ``first_day`` and score the cases from then to ``last_day``."""
+    """Learn from the days before ``first_day`` and score the cases from then to ``last_day``.
+
+    A training case is described by records that leave out its own fold, or the regression would learn to
+    trust records that contain the answer.
+    """
     cases = materialize(click_cases(log.where(F.col("pt") <= last_day)), "click-cases")
-    training, held_out = cases.where(F.col("pt") < first_day), cases.where(between_days(first_day, last_day))
-    scored = train_and_score("click_model", click_model(training.count()), training, held_out, work)
+    fold = (F.pmod(F.xxhash64("imei", "pt"), F.lit(_FOLDS)) + 1).cast("int")
+    training = cases.where(F.col("pt") < first_day).withColumn("fold", fold)
+    held_out = cases.where(between_days(first_day, last_day)).withColumn("fold", F.lit(0))
+
+    table = work.store.table(CLICK_LIFTS)
+    table.replace(id_lifts(training))
+    lifts = table.read()
+    scored = train_and_score("click_model", _FEATURES, with_lifts(training, lifts), with_lifts(held_out, lifts), work)
     return scored.select(*CASE, (F.col("label") == 1).alias("clicked"), "probability")
 
 

@@ -4,10 +4,12 @@ from __future__ import annotations
 
 import logging
 import uuid
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 
 from pyspark.ml import Pipeline, PipelineModel
+from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
+from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -22,18 +24,27 @@ logger = logging.getLogger(__name__)
 MODEL_METRICS = Layout("model_metrics", text("model", "metric"), {"value": "double"})
 
 _LEAST_PROBABILITY = 1e-6
+_FEATURE_DECIMALS = 1
+_PENALTY = 0.01
 
 
-def train_and_score(name: str, pipeline: Pipeline, training: DataFrame, cases: DataFrame, work: Workspace) -> DataFrame:
-    """Fit a classifier of ``label``, store it, and give the cases their ``probability`` by the stored model.
+def train_and_score(
+    name: str, features: Sequence[str], training: DataFrame, cases: DataFrame, work: Workspace
+) -> DataFrame:
+    """Fit a logistic regression of ``label``, store it, and give the cases their ``probability`` by that copy.
 
-    Every training run is kept in a folder of its own under ``models``. With nothing to learn from, the
-    probability is one half. The cases' log loss and area under the ROC curve are reported.
+    Training rows whose features agree to a tenth become one weighted row, so the passes of the fit cost the
+    same however large the log is. Every run's model is kept in a folder of its own under ``models``. With
+    nothing to learn from, the probability is one half. The cases' log loss and ROC area are reported.
     """
-    if training.isEmpty():
+    grid = [F.round(F.col(feature).cast("double"), _FEATURE_DECIMALS).alias(feature) for feature in features]
+    weighted = materialize(training.groupBy(*grid, "label").count(), "training")
+    if weighted.isEmpty():
         return cases.withColumn("probability", F.lit(0.5))
+    regression = LogisticRegression(family="binomial", weightCol="count", regParam=_PENALTY, maxIter=30, tol=1e-4)
+    pipeline = Pipeline(stages=[VectorAssembler(inputCols=list(features), outputCol="features"), regression])
     path = work / f"models/{name}-{uuid.uuid4().hex}"
-    pipeline.fit(training).save(path)
+    pipeline.fit(weighted).save(path)
     logger.info("%s is stored at %s", name, path)
 
     raw = vector_to_array("probability")[1]

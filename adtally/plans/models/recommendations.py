@@ -13,16 +13,16 @@ from pyspark.sql import functions as F
 from adtally.folders import materialize
 from adtally.functions.fields import app_or_default, filled, is_event
 from adtally.functions.times import read_day
-from adtally.operators.joins import join_null_safe
+from adtally.operators.joins import join_null_safe, spread
 from adtally.operators.running import SlicedWindow, with_running
 from adtally.operators.users import PAIR, with_network
 from adtally.plans.models.evaluation import report_metrics
 from adtally.schema import CLICK
-from adtally.sinks.tables import Layout
+from adtally.sinks.tables import Layout, text
 from adtally.sources.dataset import FIRST_HELD_OUT_DAY, Dataset
 from adtally.workspace import Workspace
 
-RECOMMENDATIONS = Layout("ad_recommendations", {"imei": "string", "ad_rank": "int"}, {"ad_id": "string", "score": "double"})
+RECOMMENDATIONS = Layout("ad_recommendations", text("imei") | {"ad_rank": "int"}, text("ad_id") | {"score": "double"})
 
 PLACES = 5
 
@@ -51,7 +51,7 @@ def scored_candidates(clicks: DataFrame, places: int = PLACES) -> DataFrame:
     routes = join_null_safe(routes.join(users, "imei"), materialize(chart_sizes, "chart-sizes"), ["app_id"])
 
     depth = F.least(F.col("own_ads") + places, "chart_ads")
-    lookups = routes.withColumn("place", F.explode(F.sequence(F.lit(1).cast("bigint"), depth)))
+    lookups = spread(routes, *PAIR).withColumn("place", F.explode(F.sequence(F.lit(1).cast("bigint"), depth)))
     score = F.col("weight") / F.col("all_weight") * F.col("clickers") / F.col("chart_votes")
     return (
         join_null_safe(lookups, charts, ["app_id", "place"])

@@ -47,7 +47,7 @@ def user_activity(log: DataFrame) -> DataFrame:
 def segment_users(log: DataFrame, store: ParquetStore, segments: int = SEGMENTS) -> DataFrame:
     """Cluster the users by k-means, keeping the best of a few starts, and store the centres and scaling.
 
-    Segments are numbered from the least to the most active.
+    Users with equal measures are one weighted point. Segments are numbered from the least to the most active.
     """
     users = materialize(user_activity(log), "user-activity")
     logs = [F.log1p(name) for name in MEASURES]
@@ -56,8 +56,10 @@ def segment_users(log: DataFrame, store: ParquetStore, segments: int = SEGMENTS)
         return users.withColumn("segment", F.lit(0))
 
     coordinates = [(x - mean) / spread if spread else F.lit(0.0) for x, mean, spread in zip(logs, means, deviations)]
-    points = users.withColumn("features", array_to_vector(F.array(*coordinates)))
-    fits = (KMeans(k=segments, seed=seed, maxIter=50, tol=0.01).fit(points) for seed in range(_STARTS))
+    features = array_to_vector(F.array(*coordinates))
+    points = materialize(users.groupBy(*MEASURES).count(), "points").withColumn("features", features)
+    k_means = KMeans(k=segments, weightCol="count", maxIter=50, tol=0.01)
+    fits = (k_means.setSeed(seed).fit(points) for seed in range(_STARTS))
     model = min(fits, key=lambda fit: fit.summary.trainingCost)
 
     centres = model.clusterCenters()
@@ -69,7 +71,8 @@ def segment_users(log: DataFrame, store: ParquetStore, segments: int = SEGMENTS)
     ]
     store.table(SEGMENT_CENTRES).replace(local_rows(log.sparkSession, stored, SEGMENT_CENTRES.columns))
     segment = F.array_position(F.lit(by_activity), F.col("prediction")) - 1
-    return model.transform(points).select(*users.columns, segment.cast("int").alias("segment"))
+    placed = model.transform(users.withColumn("features", features))
+    return placed.select(*users.columns, segment.cast("int").alias("segment"))
 
 
 def user_segments(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:

@@ -10,14 +10,17 @@ from adtally.sources.dataset import Dataset
 
 def field_profile(log: DataFrame) -> DataFrame:
     """Exact counts of nulls, empty texts and distinct values per day and field, and the commonest value."""
+    fields = [name for name in log.columns if name != "pt"]
     value, count = F.col("field_value"), F.col("count")
     commonest = F.min(F.when(value.isNotNull(), F.struct((-count).alias("negated"), value)))
     return (
-        log.unpivot("pt", None, "field_name", "field_value")
-        .groupBy("pt", "field_name", "field_value")
+        log.select("pt", F.posexplode(F.array(*(F.col(name).cast("string") for name in fields))))
+        .toDF("pt", "field_no", "field_value")
+        .groupBy("field_no", "pt", "field_value")
         .count()
-        .groupBy("pt", "field_name")
+        .groupBy("field_no", "pt")
         .agg(
+            F.lit(fields)[F.col("field_no")].alias("field_name"),
             F.sum(count).alias("row_count"),
             F.sum(F.when(value.isNull(), count).otherwise(0)).alias("null_count"),
             F.sum(F.when(value == "", count).otherwise(0)).alias("empty_count"),
@@ -26,6 +29,7 @@ def field_profile(log: DataFrame) -> DataFrame:
             commonest["field_value"].alias("top_value"),
             (-commonest["negated"]).alias("top_count"),
         )
+        .drop("field_no")
     )
 
 
