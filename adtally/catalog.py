@@ -7,6 +7,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame
 
 from adtally.plans.ads.delivery import ad_reach_frequency, frequency_cap_breaches, top_ads_per_app
+from adtally.plans.ads.earnings import ad_fatigue_curve, zone_yield_report
 from adtally.plans.ads.installs import click_to_install_times, install_funnel, install_last_click_attribution
 from adtally.plans.ads.placements import placement_adjusted_click_rates, placement_removal_attribution
 from adtally.plans.ads.providers import provider_settlement, provider_traffic_anomalies
@@ -35,9 +36,15 @@ from adtally.plans.quality.topic import json_field_census, topic_offset_gaps
 from adtally.plans.sketches.audiences import approx_active_users_rollup, approx_provider_overlap
 from adtally.plans.sketches.new_users import approx_new_users
 from adtally.plans.sketches.traffic import approx_arrival_delay_quantiles, approx_heavy_hitters
+from adtally.plans.users.audit import user_report_reconcile
 from adtally.plans.users.explain import new_user_list, user_report_restatement
 from adtally.plans.users.registry import first_seen_merge
-from adtally.plans.users.report import topic_to_user_report, user_report_backfill, user_report_upsert
+from adtally.plans.users.report import (
+    topic_to_user_report,
+    user_report_backfill,
+    user_report_from_registry,
+    user_report_upsert,
+)
 from adtally.streaming.ad_monitors import approx_ad_reach_stream, sliding_click_rate_stream
 from adtally.streaming.app_sessions import app_sessions_stream
 from adtally.streaming.archiving import log_archive_stream, log_console_stream, typed_log_archive_stream
@@ -83,6 +90,8 @@ JOBS: dict[str, Callable[..., DataFrame]] = {
         top_ads_per_app,
         ad_reach_frequency,
         frequency_cap_breaches,
+        ad_fatigue_curve,
+        zone_yield_report,
         install_funnel,
         install_last_click_attribution,
         click_to_install_times,
@@ -132,7 +141,9 @@ JOBS: dict[str, Callable[..., DataFrame]] = {
         user_report_restatement,
         first_seen_merge,
         user_report_upsert,
+        user_report_from_registry,
         user_report_backfill,
+        user_report_reconcile,
         topic_to_user_report,
     )
 }

@@ -119,6 +119,16 @@ def side_by_side(left: DataFrame, right: DataFrame, names: tuple[str, str]) -> D
     )
 
 
+def discrepancy(stored: str, recounted: str) -> Column:
+    """What is wrong with a stored count that differs from its recount."""
+    return (
+        F.when(F.isnull(stored), "missing")
+        .when(F.isnull(recounted), "unbacked")
+        .when(F.col(stored) < F.col(recounted), "low")
+        .otherwise("high")
+    )
+
+
 class CounterTables:
     """Several counter tables of one store, written and read together."""
 

@@ -5,13 +5,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from adtally.functions.fields import app_or_default, filled, is_event, price, usable_uuid
+from adtally.functions.fields import filled, is_event
 from adtally.functions.times import day_range, read_day, shift_day
-from adtally.schema import CLICK, IMPRESSION, INSTALL
+from adtally.operators.billing import billed_events, events_with, total_amount
+from adtally.schema import IMPRESSION
 from adtally.sources.dataset import LAST_ARCHIVED_DAY, Dataset
 
-BILLED_EVENTS = (IMPRESSION, CLICK, INSTALL)
-
 BASELINE_DAYS = 7
 MIN_BASELINE = 10
 ANOMALY_FACTOR = 3
@@ -19,22 +18,13 @@ ANOMALY_FACTOR = 3
 
 def monthly_settlement(log: DataFrame) -> DataFrame:
     """Exact amounts per month, provider and app. A resent event is billed once, in the month it first came."""
-    has_id, events, amount = F.col("uuid").isNotNull(), F.col("events"), F.col("price")
-    # Rows without an id are events of their own; grouping them by day merely counts them ahead of the shuffle.
-    billed = (
-        log.where(is_event(*BILLED_EVENTS))
-        .withColumns({"uuid": usable_uuid(), "day": read_day("pt")})
-        .where(filled("day"))
-        .groupBy("uuid", "provider", app_or_default(), "event", "value", F.when(~has_id, F.col("day")))
-        .agg(F.min("day").alias("day"), F.when(has_id, 1).otherwise(F.count("*")).alias("events"))
-    )
     return (
-        billed.withColumn("price", price())
+        billed_events(log, "provider")
         .groupBy(F.substring(F.col("day").cast("string"), 1, 7).alias("billing_month"), "provider", "app_id")
         .agg(
-            F.sum(F.when(amount.isNotNull(), events).otherwise(0)).alias("priced_events"),
-            F.sum(F.when(amount.isNull(), events).otherwise(0)).alias("unpriced_events"),
-            F.coalesce(F.sum(amount * events), F.lit(0)).cast("decimal(38,4)").alias("amount"),
+            events_with(F.isnotnull("price")).alias("priced_events"),
+            events_with(F.isnull("price")).alias("unpriced_events"),
+            total_amount().alias("amount"),
         )
     )
 

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from adtally.folders import materialize
 from adtally.functions.times import between_days
-from adtally.operators.counts import ALL_TARGETS, CP, CounterTables, side_by_side, wide_counts
+from adtally.operators.counts import ALL_TARGETS, CP, CounterTables, discrepancy, side_by_side, wide_counts
 from adtally.sinks.tables import Store
 from adtally.sources.dataset import LAST_ARCHIVED_DAY, Dataset
 from adtally.workspace import Workspace
@@ -22,15 +22,9 @@ def repair_counters(log: DataFrame, store: Store, first_day: str, last_day: str)
 def counter_differences(log: DataFrame, counters: DataFrame, first_day: str, last_day: str) -> DataFrame:
     """Each counter in a span of days that is ``missing``, ``unbacked`` by log rows, too ``low`` or too ``high``."""
     audited = between_days(first_day, last_day)
-    stored, archived = F.col("stored_count"), F.col("archive_count")
-    status = (
-        F.when(stored.isNull(), "missing")
-        .when(archived.isNull(), "unbacked")
-        .when(stored < archived, "low")
-        .otherwise("high")
-    )
-    both = side_by_side(counters.where(audited), wide_counts(log.where(audited)), ("stored_count", "archive_count"))
-    return both.where(~stored.eqNullSafe(archived)).withColumn("status", status)
+    names = ("stored_count", "archive_count")
+    both = side_by_side(counters.where(audited), wide_counts(log.where(audited)), names)
+    return both.where(~F.equal_null(*names)).withColumn("status", discrepancy(*names))
 
 
 def counts_repair_from_archive(

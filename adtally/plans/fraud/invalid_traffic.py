@@ -47,20 +47,15 @@ def warning_signs(log: DataFrame) -> DataFrame:
     # Many handsets behind one default imei would look like a burst, so only own ids are judged on bursts.
     own_clicks = clicks.where(has_own_imei())
     minutes = own_clicks.groupBy("imei", "minute").agg(F.count_distinct("ad_id").alias("ads"))
-    timed_clicks = own_clicks.join(minutes, ["imei", "minute"])
-
-    def sign(name: str, rows: DataFrame, is_hit: Column, trials: Column) -> DataFrame:
-        hits = F.when(is_hit, trials).otherwise(0)
-        return rows.select("imei", app_or_default(), F.lit(name), hits, trials).toDF("user", "app", "sign", "hits", "trials")
 
     signs = [
-        sign("high_click_rate", log, is_event(CLICK), F.when(is_event(IMPRESSION, CLICK), 1).otherwise(0)),
-        sign("clicks_without_impression", matched, F.isnull("shown_at"), F.col("count")),
-        sign("click_bursts", timed_clicks, F.col("ads") >= BURST_ADS, F.col("count")),
-        sign("instant_installs", install_delays(log), F.col("delay") < SUSPECT_SECONDS, F.lit(1)),
+        _sign("high_click_rate", log, is_event(CLICK), F.when(is_event(IMPRESSION, CLICK), 1).otherwise(0)),
+        _sign("clicks_without_impression", matched, F.isnull("shown_at"), F.col("count")),
+        _sign("click_bursts", own_clicks.join(minutes, ["imei", "minute"]), F.col("ads") >= BURST_ADS, F.col("count")),
+        _sign("instant_installs", install_delays(log), F.col("delay") < SUSPECT_SECONDS, F.lit(1)),
     ]
     return (
-        reduce(DataFrame.union, signs)
+        reduce(DataFrame.unionByName, signs)
         .unpivot(["sign", "hits", "trials"], ["user", "app"], *_ENTITY)
         .where(filled("entity_id"))
         .groupBy(*_ENTITY, "sign")
@@ -68,15 +63,28 @@ def warning_signs(log: DataFrame) -> DataFrame:
     )
 
 
+def _sign(name: str, rows: DataFrame, is_hit: Column, trials: Column) -> DataFrame:
+    return rows.select(
+        F.col("imei").alias("user"),
+        app_or_default().alias("app"),
+        F.lit(name).alias("sign"),
+        F.when(is_hit, trials).otherwise(0).alias("hits"),
+        trials.alias("trials"),
+    )
+
+
 def score_entities(signs: DataFrame, alert_deviations: float = ALERT_DEVIATIONS) -> DataFrame:
     """Each entity's ``score``, its distance above the norm in standard deviations, and the signs behind it.
 
+    An entity is ``flagged`` if a sign is ``alert_deviations`` above its norm. Those signs are its ``reasons``,
+    and ``evidence`` gives their figures in words.
+
     Shares are compared on the arcsine scale, where chance alone has a variance of ``1 / (4 * trials)``
     whatever the share. To that is added the spread between normal entities that chance does not explain.
     """
     trials = F.col("trials")
-    measured = signs.withColumns({"level": F.asin(F.sqrt(F.try_divide("hits", trials))), "noise": F.try_divide(F.lit(0.25), trials)})
-    measured = materialize(measured, "warning-signs")
+    level, noise = F.asin(F.sqrt(F.try_divide("hits", trials))), F.try_divide(F.lit(0.25), trials)
+    measured = materialize(signs.withColumns({"level": level, "noise": noise}), "warning-signs")
 
     quartiles = F.percentile_approx(F.when(trials >= _MIN_TRIALS, F.col("level")), [0.25, 0.5, 0.75])
     usual_noise = F.percentile_approx(F.when(trials >= _MIN_TRIALS, F.col("noise")), 0.5)
@@ -87,17 +95,20 @@ def score_entities(signs: DataFrame, alert_deviations: float = ALERT_DEVIATIONS)
     )
 
     excess = F.greatest((F.col("level") - F.col("norm")) / F.sqrt(F.col("noise") + F.col("spread")), F.lit(0.0))
-    alerts = F.collect_list(F.when(F.col("excess") >= alert_deviations, F.struct("excess", "sign")))
+    figures = F.format_string("%s: %d of %d, normally %.1f%%", "sign", "hits", "trials", 100 * F.sin("norm") ** 2)
+    alert = F.when(F.col("excess") >= alert_deviations, F.struct("excess", "sign", figures.alias("figures")))
+    alerts = F.sort_array(F.collect_list(alert), asc=False)
     # There is one norm per kind of entity and sign.
     return (
         measured.join(F.broadcast(norms), ["entity_type", "sign"])
         .withColumn("excess", excess)
         .groupBy(*_ENTITY)
         .agg(
-            F.sqrt(F.sum(F.col("excess") ** 2)).alias("score"),
-            F.sort_array(alerts, asc=False)["sign"].alias("reasons"),
+            F.round(F.sqrt(F.sum(F.col("excess") ** 2)), 3).alias("score"),
+            (F.size(alerts) > 0).alias("flagged"),
+            alerts["sign"].alias("reasons"),
+            F.array_join(alerts["figures"], "; ").alias("evidence"),
         )
-        .withColumn("flagged", F.size("reasons") > 0)
     )
 
 

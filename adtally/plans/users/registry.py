@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Mapping
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -22,7 +24,7 @@ class Registry:
     def __init__(self, store: ParquetStore) -> None:
         self.table = store.table(FIRST_SEEN)
 
-    def merge(self, log: DataFrame) -> None:
+    def merge(self, log: DataFrame, notes: Mapping[str, str] | None = None) -> None:
         """Widen the pairs' spans to cover some log rows, writing only the pairs that change.
 
         ``merge_state`` says how a pair last changed: ``inserted``, ``backdated`` or ``extended``. It is
@@ -41,7 +43,13 @@ class Registry:
             F.greatest("last_pt", "latest").alias("last_pt"),
             state.alias("merge_state"),
         )
-        self.table.upsert(merged.where(filled("merge_state")))
+        self.table.upsert(merged.where(filled("merge_state")), notes)
+
+    def catch_up(self, log: DataFrame, day: str) -> None:
+        """Merge the days before ``day`` that no earlier call has. Rows added to them later need a ``merge``."""
+        first_unread = self.table.note("first_unread_day") or ""
+        if first_unread < day:
+            self.merge(log.where((F.col("pt") >= first_unread) & (F.col("pt") < day)), {"first_unread_day": day})
 
     def first_visits(self) -> DataFrame:
         """One visit per pair, on its first day: all that counting new users needs of the history."""

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from adtally.folders import materialize
+from adtally.functions.times import day_range
 from adtally.operators.users import scope, user_counts, user_counts_between, visits
 from adtally.plans.users.registry import Registry
 from adtally.sinks.archive import Archive
@@ -30,17 +31,19 @@ def report_users(
 ) -> bool:
     """Upsert the figures of one day or a span of days. Returns False, having done nothing, without an archive.
 
-    A ``registry`` that covers the earlier days stands in for them: only the reported days of the archive
-    are then read, and the earlier ones may have expired.
+    A ``registry`` stands in for the earlier days, which may have expired. It is brought up to date first, so
+    a nightly run reads two days of the archive instead of all of them.
     """
+    days = day_range(first_day, last_day or first_day)
     if not archive.exists():
         logger.warning("there is no archive at %s, so nothing is reported", archive.folder.path)
         return False
     seen = visits(archive.read())
     if registry:
+        registry.catch_up(seen, first_day)
         is_history = F.col("pt") < first_day
         seen = seen.where(~is_history).unionByName(registry.first_visits().where(is_history))
-    write_report(user_counts_between(seen, first_day, last_day or first_day), store)
+    write_report(user_counts_between(seen, days[0], days[-1]), store)
     return True
 
 
@@ -73,6 +76,15 @@ def user_report_upsert(
     return read_report(work.store)
 
 
+def user_report_from_registry(
+    spark: SparkSession, data_dir: str, work_dir: str | None = None, day: str = LAST_ARCHIVED_DAY
+) -> DataFrame:
+    """Both user report tables after a nightly run that reads only the days it has not seen before."""
+    data, work = Dataset(spark, data_dir), Workspace(spark, work_dir)
+    report_users(data.archive(), work.store, day, registry=Registry(work.store))
+    return read_report(work.store)
+
+
 def user_report_backfill(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
     """Both user report tables, rebuilt for every archived day."""
     work = Workspace(spark, work_dir)

@@ -10,6 +10,7 @@ from adtally.sinks.archive import Archive
 from adtally.sources.topic import StoredTopic
 
 # The days that jobs over a data folder assume unless they are given others.
+FIRST_ARCHIVED_DAY = "2024-01-29"
 FIRST_HELD_OUT_DAY = "2024-02-26"
 LAST_ARCHIVED_DAY = "2024-03-03"
 TODAY = "2024-03-10"
