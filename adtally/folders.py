@@ -6,6 +6,7 @@ import tempfile
 import uuid
 
 from py4j.java_gateway import JavaObject
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrame, SparkSession
 
 
@@ -77,7 +78,12 @@ class Folder:
         return created
 
     def read(self, name: str) -> str:
-        stream = self._fs.open(self._at(name))
+        try:
+            stream = self._fs.open(self._at(name))
+        except Py4JJavaError as error:
+            if self.exists(name):
+                raise
+            raise FileNotFoundError(self / name) from error
         try:
             return bytes(stream.readAllBytes()).decode()
         finally:

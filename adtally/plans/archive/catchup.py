@@ -10,9 +10,9 @@ from pyspark.sql import functions as F
 
 from adtally.folders import materialize
 from adtally.operators.repeats import first_per_uuid, without_uuid
-from adtally.sinks.archive import Archive
+from adtally.sinks.archive import Archive, needs_rebalance
 from adtally.sources.dataset import Dataset
-from adtally.sources.messages import parse_messages
+from adtally.sources.messages import archive_rows, parse_fields
 from adtally.sources.topic import POSITION
 from adtally.workspace import Workspace
 
@@ -24,12 +24,12 @@ def merge_messages(topic: DataFrame, archive: Archive) -> DataFrame:
 
     Events are recognised by their uuid. Messages without one are recognised by their position in the topic,
     in a ledger that counts once the merge is committed, so that neither a rerun nor an overlapping stretch
-    inserts them again.
+    inserts them again. All this is decided on a few columns; only the chosen messages are parsed in full.
     """
     change = f"catchup-{uuid.uuid4().hex}"
     before = archive.read()
-    offered = parse_messages(topic, archive.schema).select(*POSITION, "arrived_at", *archive.schema.archive_columns)
-    offered = materialize(offered, "offered")
+    offered = parse_fields(topic, "uuid", time_field=archive.schema.time_field)
+    offered = materialize(offered.select(*POSITION, "arrived_at", "uuid", "pt"), "offered")
 
     held = before.select("uuid").distinct()
     new_events = first_per_uuid(offered, "arrived_at", *POSITION).join(held, "uuid", "left_anti")
@@ -39,7 +39,9 @@ def merge_messages(topic: DataFrame, archive: Archive) -> DataFrame:
         unnamed = unnamed.join(ledger, list(POSITION), "left_anti")
     unnamed.select(*POSITION).write.parquet(archive.folder / f"{_LEDGER}/{change}")
 
-    staged = archive.stage(new_events.unionByName(unnamed))
+    chosen = materialize(new_events.unionByName(unnamed).select(*POSITION), "chosen")
+    inserts = archive_rows(topic.join(chosen, list(POSITION), "left_semi"), archive.schema)
+    staged = archive.stage(inserts, needs_rebalance(topic))
     planned = _rows_per_day(rows_before=before, offered=offered, inserted=archive.read_staged(staged))
     planned = materialize(planned, "planned")
     archive.commit(change, staged)

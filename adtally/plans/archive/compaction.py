@@ -16,20 +16,23 @@ TARGET_FILE_BYTES = 128 << 20
 
 
 def compact_archive(archive: Archive, last_closed_day: str, target_file_bytes: int = TARGET_FILE_BYTES) -> DataFrame:
-    """Give each closed day as few files as its size needs, and report on every day as it is afterwards.
+    """Merge the small files of each closed day, and report on every day as it is afterwards.
 
-    Only the files listed at the start are replaced, so the archive job can go on adding late messages. They
-    are given up in the same change that publishes the new files, after each day's rows are counted in both.
+    Files of at least half the target size stay, so a few late messages do not cause a whole day to be written
+    again. Only files listed at the start are replaced, so the archive job can go on adding others. They are
+    given up in the same change that publishes the new files, after each day's rows are counted in both.
     """
     is_closed = F.coalesce(F.col("pt") <= parse_day(last_closed_day).isoformat(), F.lit(False))
-    before = archive.files()
-    needed = {
-        day: max(1, math.ceil(sum(sizes.values()) / target_file_bytes))
-        for day, sizes in before.items()
-        if day is not None and day <= last_closed_day
-    }
-    if wanted := {day: files for day, files in needed.items() if files < len(before[day])}:
-        _rewrite(archive, [name for day in wanted for name in before[day]], wanted)
+    before, folders = archive.files(), archive.day_folders()
+    old_files, merged = [], {}
+    for day, sizes in before.items():
+        small = [name for name, size in sizes.items() if size < target_file_bytes / 2]
+        needed = max(1, math.ceil(sum(sizes[name] for name in small) / target_file_bytes))
+        if day is not None and day <= last_closed_day and needed < len(small):
+            old_files += small
+            merged[folders[day]] = archive.read_files(small).coalesce(needed)
+    if merged:
+        _replace(archive, old_files, archive.stage_by_folder(merged))
 
     return (
         archive.read()
@@ -45,13 +48,8 @@ def compact_archive(archive: Archive, last_closed_day: str, target_file_bytes: i
     )
 
 
-def _rewrite(archive: Archive, old_files: list[str], wanted: Mapping[str, int]) -> None:
+def _replace(archive: Archive, old_files: list[str], staged: str) -> None:
     old = archive.read_files(old_files)
-    # A row's new file follows from where it is stored, so a repeated task sends it to the same one.
-    file_no = F.pmod(F.xxhash64("_metadata.file_name", "_metadata.row_index"), _by_day(wanted))
-    tasks = max(sum(wanted.values()), archive.spark.sparkContext.defaultParallelism)
-    staged = archive.stage(old.withColumn("file_no", file_no).repartition(tasks, "pt", "file_no"), rebalance=False)
-
     balance = old.select("pt", F.lit(1).alias("rows")).union(archive.read_staged(staged).select("pt", F.lit(-1)))
     if fault := balance.groupBy("pt").agg(F.sum("rows").alias("lost")).where("lost != 0").first():
         raise RuntimeError(f"compaction would lose {fault.lost} rows of {fault.pt}; the archive is unchanged")

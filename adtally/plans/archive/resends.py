@@ -7,24 +7,40 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from adtally.folders import materialize
 from adtally.functions.fields import usable_uuid
 from adtally.functions.times import read_time
 from adtally.operators.joins import join_null_safe
-from adtally.operators.repeats import first_per_uuid, without_uuid
-from adtally.sinks.archive import Archive
+from adtally.operators.repeats import first_per_uuid
+from adtally.sinks.archive import Archive, needs_rebalance
 from adtally.sources.dataset import Dataset
 from adtally.workspace import Workspace
 
 
 def without_resends(log: DataFrame) -> DataFrame:
-    """The earliest row of each usable uuid, across days, and all rows that have none."""
-    firsts = first_per_uuid(log, F.asc_nulls_last("pt"), read_time("server_time").asc_nulls_last())
-    return firsts.unionByName(without_uuid(log))
+    """The earliest row of each usable uuid, across days, and all rows that have none.
+
+    ``log`` must come straight from Parquet files. The earliest rows are chosen on three columns and marked in
+    a bitmap of their places in those files. Whole rows meet only that bitmap, 64 of them to a key, so neither
+    a missing uuid nor a very common one can skew the join.
+    """
+    word = ["_file", "_word"]
+    row_no = F.col("_metadata.row_index")
+    placed = log.select(
+        "*",
+        F.xxhash64("_metadata.file_path").alias("_file"),
+        F.shiftright(row_no, 6).alias("_word"),
+        (row_no % 64).cast("int").alias("_bit"),
+    )
+    firsts = first_per_uuid(placed, F.asc_nulls_last("pt"), read_time("server_time").asc_nulls_last())
+    marks = materialize(firsts.groupBy(word).agg(F.expr("bit_or(shiftleft(1L, _bit)) AS _marks")), "first-rows")
+    is_kept = usable_uuid().isNull() | (F.getbit("_marks", "_bit") == 1)
+    return placed.join(marks, word, "left").where(is_kept).select(log.columns)
 
 
 def copy_without_resends(log: DataFrame, copy: Archive) -> DataFrame:
     """Replace the content of ``copy``, and report per day what the log has and what the copy kept."""
-    staged = copy.stage(without_resends(log))
+    staged = copy.stage(without_resends(log), needs_rebalance(log))
     copy.commit(f"copy-{uuid.uuid4().hex}", staged, retire=copy.day_folders().values())
 
     found = log.groupBy("pt").agg(

@@ -14,9 +14,9 @@ from pyspark.sql import functions as F
 
 from adtally.folders import materialize
 from adtally.functions.fields import app_or_default, filled, has_own_imei, is_event
-from adtally.functions.times import MINUTE, time_slot
+from adtally.functions.times import MINUTE, plus_seconds, time_slot
 from adtally.operators.columns import timed
-from adtally.operators.running import asof_join
+from adtally.operators.sessions import activity_spans
 from adtally.plans.ads.installs import SUSPECT_SECONDS, install_delays
 from adtally.schema import CLICK, IMPRESSION
 from adtally.sources.dataset import Dataset
@@ -42,17 +42,17 @@ def warning_signs(log: DataFrame) -> DataFrame:
         .withColumn("minute", time_slot("event_time", MINUTE))
     )
     clicks = materialize(clicks, "clicks")
-    shown = timed(log.where(is_event(IMPRESSION)), *_VIEWER).selectExpr(*_VIEWER, "event_time AS shown_at")
-    matched = asof_join(clicks, shown.distinct(), _VIEWER, "event_time", "shown_at", MATCH_WINDOW)
     # Many handsets behind one default imei would look like a burst, so only own ids are judged on bursts.
     own_clicks = clicks.where(has_own_imei())
     minutes = own_clicks.groupBy("imei", "minute").agg(F.count_distinct("ad_id").alias("ads"))
 
+    count, in_burst = F.col("count"), F.col("ads") >= BURST_ADS
     signs = [
-        _sign("high_click_rate", log, is_event(CLICK), F.when(is_event(IMPRESSION, CLICK), 1).otherwise(0)),
-        _sign("clicks_without_impression", matched, F.isnull("shown_at"), F.col("count")),
-        _sign("click_bursts", own_clicks.join(minutes, ["imei", "minute"]), F.col("ads") >= BURST_ADS, F.col("count")),
-        _sign("instant_installs", install_delays(log), F.col("delay") < SUSPECT_SECONDS, F.lit(1)),
+        _sign("high_click_rate", log, hits=is_event(CLICK), trials=is_event(IMPRESSION, CLICK)),
+        _sign("clicks_without_impression", clicks, hits=F.lit(0), trials=count),
+        _sign("clicks_without_impression", _without_impression(clicks, log), hits=count, trials=F.lit(0)),
+        _sign("click_bursts", own_clicks.join(minutes, ["imei", "minute"]), hits=F.when(in_burst, count), trials=count),
+        _sign("instant_installs", install_delays(log), hits=F.col("delay") < SUSPECT_SECONDS, trials=F.lit(1)),
     ]
     return (
         reduce(DataFrame.unionByName, signs)
@@ -63,13 +63,29 @@ def warning_signs(log: DataFrame) -> DataFrame:
     )
 
 
-def _sign(name: str, rows: DataFrame, is_hit: Column, trials: Column) -> DataFrame:
+def _without_impression(clicks: DataFrame, log: DataFrame) -> DataFrame:
+    """The clicks that no impression of the ad preceded within the match window.
+
+    The impressions in a slot as long as that window vouch for every instant from the first of them to a window
+    after the last. So each click is compared with two slots, not with single impressions.
+    """
+    spans = activity_spans(timed(log.where(is_event(IMPRESSION)), *_VIEWER), _VIEWER, gap=MATCH_WINDOW)
+    spans = spans.withColumn("slot", F.explode(F.array("slot", F.col("slot") + 1))).alias("span")
+    vouched = [
+        *(F.col(f"click.{key}") == F.col(f"span.{key}") for key in _VIEWER),
+        time_slot("event_time", MATCH_WINDOW) == F.col("slot"),
+        F.col("event_time").between(F.col("started_at"), plus_seconds("ended_at", MATCH_WINDOW)),
+    ]
+    return clicks.alias("click").join(spans, vouched, "left_anti")
+
+
+def _sign(name: str, rows: DataFrame, hits: Column, trials: Column) -> DataFrame:
     return rows.select(
         F.col("imei").alias("user"),
         app_or_default().alias("app"),
         F.lit(name).alias("sign"),
-        F.when(is_hit, trials).otherwise(0).alias("hits"),
-        trials.alias("trials"),
+        F.zeroifnull(hits.cast("bigint")).alias("hits"),
+        F.zeroifnull(trials.cast("bigint")).alias("trials"),
     )
 
 

@@ -88,6 +88,16 @@ class LogSchema:
         others = (name for name in dict.fromkeys((*LOG_FIELDS, time_field)) if name not in long_fields + int_fields)
         return cls(text_fields or tuple(others), long_fields, int_fields, time_field)
 
+    @classmethod
+    def of_archive(cls, columns: Mapping[str, str], time_field: str = "server_time") -> LogSchema:
+        """The schema under which an archive with these columns and types was written."""
+        spellings = {name.lower(): name for name in (*LOG_FIELDS, time_field)}
+        members = {spellings.get(name, name): kind for name, kind in columns.items() if name != "pt"}
+        kinds = ("string", "bigint", "int")
+        if others := [name for name, kind in members.items() if kind not in kinds]:
+            raise ValueError(f"not a text, long or int field: {', '.join(others)}")
+        return cls(*(tuple(name for name in members if members[name] == kind) for kind in kinds), time_field)
+
     @property
     def members(self) -> dict[str, str]:
         """Type by JSON member name: long fields, then text fields, then int fields."""

@@ -13,10 +13,11 @@ from __future__ import annotations
 
 import json
 import posixpath
-from collections.abc import Iterable
+from collections.abc import Iterable, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from urllib.parse import unquote
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -29,7 +30,14 @@ _EMPTY_DAY = "__EMPTY__"
 
 _PENDING = "_changes/pending"
 _DONE = "_changes/done"
-_RENAME_THREADS = 8
+_THREADS = 8
+
+MAX_DIRECT_WRITERS = 64
+
+
+def needs_rebalance(scan: DataFrame) -> bool:
+    """Whether so many tasks read these rows that a file per task and day would litter the archive."""
+    return scan.rdd.getNumPartitions() > MAX_DIRECT_WRITERS
 
 
 class Archive:
@@ -40,6 +48,11 @@ class Archive:
         self.schema = schema
         self.folder = Folder(spark, path)
 
+    @classmethod
+    def as_stored(cls, spark: SparkSession, path: str, time_field: str = FULL_LOG.time_field) -> Archive:
+        """An existing archive under the fields and types of its files, so that rewriting it loses none."""
+        return cls(spark, path, LogSchema.of_archive(dict(spark.read.parquet(path).dtypes), time_field))
+
     def exists(self) -> bool:
         return self.folder.exists()
 
@@ -74,18 +87,18 @@ class Archive:
         """Whether a change of this name has been recorded."""
         return self.folder.exists(f"{_PENDING}/{change}") or self.folder.exists(f"{_DONE}/{change}")
 
-    def append(self, rows: DataFrame, change: str, rebalance: bool = True) -> None:
+    def append(self, rows: DataFrame, change: str, rebalance: bool | None = None) -> None:
         """Add rows to their days, unless a change of this name has done so already."""
         if self.holds(change):
             self._finish_pending()
         else:
-            self.commit(change, self.stage(rows, rebalance))
+            self.commit(change, self.stage(rows, needs_rebalance(rows) if rebalance is None else rebalance))
 
-    def stage(self, rows: DataFrame, rebalance: bool = True) -> str:
+    def stage(self, rows: DataFrame, rebalance: bool) -> str:
         """Write rows where readers do not see them yet, and return the name of that place.
 
-        Rebalancing gathers a small day into one file and splits a large one over many tasks. Rows that come
-        from another archive are arranged that way already and can do without its shuffle.
+        Rebalancing gathers a small day into one file and splits a large one over many tasks. Its shuffle
+        nearly doubles the cost of the write; see ``needs_rebalance``.
         """
         self._require_plain_folder()
         rows = conform(rows, self.schema.archive_columns).withColumn("pt", _swap_day("", _EMPTY_DAY))
@@ -94,6 +107,20 @@ class Archive:
         writer.partitionBy("pt").parquet(self.folder / staged)
         return staged
 
+    def stage_by_folder(self, day_rows: Mapping[str, DataFrame]) -> str:
+        """``stage`` for rows that are given by day folder. Each partition becomes a file, unshuffled and unsorted."""
+        self._require_plain_folder()
+        staged = self.folder.new_name("_staging/")
+
+        def write(day_folder: str) -> None:
+            day_rows[day_folder].drop("pt").write.parquet(self.folder / f"{staged}/{day_folder}")
+
+        with ThreadPoolExecutor(_THREADS) as pool:
+            writes = [pool.submit(inheritable_thread_target(self.spark)(write), name) for name in day_rows]
+        for finished in writes:
+            finished.result()
+        return staged
+
     def read_staged(self, staged: str) -> DataFrame:
         return self._scan(staged)
 
@@ -114,8 +141,12 @@ class Archive:
 
     def _finish_pending(self) -> None:
         for change in self.folder.names(_PENDING):
-            renames = json.loads(self.folder.read(f"{_PENDING}/{change}"))
-            with ThreadPoolExecutor(_RENAME_THREADS) as pool:
+            try:
+                renames = json.loads(self.folder.read(f"{_PENDING}/{change}"))
+            except FileNotFoundError:
+                # Another job has finished the change since it was listed.
+                continue
+            with ThreadPoolExecutor(_THREADS) as pool:
                 for step in (renames["retire"], renames["publish"]):
                     list(pool.map(self._rename_once, step.keys(), step.values()))
             self._rename_once(f"{_PENDING}/{change}", f"{_DONE}/{change}")
@@ -135,7 +166,7 @@ class Archive:
         if self.folder.exists("_spark_metadata"):
             raise ValueError(
                 f"{self.folder.path} belongs to a streaming file sink, whose readers would miss any change; "
-                "append its rows to a new archive instead"
+                "adopt its rows into a new archive instead"
             )
 
 

@@ -24,28 +24,35 @@ def parse_messages(topic: DataFrame, schema: LogSchema = FULL_LOG) -> DataFrame:
     one JSON object), ``event_time`` and its UTC day ``pt``. A malformed message has all fields null.
     """
     body = F.col("raw_value").cast("string")
-    text_members = ddl(dict.fromkeys((*schema.text_fields, _UNPARSED), "string"))
+    text_members = ddl(dict.fromkeys((*schema.members, _UNPARSED), "string"))
     rows = with_column_once(
         topic.withColumnRenamed("value", "raw_value"),
         "_text",
         F.from_json(body, text_members, {**_STRICT_JSON, "columnNameOfCorruptRecord": _UNPARSED}),
     )
-    # Integer members are read apart: a mistyped one would otherwise mark the whole message as malformed.
-    integers = {name: kind for name, kind in schema.members.items() if kind != "string"}
-    if integers:
-        with_numbers = F.when(_may_have(body, list(integers), r"[-\d]"), body)
-        rows = with_column_once(rows, "_integers", F.from_json(with_numbers, ddl(integers)))
-
     well_formed = f"_text IS NOT NULL AND _text.{_UNPARSED} IS NULL"
-    fields = [
-        f"IF({well_formed}, {'_integers' if name in integers else '_text'}.`{name}`, NULL) `{name.lower()}`"
-        for name in schema.members
-    ]
-    rows = rows.selectExpr("*", f"{well_formed} AS well_formed", *fields).drop("_text", "_integers")
+    fields = [f"IF({well_formed}, _text.`{name}`, NULL) `{name.lower()}`" for name in schema.members]
+    rows = rows.selectExpr("*", f"{well_formed} AS well_formed", *fields).drop("_text")
+    for name in (*schema.long_fields, *schema.int_fields):
+        rows = rows.withColumn(name.lower(), _integer(body, name, schema.members[name]))
     rows = with_column_once(rows, "event_time", read_time(schema.time_field.lower()))
     return rows.withColumn("pt", utc_day("event_time"))
 
 
+def _integer(body: Column, member: str, kind: str) -> Column:
+    """A member that was read as text, as a number if the message has it as an unquoted integer that fits.
+
+    Declaring it as a number would let a mistyped value spoil the whole message. The text does not tell whether
+    it was quoted, but a search of the message nearly always does; only the rest are parsed again.
+    """
+    number = F.col(member.lower()).try_cast(kind)
+    return (
+        F.when(number.isNull() | ~_may_have(body, member, r"[-\d]"), None)
+        .when(~_may_have(body, member, '"'), number)
+        .otherwise(F.from_json(body, ddl({member: kind}))[member])
+    )
+
+
 def parse_fields(topic: DataFrame, *fields: str, time_field: str = "server_time") -> DataFrame:
     """``parse_messages`` for a few text fields; the parser skips the other members unread."""
     return parse_messages(topic, LogSchema((*fields, time_field), time_field=time_field))
@@ -69,15 +76,14 @@ def may_hold(field: str, *values: str) -> Column:
     """
     if not _are_plain(values):
         return F.lit(True)
-    return _may_have(F.col("value").cast("string"), [field], f'"?(?:{"|".join(values)})')
+    return _may_have(F.col("value").cast("string"), field, f'"?(?:{"|".join(values)})')
 
 
-def _may_have(body: Column, members: Sequence[str], value_start: str) -> Column:
+def _may_have(body: Column, member: str, value_start: str) -> Column:
     """Plain words can be spelled otherwise only by numeric escapes, so any message with one of those passes."""
-    if not _are_plain(members):
+    if not _are_plain([member]):
         return F.lit(True)
-    names = members[0] if len(members) == 1 else f"(?:{'|'.join(members)})"
-    return body.rlike(rf'"{names}"\s*:\s*{value_start}') | body.contains("\\u00")
+    return body.rlike(rf'"{member}"\s*:\s*{value_start}') | body.contains("\\u00")
 
 
 def _are_plain(words: Sequence[str]) -> bool:

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from adtally.folders import scratch_path
 from adtally.operators.counts import CounterTables, CounterTarget
 from adtally.schema import FULL_LOG, LogSchema
-from adtally.sinks.archive import Archive
+from adtally.sinks.archive import Archive, needs_rebalance
 from adtally.sinks.parquet_tables import ParquetStore
 from adtally.sources.dataset import Dataset
 from adtally.streaming.runner import StreamSettings
@@ -37,8 +37,9 @@ class Workspace:
 
     def archive_copy(self, data: Dataset) -> Archive:
         """The workspace's archive, starting as a day-partitioned copy of the data folder's."""
-        archive = self.archive()
-        archive.append(data.log(), "history", rebalance=not data.archive().day_folders())
+        archive, log = self.archive(), data.log()
+        is_by_day = bool(data.archive().day_folders())
+        archive.append(log, "history", rebalance=not is_by_day and needs_rebalance(log))
         return archive
 
     def counter_copies(self, data: Dataset, targets: Sequence[CounterTarget]) -> CounterTables:
