@@ -16,12 +16,14 @@ from adtally.plans.archive.expiry import archive_expiry
 from adtally.plans.archive.resends import archive_resend_removal
 from adtally.plans.audience.activity import active_users_cube, rolling_active_users
 from adtally.plans.audience.app_mix import app_audience_overlap, frequent_app_bundles
+from adtally.plans.audience.lifetime_value import cohort_lifetime_value
 from adtally.plans.audience.profiles import sdk_version_history, user_profile_latest, user_sessions
 from adtally.plans.audience.retention import channel_acquisition_quality, retention_cohorts, weekly_growth_accounting
 from adtally.plans.counters.audit import counts_cross_table_check, counts_gate_audit
 from adtally.plans.counters.recount import event_counts_by_chosen_keys, local_day_report
 from adtally.plans.counters.repair import counts_reconcile, counts_repair_from_archive
 from adtally.plans.counters.rollup import counts_rollup_report
+from adtally.plans.counters.spellings import counts_spelling_audit
 from adtally.plans.fraud.devices import device_identity_graph
 from adtally.plans.fraud.invalid_traffic import invalid_traffic_scores
 from adtally.plans.fraud.rings import click_rings
@@ -37,6 +39,7 @@ from adtally.plans.sketches.audiences import approx_active_users_rollup, approx_
 from adtally.plans.sketches.new_users import approx_new_users
 from adtally.plans.sketches.traffic import approx_arrival_delay_quantiles, approx_heavy_hitters
 from adtally.plans.users.audit import user_report_reconcile
+from adtally.plans.users.by_device import device_user_report
 from adtally.plans.users.explain import new_user_list, user_report_restatement
 from adtally.plans.users.registry import first_seen_merge
 from adtally.plans.users.report import (
@@ -53,6 +56,7 @@ from adtally.streaming.click_matching import impression_click_match_stream
 from adtally.streaming.counters import (
     apk_link_counts_stream_upsert,
     counts_moving_day_stream,
+    counts_recovery_stream,
     cp_counts_stream_upsert,
     gs_counts_stream_upsert,
 )
@@ -61,6 +65,7 @@ from adtally.streaming.event_counts import counts_bounded_state_stream, event_co
 from adtally.streaming.fanout import all_outputs_fanout_stream
 from adtally.streaming.live_users import live_user_counts_stream
 from adtally.streaming.quarantine import log_quarantine_stream
+from adtally.streaming.spend import ad_spend_stream
 from adtally.streaming.unique_events import deduplicated_counts_stream
 from adtally.streaming.zones import zone_counts_stream
 
@@ -79,6 +84,7 @@ JOBS: dict[str, Callable[..., DataFrame]] = {
         apk_link_counts_stream_upsert,
         gs_counts_stream_upsert,
         counts_moving_day_stream,
+        counts_recovery_stream,
         stalled_downloads_stream,
         event_counts_stream,
         counts_bounded_state_stream,
@@ -87,6 +93,7 @@ JOBS: dict[str, Callable[..., DataFrame]] = {
         log_quarantine_stream,
         deduplicated_counts_stream,
         zone_counts_stream,
+        ad_spend_stream,
         top_ads_per_app,
         ad_reach_frequency,
         frequency_cap_breaches,
@@ -110,6 +117,7 @@ JOBS: dict[str, Callable[..., DataFrame]] = {
         sdk_version_history,
         user_sessions,
         retention_cohorts,
+        cohort_lifetime_value,
         weekly_growth_accounting,
         channel_acquisition_quality,
         counts_gate_audit,
@@ -119,6 +127,7 @@ JOBS: dict[str, Callable[..., DataFrame]] = {
         counts_repair_from_archive,
         counts_reconcile,
         counts_rollup_report,
+        counts_spelling_audit,
         device_identity_graph,
         invalid_traffic_scores,
         click_rings,
@@ -144,6 +153,7 @@ JOBS: dict[str, Callable[..., DataFrame]] = {
         user_report_from_registry,
         user_report_backfill,
         user_report_reconcile,
+        device_user_report,
         topic_to_user_report,
     )
 }

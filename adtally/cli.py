@@ -16,6 +16,7 @@ from adtally.operators.counts import COUNTER_JOBS
 from adtally.schema import FULL_LOG, LogSchema
 from adtally.session import build_session
 from adtally.settings import Settings, SettingsError
+from adtally.streaming.progress import ProgressLog
 from adtally.streaming.runner import TRIGGER_UNITS, trigger_interval
 
 
@@ -25,17 +26,20 @@ def main(argv: Sequence[str] | None = None) -> None:
     try:
         settings = Settings.load(args.settings, vars(args))
         _complete(args)
-    except ValueError as error:
+    except (OSError, ValueError) as error:
         parser.error(str(error))
 
     logging.basicConfig(format="%(asctime)s %(levelname)s %(name)s: %(message)s")
     logging.getLogger("adtally").setLevel(logging.INFO)
     spark = build_session(f"adtally {args.name}")
+    progress_log = ProgressLog()
+    spark.streams.addListener(progress_log)
     try:
         args.command(spark, settings, args)
     except SettingsError as error:
         parser.error(str(error))
     finally:
+        spark.streams.removeListener(progress_log)
         release_scratch(spark)
 
 
@@ -45,7 +49,7 @@ def build_parser() -> argparse.ArgumentParser:
     options.add_argument("--settings", metavar="FILE", help="TOML file with any of the settings below")
     for setting in fields(Settings):
         if not setting.metadata["secret"]:
-            options.add_argument(f"--{setting.name}", help=setting.metadata["meaning"])
+            options.add_argument(f"--{setting.name.replace('_', '-')}", help=setting.metadata["meaning"])
 
     parser = argparse.ArgumentParser(prog="adtally", description="Ad-event counters, archive and reports on Spark.")
     subparsers = parser.add_subparsers(dest="name", required=True, metavar="COMMAND")
@@ -63,15 +67,19 @@ def build_parser() -> argparse.ArgumentParser:
         sub.add_argument("amount", help="length of the trigger interval, a whole number")
         sub.add_argument("unit", help=f"its unit: {', '.join(TRIGGER_UNITS)}")
 
+    def add_time_field(sub: argparse.ArgumentParser) -> None:
+        sub.add_argument("--time-field", default=FULL_LOG.time_field, help="the field that gives a message its day")
+
     sub = add(commands.counts, streaming=True)
     sub.add_argument("job", choices=list(COUNTER_JOBS))
     add_trigger(sub)
+    sub.add_argument("--archive", help="start the fresh days from this archive's counts instead of zero")
 
     sub = add(commands.archive, streaming=True, usage="%(prog)s (AMOUNT UNIT OUTPUT CHECKPOINT | console) [options]")
     sub.add_argument("words", nargs="+", help=argparse.SUPPRESS)
     sub.add_argument("--long-field", action="append", default=[], help="a field to store as a long; repeatable")
     sub.add_argument("--int-field", action="append", default=[], help="a field to store as an int; repeatable")
-    sub.add_argument("--time-field", default=FULL_LOG.time_field, help="the field that gives a message its day")
+    add_time_field(sub)
 
     add(commands.zones, streaming=True)
 
@@ -89,6 +97,7 @@ def build_parser() -> argparse.ArgumentParser:
         commands.expire: ["first_kept_day"],
         commands.catchup: ["topic_dump"],
         commands.deduplicate: ["copy"],
+        commands.adopt: ["target"],
     }
     for command, arguments in archive_jobs.items():
         sub = add(command)
@@ -97,6 +106,8 @@ def build_parser() -> argparse.ArgumentParser:
             sub.add_argument(name, **({"type": day, "help": "yyyy-MM-dd"} if name.endswith("day") else {}))
         if command is commands.users:
             sub.add_argument("--registry", action="store_true", help="take earlier days from the first-seen registry")
+        if command is commands.catchup:
+            add_time_field(sub)
 
     listing = "\n".join(f"  {name}\n      {_summary(job)}" for name, job in JOBS.items())
     sub = add(commands.run, epilog=f"jobs:\n{listing}", formatter_class=argparse.RawDescriptionHelpFormatter)

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from argparse import Namespace
 from functools import partial
+from uuid import NAMESPACE_URL, uuid5
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -18,7 +19,7 @@ from adtally.plans.archive.resends import copy_without_resends
 from adtally.plans.counters.repair import repair_counters
 from adtally.plans.users.registry import Registry
 from adtally.plans.users.report import backfill_report, report_users
-from adtally.settings import Settings
+from adtally.settings import Settings, SettingsError
 from adtally.sinks.archive import Archive
 from adtally.sources.topic import KafkaTopic, StoredTopic
 from adtally.streaming.ad_monitors import start_ad_reach, start_click_rates
@@ -33,6 +34,7 @@ from adtally.streaming.fanout import start_fanout
 from adtally.streaming.live_users import start_live_users
 from adtally.streaming.quarantine import start_quarantine
 from adtally.streaming.runner import StreamSettings, keep_running
+from adtally.streaming.spend import start_ad_spend
 from adtally.streaming.unique_events import start_unique_events
 from adtally.streaming.zones import start_zone_counts, zone_source
 
@@ -46,6 +48,7 @@ TABLE_STREAMS = {
     "click_matches": start_click_matching,
     "click_bursts": start_click_bursts,
     "ad_reach": start_ad_reach,
+    "ad_spend": start_ad_spend,
     "sessions": start_app_sessions,
     "downloads": start_downloads,
 }
@@ -58,7 +61,8 @@ def counts(spark: SparkSession, settings: Settings, args: Namespace) -> None:
     """Keep the counter tables of one counter job current from the topic."""
     source, store = settings.source(), settings.report_store(spark)
     schedule = StreamSettings(settings.checkpoint(f"counts_{args.job}"), args.trigger)
-    keep_running(lambda: start_counters(source.stream(spark), store, schedule, COUNTER_JOBS[args.job], settings.today))
+    targets, history = COUNTER_JOBS[args.job], _log(spark, args) if args.archive else None
+    keep_running(lambda: start_counters(source.stream(spark), store, schedule, targets, settings.today, history))
 
 
 def archive(spark: SparkSession, settings: Settings, args: Namespace) -> None:
@@ -117,7 +121,7 @@ def repair(spark: SparkSession, settings: Settings, args: Namespace) -> None:
 
 def compact(spark: SparkSession, settings: Settings, args: Namespace) -> None:
     """Merge the small files of the archive's closed days."""
-    _show_days(compact_archive(Archive(spark, args.archive), args.last_closed_day))
+    _show_days(compact_archive(Archive.as_stored(spark, args.archive), args.last_closed_day))
 
 
 def expire(spark: SparkSession, settings: Settings, args: Namespace) -> None:
@@ -127,12 +131,21 @@ def expire(spark: SparkSession, settings: Settings, args: Namespace) -> None:
 
 def catchup(spark: SparkSession, settings: Settings, args: Namespace) -> None:
     """Insert the events of a topic dump that the archive does not hold yet."""
-    _show_days(merge_messages(StoredTopic(args.topic_dump).read(spark), Archive(spark, args.archive)))
+    stored = Archive.as_stored(spark, args.archive, args.time_field)
+    _show_days(merge_messages(StoredTopic(args.topic_dump).read(spark), stored))
 
 
 def deduplicate(spark: SparkSession, settings: Settings, args: Namespace) -> None:
     """Write a copy of the archive without the events that clients sent again."""
-    _show_days(copy_without_resends(_log(spark, args), Archive(spark, args.copy)))
+    stored = Archive.as_stored(spark, args.archive)
+    _show_days(copy_without_resends(stored.read(), _other_archive(stored, args.copy)))
+
+
+def adopt(spark: SparkSession, settings: Settings, args: Namespace) -> None:
+    """Add the rows of an archive, such as one that Spark's streaming file sink wrote, to another archive, once."""
+    stored = Archive.as_stored(spark, args.archive)
+    change = f"adoption-{uuid5(NAMESPACE_URL, stored.folder.path).hex}"
+    _other_archive(stored, args.target).append(stored.read(), change, rebalance=True)
 
 
 def run(spark: SparkSession, settings: Settings, args: Namespace) -> None:
@@ -148,5 +161,12 @@ def _log(spark: SparkSession, args: Namespace) -> DataFrame:
     return Archive(spark, args.archive).read()
 
 
+def _other_archive(source: Archive, path: str) -> Archive:
+    target = Archive(source.spark, path, source.schema)
+    if target.folder.path == source.folder.path:
+        raise SettingsError("an archive cannot be copied onto itself")
+    return target
+
+
 def _show_days(report: DataFrame) -> None:
     report.orderBy("pt", ascending=False).show(_SHOWN_ROWS)

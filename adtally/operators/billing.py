@@ -10,6 +10,7 @@ from adtally.functions.times import read_day
 from adtally.schema import CLICK, IMPRESSION, INSTALL
 
 BILLED_EVENTS = (IMPRESSION, CLICK, INSTALL)
+AMOUNT_TYPE = "decimal(38,4)"
 
 
 def billed_events(log: DataFrame, *keys: str) -> DataFrame:
@@ -36,4 +37,4 @@ def events_with(condition: Column) -> Column:
 
 def total_amount() -> Column:
     """Aggregate over ``billed_events``: the exact sum of their prices, 0 if none has one."""
-    return F.coalesce(F.sum(F.col("price") * F.col("events")), F.lit(0)).cast("decimal(38,4)")
+    return F.coalesce(F.sum(F.col("price") * F.col("events")), F.lit(0)).cast(AMOUNT_TYPE)

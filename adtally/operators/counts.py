@@ -14,7 +14,7 @@ from operator import or_
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from adtally.functions.times import parse_day, utc_date, utc_day
+from adtally.functions.times import current_day, parse_day, shift_day, utc_date, utc_day
 from adtally.operators.columns import timed
 from adtally.schema import COUNTED_EVENTS, DIMENSIONS, LOG_FIELDS
 from adtally.sinks.tables import Layout, Store, longs, text
@@ -74,6 +74,11 @@ def is_fresh(today: Column) -> Column:
     return utc_date("event_time") > F.date_sub(today, FRESH_DAYS)
 
 
+def last_stale_day(today: str | None) -> str:
+    """The day key of the latest day that is no longer written."""
+    return shift_day(today or current_day(), -FRESH_DAYS)
+
+
 def daily_counts(log: DataFrame, keys: Sequence[str] = COUNT_KEYS) -> DataFrame:
     """One ``count`` per value of the given log fields and UTC day of ``server_time``. Null keys stay null."""
     columns = {spelling: name.lower() for name in LOG_FIELDS for spelling in (name, name.lower())}
@@ -93,17 +98,20 @@ def counter_keys() -> list[Column]:
     return [*(F.coalesce(name, F.lit(NULL_KEY)).alias(name) for name in DIMENSIONS), F.col("pt")]
 
 
-def counter_sums(condition: Column | None = None, prefix: str = "") -> list[Column]:
-    """One aggregate per counter, over the rows that meet the condition; null where there are none."""
-    has_user = F.col("imei").isNotNull().cast("bigint")
-    counted = has_user if condition is None else F.when(condition, has_user)
-    return [F.sum(F.when(F.col("event") == code, counted)).alias(prefix + name) for name, code in COUNTERS.items()]
+def row_count() -> Column:
+    """What a log row adds to its counter: 1 if it has a user, else 0."""
+    return F.col("imei").isNotNull().cast("bigint")
+
+
+def counter_sums(count: Column, prefix: str = "") -> list[Column]:
+    """One aggregate per counter: the sum of ``count`` over the rows of its event, null if none has a count."""
+    return [F.sum(F.when(F.col("event") == code, count)).alias(prefix + name) for name, code in COUNTERS.items()]
 
 
 def wide_counts(log: DataFrame) -> DataFrame:
     """Counter rows for log rows with a day key, straight from one aggregation and without a pivot."""
     counted = log.where(is_counted_event() & F.col("pt").isNotNull())
-    return counted.groupBy(*counter_keys()).agg(*counter_sums())
+    return counted.groupBy(*counter_keys()).agg(*counter_sums(row_count()))
 
 
 def side_by_side(left: DataFrame, right: DataFrame, names: tuple[str, str]) -> DataFrame:

@@ -14,7 +14,7 @@ from adtally.plans.users.registry import Registry
 from adtally.sinks.archive import Archive
 from adtally.sinks.parquet_tables import ParquetStore
 from adtally.sinks.tables import Layout, Store, longs, text
-from adtally.sources.dataset import LAST_ARCHIVED_DAY, TODAY, Dataset
+from adtally.sources.dataset import FIRST_TOPIC_DAY, LAST_ARCHIVED_DAY, TODAY, Dataset
 from adtally.streaming.archiving import start_archive
 from adtally.workspace import Workspace
 
@@ -96,7 +96,7 @@ def topic_to_user_report(
     spark: SparkSession,
     data_dir: str,
     work_dir: str | None = None,
-    first_day: str = "2024-03-04",
+    first_day: str = FIRST_TOPIC_DAY,
     last_day: str = TODAY,
 ) -> DataFrame:
     """The user report of the new days, after the topic is streamed onto the existing archive."""

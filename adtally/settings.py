@@ -33,6 +33,8 @@ class Settings:
 
     brokers: str | None = _setting("Kafka bootstrap servers")
     topic: str | None = _setting("name of the Kafka topic")
+    starting_offsets: str | None = _setting("where a new checkpoint begins: latest (default), earliest or JSON offsets")
+    max_messages: str | None = _setting("most Kafka messages to take in one trigger; the rest wait for the next")
     replay: str | None = _setting("Parquet dump of the topic to read instead of Kafka")
     database: str | None = _setting("URL of the database with the counter and user report tables")
     database_password: str | None = _setting("password of the database", secret=True)
@@ -43,6 +45,8 @@ class Settings:
     def __post_init__(self) -> None:
         if self.today:
             parse_day(self.today)
+        if self.max_messages and not self.max_messages.isdecimal():
+            raise SettingsError(f"max_messages must be a whole number, not {self.max_messages!r}")
 
     @classmethod
     def load(cls, file: str | None = None, overrides: Mapping[str, str | None] | None = None) -> Settings:
@@ -61,7 +65,14 @@ class Settings:
         return value
 
     def source(self) -> KafkaTopic | StoredTopic:
-        return StoredTopic(self.replay) if self.replay else KafkaTopic(self.require("brokers"), self.require("topic"))
+        if self.replay:
+            return StoredTopic(self.replay)
+        return KafkaTopic(
+            self.require("brokers"),
+            self.require("topic"),
+            self.starting_offsets or KafkaTopic.starting_offsets,
+            max_messages_per_trigger=int(self.max_messages) if self.max_messages else None,
+        )
 
     def report_store(self, spark: SparkSession) -> Store:
         """Where the counter and user report tables are."""

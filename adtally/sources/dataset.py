@@ -13,6 +13,7 @@ from adtally.sources.topic import StoredTopic
 FIRST_ARCHIVED_DAY = "2024-01-29"
 FIRST_HELD_OUT_DAY = "2024-02-26"
 LAST_ARCHIVED_DAY = "2024-03-03"
+FIRST_TOPIC_DAY = "2024-03-04"
 TODAY = "2024-03-10"
 
 

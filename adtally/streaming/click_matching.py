@@ -21,7 +21,7 @@ from adtally.sources.dataset import Dataset
 from adtally.sources.messages import parse_events
 from adtally.sources.topic import POSITION
 from adtally.streaming.runner import StreamSettings, cached, start_stream
-from adtally.streaming.totals import state_store
+from adtally.streaming.state import state_store
 from adtally.workspace import Workspace
 
 MATCH_WINDOW = 30 * MINUTE

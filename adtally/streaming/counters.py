@@ -1,8 +1,9 @@
 """The live counter jobs: events per ad, placement and day, kept current in wide counter tables.
 
 The running counts live in the stream's state and each trigger writes those that changed. They are written as
-absolute values, so writing a batch again is harmless. A job that loses its checkpoint starts the day from
-zero and overwrites higher counters; ``plans.counters.repair`` restores them from the archive.
+absolute values, so writing a batch again is harmless. A job that loses its checkpoint would start the day
+from zero and overwrite higher counters. It can be started from the archive instead, and
+``plans.counters.repair`` restores the days that are closed already.
 """
 
 from __future__ import annotations
@@ -15,14 +16,15 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from adtally.functions.times import day_start, utc_date
+from adtally.functions.times import day_start, read_day, utc_date
 from adtally.operators import counts
 from adtally.operators.columns import timed
 from adtally.operators.counts import COUNT_KEYS, COUNTER_JOBS, COUNTERS, CounterTables, CounterTarget
 from adtally.sinks.tables import Store
-from adtally.sources.dataset import TODAY, Dataset
+from adtally.sources.dataset import FIRST_TOPIC_DAY, TODAY, Dataset
 from adtally.sources.messages import may_hold, parse_fields
 from adtally.streaming.runner import StreamSettings, cached, start_stream
+from adtally.streaming.state import snapshot_stream
 from adtally.workspace import Workspace
 
 FULL_COUNTS = counts.counter_layout("data_full_mid_count")
@@ -34,19 +36,27 @@ def start_counters(
     settings: StreamSettings,
     targets: Sequence[CounterTarget],
     today: str | None = None,
+    history: DataFrame | None = None,
 ) -> StreamingQuery:
     """Count the topic into the target tables. Without ``today``, freshness follows the clock.
 
     Unwanted messages are dropped before they are counted, stale ones too. A day never turns fresh again, so
     its state is released and the job can run forever.
+
+    With ``history``, the archived log up to where the topic stream begins, the fresh days start from its
+    counts instead of zero. A checkpoint that was begun with a history needs one at every restart.
     """
     tables = CounterTables(store, targets)
     clock = counts.today_or_clock(today)
     if all(target.field for target in targets):
         topic = topic.where(reduce(or_, (may_hold(target.field, target.value) for target in targets)))
     wanted = counts.is_counted_event() & counts.taken_by_any(targets) & counts.is_fresh(clock)
-    events = _with_expiring_day(parse_fields(topic, "imei", *COUNT_KEYS).where(wanted), clock)
-    running = events.groupBy("day", *counts.counter_keys()).agg(*counts.counter_sums()).drop("day")
+    events = parse_fields(topic, "imei", *COUNT_KEYS)
+    events = events.select(*COUNT_KEYS, "pt", "event_time", counts.row_count().alias("count"))
+    if history is not None:
+        events = events.unionByName(snapshot_stream(_archived_counts(history, today), settings))
+    by_key = _with_expiring_day(events.where(wanted), clock).groupBy("day", *counts.counter_keys())
+    running = by_key.agg(*counts.counter_sums(F.col("count"))).drop("day")
 
     def write(changed: DataFrame, batch: str) -> None:
         with cached(changed):
@@ -56,6 +66,11 @@ def start_counters(
     return start_stream(running, write, settings, "update", {"spark.sql.streaming.noDataMicroBatches.enabled": "false"})
 
 
+def _archived_counts(log: DataFrame, today: str | None) -> DataFrame:
+    fresh = log.where(F.col("pt") > counts.last_stale_day(today)).groupBy(*COUNT_KEYS, "pt")
+    return fresh.agg(day_start(read_day("pt")).alias("event_time"), F.count("imei").alias("count"))
+
+
 def _with_expiring_day(events: DataFrame, today: Column) -> DataFrame:
     """Add ``day``, a grouping key whose state Spark releases once the calendar has made that day stale.
 
@@ -74,11 +89,12 @@ def start_moving_day_counts(topic: DataFrame, store: Store, settings: StreamSett
     messages included, which shows what the freshness rule costs.
     """
     written_table, full_table = store.table(counts.CP.layout), store.table(FULL_COUNTS)
+    if_fresh = F.when(counts.is_fresh(utc_date("arrived_at")), counts.row_count())
     running = (
         timed(parse_fields(topic, "imei", *COUNT_KEYS))
         .where(counts.is_counted_event())
         .groupBy(*counts.counter_keys())
-        .agg(*counts.counter_sums(counts.is_fresh(utc_date("arrived_at"))), *counts.counter_sums(prefix="full_"))
+        .agg(*counts.counter_sums(if_fresh), *counts.counter_sums(counts.row_count(), prefix="full_"))
     )
 
     def write(changed: DataFrame, batch: str) -> None:
@@ -117,6 +133,17 @@ def _replay_counters(job: str, data: Dataset, work: Workspace, today: str) -> Da
     return tables.read()
 
 
+def counts_recovery_stream(
+    spark: SparkSession, data_dir: str, work_dir: str | None = None, today: str = FIRST_TOPIC_DAY
+) -> DataFrame:
+    """The four counter tables after a job without a checkpoint has counted on from where the archive ends."""
+    data, work = Dataset(spark, data_dir), Workspace(spark, work_dir)
+    tables = work.counter_copies(data, counts.ALL_TARGETS)
+    query = start_counters(data.topic_stream(), work.store, work.replay, counts.ALL_TARGETS, today, data.log())
+    query.awaitTermination()
+    return tables.read()
+
+
 def counts_moving_day_stream(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
     """Each count in full, beside what is written when days go stale as the calendar moves."""
     work = Workspace(spark, work_dir)

@@ -15,23 +15,26 @@ from pyspark.sql.streaming import StreamingQuery
 
 from adtally.sinks.tables import Layout, longs
 from adtally.streaming.runner import StreamSettings, cached, start_stream
-from adtally.streaming.totals import RunningTotals
+from adtally.streaming.state import RunningTotals
+
+
+def track_groups(rows: DataFrame, keys: Sequence[str], *aggregates: Column) -> DataFrame:
+    """A streaming aggregation in which, in update mode, ``is_new`` marks a group in the batch that first saw it.
+
+    That is told from the batch's timestamp, which Spark records and reuses for a replay.
+    """
+    is_new = F.min("batch_time") == F.max("batch_time")
+    return rows.withColumn("batch_time", F.current_timestamp()).groupBy(*keys).agg(is_new.alias("is_new"), *aggregates)
 
 
 def track_items(rows: DataFrame, keys: Sequence[str], item: str, *aggregates: Column) -> DataFrame:
-    """A streaming aggregation with a row per group and non-null item, and one for each group as a whole.
+    """``track_groups`` with a row per group and non-null item, and one for each group as a whole.
 
-    The group's row has a null ``tracked``. In update mode, ``is_new`` marks an item's row in the batch that
-    first saw it. That is told from the batch's timestamp, which Spark records and reuses for a replay.
+    The group's row has a null ``tracked`` and is never marked as new.
     """
-    levels = F.array_distinct(F.array(F.lit(None), item))
-    is_new = F.col("tracked").isNotNull() & (F.min("batch_time") == F.max("batch_time"))
-    return (
-        rows.select("*", F.explode(levels).alias("tracked"))
-        .withColumn("batch_time", F.current_timestamp())
-        .groupBy(*keys, "tracked")
-        .agg(is_new.alias("is_new"), *aggregates)
-    )
+    levels = rows.withColumn("tracked", F.explode(F.array_distinct(F.array(F.lit(None), item))))
+    tracked = track_groups(levels, [*keys, "tracked"], *aggregates)
+    return tracked.withColumn("is_new", F.col("is_new") & F.col("tracked").isNotNull())
 
 
 def start_distinct_counts(

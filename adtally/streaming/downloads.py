@@ -16,7 +16,7 @@ from adtally.sinks.tables import Layout, instants, text
 from adtally.sources.dataset import Dataset
 from adtally.sources.messages import may_hold, parse_fields
 from adtally.streaming.runner import StreamSettings, cached, start_stream
-from adtally.streaming.totals import state_store
+from adtally.streaming.state import state_store
 from adtally.workspace import Workspace
 
 DOWNLOAD_LIMIT = 30 * MINUTE

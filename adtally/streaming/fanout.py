@@ -6,14 +6,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from adtally.functions.times import current_day, shift_day
 from adtally.operators import counts
 from adtally.sinks.archive import Archive
 from adtally.sinks.tables import Store
 from adtally.sources.dataset import TODAY, Dataset
 from adtally.sources.messages import archive_rows
 from adtally.streaming.runner import StreamSettings, cached, start_stream
-from adtally.streaming.totals import RunningTotals
+from adtally.streaming.state import RunningTotals
 from adtally.workspace import Workspace
 
 
@@ -30,8 +29,8 @@ def start_fanout(
 
     def write(messages: DataFrame, batch: str) -> None:
         archive.append(messages, batch)
-        last_stale_day = shift_day(today or current_day(), -counts.FRESH_DAYS)
-        with cached(counts.wide_counts(archive.read_change(batch, last_stale_day))) as changes:
+        fresh = archive.read_change(batch, counts.last_stale_day(today))
+        with cached(counts.wide_counts(fresh)) as changes:
             tables.upsert(totals.add(changes, batch))
 
     return start_stream(archive_rows(topic, archive.schema), write, settings)

@@ -6,7 +6,6 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from adtally.folders import Folder
 from adtally.functions.fields import filled
 from adtally.operators.users import PAIR, visits
 from adtally.sinks.tables import Layout, Store, longs, text
@@ -14,7 +13,7 @@ from adtally.sources.dataset import Dataset
 from adtally.sources.messages import parse_fields
 from adtally.streaming.distinct import track_items
 from adtally.streaming.runner import StreamSettings, cached, start_stream
-from adtally.streaming.totals import RunningTotals
+from adtally.streaming.state import RunningTotals, snapshot_stream
 from adtally.workspace import Workspace
 
 LIVE_USERS = Layout("live_user_counts", text("app_id", "pt"), longs("new_user_count", "active_user_count"))
@@ -32,8 +31,9 @@ def start_live_users(
     table = store.table(LIVE_USERS)
     totals = RunningTotals(topic.sparkSession, settings, LIVE_USERS)
     arrivals = visits(parse_fields(topic, *PAIR)).where(filled("imei"))
+    known = visits(history).where(filled("imei")).groupBy(*PAIR).agg(F.min("pt").alias("known_since"))
     tracked = track_items(
-        arrivals.unionByName(_known_pairs(history, settings), allowMissingColumns=True),
+        arrivals.unionByName(snapshot_stream(known, settings), allowMissingColumns=True),
         PAIR,
         "pt",
         F.collect_set("pt").alias("days"),
@@ -47,18 +47,6 @@ def start_live_users(
     return start_stream(tracked, write, settings, "update")
 
 
-def _known_pairs(history: DataFrame, settings: StreamSettings) -> DataFrame:
-    """A stream that delivers each pair's first archived day once, from a snapshot in the checkpoint."""
-    spark = history.sparkSession
-    folder = Folder(spark, f"{settings.checkpoint}/history")
-    known = visits(history).where(filled("imei")).groupBy(*PAIR).agg(F.min("pt").alias("known_since"))
-    if not folder.exists("current"):
-        snapshot = folder.new_name("snapshot-")
-        known.write.parquet(folder / snapshot)
-        folder.create("current", snapshot)
-    return spark.readStream.schema(known.schema).parquet(folder / folder.read("current"))
-
-
 def _figure_changes(changed: DataFrame) -> DataFrame:
     """By how much a batch moves each app's figures: a pair's contribution after it, less that before it."""
     pairs = (

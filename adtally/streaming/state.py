@@ -1,4 +1,4 @@
-"""Running totals for figures that a stream yields as changes per batch."""
+"""What a job keeps in its checkpoint beside Spark's own state: its starting point, and running totals."""
 
 from __future__ import annotations
 
@@ -7,6 +7,7 @@ from collections.abc import Collection
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from adtally.folders import Folder
 from adtally.sinks.parquet_tables import ParquetStore
 from adtally.sinks.tables import Layout
 from adtally.streaming.runner import StreamSettings
@@ -17,6 +18,20 @@ def state_store(spark: SparkSession, settings: StreamSettings) -> ParquetStore:
     return ParquetStore(spark, f"{settings.checkpoint}/tables")
 
 
+def snapshot_stream(rows: DataFrame, settings: StreamSettings) -> DataFrame:
+    """A stream that delivers the rows once, in the job's first batch, so that its state starts from them.
+
+    They are stored at the first start. Later starts use that snapshot, whatever has become of the rows since.
+    """
+    spark = rows.sparkSession
+    folder = Folder(spark, f"{settings.checkpoint}/history")
+    if not folder.exists("current"):
+        snapshot = folder.new_name("snapshot-")
+        rows.write.parquet(folder / snapshot)
+        folder.create("current", snapshot)
+    return spark.readStream.schema(rows.schema).parquet(folder / folder.read("current"))
+
+
 class RunningTotals:
     """Sums per key to which each batch is added exactly once.
 
