@@ -4,15 +4,19 @@ from __future__ import annotations
 
 import json
 import math
-from collections.abc import Iterable, Mapping, Sequence
+from collections.abc import Iterable, Iterator, Mapping, Sequence
+from contextlib import contextmanager
 from datetime import UTC, datetime, timedelta
+from itertools import count
 from pathlib import Path
 
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
+import pytest
 from pyspark.sql import DataFrame, SparkSession
 
+from adtally.folders import Folder
 from adtally.schema import FULL_LOG
 from adtally.sql import with_shared_views
 
@@ -64,6 +68,21 @@ def add_file(data_dir: Path, table_name: str, rows: pa.Table) -> None:
     pq.write_table(rows, folder / f"part-{len(list(folder.iterdir())):03d}.parquet")
 
 
+@contextmanager
+def crash_at(operation: str, call: int = 1) -> Iterator[None]:
+    """Expect the block to be stopped by a file system that fails from that call of a ``Folder`` method on."""
+    original, calls = getattr(Folder, operation), count(1)
+
+    def failing(*arguments):
+        if next(calls) >= call:
+            raise OSError("crash made up for the test")
+        return original(*arguments)
+
+    with pytest.MonkeyPatch.context() as patch, pytest.raises(OSError, match="made up for the test"):
+        patch.setattr(Folder, operation, failing)
+        yield
+
+
 def run_sql(data_dir: Path | str, statement: str) -> pa.Table:
     """Run a self-contained statement in DuckDB over the tables of a data folder."""
     with duckdb.connect() as connection:
