@@ -61,7 +61,7 @@ def taken_by_any(targets: Sequence[CounterTarget]) -> Column:
 
 
 def is_counted_event() -> Column:
-    return F.coalesce(F.col("event").isin(*COUNTED_EVENTS), F.lit(False))
+    return F.col("event").isNotNull() & F.col("event").isin(*COUNTED_EVENTS)
 
 
 def today_or_clock(today: str | None) -> Column:

@@ -1,8 +1,9 @@
 """Scoring users and apps for invalid traffic before their events are settled.
 
 Each warning sign is a share: of events that are clicks, of clicks without an impression, of clicks made in
-bursts, of installs that follow their click too fast. What is normal for a sign is learnt from the log itself
-with medians, which the offenders cannot shift, and each share is judged by how much evidence lies behind it.
+bursts, of installs that follow their click too fast. What is normal for a sign is learnt from the log itself,
+with one vote per user or app, so that an offender's volume cannot shift it. Each share is then judged by how
+much evidence lies behind it.
 """
 
 from __future__ import annotations
@@ -104,9 +105,10 @@ def score_entities(signs: DataFrame, alert_deviations: float = ALERT_DEVIATIONS)
 
     quartiles = F.percentile_approx(F.when(trials >= _MIN_TRIALS, F.col("level")), [0.25, 0.5, 0.75])
     usual_noise = F.percentile_approx(F.when(trials >= _MIN_TRIALS, F.col("noise")), 0.5)
-    pooled = F.asin(F.sqrt(F.try_divide(F.sum("hits"), F.sum(trials))))
+    # Where only offenders have many trials, the median is theirs. The mean share of all entities caps it.
+    mean_level = F.asin(F.sqrt(F.avg(F.try_divide("hits", trials))))
     norms = measured.groupBy("entity_type", "sign").agg(
-        F.coalesce(quartiles[1], pooled).alias("norm"),
+        F.least(quartiles[1], mean_level).alias("norm"),
         F.greatest(((quartiles[2] - quartiles[0]) / _IQR_DEVIATIONS) ** 2 - usual_noise, F.lit(0.0)).alias("spread"),
     )
 

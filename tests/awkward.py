@@ -7,8 +7,10 @@ the jobs use, and keys differ only in case, padding, null against ``null``, or U
 from __future__ import annotations
 
 import json
+from collections.abc import Iterator
 from datetime import UTC, datetime, timedelta
 from functools import cache
+from pathlib import Path
 from random import Random
 
 import pyarrow as pa
@@ -16,7 +18,7 @@ import pyarrow as pa
 from adtally.functions.times import DAY, day_range
 from adtally.operators.counts import ALL_TARGETS, COUNTER_KEYS, COUNTERS
 from adtally.schema import DIMENSIONS, LOG_FIELDS
-from tests.support import LOG_TYPE, TOPIC_TYPE
+from tests.support import LOG_TYPE, TOPIC_TYPE, add_file
 
 # The last two sort one way by code point and the other way in UTF-16.
 ODD_TEXT = [None, "", "null", "0", "a", "A", "a ", "q\"'`", "～", "\U0001f600"]
@@ -69,6 +71,17 @@ def awkward_tables() -> dict[str, pa.Table]:
     }
 
 
+def instalments(data_dir: Path, parts: int) -> Iterator[int]:
+    """Fill a data folder with these tables, pausing after each part of the topic."""
+    tables = dict(awkward_tables())
+    topic = tables.pop("ad_log_topic")
+    for name, rows in tables.items():
+        add_file(data_dir, name, rows)
+    for part in range(parts):
+        add_file(data_dir, "ad_log_topic", topic[part * len(topic) // parts : (part + 1) * len(topic) // parts])
+        yield part
+
+
 def _events(random: Random, start: datetime, days: int, journeys: int) -> list[dict]:
     events = []
     for journey in range(journeys):

@@ -8,15 +8,17 @@ from pyspark.errors import StreamingQueryException
 from adtally.catalog import JOBS
 from adtally.folders import Folder
 from adtally.sql import sql_definition
-from tests.awkward import awkward_tables
-from tests.support import add_file, assert_same_table, run_sql
+from tests.awkward import instalments
+from tests.support import assert_same_table, run_sql
 
 # The job with a watermark may drop late messages, so its result does depend on the batches.
-STREAMS = [name for name in JOBS if "stream" in name and name != "counts_bounded_state_stream"]
+STREAMS = [name for name, job in JOBS.items() if "stream" in name and sql_definition(job)]
+STREAMS.remove("counts_bounded_state_stream")
 STREAMS.append("topic_to_user_report")
 
 # Jobs that write several outputs per batch or keep state of their own, and the plain archive job.
 CRASHED = [
+    "ad_spend_stream",
     "all_outputs_fanout_stream",
     "apk_link_counts_stream_upsert",
     "app_sessions_stream",
@@ -29,17 +31,6 @@ CRASHED = [
 ]
 
 
-def instalments(data_dir, parts):
-    """Fill a data folder, pausing after each part of the topic."""
-    tables = dict(awkward_tables())
-    topic = tables.pop("ad_log_topic")
-    for name, rows in tables.items():
-        add_file(data_dir, name, rows)
-    for part in range(parts):
-        add_file(data_dir, "ad_log_topic", topic[part * len(topic) // parts : (part + 1) * len(topic) // parts])
-        yield part
-
-
 @pytest.mark.parametrize("name", STREAMS)
 def test_topic_in_instalments_gives_the_same_result(spark, tmp_path, name):
     job, data_dir, work_dir = JOBS[name], tmp_path / "data", str(tmp_path / "work")
