@@ -19,6 +19,8 @@ from adtally.settings import Settings, SettingsError
 from adtally.streaming.progress import ProgressLog
 from adtally.streaming.runner import TRIGGER_UNITS, trigger_interval
 
+AddCommand = Callable[..., argparse.ArgumentParser]
+
 
 def main(argv: Sequence[str] | None = None) -> None:
     parser = build_parser()
@@ -54,68 +56,78 @@ def build_parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="adtally", description="Ad-event counters, archive and reports on Spark.")
     subparsers = parser.add_subparsers(dest="name", required=True, metavar="COMMAND")
 
-    def add(command: Callable, streaming: bool = False, **more: object) -> argparse.ArgumentParser:
+    def add(command: Callable, **more: object) -> argparse.ArgumentParser:
         sub = subparsers.add_parser(
             command.__name__, parents=[shared], help=_summary(command), description=_summary(command), **more
         )
         sub.set_defaults(command=command)
-        if streaming:
-            sub.add_argument("--once", action="store_true", help="process the waiting messages and end")
         return sub
 
-    def add_trigger(sub: argparse.ArgumentParser) -> None:
+    _add_streams(add)
+    _add_archive_jobs(add)
+    _add_reports(add)
+    return parser
+
+
+def _add_streams(add: AddCommand) -> None:
+    counts = add(commands.counts)
+    counts.add_argument("job", choices=list(COUNTER_JOBS))
+    counts.add_argument("--archive", help="start the fresh days from this archive's counts instead of zero")
+
+    archive = add(commands.archive, usage="%(prog)s (AMOUNT UNIT OUTPUT CHECKPOINT | console) [options]")
+    archive.add_argument("words", nargs="+", help=argparse.SUPPRESS)
+    archive.add_argument("--long-field", action="append", default=[], help="a field to store as a long; repeatable")
+    archive.add_argument("--int-field", action="append", default=[], help="a field to store as an int; repeatable")
+    _add_time_field(archive)
+
+    stream = add(commands.stream)
+    stream.add_argument("job", choices=[*commands.TABLE_STREAMS, *commands.ARCHIVE_STREAMS])
+    stream.add_argument("--archive", help=f"the archive folder, for {', '.join(commands.ARCHIVE_STREAMS)}")
+
+    for sub in (counts, stream):
         sub.add_argument("amount", help="length of the trigger interval, a whole number")
         sub.add_argument("unit", help=f"its unit: {', '.join(TRIGGER_UNITS)}")
+    for sub in (counts, archive, stream, add(commands.zones)):
+        sub.add_argument("--once", action="store_true", help="process the waiting messages and end")
 
-    def add_time_field(sub: argparse.ArgumentParser) -> None:
-        sub.add_argument("--time-field", default=FULL_LOG.time_field, help="the field that gives a message its day")
-
-    sub = add(commands.counts, streaming=True)
-    sub.add_argument("job", choices=list(COUNTER_JOBS))
-    add_trigger(sub)
-    sub.add_argument("--archive", help="start the fresh days from this archive's counts instead of zero")
-
-    sub = add(commands.archive, streaming=True, usage="%(prog)s (AMOUNT UNIT OUTPUT CHECKPOINT | console) [options]")
-    sub.add_argument("words", nargs="+", help=argparse.SUPPRESS)
-    sub.add_argument("--long-field", action="append", default=[], help="a field to store as a long; repeatable")
-    sub.add_argument("--int-field", action="append", default=[], help="a field to store as an int; repeatable")
-    add_time_field(sub)
-
-    add(commands.zones, streaming=True)
-
-    sub = add(commands.stream, streaming=True)
-    sub.add_argument("job", choices=[*commands.TABLE_STREAMS, *commands.ARCHIVE_STREAMS])
-    add_trigger(sub)
-    sub.add_argument("--archive", help=f"the archive folder, for {', '.join(commands.ARCHIVE_STREAMS)}")
-
-    archive_jobs = {
-        commands.users: ["day"],
-        commands.backfill: [],
-        commands.register: ["first_day", "last_day"],
-        commands.repair: ["first_day", "last_day"],
-        commands.compact: ["last_closed_day"],
-        commands.expire: ["first_kept_day"],
-        commands.catchup: ["topic_dump"],
-        commands.deduplicate: ["copy"],
-        commands.adopt: ["target"],
-    }
-    for command, arguments in archive_jobs.items():
+
+def _add_archive_jobs(add: AddCommand) -> None:
+    def add_job(command: Callable, *days: str) -> argparse.ArgumentParser:
         sub = add(command)
         sub.add_argument("archive", help="the archive folder")
-        for name in arguments:
-            sub.add_argument(name, **({"type": day, "help": "yyyy-MM-dd"} if name.endswith("day") else {}))
-        if command is commands.users:
-            sub.add_argument("--registry", action="store_true", help="take earlier days from the first-seen registry")
-        if command is commands.catchup:
-            add_time_field(sub)
+        for name in days:
+            sub.add_argument(name, type=day, help="yyyy-MM-dd")
+        return sub
 
+    users = add_job(commands.users, "day")
+    users.add_argument("--registry", action="store_true", help="take earlier days from the first-seen registry")
+    add_job(commands.backfill)
+    add_job(commands.register, "first_day", "last_day")
+    add_job(commands.repair, "first_day", "last_day")
+    add_job(commands.compact, "last_closed_day")
+    add_job(commands.expire, "first_kept_day")
+    catchup = add_job(commands.catchup)
+    catchup.add_argument("topic_dump", help="the Parquet file or folder with the replayed messages")
+    _add_time_field(catchup)
+    add_job(commands.deduplicate).add_argument("copy", help="the archive folder whose content is replaced")
+    add_job(commands.adopt).add_argument("target", help="the archive folder that receives the rows")
+
+
+def _add_reports(add: AddCommand) -> None:
     listing = "\n".join(f"  {name}\n      {_summary(job)}" for name, job in JOBS.items())
-    sub = add(commands.run, epilog=f"jobs:\n{listing}", formatter_class=argparse.RawDescriptionHelpFormatter)
-    sub.add_argument("job", choices=list(JOBS), metavar="JOB", help="one of the jobs below")
-    sub.add_argument("data_dir", help="the data folder")
-    sub.add_argument("--output", help="a new folder for the result as Parquet; by default its first rows are shown")
-    sub.add_argument("--set", action="append", default=[], metavar="NAME=VALUE", help="a parameter of the job")
-    return parser
+    run = add(commands.run, epilog=f"jobs:\n{listing}", formatter_class=argparse.RawDescriptionHelpFormatter)
+    run.add_argument("job", choices=list(JOBS), metavar="JOB", help="one of the jobs below")
+    run.add_argument("data_dir", help="the data folder")
+    run.add_argument("--set", action="append", default=[], metavar="NAME=VALUE", help="a parameter of the job")
+
+    export = add(commands.export)
+    export.add_argument("table", help="the name of the table")
+    for sub in (run, export):
+        sub.add_argument("--output", help="a new folder for the rows as Parquet; by default the first ones are shown")
+
+
+def _add_time_field(sub: argparse.ArgumentParser) -> None:
+    sub.add_argument("--time-field", default=FULL_LOG.time_field, help="the field that gives a message its day")
 
 
 def day(text: str) -> str:

@@ -150,9 +150,17 @@ def adopt(spark: SparkSession, settings: Settings, args: Namespace) -> None:
 
 def run(spark: SparkSession, settings: Settings, args: Namespace) -> None:
     """Run any job or report on the tables of a data folder."""
-    result = JOBS[args.job](spark, args.data_dir, **args.parameters)
-    if args.output:
-        result.write.parquet(args.output)
+    _deliver(JOBS[args.job](spark, args.data_dir, **args.parameters), args.output)
+
+
+def export(spark: SparkSession, settings: Settings, args: Namespace) -> None:
+    """Show the current rows of a table in the tables folder, or write them as plain Parquet."""
+    _deliver(settings.parquet_store(spark).stored_table(args.table).read(), args.output)
+
+
+def _deliver(result: DataFrame, output: str | None) -> None:
+    if output:
+        result.write.parquet(output)
     else:
         result.show(_SHOWN_ROWS)
 

@@ -8,34 +8,34 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from adtally.folders import materialize
-from adtally.functions.times import HOUR, time_slot
+from adtally.functions.times import MINUTE, time_slot
 
 
 def validity_periods(observations: DataFrame, keys: Sequence[str], time: str, value: str) -> DataFrame:
     """One row per longest run of equal values: ``period_no``, the value, ``valid_from`` and ``valid_to``.
 
-    Needs non-null columns; of several values at one instant the greatest counts. Changes are found hour by
-    hour, and a second scan over one row per hour links the hours, so no task sees all observations of a key.
+    Needs non-null columns; of several values at one instant the greatest counts. Changes are found minute by
+    minute, and a second scan over one row per minute links those, so no task sees all observations of a key.
     """
-    hour = [*keys, "_hour"]
-    in_hour = Window.partitionBy(*hour).orderBy(time, value)
+    minute = [*keys, "_minute"]
+    in_minute = Window.partitionBy(*minute).orderBy(time, value)
     steps = (
         observations.select(*keys, time, value)
         .distinct()
-        .withColumn("_hour", time_slot(time, HOUR))
-        .withColumn("_next", F.lead(time).over(in_hour))
+        .withColumn("_minute", time_slot(time, MINUTE))
+        .withColumn("_next", F.lead(time).over(in_minute))
         .where(~F.col("_next").eqNullSafe(F.col(time)))
-        .withColumn("_before", F.lag(value).over(in_hour))
+        .withColumn("_before", F.lag(value).over(in_minute))
         .where(~F.col("_before").eqNullSafe(F.col(value)))
-        .withColumns({"_step": F.row_number().over(in_hour) - 1, "_next": F.lead(time).over(in_hour)})
+        .withColumns({"_step": F.row_number().over(in_minute) - 1, "_next": F.lead(time).over(in_minute)})
     )
     steps = materialize(steps, "value-changes")
 
-    hours = Window.partitionBy(*keys).orderBy("_hour")
-    later_hours = Window.partitionBy(*keys).orderBy(F.desc("_hour")).rowsBetween(Window.unboundedPreceding, -1)
+    minutes = Window.partitionBy(*keys).orderBy("_minute")
+    later_minutes = Window.partitionBy(*keys).orderBy(F.desc("_minute")).rowsBetween(Window.unboundedPreceding, -1)
     first_start = F.when(F.col("_opens"), F.col("_first_at")).otherwise(F.col("_first_change_at"))
     links = (
-        steps.groupBy(*hour)
+        steps.groupBy(*minute)
         .agg(
             F.min_by(value, time).alias("_first"),
             F.max_by(value, time).alias("_last"),
@@ -43,17 +43,17 @@ def validity_periods(observations: DataFrame, keys: Sequence[str], time: str, va
             F.min(time).alias("_first_at"),
             F.min(F.when(F.col("_before").isNotNull(), F.col(time))).alias("_first_change_at"),
         )
-        .withColumn("_opens", ~F.col("_first").eqNullSafe(F.lag("_last").over(hours)))
+        .withColumn("_opens", ~F.col("_first").eqNullSafe(F.lag("_last").over(minutes)))
         .select(
-            *hour,
+            *minute,
             "_opens",
-            (F.sum(F.col("_changes") + F.col("_opens").cast("int")).over(hours) - F.col("_changes")).alias("_period"),
-            F.min(first_start).over(later_hours).alias("_next_start"),
+            (F.sum(F.col("_changes") + F.col("_opens").cast("int")).over(minutes) - F.col("_changes")).alias("_period"),
+            F.min(first_start).over(later_minutes).alias("_next_start"),
         )
     )
 
     return (
-        steps.join(links, hour)
+        steps.join(links, minute)
         .where((F.col("_step") > 0) | F.col("_opens"))
         .select(
             *keys,

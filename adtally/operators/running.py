@@ -13,7 +13,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from adtally.functions.times import HOUR, MICROS_PER_SECOND, time_slot
+from adtally.functions.times import MICROS_PER_SECOND, MINUTE, time_slot
 
 
 @dataclass(frozen=True)
@@ -25,9 +25,9 @@ class SlicedWindow:
     slices: Column
 
     @classmethod
-    def hourly(cls, keys: Sequence[str], time: str, *ties: str) -> SlicedWindow:
-        """In time order; a task sees one hour of a key, or one row for each of the key's hours."""
-        return cls(keys, (time, *ties), time_slot(time, HOUR))
+    def by_minute(cls, keys: Sequence[str], time: str, *ties: str) -> SlicedWindow:
+        """In time order; a task sees one minute of a key, or one row for each of the key's minutes."""
+        return cls(keys, (time, *ties), time_slot(time, MINUTE))
 
 
 def with_running(
@@ -88,7 +88,7 @@ def asof_join(
     asks = left.select("*", place(left_time), F.lit(True).alias("_asks"))
     offers = right.select(*keys, place(right_time), F.struct(place(right_time), *taken).alias("_offer"))
     merged = asks.unionByName(offers, allowMissingColumns=True)
-    window = SlicedWindow(keys, ("_place", "_asks"), F.floor(F.col("_place") / (HOUR * MICROS_PER_SECOND)))
+    window = SlicedWindow(keys, ("_place", "_asks"), F.floor(F.col("_place") / (MINUTE * MICROS_PER_SECOND)))
     matched = with_running(merged, "_match", F.max, F.col("_offer"), window).where("_asks")
 
     match = F.col("_match")

@@ -2,12 +2,12 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from adtally.folders import materialize
 from adtally.functions.fields import app_or_default, count_event, filled, is_event
-from adtally.functions.times import HOUR, plus_seconds, time_slot
+from adtally.functions.times import HOUR, MINUTE, plus_seconds, time_slot
 from adtally.operators.columns import timed
 from adtally.schema import CLICK, IMPRESSION
 from adtally.sources.dataset import Dataset
@@ -66,16 +66,21 @@ def cap_breaches(log: DataFrame, cap: int = FREQUENCY_CAP, hours: int = CAP_HOUR
     """Each user and ad with more than ``cap`` impressions within some span of so many hours.
 
     The load is a running sum to which an impression is added when shown and from which it is taken a span
-    later. Hourly counts give the load that each hour starts with and rule out most hours altogether. The
-    others are gone through instant by instant, each hour of a user and ad on its own.
+    later. Counts per minute give the load that each minute starts with and rule out most of them altogether.
+    The others are gone through instant by instant, each minute of a user and ad on its own.
     """
     viewer, count, load = ["imei", "ad_id"], F.col("count"), F.col("load")
     shown = timed(log.where(is_event(IMPRESSION)), *viewer)
-    span_before = Window.partitionBy(viewer).orderBy("hour").rangeBetween(-hours, -1)
-    busy_hours = (
-        shown.groupBy(*viewer, time_slot("event_time", HOUR).alias("hour"))
+    minutes, in_minute = Window.partitionBy(viewer).orderBy("minute"), Window.partitionBy(*viewer, "minute")
+
+    def shown_before(minutes_ago: int) -> Column:
+        earlier = minutes.rangeBetween(Window.unboundedPreceding, -1 - minutes_ago)
+        return F.coalesce(F.sum(count).over(earlier), F.lit(0))
+
+    busy_minutes = (
+        shown.groupBy(*viewer, time_slot("event_time", MINUTE).alias("minute"))
         .count()
-        .withColumn("carried", F.coalesce(F.sum(count).over(span_before), F.lit(0)))
+        .withColumn("carried", shown_before(0) - shown_before(hours * HOUR // MINUTE))
         .withColumn("impressions", F.sum(count).over(Window.partitionBy(viewer)))
         .where(F.col("carried") + count > cap)
         .drop("count")
@@ -88,9 +93,9 @@ def cap_breaches(log: DataFrame, cap: int = FREQUENCY_CAP, hours: int = CAP_HOUR
         shown.groupBy(*viewer, "event_time")
         .count()
         .select(*viewer, F.inline(steps))
-        .withColumn("hour", time_slot("at", HOUR))
-        .join(materialize(busy_hours, "busy-hours"), [*viewer, "hour"])
-        .withColumn("load", F.col("carried") + F.sum("change").over(Window.partitionBy(*viewer, "hour").orderBy("at")))
+        .withColumn("minute", time_slot("at", MINUTE))
+        .join(materialize(busy_minutes, "busy-minutes"), [*viewer, "minute"])
+        .withColumn("load", F.col("carried") + F.sum("change").over(in_minute.orderBy("at")))
         .where((F.col("change") > 0) & (load > cap))
         .groupBy(*viewer, "impressions")
         .agg(F.sum("change").alias("over_cap"), F.max(load).alias("peak_load"), F.min("at").alias("first_breach_at"))

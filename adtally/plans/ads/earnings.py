@@ -35,7 +35,7 @@ def fatigue_curve(log: DataFrame, open_exposure: int = OPEN_EXPOSURE) -> DataFra
     viewer = ["imei", "ad_id"]
     events = timed(log.where(is_event(IMPRESSION, CLICK) & has_own_imei()), *viewer)
     events = events.select(*viewer, "event_time", is_event(CLICK).alias("is_click")).distinct()
-    in_order = SlicedWindow.hourly(viewer, "event_time", "is_click")
+    in_order = SlicedWindow.by_minute(viewer, "event_time", "is_click")
     return (
         with_running(events, "exposure", F.sum, (~F.col("is_click")).cast("bigint"), in_order)
         .where("exposure > 0")

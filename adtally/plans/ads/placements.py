@@ -38,7 +38,7 @@ def removal_attribution(log: DataFrame) -> DataFrame:
     """Each placement's share of the credit for installs, by how far conversion would fall without it."""
     touches = materialize(journey_touches(log), "touches")
     steps = (
-        with_previous(touches, "before", SlicedWindow.hourly(_JOURNEY, "event_time", "location_id"))
+        with_previous(touches, "before", SlicedWindow.by_minute(_JOURNEY, "event_time", "location_id"))
         .groupBy(F.col("before.location_id").alias("source"), F.col("location_id").alias("target"), "converted")
         .count()
     )

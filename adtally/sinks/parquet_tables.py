@@ -29,9 +29,17 @@ class _Commit:
     number: int = 0
     revisions: list[str] = field(default_factory=list)
     notes: dict[str, Any] = field(default_factory=dict)
+    layout: dict[str, Any] = field(default_factory=dict)
+
+    @classmethod
+    def latest(cls, folder: Folder) -> _Commit:
+        commits = folder.names("_commits")
+        return cls(**json.loads(folder.read(f"_commits/{commits[-1]}"))) if commits else cls()
 
 
 class ParquetTable:
+    """A keyed table in a folder. Several jobs may read and upsert it at the same time."""
+
     def __init__(self, spark: SparkSession, path: str, layout: Layout) -> None:
         self.spark = spark
         self.layout = layout
@@ -63,14 +71,15 @@ class ParquetTable:
         revisions = self._head().revisions
         return self._newest(self._scan(revisions), revisions)
 
-    def lookup(self, wanted: DataFrame) -> DataFrame:
+    def lookup(self, wanted: DataFrame, among: Column | None = None) -> DataFrame:
         """Current rows that match a row of ``wanted``, whose columns are some or all of the keys.
 
         Other keys are dropped before revisions are compared. If the day key is among the columns, the list
         of wanted days, which the calendar bounds, goes to the Parquet reader so that it skips the rest.
+        So does ``among``, a further condition that must stay true for a key once it has become true.
         """
         revisions = self._head().revisions
-        rows = self._scan(revisions)
+        rows = self._scan(revisions).where(F.lit(True) if among is None else among)
         if revisions and "pt" in wanted.columns:
             days = [row.pt for row in wanted.select("pt").dropna().distinct().collect()]
             rows = rows.where(F.col("pt").isin(days) | F.col("pt").isNull())
@@ -85,14 +94,16 @@ class ParquetTable:
         return self._scan(self._head().revisions[-1:]).drop("_age")
 
     def _head(self) -> _Commit:
-        commits = self.folder.names("_commits")
-        return _Commit(**json.loads(self.folder.read(f"_commits/{commits[-1]}"))) if commits else _Commit()
+        head = _Commit.latest(self.folder)
+        if head.layout and Layout(**head.layout) != self.layout:
+            raise TypeError(f"{self.folder.path} holds a table of another layout: {head.layout}")
+        return head
 
     def _commit(self, change: Callable[[list[str]], list[str]], notes: Mapping[str, Any]) -> None:
         """Publish a changed list of revisions, trying again if another writer got in first."""
         while True:
             head = self._head()
-            commit = _Commit(head.number + 1, change(head.revisions), {**head.notes, **notes})
+            commit = _Commit(head.number + 1, change(head.revisions), {**head.notes, **notes}, asdict(self.layout))
             name = f"_commits/{commit.number:012d}.json"
             if self.folder.create(name, json.dumps(asdict(commit))):
                 return
@@ -159,6 +170,14 @@ class ParquetStore:
     def table(self, layout: Layout) -> ParquetTable:
         return ParquetTable(self.spark, f"{self.path}/{layout.name}", layout)
 
+    def stored_table(self, name: str) -> ParquetTable:
+        """A table that has been written before, under the layout that it was written with."""
+        layout = _Commit.latest(Folder(self.spark, f"{self.path}/{name}")).layout
+        if not layout:
+            others = ", ".join(Folder(self.spark, self.path).names()) or "none"
+            raise FileNotFoundError(f"there is no table {name} in {self.path}; there are: {others}")
+        return self.table(Layout(**layout))
+
     def seed(self, layout: Layout, rows: DataFrame) -> None:
         """Give a table its first rows. A table that has been written before is left alone."""
         table = self.table(layout)

@@ -2,11 +2,12 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from adtally.functions.fields import app_or_default, count_event
+from adtally.functions.times import DAY, plus_seconds, utc_date, utc_day
 from adtally.operators.columns import timed
 from adtally.operators.sessions import SESSION_GAP, activity_spans, with_session_no
 from adtally.operators.users import PAIR
@@ -18,10 +19,11 @@ from adtally.sources.messages import parse_fields
 from adtally.streaming.runner import StreamSettings, cached, start_stream
 from adtally.workspace import Workspace
 
+# ``pt`` is the day on which a session began, and ``is_long`` says that it has lasted more than a day.
 APP_SESSIONS = Layout(
     "app_sessions",
-    text(*PAIR) | instants("started_at"),
-    instants("ended_at") | longs("event_count", "clicks") | {"superseded": "boolean"},
+    text("pt", *PAIR) | instants("started_at"),
+    instants("ended_at") | longs("event_count", "clicks") | {"is_long": "boolean", "superseded": "boolean"},
 )
 
 
@@ -41,12 +43,19 @@ def start_app_sessions(
             return
         totals = F.count("*").alias("event_count"), count_event(CLICK).alias("clicks")
         with cached(activity_spans(news, PAIR, *totals, gap=gap)) as spans:
-            stored = table.lookup(spans.select(*PAIR)).where(~F.col("superseded"))
+            stored = table.lookup(spans.select(*PAIR), _within_reach(spans, gap)).where(~F.col("superseded"))
             table.upsert(_merge(spans, stored, gap), {"batch": batch})
 
     return start_stream(events, write, settings)
 
 
+def _within_reach(spans: DataFrame, gap: int) -> Column:
+    """Whether a stored session began near enough to any span to touch it, so that older ones are not read."""
+    starts = F.sequence(utc_date(plus_seconds("started_at", -gap - DAY)), utc_date(plus_seconds("ended_at", gap)))
+    days = spans.select(F.explode(starts).alias("day")).distinct().selectExpr("string(day)").collect()
+    return F.col("pt").isin([day for (day,) in days]) | F.col("is_long")
+
+
 def _merge(spans: DataFrame, stored: DataFrame, gap: int) -> DataFrame:
     """A row for each session that the new spans touch, and for each stored session that it absorbs."""
     is_stored = F.col("superseded").isNotNull()
@@ -54,7 +63,8 @@ def _merge(spans: DataFrame, stored: DataFrame, gap: int) -> DataFrame:
     return (
         with_session_no(spans.unionByName(stored, allowMissingColumns=True), PAIR, gap)
         .select(
-            *APP_SESSIONS.keys,
+            *PAIR,
+            "started_at",
             F.max("ended_at").over(session).alias("ended_at"),
             F.sum("event_count").over(session).alias("event_count"),
             F.sum("clicks").over(session).alias("clicks"),
@@ -63,13 +73,15 @@ def _merge(spans: DataFrame, stored: DataFrame, gap: int) -> DataFrame:
             is_stored.alias("is_stored"),
         )
         .where("is_touched AND (is_stored OR NOT superseded)")
+        .withColumns({"pt": utc_day("started_at"), "is_long": F.col("ended_at") > plus_seconds("started_at", DAY)})
         .select(*APP_SESSIONS.columns)
         .distinct()
     )
 
 
 def current_sessions(store: ParquetStore) -> DataFrame:
-    return store.table(APP_SESSIONS).read().where(~F.col("superseded")).drop("superseded")
+    """The stored sessions that no other has absorbed."""
+    return store.table(APP_SESSIONS).read().where(~F.col("superseded")).drop("pt", "is_long", "superseded")
 
 
 def app_sessions_stream(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:

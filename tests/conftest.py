@@ -1,15 +1,19 @@
 from __future__ import annotations
 
 import os
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
+from itertools import count
 from pathlib import Path
 
 import pytest
 from pyspark.sql import SparkSession
+from pyspark.sql.streaming import StreamingQuery
 
 from adtally.session import build_session
+from adtally.sources.dataset import Dataset
+from adtally.workspace import Workspace
 from tests.awkward import awkward_tables
-from tests.support import add_file
+from tests.support import NOON, add_file, topic_table
 
 
 @pytest.fixture(scope="session")
@@ -67,3 +71,22 @@ def empty_dir(tmp_path_factory: pytest.TempPathFactory) -> str:
     for name, rows in awkward_tables().items():
         add_file(folder, name, rows[:0])
     return str(folder)
+
+
+@pytest.fixture
+def work(spark: SparkSession, tmp_path: Path) -> Workspace:
+    return Workspace(spark, str(tmp_path / "work"))
+
+
+@pytest.fixture
+def feed(spark: SparkSession, tmp_path: Path, work: Workspace) -> Callable[..., StreamingQuery]:
+    """Add messages to a topic, and run a job on from its checkpoint until it has read them."""
+    offsets = count(step=1000)
+
+    def run(start, messages, arrived=NOON, **options):
+        add_file(tmp_path, "ad_log_topic", topic_table(messages, next(offsets), arrived))
+        query = start(Dataset(spark, str(tmp_path)).topic_stream(), store=work.store, settings=work.replay, **options)
+        query.awaitTermination()
+        return query
+
+    return run

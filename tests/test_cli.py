@@ -142,6 +142,16 @@ def test_report_takes_parameters_and_writes_its_result(spark, adtally, tmp_path)
     assert rows_of(spark.read.parquet(str(tmp_path / "result"))) == expected
 
 
+def test_export_writes_the_current_rows_of_a_table(spark, adtally, tmp_path):
+    for offset in (10, 20):
+        adtally("counts gs 15 seconds --once")
+        add_file(tmp_path, "ad_log_topic", topic_table(MESSAGES, first_offset=offset))
+    adtally("export data_gs_mid_count --output @rows")
+    assert rows_of(spark.read.parquet(str(tmp_path / "rows")).select("ad_id", "event100")) == [('a"1', 4)]
+    with pytest.raises(FileNotFoundError, match="there are: data_gs_mid_count"):
+        adtally("export data_cp_mid_count")
+
+
 def test_option_beats_environment_beats_file(tmp_path, monkeypatch):
     # The brokers and the password are made up for the test.
     (tmp_path / "site.toml").write_text('brokers = "a:9092"\ntopic = "file"\ntables = "file"\nmax_messages = 500')

@@ -10,38 +10,19 @@ from adtally.sources.dataset import Dataset
 from adtally.sources.messages import parse_fields
 from adtally.streaming.counters import start_counters
 from adtally.streaming.event_counts import (
-    EVENT_COUNTS,
+    BOUNDED_COUNTS,
     event_counts_stream,
     future_dated_messages,
     start_bounded_counts,
 )
 from adtally.streaming.progress import trigger_figures
-from adtally.workspace import Workspace
-from tests.support import NOON, add_file, assert_same_rows, clock, log_frame, rows_of, topic_table
+from tests.support import assert_same_rows, clock, log_frame, rows_of
 
 
 def event(**fields):
     return {"imei": "u", "ad_id": "a", "event": "100", "server_time": clock()} | fields
 
 
-@pytest.fixture
-def work(spark, tmp_path):
-    return Workspace(spark, str(tmp_path / "work"))
-
-
-@pytest.fixture
-def feed(spark, tmp_path, work):
-    """Add messages to a topic, and run a job on from its checkpoint until it has read them."""
-
-    def run(start, messages, arrived=NOON, **options):
-        add_file(tmp_path, "ad_log_topic", topic_table(messages, arrived=arrived))
-        query = start(Dataset(spark, str(tmp_path)).topic_stream(), work.store, work.replay, **options)
-        query.awaitTermination()
-        return query
-
-    return run
-
-
 def stored(work, *columns):
     return rows_of(work.store.table(CP.layout).read().select(*columns))
 
@@ -107,7 +88,7 @@ def test_bounded_counts_forget_closed_days_and_drop_future_messages(work, feed):
     assert trigger_figures(query.lastProgress)["state_rows"] == 1
 
     feed(start_bounded_counts, [event(server_time="2024-03-01"), event(server_time=clock(-46 * 3600))])
-    counted = rows_of(work.store.table(EVENT_COUNTS).read().select("pt", "count"))
+    counted = rows_of(work.store.table(BOUNDED_COUNTS).read().select("pt", "count"))
     assert counted == [("2024-03-01", 1), ("2024-03-08", 1), ("2024-03-10", 2)]
 
 

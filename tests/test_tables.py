@@ -125,6 +125,12 @@ def test_writer_that_is_overtaken_commits_after_the_other(spark, parquet_table,
     assert rows_of(parquet_table.read()) == [("a", DAY, 2, 1), ("b", DAY, 1, 1)]
 
 
+def test_table_cannot_be_opened_under_another_layout(spark, parquet_table, tmp_path):
+    upsert(spark, parquet_table, ("a", DAY, 1, 1))
+    with pytest.raises(TypeError, match="another layout"):
+        ParquetStore(spark, str(tmp_path)).table(Layout("clicks", text("ad_id"), CLICKS.values)).read()
+
+
 def test_lookup_finds_current_rows_by_some_keys_null_included(spark, parquet_table):
     upsert(spark, parquet_table, ("a", DAY, 1, 1), (None, DAY, 2, 2), ("a", None, 3, 3), ("a", "2024-03-09", 4, 4))
     upsert(spark, parquet_table, (None, DAY, 5, None))

@@ -32,8 +32,7 @@ SECOND_DAY = [
 
 
 @pytest.fixture
-def work(spark, tmp_path):
-    work = Workspace(spark, str(tmp_path))
+def work(spark, work):
     work.archive().append(log_frame(spark, (dict(zip(("imei", "app_id", "pt"), row)) for row in VISITS)), "visits")
     return work
 
