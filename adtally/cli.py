@@ -16,7 +16,6 @@ from adtally.operators.counts import COUNTER_JOBS
 from adtally.schema import FULL_LOG, LogSchema
 from adtally.session import build_session
 from adtally.settings import Settings, SettingsError
-from adtally.streaming.progress import ProgressLog
 from adtally.streaming.runner import TRIGGER_UNITS, trigger_interval
 
 AddCommand = Callable[..., argparse.ArgumentParser]
@@ -34,14 +33,11 @@ def main(argv: Sequence[str] | None = None) -> None:
     logging.basicConfig(format="%(asctime)s %(levelname)s %(name)s: %(message)s")
     logging.getLogger("adtally").setLevel(logging.INFO)
     spark = build_session(f"adtally {args.name}")
-    progress_log = ProgressLog()
-    spark.streams.addListener(progress_log)
     try:
         args.command(spark, settings, args)
     except SettingsError as error:
         parser.error(str(error))
     finally:
-        spark.streams.removeListener(progress_log)
         release_scratch(spark)
 
 

@@ -9,6 +9,8 @@ from py4j.java_gateway import JavaObject
 from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrame, SparkSession
 
+from adtally.session import is_local
+
 
 class Folder:
     """A folder reached through the session's Hadoop file system. Names are relative to it."""
@@ -108,7 +110,7 @@ def shared_folder(spark: SparkSession) -> str:
     context = spark.sparkContext
     if named := spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir():
         return named
-    if context.master.partition("[")[0] != "local":
+    if not is_local(spark):
         raise RuntimeError("set spark.checkpoint.dir to a folder that all executors can reach")
     context.setCheckpointDir(tempfile.mkdtemp(prefix="adtally-"))
     return context.getCheckpointDir()

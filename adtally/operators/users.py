@@ -23,7 +23,7 @@ def visits(log: DataFrame) -> DataFrame:
 def user_days(log: DataFrame, network: bool = False) -> DataFrame:
     """Distinct user, app and calendar ``day``, from the rows with a user and a valid day key."""
     rows = visits(log).where(filled("imei"))
-    distinct = (with_network(rows) if network else rows).distinct()
+    distinct = distinct_with_network(rows) if network else rows.distinct()
     return distinct.select(*PAIR, read_day("pt").alias("day")).where(filled("day"))
 
 
@@ -32,6 +32,11 @@ def with_network(rows: DataFrame) -> DataFrame:
     return rows.withColumn("app_id", F.explode(F.array("app_id", F.lit(None))))
 
 
+def distinct_with_network(rows: DataFrame) -> DataFrame:
+    """The distinct rows of ``with_network``. Repeats go first, so that the largest shuffle is not doubled."""
+    return with_network(rows.distinct()).distinct()
+
+
 def scope() -> Column:
     return F.when(F.col("app_id").isNull(), "all").otherwise("app").alias("scope")
 
@@ -45,8 +50,7 @@ def user_counts(seen: DataFrame) -> DataFrame:
     first_day = F.min("pt").over(Window.partitionBy(*PAIR))
     is_new, is_user = F.col("is_new"), F.col("imei").isNotNull()
     return (
-        with_network(seen)
-        .distinct()
+        distinct_with_network(seen)
         .withColumn("is_new", F.col("pt") == first_day)
         .groupBy("app_id", "pt")
         .agg(

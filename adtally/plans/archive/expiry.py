@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from adtally.functions.fields import filled
 from adtally.functions.times import parse_day
-from adtally.operators.users import PAIR, visits, with_network
+from adtally.operators.users import PAIR, distinct_with_network, visits
 from adtally.plans.users.registry import Registry
 from adtally.sinks.archive import Archive
 from adtally.sources.dataset import Dataset
@@ -28,7 +28,7 @@ def expire_days(archive: Archive, registry: Registry, first_kept_day: str) -> No
 def debuts_per_day(log: DataFrame, registry: Registry) -> DataFrame:
     """Rows, new users and new user-app pairs for each day of the log, the registry supplying the days before."""
     debuts = (
-        with_network(visits(log).where(filled("imei")).unionByName(registry.first_visits()).distinct())
+        distinct_with_network(visits(log).where(filled("imei")).unionByName(registry.first_visits()))
         .groupBy(*PAIR)
         .agg(F.min("pt").alias("pt"))
         .groupBy("pt")

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from adtally.folders import materialize
 from adtally.functions.times import parse_day
-from adtally.operators.users import PAIR, visits, with_network
+from adtally.operators.users import PAIR, distinct_with_network, visits
 from adtally.sources.dataset import LAST_ARCHIVED_DAY, Dataset
 from adtally.sources.messages import parse_fields
 
@@ -15,12 +15,8 @@ from adtally.sources.messages import parse_fields
 def new_pairs(log: DataFrame, day: str) -> DataFrame:
     """Each imei and app that first meet on a day, and whether the imei is ``new_overall``. Null matches null."""
     pt = F.col("pt")
-    debuts = (
-        with_network(visits(log).where(pt <= parse_day(day).isoformat()))
-        .groupBy(*PAIR)
-        .agg(F.bool_and(pt == day).alias("is_new"))
-        .where("is_new")
-    )
+    seen = visits(log).where(pt <= parse_day(day).isoformat()).select(*PAIR, (pt == day).alias("on_the_day"))
+    debuts = distinct_with_network(seen).groupBy(*PAIR).agg(F.bool_and("on_the_day").alias("is_new")).where("is_new")
     debuts = materialize(debuts, "debuts")
     in_app = debuts.where(F.col("app_id").isNotNull()).select(*PAIR)
     overall = debuts.where(F.col("app_id").isNull()).select(F.col("imei").alias("user"), "is_new")

@@ -22,3 +22,8 @@ def build_session(app_name: str, settings: Mapping[str, str] | None = None) -> S
     No result depends on these settings, so the library also runs in a session made elsewhere.
     """
     return SparkSession.builder.appName(app_name).config(map={**_DEFAULTS, **(settings or {})}).getOrCreate()
+
+
+def is_local(spark: SparkSession) -> bool:
+    """Whether all tasks run in the session's own process."""
+    return spark.sparkContext.master.partition("[")[0] == "local"

@@ -13,6 +13,8 @@ from adtally.functions.times import read_time, utc_day
 from adtally.operators.columns import timed, with_column_once
 from adtally.schema import FULL_LOG, LogSchema, conform, ddl
 
+# Plain words can be spelled otherwise only with this, so no search rules out a message that has it.
+_ASCII_ESCAPE = "\\u00"
 _UNPARSED = "_unparsed"
 _STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
@@ -79,11 +81,17 @@ def may_hold(field: str, *values: str) -> Column:
     return _may_have(F.col("value").cast("string"), field, f'"?(?:{"|".join(values)})')
 
 
+def may_be_later_than(day: Column) -> Column:
+    """Like ``may_hold``, for a ``server_time`` after a UTC date. Only a time in the usual form is ruled out."""
+    body = F.col("value").cast("string")
+    dates = F.regexp_extract_all(body, F.lit(r'"server_time"\s*:\s*(?:"(\d{4}-\d\d-\d\d) \d\d:\d\d:\d\d")?'))
+    return (F.array_max(dates) > day.cast("string")) | F.array_contains(dates, "") | body.contains(_ASCII_ESCAPE)
+
+
 def _may_have(body: Column, member: str, value_start: str) -> Column:
-    """Plain words can be spelled otherwise only by numeric escapes, so any message with one of those passes."""
     if not _are_plain([member]):
         return F.lit(True)
-    return body.rlike(rf'"{member}"\s*:\s*{value_start}') | body.contains("\\u00")
+    return body.rlike(rf'"{member}"\s*:\s*{value_start}') | body.contains(_ASCII_ESCAPE)
 
 
 def _are_plain(words: Sequence[str]) -> bool:

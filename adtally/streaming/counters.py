@@ -22,7 +22,7 @@ from adtally.operators.columns import timed
 from adtally.operators.counts import COUNT_KEYS, COUNTER_JOBS, COUNTERS, CounterTables, CounterTarget
 from adtally.sinks.tables import Store
 from adtally.sources.dataset import FIRST_TOPIC_DAY, TODAY, Dataset
-from adtally.sources.messages import may_hold, parse_fields
+from adtally.sources.messages import may_be_later_than, may_hold, parse_fields
 from adtally.streaming.runner import StreamSettings, cached, start_stream
 from adtally.streaming.state import snapshot_stream
 from adtally.workspace import Workspace
@@ -48,10 +48,8 @@ def start_counters(
     """
     tables = CounterTables(store, targets)
     clock = counts.today_or_clock(today)
-    if all(target.field for target in targets):
-        topic = topic.where(reduce(or_, (may_hold(target.field, target.value) for target in targets)))
     wanted = counts.is_counted_event() & counts.taken_by_any(targets) & counts.is_fresh(clock)
-    events = parse_fields(topic, "imei", *COUNT_KEYS)
+    events = parse_fields(topic.where(_worth_parsing(targets, clock)), "imei", *COUNT_KEYS)
     events = events.select(*COUNT_KEYS, "pt", "event_time", counts.row_count().alias("count"))
     if history is not None:
         events = events.unionByName(snapshot_stream(_archived_counts(history, today), settings))
@@ -66,6 +64,13 @@ def start_counters(
     return start_stream(running, write, settings, "update", {"spark.sql.streaming.noDataMicroBatches.enabled": "false"})
 
 
+def _worth_parsing(targets: Sequence[CounterTarget], today: Column) -> Column:
+    """Rules out raw messages of other slices and, in a backlog, those of days that have gone stale meanwhile."""
+    in_slice = reduce(or_, (may_hold(t.field, t.value) if t.field else F.lit(True) for t in targets))
+    last_stale = F.date_sub(today, counts.FRESH_DAYS)
+    return in_slice & ((utc_date("arrived_at") > last_stale) | may_be_later_than(last_stale))
+
+
 def _archived_counts(log: DataFrame, today: str | None) -> DataFrame:
     fresh = log.where(F.col("pt") > counts.last_stale_day(today)).groupBy(*COUNT_KEYS, "pt")
     return fresh.agg(day_start(read_day("pt")).alias("event_time"), F.count("imei").alias("count"))

@@ -4,16 +4,13 @@ from __future__ import annotations
 
 import logging
 
-from pyspark.sql.streaming import StreamingQueryListener
-from pyspark.sql.streaming.listener import (
-    QueryProgressEvent,
-    QueryStartedEvent,
-    QueryTerminatedEvent,
-    StreamingQueryProgress,
-)
+from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.streaming.listener import StreamingQueryProgress
 
 logger = logging.getLogger(__name__)
 
+_POLL_SECONDS = 30
+
 
 def trigger_figures(progress: StreamingQueryProgress) -> dict[str, int]:
     """What a trigger read, took, kept and dropped, and whatever else its job observes."""
@@ -28,15 +25,13 @@ def trigger_figures(progress: StreamingQueryProgress) -> dict[str, int]:
     return figures
 
 
-class ProgressLog(StreamingQueryListener):
-    """Add it to ``spark.streams`` to log the start, triggers and end of every query."""
-
-    def onQueryStarted(self, event: QueryStartedEvent) -> None:
-        logger.info("query %s started", event.id)
-
-    def onQueryProgress(self, event: QueryProgressEvent) -> None:
-        figures = " ".join(f"{name}={value}" for name, value in trigger_figures(event.progress).items())
-        logger.info("batch %d: %s", event.progress.batchId, figures)
-
-    def onQueryTerminated(self, event: QueryTerminatedEvent) -> None:
-        logger.info("query %s %s", event.id, "failed" if event.exception else "ended")
+def follow(query: StreamingQuery) -> None:
+    """Wait for a query to end, logging each trigger that had messages. Raises its error if it fails."""
+    has_ended, last_logged = False, -1
+    while not has_ended:
+        has_ended = query.awaitTermination(_POLL_SECONDS)
+        for progress in query.recentProgress:
+            if progress.numInputRows and progress.batchId > last_logged:
+                last_logged = progress.batchId
+                figures = " ".join(f"{name}={value}" for name, value in trigger_figures(progress).items())
+                logger.info("batch %d: %s", progress.batchId, figures)

@@ -12,13 +12,16 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
+from adtally.session import is_local
 from adtally.sinks.tables import Table
+from adtally.streaming.progress import follow
 
 logger = logging.getLogger(__name__)
 
 TRIGGER_UNITS = ("seconds", "minutes", "hours", "days")
 
 _MAX_PAUSE_SECONDS = 300
+_MIN_CLUSTER_PARTITIONS = 200
 
 # State is kept on disk rather than on the heap. A cached batch lives for seconds, so it is not compressed.
 _ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
@@ -71,7 +74,7 @@ def start_stream(
 
     trigger = {"processingTime": settings.trigger} if settings.trigger else {"availableNow": True}
     writer = rows.writeStream.foreachBatch(write_named).outputMode(mode).trigger(**trigger)
-    with _unless_set(spark, {**_STREAM_DEFAULTS, **(defaults or {})}):
+    with _unless_set(spark, {**_STREAM_DEFAULTS, **_partitioning(spark), **(defaults or {})}):
         return writer.option("checkpointLocation", settings.checkpoint).start()
 
 
@@ -80,6 +83,12 @@ def start_upserts(aggregate: DataFrame, table: Table, settings: StreamSettings)
     return start_stream(aggregate, lambda changed, batch: table.upsert(changed), settings, "update")
 
 
+def _partitioning(spark: SparkSession) -> dict[str, str]:
+    """A state partition per core. Their number is fixed at the first start, so a cluster gets room to grow."""
+    cores = spark.sparkContext.defaultParallelism
+    return {"spark.sql.shuffle.partitions": str(cores if is_local(spark) else max(cores, _MIN_CLUSTER_PARTITIONS))}
+
+
 @contextmanager
 def _unless_set(spark: SparkSession, defaults: Mapping[str, str]) -> Iterator[None]:
     """Apply the settings that the session leaves open. A query copies them when it starts."""
@@ -114,7 +123,7 @@ def keep_running(start: Callable[[], StreamingQuery], attempts: int = 20, pause:
     while True:
         try:
             query = query or start()
-            query.awaitTermination()
+            follow(query)
             return
         except Exception:
             failures = 1 if query and query.lastProgress else failures + 1

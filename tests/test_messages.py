@@ -3,10 +3,11 @@
 from datetime import datetime
 
 import pytest
+from pyspark.sql import functions as F
 
 from adtally.functions.times import day_range, local_day, parse_day, read_day, read_time, utc_day
 from adtally.schema import FULL_LOG, LogSchema, conform, local_rows
-from adtally.sources.messages import archive_rows, may_hold, parse_fields, parse_messages
+from adtally.sources.messages import archive_rows, may_be_later_than, may_hold, parse_fields, parse_messages
 from tests.support import rows_of, topic_table
 
 
@@ -65,6 +66,19 @@ def test_search_before_parsing_never_loses_a_match(spark):
     assert in_message_order(topic.where(may_hold("event", "101")), "value") == [(value,) for value in matching]
 
 
+def test_search_rules_out_only_times_that_are_plainly_too_early(spark):
+    later = [
+        b'{"server_time": "2024-03-09 00:00:00"}',
+        b'{"server_time": "2024-03-08 23:00:00-02:00"}',
+        b'{"server_time": " 2024-03-09"}',
+        b'{"net": {"server_time": "2024-03-01 00:00:00"}, "server_time": "2024-03-09T00:00:00"}',
+        b'{"server\\u005ftime": "2024-03-09 00:00:00"}',
+    ]
+    topic = spark.createDataFrame(topic_table([*later, b'{"server_time":"2024-03-08 23:59:59"}', b"{}", None]))
+    passed = topic.where(may_be_later_than(F.lit(parse_day("2024-03-08"))))
+    assert in_message_order(passed, "value") == [(value,) for value in later]
+
+
 def test_times_are_utc_and_anything_else_is_null(spark):
     readable = {
         "2024-03-10": datetime(2024, 3, 10),

@@ -74,11 +74,19 @@ def test_failed_batch_is_replayed_under_its_name_and_the_session_is_unchanged(sp
     assert spark.conf.getAll == session_settings
 
 
+def test_every_trigger_is_logged_before_the_job_returns(spark, tmp_path, caplog):
+    add_file(tmp_path, "ad_log_topic", topic_table([{}, {}]))
+    topic, settings = Dataset(spark, str(tmp_path)).topic_stream(), StreamSettings(f"{tmp_path}/checkpoint")
+    with caplog.at_level("INFO", "adtally"):
+        keep_running(lambda: start_stream(topic, lambda rows, batch: rows.count(), settings))
+    assert "batch 0: messages=2 " in caplog.text
+
+
 def test_job_that_never_gets_anywhere_backs_off_and_gives_up(monkeypatch):
     pauses = []
     monkeypatch.setattr("adtally.streaming.runner.time", SimpleNamespace(sleep=pauses.append))
 
-    def fail():
+    def fail(timeout=None):
         raise OSError("failure made up for the test")
 
     with pytest.raises(OSError):
