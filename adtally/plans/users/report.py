@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from adtally.folders import materialize
-from adtally.functions.times import day_range
+from adtally.functions.times import parse_day
 from adtally.operators.users import scope, user_counts, user_counts_between, visits
 from adtally.plans.users.registry import Registry
 from adtally.sinks.archive import Archive
@@ -26,36 +26,39 @@ APP_REPORT = Layout("report_user_count_appId_date", text("app_id", "pt"), _FIGUR
 DAY_REPORT = Layout("report_user_count_date", text("pt"), _FIGURES)
 
 
-def report_users(
-    archive: Archive, store: Store, first_day: str, last_day: str | None = None, registry: Registry | None = None
-) -> bool:
-    """Upsert the figures of one day or a span of days. Returns False, having done nothing, without an archive.
+def report_users(archive: Archive, store: Store, day: str, registry: Registry | None = None) -> bool:
+    """Upsert the figures of one day. Returns False, having done nothing, without an archive.
 
     A ``registry`` stands in for the earlier days, which may have expired. It is brought up to date first, so
     a nightly run reads two days of the archive instead of all of them.
     """
-    days = day_range(first_day, last_day or first_day)
+    parse_day(day)
     if not archive.exists():
         logger.warning("there is no archive at %s, so nothing is reported", archive.folder.path)
         return False
     seen = visits(archive.read())
     if registry:
-        registry.catch_up(seen, first_day)
-        is_history = F.col("pt") < first_day
+        registry.catch_up(seen, day)
+        is_history = F.col("pt") < day
         seen = seen.where(~is_history).unionByName(registry.first_visits().where(is_history))
-    write_report(user_counts_between(seen, days[0], days[-1]), store)
+    write_report(user_counts_between(seen, day, day), store)
     return True
 
 
 def backfill_report(log: DataFrame, store: Store) -> None:
-    """Upsert the figures of every day in the log, at the cost of a single daily run."""
-    write_report(user_counts(visits(log)), store)
+    """Restate the figures of every day in the log, at the cost of a single daily run."""
+    write_report(user_counts(visits(log)), store, restate=True)
 
 
-def write_report(figures: DataFrame, store: Store) -> None:
-    """Compute the figures once and upsert them into both tables. After a stop, a rerun completes both."""
-    figures = materialize(figures, "user-figures")
-    store.table(APP_REPORT).upsert(figures.where(F.col("app_id").isNotNull()))
+def write_report(figures: DataFrame, store: Store, restate: bool = False) -> None:
+    """Compute the figures once and upsert them into both tables. After a stop, a rerun completes both.
+
+    An app that is new to nobody keeps its stored ``new_user_count``. With ``restate`` it loses it, as it must
+    when late messages have shown that all its new users of that day had come earlier.
+    """
+    figures, per_app = materialize(figures, "user-figures"), store.table(APP_REPORT)
+    write_apps = per_app.restate if restate else per_app.upsert
+    write_apps(figures.where(F.col("app_id").isNotNull()))
     store.table(DAY_REPORT).upsert(figures.where(F.col("app_id").isNull()))
 
 
@@ -103,5 +106,5 @@ def topic_to_user_report(
     data, work = Dataset(spark, data_dir), Workspace(spark, work_dir)
     archive = work.archive_copy(data)
     start_archive(data.topic_stream(), archive, work.replay).awaitTermination()
-    report_users(archive, work.store, first_day, last_day)
+    write_report(user_counts_between(visits(archive.read()), first_day, last_day), work.store, restate=True)
     return read_report(work.store)

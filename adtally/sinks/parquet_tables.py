@@ -23,6 +23,9 @@ from adtally.sinks.tables import Layout
 
 MAX_REVISIONS = 12
 
+# A stored column that is true in the rows whose nulls hide older values.
+_RESTATED = "_restated"
+
 
 @dataclass(frozen=True)
 class _Commit:
@@ -56,10 +59,11 @@ class ParquetTable:
 
     def upsert(self, rows: DataFrame, notes: Mapping[str, Any] | None = None) -> None:
         """See ``Table.upsert``. Notes, such as the name of a batch, are stored in one step with the rows."""
-        if len(self._head().revisions) >= MAX_REVISIONS:
-            self._fold()
-        revision = self._write(conform(rows, self.layout.columns))
-        self._commit(lambda live: [*live, revision], notes or {})
+        self._add_revision(conform(rows, self.layout.columns), notes or {})
+
+    def restate(self, rows: DataFrame) -> None:
+        """See ``Table.restate``."""
+        self._add_revision(conform(rows, self.layout.columns).withColumn(_RESTATED, F.lit(True)), {})
 
     def replace(self, rows: DataFrame) -> None:
         """Make the rows the table's whole content, in one step."""
@@ -69,7 +73,7 @@ class ParquetTable:
     def read(self) -> DataFrame:
         """The current row of every key."""
         revisions = self._head().revisions
-        return self._newest(self._scan(revisions), revisions)
+        return self._newest(self._scan(revisions), revisions).drop(_RESTATED)
 
     def lookup(self, wanted: DataFrame, among: Column | None = None) -> DataFrame:
         """Current rows that match a row of ``wanted``, whose columns are some or all of the keys.
@@ -83,7 +87,7 @@ class ParquetTable:
         if revisions and "pt" in wanted.columns:
             days = [row.pt for row in wanted.select("pt").dropna().distinct().collect()]
             rows = rows.where(F.col("pt").isin(days) | F.col("pt").isNull())
-        return self._newest(join_null_safe(rows, wanted, wanted.columns, "left_semi"), revisions)
+        return self._newest(join_null_safe(rows, wanted, wanted.columns, "left_semi"), revisions).drop(_RESTATED)
 
     def keys_ever_matching(self, condition: Column) -> DataFrame:
         """Keys that meet a condition in any live revision: a filtered scan to narrow a ``lookup`` with."""
@@ -91,7 +95,7 @@ class ParquetTable:
 
     def last_upsert(self) -> DataFrame:
         """The rows that the latest upsert wrote."""
-        return self._scan(self._head().revisions[-1:]).drop("_age")
+        return self._scan(self._head().revisions[-1:]).drop("_age", _RESTATED)
 
     def _head(self) -> _Commit:
         head = _Commit.latest(self.folder)
@@ -99,6 +103,12 @@ class ParquetTable:
             raise TypeError(f"{self.folder.path} holds a table of another layout: {head.layout}")
         return head
 
+    def _add_revision(self, rows: DataFrame, notes: Mapping[str, Any]) -> None:
+        if len(self._head().revisions) >= MAX_REVISIONS:
+            self._fold()
+        revision = self._write(rows)
+        self._commit(lambda live: [*live, revision], notes)
+
     def _commit(self, change: Callable[[list[str]], list[str]], notes: Mapping[str, Any]) -> None:
         """Publish a changed list of revisions, trying again if another writer got in first."""
         while True:
@@ -119,7 +129,7 @@ class ParquetTable:
         if not revisions:
             nulls = [F.lit(None).cast(kind).alias(name) for name, kind in self.layout.columns.items()]
             return self.spark.range(0).select(*nulls).where(F.lit(False))
-        reader = self.spark.read.schema(ddl(self.layout.columns))
+        reader = self.spark.read.schema(ddl(self.layout.columns | {_RESTATED: "boolean"}))
         parts = [
             reader.parquet(self.folder / revision).withColumn("_age", F.lit(age))
             for age, revision in enumerate(reversed(revisions))
@@ -130,10 +140,10 @@ class ParquetTable:
         if len(revisions) < 2:
             return rows.drop("_age")
         values = [
-            F.min_by(name, F.when(F.col(name).isNotNull(), F.col("_age"))).alias(name)
+            F.min_by(name, F.when(F.col(name).isNotNull() | F.col(_RESTATED), F.col("_age"))).alias(name)
             for name in self.layout.values
         ]
-        return rows.groupBy(*self.layout.keys).agg(*values) if values else rows.drop("_age").distinct()
+        return rows.groupBy(*self.layout.keys).agg(*values, F.max(_RESTATED).alias(_RESTATED))
 
     def _fold(self) -> None:
         """Merge recent revisions into one, sorted by key.

@@ -39,10 +39,11 @@ class Dialect:
         primary = f"PRIMARY KEY ({', '.join(map(self.name, layout.keys))})"
         return f"CREATE TABLE IF NOT EXISTS {self.name(layout.name)} ({', '.join([*keys, *values, primary])})"
 
-    def upsert_statement(self, layout: Layout) -> str:
+    def upsert_statement(self, layout: Layout, null_replaces: bool = False) -> str:
         table = self.name(layout.name)
+        update = "{column} = {incoming}" if null_replaces else "{column} = COALESCE({incoming}, {table}.{column})"
         updates = ", ".join(
-            f"{column} = COALESCE({self.incoming.format(column)}, {table}.{column})"
+            update.format(table=table, column=column, incoming=self.incoming.format(column))
             for column in map(self.name, layout.values)
         )
         return (
@@ -98,17 +99,24 @@ class SqlStore:
 
 @dataclass(frozen=True)
 class SqlTable:
+    """A ``Table`` in a database."""
+
     store: SqlStore
     layout: Layout
 
     def upsert(self, rows: DataFrame) -> None:
-        """See ``Table.upsert``. A database error fails the task, so that Spark writes its rows again.
+        self._execute(self.store.dialect.upsert_statement(self.layout), rows)
+
+    def restate(self, rows: DataFrame) -> None:
+        self._execute(self.store.dialect.upsert_statement(self.layout, null_replaces=True), rows)
+
+    def _execute(self, statement: str, rows: DataFrame) -> None:
+        """Run a statement for each row. A database error fails the task, so that Spark writes its rows again.
 
         Values are bound, never spliced into SQL. Each key belongs to one connection and keys are written in
         order, which keeps the connections from waiting on each other's locks.
         """
         connect, chunk_rows = self.store.connect, self.store.rows_per_transaction
-        statement = self.store.dialect.upsert_statement(self.layout)
 
         def write(partition: Iterator[Row]) -> None:
             with closing(connect()) as connection:

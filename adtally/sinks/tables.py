@@ -41,6 +41,9 @@ class Table(Protocol):
         A value replaces the stored one and a null leaves it as it is, so repeating a write changes nothing.
         """
 
+    def restate(self, rows: DataFrame) -> None:
+        """Like ``upsert``, except that a null replaces the stored value too."""
+
 
 class Store(Protocol):
     def table(self, layout: Layout) -> Table:

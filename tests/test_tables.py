@@ -50,6 +50,17 @@ def test_value_replaces_and_null_keeps_and_repeating_changes_nothing(spark, tabl
         assert read() == [("a", DAY, 5, 0), ("b", DAY, 7, None), ("c", DAY, None, 1)]
 
 
+def test_restating_clears_values_also_after_folding(spark, table_and_reader, monkeypatch):
+    monkeypatch.setattr(parquet_tables, "MAX_REVISIONS", 3)
+    table, read = table_and_reader
+    others = [(f"ad{n}", DAY, n, n) for n in range(3000)]
+    upsert(spark, table, ("a", DAY, 5, 2), *others)
+    table.restate(local_rows(spark, [("a", DAY, None, 3)], CLICKS.columns))
+    for clicks in (4, 5):
+        upsert(spark, table, ("a", DAY, None, clicks))
+        assert read() == in_order([("a", DAY, None, clicks), *others])
+
+
 def test_keys_are_stored_intact_and_compare_exactly(spark, table_and_reader):
     table, read = table_and_reader
     # The attempt at SQL injection is made up for the test.
