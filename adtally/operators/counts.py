@@ -61,6 +61,7 @@ def taken_by_any(targets: Sequence[CounterTarget]) -> Column:
 
 
 def is_counted_event() -> Column:
+    """Whether the event code has a counter; false, not null, for a missing code."""
     return F.col("event").isNotNull() & F.col("event").isin(*COUNTED_EVENTS)
 
 

@@ -1,9 +1,14 @@
 """Finding the pairs of members that have several groups in common.
 
-Listing every pair inside every group is quadratic in the largest group, which may be a default id that
-nearly everyone shares. Prefix filtering (Chaudhuri, Ganti and Kaushik, 2006) avoids that and stays exact:
-two members with ``t`` groups in common still meet if each is taken out of its ``t - 1`` largest groups. The
-large groups are then only probed for the candidates that the small ones produced.
+Listing every pair inside every group is quadratic in the size of the groups. Two filters avoid that, and the
+result stays exact.
+
+- A few groups may hold nearly everyone, as a default id does. Two members with ``t`` groups in common still
+  meet if each is taken out of its ``t - 1`` largest groups (Chaudhuri, Ganti and Kaushik, 2006). What remains
+  is the member's prefix; its other groups are only probed for the candidates that the prefix produced.
+- All groups may be large, as they become when the data grows. Members that have few groups but many
+  neighbours are therefore matched on two groups at once, which chance hardly ever brings together
+  (Wang, Li and Feng, 2012).
 """
 
 from __future__ import annotations
@@ -15,6 +20,9 @@ from adtally.folders import materialize
 from adtally.operators.joins import spread
 
 TILE_SIDE = 1000
+# A member is crowded if it has more neighbours than pairs of groups, within these limits.
+MIN_CROWDED_NEIGHBOURS = 100
+MAX_CROWDED_GROUPS = 1000
 
 
 def shared_memberships(memberships: DataFrame) -> DataFrame:
@@ -29,52 +37,111 @@ def shared_memberships(memberships: DataFrame) -> DataFrame:
     return materialize(ranked, "shared-memberships")
 
 
-def overlapping_pairs(shared: DataFrame, at_least: int, label: Column | None = None) -> DataFrame:
+def overlapping_pairs(
+    shared: DataFrame, at_least: int, label: Column | None = None, large_groups: bool = False
+) -> DataFrame:
     """Members ``a`` < ``b`` of ``shared_memberships`` with their exact ``overlap``, if it is ``at_least``.
 
     The overlap is the number of common groups. With ``label``, an expression over ``group``, common groups
-    that have the same label count once.
+    that have the same label count once. Set ``large_groups`` if ordinary groups grow with the data; it changes
+    only the cost.
     """
+    members = materialize(_cutoffs(shared, at_least, label), "cutoffs").withColumn("is_crowded", F.lit(False))
+    if large_groups and at_least > 1:
+        members = materialize(_crowding(shared.join(members, "member")), "crowding")
+    marked = shared.join(members, "member")
+    pairs = _matched_on_one_group(marked, shared, label)
+    if not members.where("is_crowded").isEmpty():
+        crowded = marked.where("is_crowded").withColumn("label", F.col("group.id") if label is None else label)
+        pairs = pairs.unionByName(_matched_on_two_groups(crowded, at_least))
+    return pairs.where(F.col("overlap") >= at_least)
+
+
+def _cutoffs(shared: DataFrame, at_least: int, label: Column | None) -> DataFrame:
+    """Each member that has enough groups, with the ``cutoff`` at which its prefix ends."""
     largest = shared if label is None else shared.groupBy("member", label).agg(F.max("group").alias("group"))
     from_largest = F.row_number().over(Window.partitionBy("member").orderBy(F.desc("group")))
-    cutoffs = (
+    return (
         largest.withColumn("place", from_largest)
         .where(F.col("place") == at_least)
         .select("member", F.col("group").alias("cutoff"))
     )
-    marked = shared.join(materialize(cutoffs, "cutoffs"), "member")
-    in_prefix = F.col("group") <= F.col("cutoff")
 
+
+def _crowding(marked: DataFrame) -> DataFrame:
+    groups, neighbours = F.count("*"), F.sum(F.when(_in_prefix(), F.col("group.size")))
+    is_crowded = (groups <= MAX_CROWDED_GROUPS) & (neighbours > F.greatest(groups**2, F.lit(MIN_CROWDED_NEIGHBOURS)))
+    return marked.groupBy("member", "cutoff").agg(is_crowded.alias("is_crowded"))
+
+
+def _in_prefix() -> Column:
+    return F.col("group") <= F.col("cutoff")
+
+
+def _tiles_per_side() -> Column:
+    return F.ceil(F.col("group.size") / TILE_SIDE)
+
+
+def _matched_on_one_group(marked: DataFrame, shared: DataFrame, label: Column | None) -> DataFrame:
+    """The overlap of the members whose prefixes meet, unless both are crowded."""
     # In each candidate, ``a`` has the lower cutoff: the common groups not yet counted are all beyond it.
-    prefixes = marked.where(in_prefix).select("group", F.struct("cutoff", "member").alias("member"))
-    met = tiled_pairs(prefixes, F.ceil(F.col("group.size") / TILE_SIDE)).select(
-        F.col("a.member").alias("a"), F.col("b.member").alias("b"), "group"
-    )
+    prefixes = marked.where(_in_prefix()).withColumn("member", F.struct("cutoff", "member"))
+    met = tiled_pairs(prefixes, _tiles_per_side(), unless_both=F.col("is_crowded"))
     labels = [] if label is None else [label.alias("label")]
-    candidates = materialize(met.groupBy("a", "b", *labels).count(), "candidates")
+    candidates = met.groupBy(F.col("a.member").alias("a"), F.col("b.member").alias("b"), *labels).count()
+    candidates = materialize(candidates, "candidates")
     probed = (
         candidates.select("a", "b")
-        .join(marked.where(~in_prefix).select(F.col("member").alias("a"), "group"), "a")
+        .join(marked.where(~_in_prefix()).select(F.col("member").alias("a"), "group"), "a")
         .join(shared.withColumnRenamed("member", "b"), ["b", "group"], "left_semi")
         .select("a", "b", *labels, F.lit(1).alias("count"))
     )
     overlap = F.sum("count") if label is None else F.count_distinct("label")
+    pair = F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")
+    return candidates.unionByName(probed).groupBy(*pair).agg(overlap.alias("overlap"))
+
+
+def _matched_on_two_groups(crowded: DataFrame, at_least: int) -> DataFrame:
+    """The overlap of the crowded members that share a group of their prefixes and a larger one of another label.
+
+    The second group leaves room for the ``at_least - 2`` common groups that must be larger still.
+    """
+    crowded = materialize(crowded, "crowded")
+    place = F.col("place")
+    seconds = F.slice("groups", place + 2, F.greatest(F.size("groups") - place - (at_least - 1), F.lit(0)))
+    signatures = (
+        spread(crowded, "member")
+        .groupBy("member", "cutoff")
+        .agg(F.sort_array(F.collect_list(F.struct("group", "label"))).alias("groups"))
+        .select("*", F.posexplode("groups").alias("place", "first"))
+        .where("first.group <= cutoff")
+        .select("member", "first", F.explode(seconds).alias("second"))
+        .where("first.label != second.label")
+        .select("member", F.xxhash64("first.group", "second.group").alias("group"))
+    )
+    met = tiled_pairs(shared_memberships(materialize(signatures, "signatures")), _tiles_per_side())
     return (
-        candidates.unionByName(probed)
-        .groupBy(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"))
-        .agg(overlap.alias("overlap"))
-        .where(F.col("overlap") >= at_least)
+        spread(met.select("a", "b"), "a", "b")
+        .distinct()
+        .join(crowded.selectExpr("member AS a", "group", "label"), "a")
+        .join(crowded.selectExpr("member AS b", "group"), ["b", "group"], "left_semi")
+        .groupBy("a", "b")
+        .agg(F.count_distinct("label").alias("overlap"))
     )
 
 
-def tiled_pairs(members: DataFrame, tiles_per_side: Column) -> DataFrame:
+def tiled_pairs(members: DataFrame, tiles_per_side: Column, unless_both: Column | None = None) -> DataFrame:
     """Match members ``a`` < ``b`` of the same ``group``, a large group being cut into square tiles.
 
-    The join is on the tile, so a group's work is shared by as many tasks as it has tiles.
+    The join is on the tile, so a group's work is shared by as many tasks as it has tiles. Two members that
+    meet the condition ``unless_both`` are never brought together.
     """
+    members = members.withColumn("waits", F.lit(False) if unless_both is None else unless_both)
     own = F.pmod(F.xxhash64("member"), tiles_per_side)
     every = F.explode(F.sequence(F.lit(0).cast("bigint"), tiles_per_side - 1))
-    rows = members.select("group", own.alias("tile_row"), every.alias("tile_column"), F.col("member").alias("a"))
-    columns = members.select("group", every.alias("tile_row"), own.alias("tile_column"), F.col("member").alias("b"))
     tile = ["group", "tile_row", "tile_column"]
-    return spread(rows, *tile).join(columns, tile).where(F.col("a") < F.col("b")).select("group", "a", "b")
+    rows = members.where("NOT waits").select("group", own, every, "member").toDF(*tile, "a")
+    columns = members.select("group", own.alias("tile_column"), F.col("member").alias("b"), "waits")
+    columns = columns.join(rows.select(tile).distinct(), ["group", "tile_column"])
+    met = spread(rows, *tile).join(columns, tile).where("a < b OR waits")
+    return met.select("group", F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"))

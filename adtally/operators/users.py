@@ -38,6 +38,7 @@ def distinct_with_network(rows: DataFrame) -> DataFrame:
 
 
 def scope() -> Column:
+    """Whether a row is about one ``app`` or about ``all`` of them."""
     return F.when(F.col("app_id").isNull(), "all").otherwise("app").alias("scope")
 
 

@@ -34,7 +34,7 @@ def find_rings(log: DataFrame, partner_ads: int = PARTNER_ADS, min_size: int = M
     teams = users.groupBy("fingerprint").agg(F.min("member").alias("team"), F.count("*").alias("members"))
     teams = materialize(teams, "teams")
     captains = shared.join(teams.select(F.col("team").alias("member")), "member", "left_semi")
-    between = overlapping_pairs(captains, partner_ads, label=F.col("group.id.ad_id")).select("a", "b")
+    between = overlapping_pairs(captains, partner_ads, F.col("group.id.ad_id"), large_groups=True).select("a", "b")
     within = teams.where("members > 1").select("team", "team")
     links = materialize(between.union(within), "links")
 

@@ -62,6 +62,7 @@ def scored_candidates(clicks: DataFrame, places: int = PLACES) -> DataFrame:
 
 
 def best_per_user(candidates: DataFrame, merit: str, places: int = PLACES) -> DataFrame:
+    """Each user's first candidates by the column ``merit``, with their ``ad_rank``."""
     rank = F.row_number().over(Window.partitionBy("imei").orderBy(F.desc(merit), "ad_id"))
     return candidates.withColumn("ad_rank", rank).where(F.col("ad_rank") <= places)
 

@@ -35,6 +35,8 @@ def instants(*names: str) -> dict[str, str]:
 
 
 class Table(Protocol):
+    """A table with one row per key, to which a batch can safely be written more than once."""
+
     def upsert(self, rows: DataFrame) -> None:
         """Insert or update by key; ``rows`` has each key at most once.
 
@@ -46,5 +48,7 @@ class Table(Protocol):
 
 
 class Store(Protocol):
+    """A place that holds tables: a folder or a database."""
+
     def table(self, layout: Layout) -> Table:
         """The table with this layout, empty if nothing was written to it yet."""

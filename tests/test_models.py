@@ -19,6 +19,8 @@ from adtally.plans.models.segments import MEASURES, SEGMENT_CENTRES, user_segmen
 from adtally.workspace import Workspace
 from tests.support import add_file, assert_same_rows, rows_of, run_sql, sql_rows
 
+pytestmark = pytest.mark.slow
+
 FOLDERS = ["awkward_dir", "sample_dir", "large_sample_dir"]
 
 DATED = "(FROM ad_log_archive WHERE imei IS NOT NULL AND try_cast(pt AS DATE)::VARCHAR = pt)"

@@ -110,13 +110,26 @@ def test_overlapping_pairs_are_exact_with_a_group_that_holds_everyone(spark, mon
     random, groups = Random(8), defaultdict(lambda: {0})
     for _ in range(130):
         groups[random.randrange(25)].add(random.randrange(20))
+    assert_exact_overlaps(spark, groups, at_least, labels)
+
+
+@pytest.mark.parametrize(("at_least", "labels"), [(2, None), (4, None), (3, 5)])
+def test_overlapping_pairs_are_exact_when_some_members_are_crowded(spark, monkeypatch, at_least, labels):
+    monkeypatch.setattr(overlap, "TILE_SIDE", 30)
+    monkeypatch.setattr(overlap, "MAX_CROWDED_GROUPS", 7)
+    random = Random(9)
+    groups = {member: set(random.sample(range(16), random.randint(1, 9))) for member in range(300)}
+    assert_exact_overlaps(spark, groups, at_least, labels, large_groups=True)
+
+
+def assert_exact_overlaps(spark, groups, at_least, labels, **options):
     memberships = local_rows(spark, [(m, group) for m in groups for group in groups[m]], longs("member", "group"))
 
     def common(a, b):
         return len({group % labels if labels else group for group in groups[a] & groups[b]})
 
     label = F.col("group.id") % labels if labels else None
-    found = overlap.overlapping_pairs(overlap.shared_memberships(memberships), at_least, label)
+    found = overlap.overlapping_pairs(overlap.shared_memberships(memberships), at_least, label, **options)
     expected = [(a, b, common(a, b)) for a, b in combinations(sorted(groups), 2) if common(a, b) >= at_least]
     assert expected
     assert_same_rows(rows_of(found), expected)

@@ -6,6 +6,8 @@ from adtally.catalog import JOBS
 from adtally.sql import sql_definition
 from tests.support import assert_same_table, run_sql
 
+pytestmark = pytest.mark.slow
+
 EXACT_JOBS = [name for name, job in JOBS.items() if sql_definition(job)]
 
 

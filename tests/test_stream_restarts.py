@@ -11,6 +11,8 @@ from adtally.sql import sql_definition
 from tests.awkward import instalments
 from tests.support import assert_same_table, run_sql
 
+pytestmark = pytest.mark.slow
+
 # The job with a watermark may drop late messages, so its result does depend on the batches.
 STREAMS = [name for name, job in JOBS.items() if "stream" in name and sql_definition(job)]
 STREAMS.remove("counts_bounded_state_stream")
