@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from adtally.folders import materialize
 from adtally.functions.fields import app_or_default, count_event, filled
 from adtally.schema import CLICK, IMPRESSION, INSTALL, local_rows
+from adtally.session import concurrently
 from adtally.sinks.parquet_tables import ParquetStore
 from adtally.sinks.tables import Layout
 from adtally.sources.dataset import Dataset
@@ -58,8 +59,8 @@ def segment_users(log: DataFrame, store: ParquetStore, segments: int = SEGMENTS)
     coordinates = [(x - mean) / spread if spread else F.lit(0.0) for x, mean, spread in zip(logs, means, deviations)]
     features = array_to_vector(F.array(*coordinates))
     points = materialize(users.groupBy(*MEASURES).count(), "points").withColumn("features", features)
-    k_means = KMeans(k=segments, weightCol="count", maxIter=50, tol=0.01)
-    fits = (k_means.setSeed(seed).fit(points) for seed in range(_STARTS))
+    starts = [KMeans(k=segments, weightCol="count", maxIter=50, tol=0.01, seed=seed) for seed in range(_STARTS)]
+    fits = concurrently(log.sparkSession, lambda start: start.fit(points), starts)
     model = min(fits, key=lambda fit: fit.summary.trainingCost)
 
     centres = model.clusterCenters()

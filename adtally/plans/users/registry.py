@@ -2,13 +2,17 @@
 
 from __future__ import annotations
 
+import time
 from collections.abc import Mapping
+from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from adtally.functions.fields import filled
+from adtally.functions.times import HOUR
 from adtally.operators.users import PAIR, visits
+from adtally.sinks.archive import Archive
 from adtally.sinks.parquet_tables import ParquetStore
 from adtally.sinks.tables import Layout, text
 from adtally.sources.dataset import Dataset
@@ -17,6 +21,9 @@ from adtally.workspace import Workspace
 
 FIRST_SEEN = Layout("first_seen", text(*PAIR), text("first_pt", "last_pt", "merge_state"))
 
+# A file is stamped when it is written, which may be this long before it appears in the archive.
+PUBLISHING_SECONDS = 6 * HOUR
+
 
 class Registry:
     """The registry in a store. Each merge is one upsert, so a stopped one leaves the registry as it was."""
@@ -24,7 +31,7 @@ class Registry:
     def __init__(self, store: ParquetStore) -> None:
         self.table = store.table(FIRST_SEEN)
 
-    def merge(self, log: DataFrame, notes: Mapping[str, str] | None = None) -> None:
+    def merge(self, log: DataFrame, notes: Mapping[str, Any] | None = None) -> None:
         """Widen the pairs' spans to cover some log rows, writing only the pairs that change.
 
         ``merge_state`` says how a pair last changed: ``inserted``, ``backdated`` or ``extended``. It is
@@ -45,11 +52,16 @@ class Registry:
         )
         self.table.upsert(merged.where(filled("merge_state")), notes)
 
-    def catch_up(self, log: DataFrame, day: str) -> None:
-        """Merge the days before ``day`` that no earlier call has. Rows added to them later need a ``merge``."""
-        first_unread = self.table.note("first_unread_day") or ""
-        if first_unread < day:
-            self.merge(log.where((F.col("pt") >= first_unread) & (F.col("pt") < day)), {"first_unread_day": day})
+    def catch_up(self, archive: Archive, day: str) -> None:
+        """Merge the days before ``day`` that no earlier call has, and the late files added to the others since."""
+        first_unread, last_read = self.table.note("first_unread_day") or "", self.table.note("read_at")
+        notes = {"first_unread_day": max(first_unread, day), "read_at": time.time()}
+        log, pt = archive.read(), F.col("pt")
+        unread = log.where((pt >= first_unread) & (pt < day))
+        if last_read:
+            since = F.timestamp_seconds(F.lit(last_read - PUBLISHING_SECONDS))
+            unread = unread.union(log.where((pt < first_unread) & (F.col("_metadata.file_modification_time") >= since)))
+        self.merge(unread, notes)
 
     def first_visits(self) -> DataFrame:
         """One visit per pair, on its first day: all that counting new users needs of the history."""

@@ -30,7 +30,7 @@ def report_users(archive: Archive, store: Store, day: str, registry: Registry |
     """Upsert the figures of one day. Returns False, having done nothing, without an archive.
 
     A ``registry`` stands in for the earlier days, which may have expired. It is brought up to date first, so
-    a nightly run reads two days of the archive instead of all of them.
+    a nightly run reads two days of the archive and its late files, instead of all days.
     """
     parse_day(day)
     if not archive.exists():
@@ -38,7 +38,7 @@ def report_users(archive: Archive, store: Store, day: str, registry: Registry |
         return False
     seen = visits(archive.read())
     if registry:
-        registry.catch_up(seen, day)
+        registry.catch_up(archive, day)
         is_history = F.col("pt") < day
         seen = seen.where(~is_history).unionByName(registry.first_visits().where(is_history))
     write_report(user_counts_between(seen, day, day), store)

@@ -1,9 +1,11 @@
-"""The Spark session that the command line runs in."""
+"""The Spark session: how the command line sets it up, and how jobs share it."""
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Callable, Iterable, Mapping
+from concurrent.futures import ThreadPoolExecutor
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
 _DEFAULTS = {
@@ -13,7 +15,10 @@ _DEFAULTS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # Recording the Python line behind every column expression slows down each trigger of a stream.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # A trigger with several steps compiles more classes than the default cache holds for the next one.
+    "spark.sql.codegen.cache.maxEntries": "2000",
 }
+_CONCURRENT_ACTIONS = 8
 
 
 def build_session(app_name: str, settings: Mapping[str, str] | None = None) -> SparkSession:
@@ -27,3 +32,10 @@ def build_session(app_name: str, settings: Mapping[str, str] | None = None) -> S
 def is_local(spark: SparkSession) -> bool:
     """Whether all tasks run in the session's own process."""
     return spark.sparkContext.master.partition("[")[0] == "local"
+
+
+def concurrently(spark: SparkSession, action: Callable, items: Iterable) -> list:
+    """The results of an action on each item, for actions too small to fill the cluster one at a time."""
+    with ThreadPoolExecutor(_CONCURRENT_ACTIONS) as pool:
+        runs = [pool.submit(inheritable_thread_target(spark)(action), item) for item in items]
+    return [run.result() for run in runs]

@@ -17,12 +17,12 @@ from collections.abc import Iterable, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from urllib.parse import unquote
 
-from pyspark import inheritable_thread_target
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from adtally.folders import Folder
 from adtally.schema import FULL_LOG, LogSchema, conform, ddl
+from adtally.session import concurrently
 
 # Spark files both a null and an empty day key under the first name, so the empty key gets its own.
 _NULL_DAY = "__HIVE_DEFAULT_PARTITION__"
@@ -30,7 +30,7 @@ _EMPTY_DAY = "__EMPTY__"
 
 _PENDING = "_changes/pending"
 _DONE = "_changes/done"
-_THREADS = 8
+_RENAME_THREADS = 8
 
 MAX_DIRECT_WRITERS = 64
 
@@ -115,10 +115,7 @@ class Archive:
         def write(day_folder: str) -> None:
             day_rows[day_folder].drop("pt").write.parquet(self.folder / f"{staged}/{day_folder}")
 
-        with ThreadPoolExecutor(_THREADS) as pool:
-            writes = [pool.submit(inheritable_thread_target(self.spark)(write), name) for name in day_rows]
-        for finished in writes:
-            finished.result()
+        concurrently(self.spark, write, day_rows)
         return staged
 
     def read_staged(self, staged: str) -> DataFrame:
@@ -146,7 +143,7 @@ class Archive:
             except FileNotFoundError:
                 # Another job has finished the change since it was listed.
                 continue
-            with ThreadPoolExecutor(_THREADS) as pool:
+            with ThreadPoolExecutor(_RENAME_THREADS) as pool:
                 for step in (renames["retire"], renames["publish"]):
                     list(pool.map(self._rename_once, step.keys(), step.values()))
             self._rename_once(f"{_PENDING}/{change}", f"{_DONE}/{change}")

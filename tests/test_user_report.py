@@ -1,5 +1,7 @@
 """New and active users: a worked example, and the same figures by set difference."""
 
+import os
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -76,6 +78,19 @@ def test_backfill_equals_nightly_runs_on_the_registry_and_can_be_repeated(spark,
         assert rows_of(read_report(rebuilt)) == rows_of(read_report(work.store))
 
 
+def test_nightly_run_takes_in_late_files_and_leaves_the_old_ones_unread(spark, work, tmp_path):
+    registry = Registry(work.store)
+    report_users(work.archive(), work.store, SECOND, registry)
+    for file in tmp_path.glob(f"work/archive/pt={FIRST}/*.parquet"):
+        # The damage is made up for the test: reading the file would fail.
+        file.write_bytes(b"not parquet")
+        os.utime(file, (0, 0))
+    late = [{"imei": "u4", "app_id": "A", "pt": day} for day in (FIRST, THIRD)]
+    work.archive().append(log_frame(spark, late), "late")
+    report_users(work.archive(), work.store, THIRD, registry)
+    assert ("all", None, THIRD, 0, 1) in rows_of(read_report(work.store))
+
+
 def test_stopped_merge_leaves_the_registry_as_it_was(spark, work):
     registry = Registry(work.store)
     registry.merge(work.archive().read())
