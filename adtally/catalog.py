@@ -25,6 +25,7 @@ from adtally.plans.counters.repair import counts_reconcile, counts_repair_from_a
 from adtally.plans.counters.rollup import counts_rollup_report
 from adtally.plans.counters.spellings import counts_spelling_audit
 from adtally.plans.fraud.devices import device_identity_graph
+from adtally.plans.fraud.holdback import settlement_holdback
 from adtally.plans.fraud.invalid_traffic import invalid_traffic_scores
 from adtally.plans.fraud.rings import click_rings
 from adtally.plans.models.churn import user_churn_prediction
@@ -34,6 +35,7 @@ from adtally.plans.models.recommendations import ad_recommendations
 from adtally.plans.models.segments import user_segments
 from adtally.plans.quality.fields import archive_field_profile
 from adtally.plans.quality.handsets import client_clock_skew, shared_imei_audit
+from adtally.plans.quality.releases import sdk_release_health
 from adtally.plans.quality.topic import json_field_census, topic_offset_gaps
 from adtally.plans.sketches.audiences import approx_active_users_rollup, approx_provider_overlap
 from adtally.plans.sketches.new_users import approx_new_users
@@ -131,6 +133,7 @@ JOBS: dict[str, Callable[..., DataFrame]] = {
         device_identity_graph,
         invalid_traffic_scores,
         click_rings,
+        settlement_holdback,
         user_churn_prediction,
         click_prediction,
         active_users_forecast,
@@ -141,6 +144,7 @@ JOBS: dict[str, Callable[..., DataFrame]] = {
         shared_imei_audit,
         topic_offset_gaps,
         json_field_census,
+        sdk_release_health,
         approx_active_users_rollup,
         approx_provider_overlap,
         approx_new_users,

@@ -74,6 +74,7 @@ def _add_streams(add: AddCommand) -> None:
     archive.add_argument("words", nargs="+", help=argparse.SUPPRESS)
     archive.add_argument("--long-field", action="append", default=[], help="a field to store as a long; repeatable")
     archive.add_argument("--int-field", action="append", default=[], help="a field to store as an int; repeatable")
+    archive.add_argument("--text-field", action="append", default=[], help="likewise as text; by default all others")
     _add_time_field(archive)
 
     stream = add(commands.stream)
@@ -137,7 +138,8 @@ def _summary(function: Callable) -> str:
 def _complete(args: argparse.Namespace) -> None:
     """Check the arguments that depend on each other, and add what follows from them."""
     if args.command is commands.archive:
-        args.schema = LogSchema.with_types(tuple(args.long_field), tuple(args.int_field), args.time_field)
+        longs, ints, texts = map(tuple, (args.long_field, args.int_field, args.text_field))
+        args.schema = LogSchema.with_types(longs, ints, args.time_field, texts)
         args.console = args.words == ["console"]
         if not args.console:
             if len(args.words) != 4:

@@ -106,6 +106,11 @@ def test_typed_archive_goes_through_its_whole_upkeep(spark, adtally, tmp_path):
         adtally("deduplicate @archive @archive/")
 
 
+def test_archive_keeps_only_the_declared_fields(spark, adtally, tmp_path):
+    adtally("archive 1 hours @archive @checkpoint --once --int-field time --text-field imei --text-field server_time")
+    assert spark.read.parquet(str(tmp_path / "archive")).columns == ["imei", "server_time", "time", "pt"]
+
+
 def test_archive_of_a_streaming_file_sink_can_be_reported_on_and_adopted(spark, adtally, tmp_path):
     data, old = Dataset(spark, str(tmp_path)), str(tmp_path / "old")
     writer = archive_rows(data.topic_stream()).withColumnRenamed("reporttag", "reportTag").writeStream.partitionBy("pt")

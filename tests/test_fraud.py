@@ -2,10 +2,14 @@
 
 from random import Random
 
+from adtally.plans.ads.providers import provider_settlement
 from adtally.plans.fraud.devices import link_devices
+from adtally.plans.fraud.holdback import settlement_holdback, withheld_amounts
 from adtally.plans.fraud.invalid_traffic import invalid_traffic_scores, score_entities, warning_signs
 from adtally.plans.fraud.rings import find_rings
+from adtally.schema import local_rows
 from adtally.sources.dataset import Dataset
+from adtally.sql import sql_definition
 from tests.support import assert_same_rows, clock, log_frame, rows_of, sql_rows
 
 
@@ -66,6 +70,24 @@ def test_clicks_without_impression_are_counted_exactly(spark, awkward_dir):
     assert_same_rows(rows_of(found), sql_rows(awkward_dir, exact))
 
 
+def settlement_of(data_dir, users):
+    rows = f"FROM (FROM ad_log_archive WHERE list_contains({users}, imei))"
+    return sql_rows(data_dir, sql_definition(provider_settlement).replace("FROM ad_log_archive", rows))
+
+
+def test_holdback_is_the_settlement_of_the_flagged_users(spark, sample_dir):
+    flagged = invalid_traffic_scores(spark, sample_dir).where("flagged AND entity_type = 'user'")
+    expected = settlement_of(sample_dir, [row.entity_id for row in flagged.collect()])
+    assert expected
+    assert_same_rows(rows_of(settlement_holdback(spark, sample_dir)), expected)
+
+
+def test_nothing_is_withheld_for_a_default_imei_and_nothing_twice(spark, awkward_dir):
+    suspects = local_rows(spark, [(imei,) for imei in ("hot", "hot", "a ", "", "0" * 15, None)], {"imei": "string"})
+    withheld = withheld_amounts(Dataset(spark, awkward_dir).log(), suspects)
+    assert_same_rows(rows_of(withheld), settlement_of(awkward_dir, ["hot", "a "]))
+
+
 def test_farm_in_lockstep_is_one_ring_without_listing_its_pairs(spark):
     handsets = 30_000
     log = spark.range(3 * handsets).selectExpr(
