@@ -3,13 +3,14 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from statistics import median
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from adtally.folders import materialize
 from adtally.functions.fields import filled
-from adtally.functions.times import read_day, shift_day
+from adtally.functions.times import day_range, read_day, shift_day
 from adtally.plans.models.evaluation import train_and_score
 from adtally.sources.dataset import Dataset
 from adtally.workspace import Workspace
@@ -17,39 +18,58 @@ from adtally.workspace import Workspace
 ACTIVE_DAYS = 14
 HORIZON_DAYS = 7
 TRAINING_CUTS = 2
+SPIKE_FACTOR = 3
 
-_FEATURES = ("idle_days", "log_idle_days", "log_days_last_week", "log_days", "log_rows", "was_seen_earlier")
+# Each of these rises with the risk of losing the user.
+_FEATURES = ("idleness", "few_days_last_week", "few_days", "few_rows", "is_newcomer")
 
 
-def users_at_cuts(log: DataFrame, cuts: Sequence[str]) -> DataFrame:
-    """Each user active in the two weeks up to a ``cut``: features as of then, and the next week's ``label``."""
+def users_at_cuts(activity: DataFrame, cuts: Sequence[str]) -> DataFrame:
+    """Each user active in the two weeks up to a ``cut``: features as of then, and the next week's ``label``.
+
+    ``activity`` has the ``count`` of rows per user and day key.
+    """
     ago = F.datediff(F.col("cut").cast("date"), "day")
     is_recent = ago.between(0, ACTIVE_DAYS - 1)
     idle_days = F.min(F.when(is_recent, ago))
     return (
-        log.where(filled("imei"))
-        .where(F.col("pt").between(shift_day(min(cuts), 1 - ACTIVE_DAYS), shift_day(max(cuts), HORIZON_DAYS)))
-        .groupBy("imei", "pt")
-        .count()
-        .select("imei", read_day("pt").alias("day"), "count", F.explode(F.lit(list(cuts))).alias("cut"))
+        activity.select("imei", read_day("pt").alias("day"), "count", F.explode(F.lit(list(cuts))).alias("cut"))
         .groupBy("imei", "cut")
         .agg(
             idle_days.alias("idle_days"),
-            F.log1p(idle_days).alias("log_idle_days"),
-            F.log1p(F.count_if(ago.between(0, HORIZON_DAYS - 1))).alias("log_days_last_week"),
-            F.log1p(F.count_if(is_recent)).alias("log_days"),
-            F.log1p(F.sum(F.when(is_recent, F.col("count")))).alias("log_rows"),
-            F.bool_or(ago.between(HORIZON_DAYS, ACTIVE_DAYS - 1)).alias("was_seen_earlier"),
+            F.log1p(idle_days).alias("idleness"),
+            (-F.log1p(F.count_if(ago.between(0, HORIZON_DAYS - 1)))).alias("few_days_last_week"),
+            (-F.log1p(F.count_if(is_recent))).alias("few_days"),
+            (-F.log1p(F.sum(F.when(is_recent, F.col("count"))))).alias("few_rows"),
+            (~F.bool_or(ago.between(HORIZON_DAYS, ACTIVE_DAYS - 1))).cast("double").alias("is_newcomer"),
             (~F.bool_or(ago.between(-HORIZON_DAYS, -1))).cast("double").alias("label"),
         )
         .where(filled("idle_days"))
     )
 
 
+def _relative_to_cut(users: DataFrame) -> DataFrame:
+    """Measure each feature from the average of its cut, since a spike or an outage moves it for everyone."""
+    averages = users.groupBy("cut").agg(F.struct(*(F.avg(name).alias(name) for name in _FEATURES)).alias("average"))
+    relative = {name: F.col(name) - F.col("average")[name] for name in _FEATURES}
+    # There is one row of averages per cut.
+    return users.join(F.broadcast(averages), "cut").withColumns(relative).drop("average")
+
+
+def _ordinary_cuts(activity: DataFrame, cuts: Sequence[str]) -> Sequence[str]:
+    """The cuts with no spike of users in the week after them, which would hide who left; else all of them."""
+    users = dict(activity.groupBy("pt").count().collect())
+    spikes = [day for day, count in users.items() if count > SPIKE_FACTOR * median(users.values())]
+    return [cut for cut in cuts if not any(cut < day <= shift_day(cut, HORIZON_DAYS) for day in spikes)] or cuts
+
+
 def predict_churn(log: DataFrame, cut: str, work: Workspace) -> DataFrame:
     """Score the users at a cut with a model of the cuts in the weeks before, whose outcomes are known by now."""
-    cuts = [shift_day(cut, -weeks * HORIZON_DAYS) for weeks in range(TRAINING_CUTS + 1)]
-    users = materialize(users_at_cuts(log, cuts), "churn-users")
+    earlier = [shift_day(cut, -weeks * HORIZON_DAYS) for weeks in range(1, TRAINING_CUTS + 1)]
+    days = day_range(shift_day(min(earlier), 1 - ACTIVE_DAYS), shift_day(cut, HORIZON_DAYS))
+    activity = materialize(log.where(filled("imei") & F.col("pt").isin(days)).groupBy("imei", "pt").count(), "activity")
+    cuts = [cut, *_ordinary_cuts(activity.where(F.col("pt") <= cut), earlier)]
+    users = _relative_to_cut(materialize(users_at_cuts(activity, cuts), "churn-users"))
     training, cases = users.where(F.col("cut") < cut), users.where(F.col("cut") == cut)
     scored = train_and_score("churn_model", _FEATURES, training, cases, work)
     return scored.select("imei", "idle_days", (F.col("label") == 1).alias("churned"), "probability")

@@ -11,6 +11,7 @@ from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.functions import vector_to_array
+from pyspark.ml.linalg import Matrices
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -33,6 +34,7 @@ def train_and_score(
 ) -> DataFrame:
     """Fit a logistic regression of ``label``, store it, and give the cases their ``probability`` by that copy.
 
+    Each feature must speak for the label: no weight may be negative, so one odd day cannot turn a feature around.
     Training rows whose features agree to a tenth become one weighted row, so the passes of the fit cost the
     same however large the log is. Every run's model is kept in a folder of its own under ``models``. With
     nothing to learn from, the probability is one half. The cases' log loss and ROC area are reported.
@@ -42,6 +44,7 @@ def train_and_score(
     if weighted.isEmpty():
         return cases.withColumn("probability", F.lit(0.5))
     regression = LogisticRegression(family="binomial", weightCol="count", regParam=_PENALTY, maxIter=30, tol=1e-4)
+    regression.setLowerBoundsOnCoefficients(Matrices.dense(1, len(features), [0.0] * len(features)))
     pipeline = Pipeline(stages=[VectorAssembler(inputCols=list(features), outputCol="features"), regression])
     path = work / f"models/{name}-{uuid.uuid4().hex}"
     pipeline.fit(weighted).save(path)

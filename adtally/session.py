@@ -17,6 +17,8 @@ _DEFAULTS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     # A trigger with several steps compiles more classes than the default cache holds for the next one.
     "spark.sql.codegen.cache.maxEntries": "2000",
+    # Messages compress more than tenfold and are costly to parse, so even a small file is worth several tasks.
+    "spark.sql.files.openCostInBytes": "1m",
 }
 _CONCURRENT_ACTIONS = 8
 

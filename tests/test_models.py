@@ -93,6 +93,15 @@ def test_churn_model_is_calibrated_and_ranks_like_idleness(spark, request, folde
         assert users.probability.mean() == pytest.approx(users.churned.mean(), abs=0.1)
 
 
+@pytest.mark.parametrize("day", ["2024-02-17", "2024-02-20"])
+def test_churn_model_withstands_a_day_with_a_third_of_all_rows(spark, large_sample_dir, tmp_path, day):
+    moved = f"SELECT imei, CASE WHEN hash(uuid, server_time) % 3 = 0 THEN '{day}' ELSE pt END AS pt FROM ad_log_archive"
+    add_file(tmp_path, "ad_log_archive", run_sql(large_sample_dir, moved))
+    users = user_churn_prediction(spark, str(tmp_path)).toPandas()
+    assert area_under_roc(users.probability, users.churned) > area_under_roc(users.idle_days, users.churned) - 0.05
+    assert users.probability.mean() == pytest.approx(users.churned.mean(), abs=0.15)
+
+
 def test_churn_model_does_not_see_days_after_the_cut(spark, sample_dir, tmp_path):
     blind_dir = copy_without(sample_dir, pc.field("pt") > "2024-02-25", tmp_path)
     assert_same_rows(*(rows_of(user_churn_prediction(spark, d).drop("churned")) for d in (sample_dir, blind_dir)))
