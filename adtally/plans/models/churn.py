@@ -49,27 +49,32 @@ def users_at_cuts(activity: DataFrame, cuts: Sequence[str]) -> DataFrame:
 
 
 def _relative_to_cut(users: DataFrame) -> DataFrame:
-    """Measure each feature from the average of its cut, since a spike or an outage moves it for everyone."""
+    """Measure each feature from the average of its cut, which hides any shift common to all its users."""
     averages = users.groupBy("cut").agg(F.struct(*(F.avg(name).alias(name) for name in _FEATURES)).alias("average"))
     relative = {name: F.col(name) - F.col("average")[name] for name in _FEATURES}
     # There is one row of averages per cut.
     return users.join(F.broadcast(averages), "cut").withColumns(relative).drop("average")
 
 
-def _ordinary_cuts(activity: DataFrame, cuts: Sequence[str]) -> Sequence[str]:
-    """The cuts with no spike of users in the week after them, which would hide who left; else all of them."""
+def _spike_days(activity: DataFrame) -> list[str]:
     users = dict(activity.groupBy("pt").count().collect())
-    spikes = [day for day, count in users.items() if count > SPIKE_FACTOR * median(users.values())]
-    return [cut for cut in cuts if not any(cut < day <= shift_day(cut, HORIZON_DAYS) for day in spikes)] or cuts
+    return [day for day, count in users.items() if count > SPIKE_FACTOR * median(users.values())]
 
 
 def predict_churn(log: DataFrame, cut: str, work: Workspace) -> DataFrame:
-    """Score the users at a cut with a model of the cuts in the weeks before, whose outcomes are known by now."""
+    """Score the users at a cut with a model of the cuts in the weeks before, whose outcomes are known by now.
+
+    A day with a spike of users hides who left in its week, so that week's outcomes are not learnt if others
+    remain. It also moves everyone's features, so users are then only compared with others at the same cut.
+    """
     earlier = [shift_day(cut, -weeks * HORIZON_DAYS) for weeks in range(1, TRAINING_CUTS + 1)]
     days = day_range(shift_day(min(earlier), 1 - ACTIVE_DAYS), shift_day(cut, HORIZON_DAYS))
     activity = materialize(log.where(filled("imei") & F.col("pt").isin(days)).groupBy("imei", "pt").count(), "activity")
-    cuts = [cut, *_ordinary_cuts(activity.where(F.col("pt") <= cut), earlier)]
-    users = _relative_to_cut(materialize(users_at_cuts(activity, cuts), "churn-users"))
+    spikes = _spike_days(activity.where(F.col("pt") <= cut))
+    ordinary = [past for past in earlier if not any(past < day <= shift_day(past, HORIZON_DAYS) for day in spikes)]
+    users = materialize(users_at_cuts(activity, [cut, *(ordinary or earlier)]), "churn-users")
+    if spikes:
+        users = _relative_to_cut(users)
     training, cases = users.where(F.col("cut") < cut), users.where(F.col("cut") == cut)
     scored = train_and_score("churn_model", _FEATURES, training, cases, work)
     return scored.select("imei", "idle_days", (F.col("label") == 1).alias("churned"), "probability")
