@@ -4,12 +4,13 @@ from __future__ import annotations
 
 import tempfile
 import uuid
+from typing import Self
 
 from py4j.java_gateway import JavaObject
 from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrame, SparkSession
 
-from adtally.session import is_local
+from adtally.session import is_local, setting
 
 
 class Folder:
@@ -65,12 +66,12 @@ class Folder:
         self._fs.mkdirs(destination.getParent())
         return self._fs.rename(origin, destination)
 
-    def create(self, name: str, text: str) -> bool:
-        """Make a small text file appear whole or not at all. False if the name is taken."""
+    def create(self, name: str, content: str | bytes) -> bool:
+        """Make a small file appear whole or not at all. False if the name is taken."""
         draft = self.new_name("_draft-")
         stream = self._fs.create(self._at(draft), False)
         try:
-            stream.write(bytearray(text.encode()))
+            stream.write(bytearray(content.encode() if isinstance(content, str) else content))
         finally:
             stream.close()
         created = self.move(draft, name)
@@ -143,3 +144,44 @@ def materialize(rows: DataFrame, label: str) -> DataFrame:
     path = scratch_path(spark, label)
     rows.write.parquet(path)
     return spark.read.schema(rows.schema).parquet(path)
+
+
+class Scratch:
+    """The intermediate tables of a job with many steps, each deleted as soon as it has served.
+
+    Like ``materialize``, ``store`` writes rows to the shared folder and reads them back. It also frees the shuffle
+    files that led to them, so a job needs the disk of its largest step and not of all steps together. Whatever
+    is left is deleted at the end of the ``with`` block, so a result must leave it through ``keep``.
+    """
+
+    def __init__(self, spark: SparkSession, label: str) -> None:
+        self._spark, self._label = spark, label
+        self._folder = Folder(spark, scratch_path(spark, label))
+        self._tables: dict[str, DataFrame] = {}
+
+    def __enter__(self) -> Self:
+        return self
+
+    def __exit__(self, *error: object) -> None:
+        self.drop(*self._tables.values())
+
+    def store(self, rows: DataFrame) -> DataFrame:
+        name = self._folder.new_name("table-")
+        self._tables[name] = self._write(rows, self._folder / name)
+        return self._tables[name]
+
+    def keep(self, rows: DataFrame) -> DataFrame:
+        """Store rows that outlive the block, until ``release_scratch``."""
+        return self._write(rows, scratch_path(self._spark, self._label))
+
+    def drop(self, *stored: DataFrame) -> None:
+        """Delete tables that ``store`` returned. Any other table is left alone."""
+        for name, table in list(self._tables.items()):
+            if any(table is other for other in stored):
+                self._folder.discard(name)
+                del self._tables[name]
+
+    def _write(self, rows: DataFrame, path: str) -> DataFrame:
+        with setting(self._spark, "spark.sql.classic.shuffleDependency.fileCleanup.enabled", "true"):
+            rows.write.parquet(path, compression="zstd")
+        return self._spark.read.schema(rows.schema).parquet(path)

@@ -7,7 +7,8 @@ from itertools import count
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from adtally.folders import materialize
+from adtally.folders import Scratch
+from adtally.operators.joins import look_up
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -16,26 +17,30 @@ def connected_components(edges: DataFrame) -> DataFrame:
     This is randomised contraction (Boegeholz, Brand and Todor, 2020). In each pass a node joins the
     neighbour with the smallest hash, and the edges between the resulting groups form the next, smaller
     graph. The number of passes is logarithmic in the size of the graph and does not depend on how long its
-    chains are. Every pass is stored, so a lost executor costs one pass at most.
+    chains are. The first pass goes by the nodes themselves, which settles at once the common case of a star
+    around its smallest node. Every pass is stored, so a lost executor costs one pass at most.
     """
-    passes = []
-    edges = materialize(edges.select("a", "b"), "edges")
-    for seed in count():
-        leaders = materialize(_leaders(edges, seed), "leaders")
-        passes.append(leaders)
-        contracted = _relabel(_relabel(edges, "a", leaders), "b", leaders).where(F.col("a") != F.col("b"))
-        ordered = contracted.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"))
-        edges = materialize(ordered.distinct(), "edges")
-        if edges.isEmpty():
-            break
-
-    # Later passes are the smaller tables, so they are joined first.
-    roots = passes.pop()
-    while passes:
-        roots = _relabel(passes.pop(), "leader", roots)
-    roots = materialize(roots, "roots")
-    components = roots.groupBy("leader").agg(F.min("node").alias("component"), F.count("*").alias("size"))
-    return roots.join(materialize(components, "components"), "leader").drop("leader")
+    with Scratch(edges.sparkSession, "components") as scratch:
+        passes = []
+        edges = scratch.store(edges.select("a", "b"))
+        for seed in count():
+            leaders = scratch.store(_leaders(edges, seed))
+            passes.append(leaders)
+            contracted = _relabel(_relabel(edges, "a", leaders), "b", leaders).where(F.col("a") != F.col("b"))
+            ordered = contracted.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"))
+            superseded, edges = edges, scratch.store(ordered.distinct())
+            scratch.drop(superseded)
+            if not edges.count():
+                break
+
+        # Later passes are the smaller tables, so they are joined first.
+        roots = passes.pop()
+        if passes:
+            while passes:
+                roots = _relabel(passes.pop(), "leader", roots)
+            roots = scratch.store(roots)
+        components = roots.groupBy("leader").agg(F.min("node").alias("component"), F.count("*").alias("size"))
+        return scratch.keep(look_up(roots, scratch.store(components), ["leader"], "node").drop("leader"))
 
 
 def _leaders(edges: DataFrame, seed: int) -> DataFrame:
@@ -45,7 +50,8 @@ def _leaders(edges: DataFrame, seed: int) -> DataFrame:
 
 
 def _lot(node: str, seed: int) -> Column:
-    return F.struct(F.xxhash64(F.lit(seed), node).alias("hash"), F.col(node).alias("node"))
+    draw = F.xxhash64(F.lit(seed), node) if seed else F.lit(0)
+    return F.struct(draw.alias("hash"), F.col(node).alias("node"))
 
 
 def _relabel(rows: DataFrame, column: str, leaders: DataFrame) -> DataFrame:

@@ -1,11 +1,20 @@
-"""Helpers for joins: null as a key like any other, and inputs that grow a lot when joined."""
+"""Helpers for joins: null as a key like any other, hot keys, and inputs that grow a lot when joined."""
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, BinaryType, DataType, MapType, StringType, StructType
+
+from adtally.folders import materialize
+
+MAX_BROADCAST_BYTES = 16 << 20
+_ROW_BYTES = 32
+# A key is salted if it holds more than this share of the rows, so at most 1 / share keys are.
+_HOT_SHARE = 1 / 2000
+_MIN_HOT_ROWS = 500
 
 
 def spread(rows: DataFrame, *keys: str) -> DataFrame:
@@ -21,3 +30,45 @@ def join_null_safe(left: DataFrame, right: DataFrame, keys: Sequence[str], how:
     renamed = {key: f"_right_{key}" for key in keys}
     condition = [F.col(key).eqNullSafe(F.col(other)) for key, other in renamed.items()]
     return left.join(right.withColumnsRenamed(renamed), condition, how).drop(*renamed.values())
+
+
+def fits_broadcast(table: DataFrame) -> bool:
+    """Whether a table's measured, uncompressed size is within ``MAX_BROADCAST_BYTES``. This reads the table."""
+    row = sum((_bytes_of(table[field.name], field.dataType) for field in table.schema), F.lit(_ROW_BYTES))
+    return (table.agg(F.sum(row)).first()[0] or 0) <= MAX_BROADCAST_BYTES
+
+
+def broadcast_if_small(table: DataFrame) -> DataFrame:
+    """A stored table, marked for broadcast only if it ``fits_broadcast``."""
+    return F.broadcast(table) if fits_broadcast(table) else table
+
+
+def look_up(rows: DataFrame, table: DataFrame, keys: Sequence[str], salt_by: str, how: str = "inner") -> DataFrame:
+    """``join_null_safe`` for rows of which any share may have one key, and a table with few rows per key.
+
+    A table that ``fits_broadcast`` leaves the rows where they are. Otherwise the keys are counted, the rows of each
+    hot key are dealt out by a hash of their column ``salt_by``, and the table's rows of that key are copied to match.
+    Both sides are read more than once, so they should be stored tables or cheap views of such.
+    """
+    if fits_broadcast(table):
+        return join_null_safe(rows, F.broadcast(table), keys, how)
+    hot = F.broadcast(_hot_keys(rows, keys))
+    salts = F.coalesce("_salts", F.lit(1))
+    salted = join_null_safe(rows, hot, keys, "left").withColumn("_salt", F.pmod(F.xxhash64(salt_by), salts))
+    copied = join_null_safe(table, hot, keys, "left").withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
+    return join_null_safe(salted.drop("_salts"), copied.drop("_salts"), [*keys, "_salt"], how).drop("_salt")
+
+
+def _hot_keys(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The keys that are too frequent for one task, each with the number of ``_salts`` that it needs."""
+    per_salt = max(_MIN_HOT_ROWS, rows.count() * _HOT_SHARE)
+    counts = rows.groupBy(*keys).agg(F.ceil(F.count("*") / per_salt).alias("_salts"))
+    return materialize(counts.where("_salts > 1"), "hot-keys")
+
+
+def _bytes_of(value: Column, kind: DataType) -> Column:
+    if isinstance(kind, ArrayType | MapType | StructType):
+        value = F.to_json(value)
+    elif not isinstance(kind, StringType | BinaryType):
+        return F.lit(8)
+    return F.coalesce(F.octet_length(value).cast("long"), F.lit(0)) + 8
