@@ -6,7 +6,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, BinaryType, DataType, MapType, StringType, StructType
+from pyspark.sql.types import ArrayType, BinaryType, DataType, MapType, NumericType, StringType, StructType
 
 from adtally.folders import materialize
 
@@ -67,6 +67,8 @@ def _hot_keys(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
 
 
 def _bytes_of(value: Column, kind: DataType) -> Column:
+    if isinstance(kind, ArrayType) and isinstance(kind.elementType, NumericType):
+        return 8 * (F.coalesce(F.array_size(value).cast("long"), F.lit(0)) + 1)
     if isinstance(kind, ArrayType | MapType | StructType):
         value = F.to_json(value)
     elif not isinstance(kind, StringType | BinaryType):
