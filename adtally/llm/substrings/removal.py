@@ -25,11 +25,11 @@ from adtally.folders import Scratch, scratch_path
 from adtally.llm.batches import Columns, each_row, flat_bytes, map_batches, map_partitions, map_rows, ranges
 from adtally.llm.corpus import one_per_id, read_table, utf8
 from adtally.llm.substrings.fragments import Fragments, fragments_of
-from adtally.llm.substrings.transform import sorted_suffixes
+from adtally.llm.substrings.transform import Rows, sorted_suffixes
 from adtally.operators.joins import broadcast_if_small, spread
 
 # Fragments are independent unless they share an anchor, so a task sorts them in collections that suit the cache.
-_COLLECTION_FRAGMENTS = 2048
+_COLLECTION_FRAGMENTS = 16_384
 _HELD_FRAGMENTS = 100_000
 
 
@@ -142,7 +142,7 @@ def _without_crowds(fragments: DataFrame, window_bytes: int, max_per_anchor: int
     return fragments.join(crowded, "anchor", "left_anti").unionByName(_earliest_copies(singles))
 
 
-def _collections(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _whole_anchors(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Rows that come sorted by anchor, regrouped into collections that split no anchor."""
     held = None
     for batch in batches:
@@ -160,29 +160,40 @@ def _collections(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 def _original_runs(batches: Iterable[pa.RecordBatch], window_bytes: int, folder: str) -> Iterator[Columns]:
     """The runs of windows that occur nowhere earlier in their collection, and so nowhere earlier at all."""
-    for collection in _collections(batches):
-        # In this order, the earlier of two windows is also the earlier in the collection's bytes.
-        collection = collection.sort_by([("doc_id", "ascending"), ("start", "ascending")])
-        data, offsets = flat_bytes(collection["fragment"])
-        is_original = np.zeros(len(data) + 1, bool)
+    for collection in _whole_anchors(batches):
+        _, anchor, uses = np.unique(collection["anchor"].to_numpy(), return_inverse=True, return_counts=True)
+        # A fragment that has its anchor to itself adds nothing to the index. The others come first and in the order of
+        # the corpus, so that the earlier of two windows is also the earlier in the collection's bytes.
+        is_single = uses[anchor] == 1
+        doc_ids, starts = collection["doc_id"].to_numpy(), collection["start"].to_numpy()
+        order = np.lexsort([starts, doc_ids, is_single])
+        data, offsets = flat_bytes(collection["fragment"].take(order))
+        is_original = np.zeros(len(data), bool)
         is_original[ranges(offsets[:-1], np.diff(offsets) - window_bytes + 1)] = True
-        earliest = np.array([-1], np.int32)
-        for rows in sorted_suffixes(data, offsets, folder):
-            # The earliest window of the class that the last block left open leads this block.
-            starts = np.concatenate([earliest[-1:], rows.start])
-            repeats = np.concatenate([[False], rows.common >= window_bytes, [True]])
-            members = np.flatnonzero(repeats[:-1] | repeats[1:])
-            firsts = np.flatnonzero(~repeats[members])
-            earliest = np.minimum.reduceat(starts[members], firsts)
-            is_later = starts[members] != np.repeat(earliest, np.diff(firsts, append=len(members)))
-            is_original[starts[members[is_later]]] = False
+        indexed = offsets[: np.count_nonzero(~is_single) + 1]
+        for later in _later_windows(sorted_suffixes(data[: indexed[-1]], indexed, folder), window_bytes):
+            is_original[later] = False
 
         windows = np.flatnonzero(is_original)
         fragment = np.searchsorted(offsets, windows, side="right") - 1
         opens = np.flatnonzero(np.diff(windows + fragment, prepend=-2) > 1)
         fragment = fragment[opens]
-        start = collection["start"].to_numpy()[fragment] + windows[opens] - offsets[fragment]
-        yield [collection["doc_id"].to_numpy()[fragment], start, np.diff(opens, append=len(windows))]
+        start = starts[order[fragment]] + windows[opens] - offsets[fragment]
+        yield [doc_ids[order[fragment]], start, np.diff(opens, append=len(windows))]
+
+
+def _later_windows(blocks: Iterable[Rows], window_bytes: int) -> Iterator[np.ndarray]:
+    """The starts of all suffixes but the earliest in each run of rows whose common prefix is a whole window."""
+    earliest = np.array([-1], np.int32)
+    for rows in blocks:
+        # The earliest of the run that the last block left open leads this block.
+        starts = np.concatenate([earliest[-1:], rows.start])
+        repeats = np.concatenate([[False], rows.common >= window_bytes, [True]])
+        members = np.flatnonzero(repeats[:-1] | repeats[1:])
+        firsts = np.flatnonzero(~repeats[members])
+        starts = starts[members]
+        earliest = np.minimum.reduceat(starts, firsts)
+        yield starts[starts != np.repeat(earliest, np.diff(firsts, append=len(starts)))]
 
 
 def _cut(

@@ -17,7 +17,7 @@ import numpy as np
 from adtally.llm.batches import offsets_of
 from adtally.llm.files import WorkFile
 
-BLOCK_ROWS = 1 << 19
+BLOCK_ROWS = 1 << 18
 
 
 class Rows(NamedTuple):
