@@ -84,7 +84,10 @@ class _Classes:
         both = F.size("shingles").cast("long") + F.size("others")
         similar = with_sets.where((100 + self._min_percent) * common >= self._min_percent * both)
         links = self._scratch.store(similar.select("doc_id", "pivot"))
+        if links.count():
+            self._merge(links)
 
+    def _merge(self, links: DataFrame) -> None:
         edges = look_up(links, self.table.toDF("pivot", "b"), ["pivot"], "doc_id")
         merged = connected_components(edges.join(self.table.toDF("doc_id", "a"), "doc_id"))
         merged = merged.select(F.col("node").alias("component"), F.col("component").alias("merged"))
