@@ -12,7 +12,7 @@ from collections.abc import Iterator
 from adtally.llm.html.tokens import COMMENTS, HEADER, HEADINGS, MAIN, TEXT_ELEMENTS, Page
 from adtally.llm.html.wrappers import GROUP, TEXT, Node, matched_slots
 
-# Text is part of the template if it stands unchanged on this many different pages, and on half of the host's.
+# Text is part of the template if it stands unchanged on this many different pages, and on half of those like it.
 _MIN_TEMPLATE_PAGES = 3
 _MAX_LINK_SHARE = 0.7
 # The share of the prose that makes one element stand for its parent, and the share that does if it has the headline.
@@ -22,9 +22,9 @@ _MIN_ARTICLE_SHARE = 0.2
 _RECORD_DISCOUNT = 0.25
 
 
-def main_text(page: Page, wrapper: Node, host_pages: int) -> str:
+def main_text(page: Page, wrapper: Node) -> str:
     """The blocks of a page's article in their order, one per line. A slot that the wrapper lacks speaks for itself."""
-    layout = _Layout(page, wrapper, host_pages)
+    layout = _Layout(page, wrapper)
     region = layout.article_region()
     slots = list(layout.slots(region, with_headers=region.label.tag == "article"))
     kept, fixed_headings = set(), []
@@ -45,12 +45,14 @@ def main_text(page: Page, wrapper: Node, host_pages: int) -> str:
 class _Layout:
     """A page's expression, weighed by what its host usually has in each slot."""
 
-    def __init__(self, page: Page, wrapper: Node, host_pages: int) -> None:
+    def __init__(self, page: Page, wrapper: Node) -> None:
         self._root = page.root
         nodes = list(page.root.walk())
         self._usual = {node: node.evidence for node in nodes if node.evidence}
         self._usual.update((own, known.evidence) for known, own in matched_slots(wrapper, page.root))
-        least_pages = max(_MIN_TEMPLATE_PAGES, host_pages / 2)
+        varying = [(usual.chars, usual.pages) for usual in self._usual.values() if usual.text is None]
+        _, like_pages = max(varying, default=(0, 0))
+        least_pages = max(_MIN_TEMPLATE_PAGES, like_pages / 2)
         self.template = {
             slot
             for slot, usual in self._usual.items()

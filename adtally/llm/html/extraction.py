@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Iterable, Iterator
-from functools import lru_cache
+from functools import lru_cache, reduce
 from itertools import groupby
 from operator import itemgetter
 
@@ -26,19 +26,17 @@ _BRANCHES = (4096, 64, 1)
 # A wrapper of this size takes in no further parts. A page's slots beyond it are judged on that page's own evidence.
 _MAX_NODES = 2000
 
-Sample = tuple[int, Node]
-
 
 def learn_wrappers(pages: DataFrame) -> DataFrame:
-    """For each ``host`` the number of its ``pages`` and the ``wrapper`` that they align to, as JSON of a ``Node``.
+    """For each ``host`` the ``wrapper`` that all its pages align to, as JSON of a ``Node``.
 
     Only expressions are shuffled, never pages. Layouts are aligned in the order of their hashes, so the wrappers do
     not depend on the order or the partitioning of the pages.
     """
-    schema = "host string, layout long, pages long, wrapper string"
+    schema = "host string, layout long, wrapper string"
     wrappers = map_batches(pages.select(host_of("url").alias("host"), utf8("html")), _distinct_layouts, schema)
     for branches in _BRANCHES:
-        dealt = wrappers.select("host", (F.col("layout") % branches).alias("branch"), "layout", "pages", "wrapper")
+        dealt = wrappers.select("host", (F.col("layout") % branches).alias("branch"), "layout", "wrapper")
         ordered = dealt.repartition("host", "branch").sortWithinPartitions("host", "branch", "layout")
         wrappers = map_partitions(ordered, lambda batches: in_columns(_aligned_branches(batches)), schema)
     return wrappers.drop("layout")
@@ -56,7 +54,7 @@ def extract_main_text(pages: DataFrame, wrappers: DataFrame | None = None) -> Da
         wrappers = materialize(learn_wrappers(pages), "wrappers")
     hosted = pages.select("page_id", "url", utf8("html"), host_of("url").alias("host"))
     joined = look_up(hosted, wrappers, ["host"], "page_id", "left")
-    text = map_values(pages.sparkSession, F.struct("html", "wrapper", "pages"), lambda row: _extract(**row), "string")
+    text = map_values(pages.sparkSession, F.struct("html", "wrapper"), lambda row: _extract(**row), "string")
     return joined.select("page_id", "url", text.alias("text")).withColumn("n_chars", F.length("text").cast("long"))
 
 
@@ -67,36 +65,29 @@ def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _distinct_layouts(batch: pa.RecordBatch) -> Columns:
     """The pages' own expressions, with those of one host and layout already merged."""
-    samples: dict[tuple[str, int], list[Sample]] = {}
+    samples: dict[tuple[str, int], list[Node]] = {}
     for host, html in each_row([batch]):
         root = read_page(html.decode(errors="replace")).root
-        samples.setdefault((host, xxh3_64_intdigest(str(root).encode()) >> 1), []).append((1, root))
-    merged = {key: _merged(group) for key, group in samples.items()}
-    return list(zip(*((*key, pages, wrapper.to_json()) for key, (pages, wrapper) in merged.items())))
+        samples.setdefault((host, xxh3_64_intdigest(str(root).encode()) >> 1), []).append(root)
+    return list(zip(*((*key, _merged(group).to_json()) for key, group in samples.items())))
 
 
 def _aligned_branches(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple]:
     for (host, branch), rows in groupby(each_row(batches), key=itemgetter(0, 1)):
-        layouts = (
-            _merged((pages, Node.from_json(wrapper)) for *_, pages, wrapper in parts)
-            for _, parts in groupby(rows, key=itemgetter(2))
-        )
-        pages, wrapper = _merged(layouts)
-        yield host, branch, pages, wrapper.to_json()
+        layouts = (_merged(Node.from_json(row[-1]) for row in parts) for _, parts in groupby(rows, key=itemgetter(2)))
+        yield host, branch, _merged(layouts).to_json()
+
 
+def _merged(samples: Iterable[Node]) -> Node:
+    def take_in(wrapper: Node, sample: Node) -> Node:
+        return generalise(wrapper, sample, may_grow=sum(1 for _ in wrapper.walk()) < _MAX_NODES)
 
-def _merged(samples: Iterable[Sample]) -> Sample:
-    samples = iter(samples)
-    total, wrapper = next(samples)
-    for pages, sample in samples:
-        generalise(wrapper, sample, may_grow=sum(1 for _ in wrapper.walk()) < _MAX_NODES)
-        total += pages
-    return total, wrapper
+    return reduce(take_in, samples)
 
 
-def _extract(html: bytes, wrapper: str | None, pages: int | None) -> str:
+def _extract(html: bytes, wrapper: str | None) -> str:
     page = read_page(html.decode(errors="replace"))
-    return main_text(page, _parsed_wrapper(wrapper) if wrapper else page.root, pages or 1)
+    return main_text(page, _parsed_wrapper(wrapper) if wrapper else page.root)
 
 
 @lru_cache(maxsize=128)

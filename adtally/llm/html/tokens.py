@@ -94,6 +94,7 @@ class _Reader:
         self._open: list[tuple[str, Node]] = [("", Node(Label("html")))]
         self._open_tags: Counter[str] = Counter()
         self._blocks: list[str] = []
+        self._headings: list[str] = []
         self._link_chars: list[int] = []
         self._pieces: list[str] = []
         self._linked, self._in_link, self._link_depth = 0, False, 0
@@ -142,7 +143,7 @@ class _Reader:
         self._end_block()
         root, blocks = self._open[0][1], self._blocks
         fold_repeats(root)
-        story = xxh32_intdigest(max(blocks, key=len, default="").encode())
+        story = xxh32_intdigest("\n".join([*self._headings, max(blocks, key=len, default="")]).encode())
         for slot in root.walk():
             if slot.blocks:
                 text = "\n".join([blocks[number] for number in slot.blocks])
@@ -162,9 +163,12 @@ class _Reader:
 
     def _end_block(self) -> None:
         if self._pieces and (text := " ".join("".join(self._pieces).split())):
-            self._open[-1][1].parts.append(Node(TEXT, blocks=[len(self._blocks)]))
+            tag, node = self._open[-1]
+            node.parts.append(Node(TEXT, blocks=[len(self._blocks)]))
             self._blocks.append(text)
             self._link_chars.append(min(self._linked, len(text)))
+            if tag in HEADINGS:
+                self._headings.append(text)
         self._pieces, self._linked = [], 0
 
 

@@ -37,7 +37,7 @@ class Evidence(NamedTuple):
     link_chars: int
     # The hash of the text as long as it is the same on all those pages. None once it has varied.
     text: int | None
-    # The same for the longest block of these pages, which tells whether they are mere copies of each other.
+    # The same for the headings and the longest block of these pages, which tell whether they are mere copies.
     story: int | None
 
     def __add__(self, other: Evidence) -> Evidence:
