@@ -32,7 +32,7 @@ class _Sequences(NamedTuple):
 
 
 def plan_slots(histogram: Mapping[int, int], capacity: int) -> Iterator[Slots]:
-    """A place for each piece of a ``{length: count}`` histogram: longest first, each in the fullest sequence it fits."""
+    """A place for each piece of a ``{length: count}`` histogram: longest first, in the fullest sequence it fits."""
     if any(not 0 < length <= capacity for length in histogram):
         raise ValueError(f"piece lengths must lie between 1 and {capacity}")
     unfilled: list[_Sequences] = []

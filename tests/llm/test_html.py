@@ -52,7 +52,7 @@ def marked_page(seed):
 
 def unmarked_page(seed):
     headline, *paragraphs = story(seed)
-    comments = "".join(f"<div class=r><div class=u>user{n}</div><p>{prose(-seed - n, 9)}</div>" for n in range(seed % 3))
+    comments = "".join(f"<div class=r><div class=u>by {n}</div><p>{prose(-seed - n, 9)}</div>" for n in range(seed % 3))
     return (
         f"<div class=a><ul>{menu(seed)}</ul></div><div class=b>{prose(-seed, 8)}</div><div class=w><div class=c>"
         f"<h1>{headline}</h1>{''.join(f'<p>{text}</p>' for text in paragraphs)}<div class=x>Print this page</div></div>"

@@ -11,7 +11,7 @@ from adtally.llm.corpus import read_table
 from adtally.llm.quality.rules import judge_quality, quality_report
 from adtally.llm.quality.sketches import RELATIVE_ERROR, merge, quantiles, sketch
 from adtally.llm.quality.statistics import text_statistics
-from tests.llm.support import ODD_TEXTS, by_id, documents, prose, untidy
+from tests.llm.support import ODD_TEXTS, documents, prose, untidy
 
 
 def statistics_by_hand(text):
@@ -26,16 +26,17 @@ def statistics_by_hand(text):
 
 def test_statistics_match_plain_python_and_need_none(spark):
     texts = [*ODD_TEXTS, "a a a", "a a a a", "a b c\x0bx a b\nc", "ab c d a bc d", "x\n \nx\n \nx\r\n\u00a0\n\u00a0"]
-    texts += ["#*$%&|<> \\[]^-", prose(1, 50_000, vocabulary=60), *(prose(seed, 40, vocabulary=4) for seed in range(20))]
+    texts += ["#*$%&|<> \\[]^-", prose(1, 50_000, vocabulary=60)]
+    texts += [prose(seed, 40, vocabulary=4) for seed in range(20)]
     found = text_statistics(documents(spark, texts), "doc_id")
-    assert {n: row[1:6] for n, row in by_id(found).items()} == dict(enumerate(statistics_by_hand(t or "") for t in texts))
+    assert [row[1:6] for row in sorted(found.collect())] == [statistics_by_hand(text or "") for text in texts]
     assert not re.search("Python|Arrow|Pandas|Exchange", found._jdf.queryExecution().executedPlan().toString())
 
 
 def test_sketches_merge_without_loss_and_keep_their_error_bound(spark):
     draw = random.Random(0)
     values = [0.0] * 300 + [draw.lognormvariate(0, 3) for _ in range(2700)]
-    rows = spark.createDataFrame([*((n % 7, "x", v) for n, v in enumerate(values)), (0, "x", None)], ["part", "key", "v"])
+    rows = spark.createDataFrame([(n % 7, "x", v) for n, v in enumerate([*values, None])], ["part", "key", "v"])
     merged = merge(sketch(rows, ["part", "key"], "v"), ["key"])
     assert set(merged.collect()) == set(sketch(rows, ["key"], "v").collect())
     _, count, *found = quantiles(merged, ["key"], {"a": 0.05, "b": 0.5, "c": 0.99}).first()

@@ -69,7 +69,8 @@ def confirmed(text):
         ("secret=token=x, token=a password=12345678", [("assign", 33, 41)]),
         (f"{ACCESS} {ACCESS[:-1]} x{ACCESS}AKIA", [("access", 0, 16), ("access", 34, 54)]),
         (f"{'a' * 31} {'A' * 32} x{'0f' * 16}", [("hex", 66, 98)]),
-        (f"token={'0f' * 16} apikey:{ACCESS}", [("assign", 6, 38), ("hex", 6, 38), ("assign", 46, 62), ("access", 46, 62)]),
+        (f"token={'0f' * 16}", [("assign", 6, 38), ("hex", 6, 38)]),
+        (f"apikey:{ACCESS}", [("assign", 7, 23), ("access", 7, 23)]),
     ],
 )
 def test_pattern_spans(text, spans):

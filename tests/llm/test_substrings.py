@@ -69,7 +69,8 @@ def test_equal_windows_have_equal_anchors_wherever_they_stand():
 
 def test_only_later_copies_of_a_whole_window_go(spark):
     passage = prose(1, 40)[:100]
-    found = removal_of(documents(spark, [f"1{passage}2", f"3{passage}4", f"5{passage[:99]}6", passage[:50], passage[50:]]))
+    texts = [f"1{passage}2", f"3{passage}4", f"5{passage[:99]}6", passage[:50], passage[50:]]
+    found = removal_of(documents(spark, texts))
     assert [runs for runs, _ in map(found.get, range(5))] == [[], [(1, 101)], [], [], []]
     assert found[1][1] == b"34"
 

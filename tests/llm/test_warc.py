@@ -67,7 +67,7 @@ def test_damaged_files_keep_their_complete_records_and_say_so(spark, tmp_path):
     assert all(list(members_of(local(row.path).read_bytes())) == RECORDS[: row.records] for row in manifest.values())
 
 
-@pytest.mark.parametrize("bodies", [[], [*ODD_TEXTS, prose(1, 300_000), "\r\n\r\n", *ODD_TEXTS, *["hot"] * 50]], ids=len)
+@pytest.mark.parametrize("bodies", [[], [*ODD_TEXTS, prose(1, 300_000), "\r\n\r\n", *ODD_TEXTS, *["x"] * 50]], ids=len)
 def test_pages_survive_the_round_trip_and_copies_become_revisits(spark, tmp_path, bodies):
     urls = [None, "http://a.example/é ü\r\nContent-Length: 0", "http://a.example/"]
     table = untidy(pages(spark, [(urls[number % 3], body) for number, body in enumerate(bodies)]))
