@@ -43,6 +43,10 @@ class Folder:
         """Sorted entries of a folder, without those that Spark hides; none if it does not exist."""
         return sorted(self._entries(name))
 
+    def matching(self, pattern: str) -> list[str]:
+        """The last part of each name that fits a glob pattern. The others never leave the JVM."""
+        return sorted(status.getPath().getName() for status in self._fs.globStatus(self._at(pattern)) or [])
+
     def sizes(self, name: str) -> dict[str, int]:
         """The length of each of a folder's ``names``."""
         return {entry: status.getLen() for entry, status in self._entries(name).items()}
@@ -80,6 +84,10 @@ class Folder:
         self.discard(draft)
         return created
 
+    def stamp(self, name: str, millis: int) -> None:
+        """Set the time at which a file counts as last modified."""
+        self._fs.setTimes(self._at(name), millis, -1)
+
     def read(self, name: str) -> str:
         try:
             stream = self._fs.open(self._at(name))
@@ -119,12 +127,16 @@ def shared_folder(spark: SparkSession) -> str:
 
 def scratch_path(spark: SparkSession, label: str) -> str:
     """A fresh path in this application's part of the shared folder."""
+    return f"{_own_part(spark)}/{label}-{uuid.uuid4().hex}"
+
+
+def _own_part(spark: SparkSession) -> str:
     key = (spark.sparkContext.applicationId, shared_folder(spark))
     if key not in _scratch:
         shared = Folder(spark, key[1])
         _scratch[key] = shared, shared.new_name("adtally-")
     shared, name = _scratch[key]
-    return shared / f"{name}/{label}-{uuid.uuid4().hex}"
+    return shared / name
 
 
 def release_scratch(spark: SparkSession) -> None:
@@ -156,7 +168,7 @@ class Scratch:
 
     def __init__(self, spark: SparkSession, label: str) -> None:
         self._spark, self._label = spark, label
-        self._folder = Folder(spark, scratch_path(spark, label))
+        self._folder = Folder(spark, _own_part(spark))
         self._tables: dict[str, DataFrame] = {}
 
     def __enter__(self) -> Self:
@@ -166,7 +178,7 @@ class Scratch:
         self.drop(*self._tables.values())
 
     def store(self, rows: DataFrame) -> DataFrame:
-        name = self._folder.new_name("table-")
+        name = self._folder.new_name(f"{self._label}-")
         self._tables[name] = self._write(rows, self._folder / name)
         return self._tables[name]
 

@@ -46,12 +46,18 @@ def broadcast_if_small(table: DataFrame) -> DataFrame:
 def look_up(rows: DataFrame, table: DataFrame, keys: Sequence[str], salt_by: str, how: str = "inner") -> DataFrame:
     """``join_null_safe`` for rows of which any share may have one key, and a table with few rows per key.
 
-    A table that ``fits_broadcast`` leaves the rows where they are. Otherwise the keys are counted, the rows of each
-    hot key are dealt out by a hash of their column ``salt_by``, and the table's rows of that key are copied to match.
+    A table that ``fits_broadcast`` leaves the rows where they are, and a larger one takes a ``salted_join``.
     Both sides are read more than once, so they should be stored tables or cheap views of such.
     """
     if fits_broadcast(table):
         return join_null_safe(rows, F.broadcast(table), keys, how)
+    return salted_join(rows, table, keys, salt_by, how)
+
+
+def salted_join(rows: DataFrame, table: DataFrame, keys: Sequence[str], salt_by: str, how: str = "inner") -> DataFrame:
+    """``look_up`` by a shuffle. The rows of each hot key are dealt out by a hash of their column ``salt_by``, and the
+    table's rows of that key are copied to match.
+    """
     hot = F.broadcast(_hot_keys(rows, keys))
     salts = F.coalesce("_salts", F.lit(1))
     salted = join_null_safe(rows, hot, keys, "left").withColumn("_salt", F.pmod(F.xxhash64(salt_by), salts))

@@ -4,7 +4,7 @@ from types import SimpleNamespace
 
 import pytest
 
-from adtally.folders import Folder, materialize, release_scratch, shared_folder
+from adtally.folders import Folder, Scratch, materialize, release_scratch, shared_folder
 
 
 def cluster_session(settings):
@@ -38,3 +38,16 @@ def test_nothing_that_was_there_is_replaced_or_discarded(spark, tmp_path):
     folder.discard("theirs")
     folder.discard("mine")
     assert folder.names() == ["theirs"] and folder.read("theirs") == "kept"
+
+
+def test_scratch_deletes_its_own_tables_but_neither_inputs_nor_results(spark):
+    def exists(table):
+        return all(Folder(spark, file).exists() for file in table.inputFiles())
+
+    given = materialize(spark.range(5), "numbers")
+    with Scratch(spark, "steps") as scratch:
+        first, second = scratch.store(given), scratch.store(given)
+        scratch.drop(first, given)
+        assert (exists(first), exists(second)) == (False, True)
+        result = scratch.keep(second.distinct())
+    assert (exists(second), exists(given), result.count()) == (False, True, 5)
