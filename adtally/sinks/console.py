@@ -2,6 +2,10 @@
 
 from __future__ import annotations
 
+import json
+import re
+from itertools import chain
+
 from pyspark.sql import DataFrame
 
 CONSOLE_ROWS = 20
@@ -14,3 +18,17 @@ def show_batch(rows: DataFrame, batch: str, max_rows: int = CONSOLE_ROWS) -> Non
     """
     print(f"Batch {batch}", flush=True)
     rows.show(max_rows)
+
+
+def show_all(rows: DataFrame, batch: str) -> None:
+    """Print a batch's name and every row uncut, fetching one partition at a time."""
+    print(f"Batch {batch}")
+    for values in chain([rows.columns], rows.toLocalIterator()):
+        print("|", " | ".join(map(_shown, values)), "|")
+    print(flush=True)
+
+
+def _shown(value: object) -> str:
+    """A plain word as it is, and anything else as JSON, which keeps null, empty and padded texts apart."""
+    is_plain = isinstance(value, str) and value != "null" and re.fullmatch(r"[\w.-]+", value)
+    return value if is_plain else json.dumps(value, ensure_ascii=False, default=str)

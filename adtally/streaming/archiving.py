@@ -5,18 +5,36 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from adtally.schema import FULL_LOG, LogSchema
+from adtally.folders import Folder
+from adtally.schema import FULL_LOG, LogSchema, ddl
 from adtally.sinks.archive import Archive
 from adtally.sinks.console import CONSOLE_ROWS, show_batch
-from adtally.sinks.parquet_tables import ParquetTable
-from adtally.sinks.tables import Layout, longs
 from adtally.sources.dataset import Dataset
-from adtally.sources.messages import archive_rows, parse_messages
-from adtally.sources.topic import POSITION
+from adtally.sources.messages import archive_rows
 from adtally.streaming.runner import StreamSettings, keep_running, start_stream
 from adtally.workspace import Workspace
 
-CONSOLE_TRANSCRIPT = Layout("console_transcript", longs(*POSITION), FULL_LOG.archive_columns)
+
+class Transcript:
+    """All rows that a stream emitted, one folder per batch. Rows never change, so reading it is a plain scan."""
+
+    def __init__(self, spark: SparkSession, path: str, schema: LogSchema = FULL_LOG) -> None:
+        self._spark, self._folder, self._columns = spark, Folder(spark, path), ddl(schema.archive_columns)
+
+    def add(self, rows: DataFrame, batch: str) -> DataFrame:
+        """Store a batch unless it is there already, and return its stored rows."""
+        if not self._folder.exists(batch):
+            draft = self._folder.new_name("_draft-")
+            rows.write.parquet(self._folder / draft)
+            if not self._folder.move(draft, batch):
+                raise OSError(f"cannot publish {self._folder / batch}")
+        return self._read([batch])
+
+    def read(self) -> DataFrame:
+        return self._read(self._folder.names())
+
+    def _read(self, batches: list[str]) -> DataFrame:
+        return self._spark.read.schema(self._columns).parquet(*(self._folder / batch for batch in batches))
 
 
 def start_archive(topic: DataFrame, archive: Archive, settings: StreamSettings) -> StreamingQuery:
@@ -29,21 +47,17 @@ def start_console(
     settings: StreamSettings,
     schema: LogSchema = FULL_LOG,
     max_rows: int = CONSOLE_ROWS,
-    transcript: ParquetTable | None = None,
+    transcript: Transcript | None = None,
 ) -> StreamingQuery:
     """Print each batch's rows as the archive would store them, without writing an archive.
 
-    The console has room for ``max_rows`` of a batch. A ``transcript`` table, if given, receives them all.
+    The console has room for ``max_rows`` of a batch. A ``transcript``, if given, receives them all.
     """
-    rows = parse_messages(topic, schema).select(*POSITION, *schema.archive_columns)
 
-    def write(new_rows: DataFrame, batch: str) -> None:
-        if transcript:
-            transcript.upsert(new_rows)
-            new_rows = transcript.last_upsert()
-        show_batch(new_rows.drop(*POSITION), batch, max_rows)
+    def write(rows: DataFrame, batch: str) -> None:
+        show_batch(transcript.add(rows, batch) if transcript else rows, batch, max_rows)
 
-    return start_stream(rows, write, settings)
+    return start_stream(archive_rows(topic, schema), write, settings)
 
 
 def log_archive_stream(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
@@ -74,6 +88,6 @@ def _replay_archive(data: Dataset, work: Workspace, schema: LogSchema) -> DataFr
 def log_console_stream(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
     """Every row that the archive job's console mode emits for the topic."""
     data, work = Dataset(spark, data_dir), Workspace(spark, work_dir)
-    transcript = work.store.table(CONSOLE_TRANSCRIPT)
+    transcript = Transcript(spark, work / "transcript")
     keep_running(lambda: start_console(data.topic_stream(), work.replay, transcript=transcript), attempts=3)
-    return transcript.read().drop(*POSITION)
+    return transcript.read()

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from adtally.sinks.console import show_batch
+from adtally.sinks.console import show_all
 from adtally.sinks.parquet_tables import ParquetTable
 from adtally.sinks.tables import Layout, longs, text
 from adtally.sources.dataset import Dataset
@@ -20,7 +20,6 @@ from adtally.workspace import Workspace
 ZONE_COUNTS = Layout("zone_counts", text("zone_id", "pt"), longs("count"))
 
 MIN_PARTITIONS = 10
-ZONE_ROWS = 1000
 
 
 def zone_source(topic: KafkaTopic) -> KafkaTopic:
@@ -34,16 +33,14 @@ def zone_counts(topic: DataFrame) -> DataFrame:
     return messages.where(F.col("pt").isNotNull()).groupBy("zone_id", "pt").count().select("zone_id", "count", "pt")
 
 
-def start_zone_counts(
-    topic: DataFrame, settings: StreamSettings, max_rows: int = ZONE_ROWS, table: ParquetTable | None = None
-) -> StreamingQuery:
+def start_zone_counts(topic: DataFrame, settings: StreamSettings, table: ParquetTable | None = None) -> StreamingQuery:
     """Show the complete counts on each trigger, newest day first, and keep them in ``table`` if one is given."""
 
     def write(all_counts: DataFrame, batch: str) -> None:
         if table:
             table.upsert(all_counts)
             all_counts = table.last_upsert().select(all_counts.columns)
-        show_batch(all_counts.orderBy(F.desc("pt"), "zone_id"), batch, max_rows)
+        show_all(all_counts.orderBy(F.desc("pt"), "zone_id"), batch)
 
     return start_stream(zone_counts(topic), write, settings, "complete")
 
