@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from adtally.functions.fields import usable_uuid
+from adtally.operators.joins import fits_broadcast
 
 
 def first_per_uuid(rows: DataFrame, *order: Column | str) -> DataFrame:
@@ -21,3 +22,11 @@ def first_per_uuid(rows: DataFrame, *order: Column | str) -> DataFrame:
 def without_uuid(rows: DataFrame) -> DataFrame:
     """The rows that cannot be recognised as repeats."""
     return rows.where(usable_uuid().isNull())
+
+
+def held_uuids(log: DataFrame, events: DataFrame) -> DataFrame:
+    """The log's uuids to check stored ``events`` against. For a short replay, no others leave the scan."""
+    held, offered = log.select("uuid"), events.select("uuid")
+    if fits_broadcast(offered):
+        held = held.join(F.broadcast(offered), "uuid", "left_semi")
+    return held.distinct()

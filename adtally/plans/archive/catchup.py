@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from adtally.folders import materialize
-from adtally.operators.repeats import first_per_uuid, without_uuid
+from adtally.operators.repeats import first_per_uuid, held_uuids, without_uuid
 from adtally.sinks.archive import Archive, needs_rebalance
 from adtally.sources.dataset import Dataset
 from adtally.sources.messages import archive_rows, parse_fields
@@ -31,8 +31,8 @@ def merge_messages(topic: DataFrame, archive: Archive) -> DataFrame:
     offered = parse_fields(topic, "uuid", time_field=archive.schema.time_field)
     offered = materialize(offered.select(*POSITION, "arrived_at", "uuid", "pt"), "offered")
 
-    held = before.select("uuid").distinct()
-    new_events = first_per_uuid(offered, "arrived_at", *POSITION).join(held, "uuid", "left_anti")
+    events = materialize(first_per_uuid(offered, "arrived_at", *POSITION), "events")
+    new_events = events.join(held_uuids(before, events), "uuid", "left_anti")
     unnamed = without_uuid(offered)
     if merges := [name for name in archive.folder.names(_LEDGER) if archive.holds(name)]:
         ledger = archive.spark.read.parquet(*(archive.folder / f"{_LEDGER}/{name}" for name in merges))

@@ -4,12 +4,15 @@ from __future__ import annotations
 
 import math
 import uuid
-from collections.abc import Mapping
+from threading import Lock
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from adtally.folders import materialize
 from adtally.functions.times import parse_day
+from adtally.operators.joins import join_null_safe
+from adtally.session import concurrently
 from adtally.sinks.archive import Archive
 
 TARGET_FILE_BYTES = 128 << 20
@@ -19,45 +22,32 @@ def compact_archive(archive: Archive, last_closed_day: str, target_file_bytes: i
     """Merge the small files of each closed day, and report on every day as it is afterwards.
 
     Files of at least half the target size stay, so a few late messages do not cause a whole day to be written
-    again. Only files listed at the start are replaced, so the archive job can go on adding others. They are
-    given up in the same change that publishes the new files, after each day's rows are counted in both.
+    again. Spark finds the days that have several small files; each is then listed, rewritten and committed on its
+    own, so a stop keeps the days that are done. Only the listed files are replaced, and the archive job can go on
+    adding others. They are given up in the change that publishes the new files, after the rows are counted in both.
     """
     is_closed = F.coalesce(F.col("pt") <= parse_day(last_closed_day).isoformat(), F.lit(False))
-    before, folders = archive.files(), archive.day_folders()
-    old_files, merged = [], {}
-    for day, sizes in before.items():
-        small = [name for name, size in sizes.items() if size < target_file_bytes / 2]
-        needed = max(1, math.ceil(sum(sizes[name] for name in small) / target_file_bytes))
-        if day is not None and day <= last_closed_day and needed < len(small):
-            old_files += small
-            merged[folders[day]] = archive.read_files(small).coalesce(needed)
-    if merged:
-        _replace(archive, old_files, archive.stage_by_folder(merged))
-
-    return (
-        archive.read()
-        .groupBy("pt")
-        .agg(F.count("*").alias("row_count"), F.count_distinct("imei").alias("users"))
-        .withColumns(
-            {
-                "closed": is_closed,
-                "files_before": _by_day({day: len(files) for day, files in before.items()}),
-                "files_after": _by_day({day: len(files) for day, files in archive.files().items()}),
-            }
-        )
-    )
-
-
-def _replace(archive: Archive, old_files: list[str], staged: str) -> None:
-    old = archive.read_files(old_files)
-    balance = old.select("pt", F.lit(1).alias("rows")).union(archive.read_staged(staged).select("pt", F.lit(-1)))
-    if fault := balance.groupBy("pt").agg(F.sum("rows").alias("lost")).where("lost != 0").first():
-        raise RuntimeError(f"compaction would lose {fault.lost} rows of {fault.pt}; the archive is unchanged")
-    archive.commit(f"compaction-{uuid.uuid4().hex}", staged, retire=old_files)
-
-
-def _by_day(numbers: Mapping[str | None, int]) -> Column:
-    """The number that a mapping gives for the row's day key."""
-    days = [day for day in numbers if day is not None]
-    lookup = F.map_from_arrays(F.lit(days).cast("array<string>"), F.lit([numbers[day] for day in days]))
-    return F.when(F.isnull("pt"), F.lit(numbers.get(None))).otherwise(lookup[F.col("pt")]).cast("bigint")
+    files = archive.read().select("pt", "_metadata.file_name", "_metadata.file_size").distinct()
+    small = F.count_if(F.col("file_size") < target_file_bytes / 2).alias("small_files")
+    before = materialize(files.groupBy("pt").agg(F.count("*").alias("files_before"), small), "files")
+    folders, committing = archive.day_folders(), Lock()
+
+    def compact(day: str) -> None:
+        sizes = {name: size for name, size in archive.files_of(folders[day]).items() if size < target_file_bytes / 2}
+        needed = max(1, math.ceil(sum(sizes.values()) / target_file_bytes))
+        if needed < len(sizes):
+            old = archive.read_files(sizes)
+            staged = archive.stage_day(folders[day], old.coalesce(needed))
+            if lost := old.count() - archive.read_staged(staged).count():
+                raise RuntimeError(f"compaction would lose {lost} rows of {day}, which is left as it was")
+            with committing:
+                archive.commit(f"compaction-{uuid.uuid4().hex}", staged, retire=sizes)
+
+    fragmented = before.where(is_closed & (F.col("small_files") > 1))
+    concurrently(archive.spark, compact, [row.pt for row in fragmented.collect()])
+
+    after = archive.read().groupBy("pt")
+    after = after.agg(F.count("*").alias("row_count"), F.count_distinct("imei").alias("users"))
+    files_after = archive.read().groupBy("pt").agg(F.count_distinct("_metadata.file_name").alias("files_after"))
+    days = join_null_safe(after.withColumn("closed", is_closed), before.drop("small_files"), ["pt"], "left")
+    return join_null_safe(days, files_after, ["pt"])

@@ -11,7 +11,7 @@ from adtally.functions.fields import filled
 from adtally.functions.times import parse_day
 from adtally.operators.users import PAIR, distinct_with_network, visits
 from adtally.plans.users.registry import Registry
-from adtally.sinks.archive import Archive
+from adtally.sinks.archive import EXPIRY, Archive
 from adtally.sources.dataset import Dataset
 from adtally.workspace import Workspace
 
@@ -22,7 +22,7 @@ def expire_days(archive: Archive, registry: Registry, first_kept_day: str) -> No
     expiring = [name for day, name in archive.day_folders().items() if day is not None and day < limit]
     if expiring:
         registry.merge(archive.read_files(expiring))
-        archive.commit(f"expiry-{uuid.uuid4().hex}", retire=expiring)
+        archive.commit(EXPIRY + uuid.uuid4().hex, retire=expiring)
 
 
 def debuts_per_day(log: DataFrame, registry: Registry) -> DataFrame:

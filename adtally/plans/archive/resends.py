@@ -10,37 +10,61 @@ from pyspark.sql import functions as F
 from adtally.folders import materialize
 from adtally.functions.fields import usable_uuid
 from adtally.functions.times import read_time
-from adtally.operators.joins import join_null_safe
+from adtally.operators.joins import fits_broadcast, join_null_safe
 from adtally.operators.repeats import first_per_uuid
 from adtally.sinks.archive import Archive, needs_rebalance
 from adtally.sources.dataset import Dataset
 from adtally.workspace import Workspace
 
+# A block is this many consecutive rows of one file, enough to make a file of a good size again.
+_BLOCK_ROWS = 1 << 20
+_BLOCK = ["_file", "_block"]
 
-def without_resends(log: DataFrame) -> DataFrame:
-    """The earliest row of each usable uuid, across days, and all rows that have none.
 
-    ``log`` must come straight from Parquet files. The earliest rows are chosen on three columns and marked in
-    a bitmap of their places in those files. Whole rows meet only that bitmap, 64 of them to a key, so neither
-    a missing uuid nor a very common one can skew the join.
+def resend_marks(log: DataFrame) -> DataFrame:
+    """For each block that has resent events, a stored bitmap of them: all rows of a usable uuid but the earliest.
+
+    ``log`` must come straight from Parquet files. Only three of its columns are read.
     """
-    word = ["_file", "_word"]
-    row_no = F.col("_metadata.row_index")
-    placed = log.select(
+    placed, word = _with_places(log), [*_BLOCK, "_word"]
+    bit = F.expr("shiftleft(1L, _bit)")
+    named = placed.select(*word, F.when(usable_uuid().isNotNull(), bit).otherwise(0).alias("bits"))
+    firsts = first_per_uuid(placed, F.asc_nulls_last("pt"), read_time("server_time").asc_nulls_last())
+    words = named.union(firsts.select(*word, bit)).groupBy(word).agg(F.bit_xor("bits").alias("bits"))
+    blocks = words.groupBy(_BLOCK).agg(F.sort_array(F.collect_list(F.struct("_word", "bits"))).bits.alias("_marks"))
+    return materialize(blocks.where(F.exists("_marks", lambda bits: bits != 0)), "resent-rows")
+
+
+def without_marked(log: DataFrame, marks: DataFrame) -> DataFrame:
+    """The rows that ``resend_marks`` leaves. They meet the marks by block, so no uuid can skew the join."""
+    is_resent = F.getbit(F.get("_marks", "_word"), "_bit").eqNullSafe(1)
+    return _with_places(log).join(marks, _BLOCK, "left").where(~is_resent).select(log.columns)
+
+
+def stage_without_resends(log: DataFrame, copy: Archive) -> str:
+    """Stage the earliest row of each usable uuid and all rows that have none. Whole rows are shuffled at most once.
+
+    Small marks are sent to the rows. Else the rows go to their marks, in blocks that need no rebalancing afterwards.
+    """
+    marks = resend_marks(log)
+    if fits_broadcast(marks):
+        return copy.stage(without_marked(log, F.broadcast(marks)), needs_rebalance(log))
+    return copy.stage(without_marked(log, marks.hint("shuffle_hash")), rebalance=False)
+
+
+def _with_places(log: DataFrame) -> DataFrame:
+    return log.selectExpr(
         "*",
-        F.xxhash64("_metadata.file_path").alias("_file"),
-        F.shiftright(row_no, 6).alias("_word"),
-        (row_no % 64).cast("int").alias("_bit"),
+        "xxhash64(_metadata.file_path) AS _file",
+        f"_metadata.row_index DIV {_BLOCK_ROWS} AS _block",
+        f"int(_metadata.row_index % {_BLOCK_ROWS} DIV 64) AS _word",
+        "int(_metadata.row_index % 64) AS _bit",
     )
-    firsts = first_per_uuid(placed, F.asc_nulls_last("pt"), read_time("server_time").asc_nulls_last())
-    marks = materialize(firsts.groupBy(word).agg(F.expr("bit_or(shiftleft(1L, _bit)) AS _marks")), "first-rows")
-    is_kept = usable_uuid().isNull() | (F.getbit("_marks", "_bit") == 1)
-    return placed.join(marks, word, "left").where(is_kept).select(log.columns)
 
 
 def copy_without_resends(log: DataFrame, copy: Archive) -> DataFrame:
     """Replace the content of ``copy``, and report per day what the log has and what the copy kept."""
-    staged = copy.stage(without_resends(log), needs_rebalance(log))
+    staged = stage_without_resends(log, copy)
     copy.commit(f"copy-{uuid.uuid4().hex}", staged, retire=copy.day_folders().values())
 
     found = log.groupBy("pt").agg(

@@ -12,8 +12,9 @@ look, and what becomes of them is up to the archive's owner.
 from __future__ import annotations
 
 import json
+import logging
 import posixpath
-from collections.abc import Iterable, Mapping
+from collections.abc import Iterable
 from concurrent.futures import ThreadPoolExecutor
 from urllib.parse import unquote
 
@@ -22,7 +23,8 @@ from pyspark.sql import functions as F
 
 from adtally.folders import Folder
 from adtally.schema import FULL_LOG, LogSchema, conform, ddl
-from adtally.session import concurrently
+
+logger = logging.getLogger(__name__)
 
 # Spark files both a null and an empty day key under the first name, so the empty key gets its own.
 _NULL_DAY = "__HIVE_DEFAULT_PARTITION__"
@@ -30,6 +32,9 @@ _EMPTY_DAY = "__EMPTY__"
 
 _PENDING = "_changes/pending"
 _DONE = "_changes/done"
+RETIRED = "_retired"
+# The start of the name of every change that drops old days.
+EXPIRY = "expiry-"
 _RENAME_THREADS = 8
 
 MAX_DIRECT_WRITERS = 64
@@ -66,22 +71,33 @@ class Archive:
         self._finish_pending()
         return {_day_of(name): name for name in self.folder.names() if name.startswith("pt=")}
 
-    def files(self) -> dict[str | None, dict[str, int]]:
-        """The names and sizes of each day's data files, by day key."""
-        return {
-            day: {f"{folder}/{name}": size for name, size in self.folder.sizes(folder).items()}
-            for day, folder in self.day_folders().items()
-        }
+    def files_of(self, day_folder: str) -> dict[str, int]:
+        """The names and sizes of one day's data files."""
+        return {f"{day_folder}/{name}": size for name, size in self.folder.sizes(day_folder).items()}
 
     def read_files(self, names: Iterable[str]) -> DataFrame:
         """The rows of just the named files or day folders."""
         return self._scan("", [self.folder / name for name in names])
 
+    def changes(self) -> list[str]:
+        """The names of all changes that have taken effect."""
+        self._finish_pending()
+        return self.folder.names(_DONE)
+
+    def files_added_by(self, change: str) -> list[str]:
+        """The files that a finished change published. A later change may have retired them."""
+        return list(self._renames(change)["publish"].values())
+
     def read_change(self, change: str, after_day: str) -> DataFrame:
         """The rows that a change added to the days after ``after_day``, provided their files are still in place."""
         self._finish_pending()
-        published = json.loads(self.folder.read(f"{_DONE}/{change}"))["publish"].values()
-        return self.read_files(name for name in published if (_day_of(name) or "") > after_day)
+        return self.read_files(name for name in self.files_added_by(change) if (_day_of(name) or "") > after_day)
+
+    def last_expired_day(self) -> str | None:
+        """The latest day that an expiry has taken out, if any. Up to that day the archive is incomplete."""
+        self._finish_pending()
+        expiries = self.folder.matching(f"{_DONE}/{EXPIRY}*")
+        return max((_day_of(name) for change in expiries for name in self._renames(change)["retire"]), default=None)
 
     def holds(self, change: str) -> bool:
         """Whether a change of this name has been recorded."""
@@ -107,15 +123,11 @@ class Archive:
         writer.partitionBy("pt").parquet(self.folder / staged)
         return staged
 
-    def stage_by_folder(self, day_rows: Mapping[str, DataFrame]) -> str:
-        """``stage`` for rows that are given by day folder. Each partition becomes a file, unshuffled and unsorted."""
+    def stage_day(self, day_folder: str, rows: DataFrame) -> str:
+        """``stage`` for the rows of one day folder. Each partition becomes a file, unshuffled and unsorted."""
         self._require_plain_folder()
         staged = self.folder.new_name("_staging/")
-
-        def write(day_folder: str) -> None:
-            day_rows[day_folder].drop("pt").write.parquet(self.folder / f"{staged}/{day_folder}")
-
-        concurrently(self.spark, write, day_rows)
+        conform(rows, self.schema.archive_columns).drop("pt").write.parquet(self.folder / f"{staged}/{day_folder}")
         return staged
 
     def read_staged(self, staged: str) -> DataFrame:
@@ -127,7 +139,7 @@ class Archive:
         days = self.folder.names(staged) if staged else []
         files = [f"{day}/{name}" for day in days for name in self.folder.names(f"{staged}/{day}")]
         renames = {
-            "retire": {name: f"_retired/{change}/{name}" for name in retire},
+            "retire": {name: f"{RETIRED}/{change}/{name}" for name in retire},
             "publish": {f"{staged}/{name}": name for name in files},
         }
         if self.holds(change) or not self.folder.create(f"{_PENDING}/{change}", json.dumps(renames)):
@@ -135,6 +147,12 @@ class Archive:
         self._finish_pending()
         if staged:
             self.folder.discard(staged)
+        if renames["retire"]:
+            retired = f"{RETIRED}/{change}"
+            logger.info("%d bytes are no longer read and can go: %s", self.folder.size(retired), self.folder / retired)
+
+    def _renames(self, change: str) -> dict[str, dict[str, str]]:
+        return json.loads(self.folder.read(f"{_DONE}/{change}"))
 
     def _finish_pending(self) -> None:
         for change in self.folder.names(_PENDING):

@@ -35,8 +35,12 @@ def all_rows(spark):
     return rows_of(log_frame(spark, ROWS))
 
 
+def files_by_day(archive):
+    return {day: archive.files_of(folder) for day, folder in archive.day_folders().items()}
+
+
 def file_counts(archive):
-    return {day: len(files) for day, files in archive.files().items()}
+    return {day: len(files) for day, files in files_by_day(archive).items()}
 
 
 def test_any_day_key_comes_back_as_it_was_written(spark, awkward_dir, tmp_path):
@@ -84,38 +88,34 @@ def test_two_jobs_may_finish_the_same_change(spark, tmp_path, all_rows, monkeypa
 
 
 def test_compaction_merges_closed_days_only_and_then_has_nothing_to_do(archive, all_rows):
-    before = archive.files()
+    before = files_by_day(archive)
     assert rows_of(compact_archive(archive, CLOSED)) == [
         (None, 3, 3, False, 3, 3),
         (OLD, 3, 3, True, 3, 1),
         (CLOSED, 3, 3, True, 3, 1),
         (OPEN, 3, 3, False, 3, 3),
     ]
-    after = archive.files()
+    after = files_by_day(archive)
     assert (after[OPEN], after[None]) == (before[OPEN], before[None])
     assert rows_of(archive.read()) == all_rows
     compact_archive(archive, CLOSED)
-    assert archive.files() == after
+    assert files_by_day(archive) == after
 
 
 def test_compaction_leaves_large_files_alone(spark, archive):
     bulk = log_frame(spark, [{"pt": OLD, "uuid": str(n)} for n in range(5000)])
     archive.append(bulk.withColumn("description", F.sha2("uuid", 512)).coalesce(1), "bulk")
-    large, size = max(archive.files()[OLD].items(), key=lambda file: file[1])
+    large, size = max(files_by_day(archive)[OLD].items(), key=lambda file: file[1])
     compact_archive(archive, OLD, target_file_bytes=size)
-    assert large in archive.files()[OLD] and file_counts(archive)[OLD] == 2
+    assert large in files_by_day(archive)[OLD] and file_counts(archive)[OLD] == 2
 
 
 def test_compaction_that_would_lose_rows_changes_nothing(archive, monkeypatch):
-    before, stage = archive.files(), archive.stage_by_folder
-
-    def lossy_stage(day_rows):
-        return stage({day: rows.where("imei != 'u0'") for day, rows in day_rows.items()})
-
-    monkeypatch.setattr(archive, "stage_by_folder", lossy_stage)
+    before, stage = files_by_day(archive), archive.stage_day
+    monkeypatch.setattr(archive, "stage_day", lambda folder, rows: stage(folder, rows.where("imei != 'u0'")))
     with pytest.raises(RuntimeError, match="would lose 1 rows"):
         compact_archive(archive, CLOSED)
-    assert archive.files() == before
+    assert files_by_day(archive) == before
 
 
 @pytest.mark.parametrize("renames", [1, 4, 9])
@@ -140,12 +140,12 @@ def test_compaction_keeps_declared_types_and_extra_fields(spark, tmp_path):
 
 @pytest.mark.parametrize("renames", [1, 2, 3], ids=["before the registry", "before the change", "within the change"])
 def test_expired_users_are_never_new_again(spark, archive, tmp_path, renames):
-    registry, before = Registry(Workspace(spark).store), archive.files()
+    registry, before = Registry(Workspace(spark).store), files_by_day(archive)
     with crash_at("move", renames):
         expire_days(archive, registry, CLOSED)
     for _ in range(2):
         expire_days(archive, registry, CLOSED)
-    assert archive.files() == {day: files for day, files in before.items() if day != OLD}
+    assert files_by_day(archive) == {day: files for day, files in before.items() if day != OLD}
     assert rows_of(debuts_per_day(archive.read(), registry)) == [(day, 3, 0, 0) for day in (None, CLOSED, OPEN)]
     assert len(list(tmp_path.glob("archive/_retired/*/*/*.parquet"))) == 3
 
@@ -154,14 +154,14 @@ def test_expired_users_are_never_new_again(spark, archive, tmp_path, renames):
 def test_catchup_inserts_no_message_twice(spark, archive, renames):
     uuids = [f"e0-{OLD}", "new", "new", None, None, "0-0", "later"]
     topic = spark.createDataFrame(topic_table({"uuid": uuid, "server_time": OPEN, "ad_id": "a"} for uuid in uuids))
-    before = archive.files()
+    before = files_by_day(archive)
     with crash_at("move", renames):
         merge_messages(topic.where("msg_offset < 4"), archive)
     merge_messages(topic, archive)
     assert rows_of(merge_messages(topic, archive).where(F.col("pt") == OPEN)) == [(OPEN, 8, 0, 7, 8)]
     inserted = rows_of(archive.read().where("ad_id = 'a'").select("uuid"))
     assert inserted == [(None,), (None,), ("0-0",), ("later",), ("new",)]
-    assert {day for day, files in archive.files().items() if files != before[day]} == {OPEN}
+    assert {day for day, files in files_by_day(archive).items() if files != before[day]} == {OPEN}
 
 
 def test_copy_without_resends_keeps_whole_rows_and_is_replaced_by_a_rerun(spark, awkward_dir):

@@ -1,17 +1,25 @@
 """What decides the cost on a large archive: which files and columns are read, and what is shuffled."""
 
 import re
+from types import SimpleNamespace
 
 import pytest
+from pyspark.sql import functions as F
 
+from adtally.folders import materialize
+from adtally.functions.fields import usable_uuid
 from adtally.functions.times import between_days
+from adtally.operators import joins
 from adtally.operators.counts import wide_counts
+from adtally.operators.repeats import held_uuids
 from adtally.operators.users import user_counts_between, visits
 from adtally.plans.ads.installs import funnel, last_click_attribution
-from adtally.plans.archive.resends import without_resends
+from adtally.plans.archive.resends import stage_without_resends
+from adtally.session import setting
 from adtally.sinks.archive import Archive
 from adtally.sources.dataset import Dataset
 from adtally.sources.messages import archive_rows, parse_events
+from adtally.streaming.archiving import Transcript
 
 
 @pytest.fixture(scope="module")
@@ -71,6 +79,33 @@ def test_attribution_pairs_no_clicks_with_installs(log, plan_of):
     assert "Join" not in plan_of(last_click_attribution(log))
 
 
-def test_whole_rows_are_read_once_to_remove_resends(log, plan_of):
-    rows, marks = columns_read(plan_of(without_resends(log)))
-    assert rows >= set(log.columns) - {"pt"} and marks == {"_file", "_word", "_marks"}
+@pytest.fixture
+def no_broadcasts(spark):
+    with setting(spark, "spark.sql.autoBroadcastJoinThreshold", "-1"):
+        yield
+
+
+@pytest.mark.parametrize("broadcast_bytes", [joins.MAX_BROADCAST_BYTES, 0])
+def test_whole_rows_are_read_and_shuffled_once_to_remove_resends(
+    log, plan_of, no_broadcasts, monkeypatch, broadcast_bytes
+):
+    monkeypatch.setattr(joins, "MAX_BROADCAST_BYTES", broadcast_bytes)
+    monkeypatch.setattr("adtally.sinks.archive.MAX_DIRECT_WRITERS", 0)
+    kept, is_rebalanced = stage_without_resends(log, SimpleNamespace(stage=lambda rows, rebalance: (rows, rebalance)))
+    plan = plan_of(kept)
+    rows, marks = columns_read(plan)
+    assert rows >= set(log.columns) - {"pt"} and marks == {"_file", "_block", "_marks"}
+    assert len(re.findall(r"\) Exchange\nInput .*description", plan)) + is_rebalanced == 1
+    assert kept.count() == log.count() - log.agg(F.count(usable_uuid()) - F.count_distinct(usable_uuid())).first()[0]
+
+
+def test_short_replay_filters_the_archives_ids_before_they_are_shuffled(log, plan_of, no_broadcasts):
+    plan = plan_of(held_uuids(log, materialize(log.limit(5), "replay")))
+    assert steps(plan, "Exchange") == 1 and plan.index(") BroadcastHashJoin") < plan.index(") Exchange")
+
+
+def test_transcript_of_several_batches_is_a_plain_scan(spark, log, plan_of, tmp_path):
+    transcript = Transcript(spark, str(tmp_path))
+    for batch in ("first", "second", "second"):
+        transcript.add(log.limit(2), batch)
+    assert steps(plan_of(transcript.read()), "Exchange") == 0 and transcript.read().count() == 4
