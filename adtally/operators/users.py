@@ -62,10 +62,13 @@ def user_counts(seen: DataFrame) -> DataFrame:
 
 
 def user_counts_between(seen: DataFrame, first_day: str, last_day: str) -> DataFrame:
-    """``user_counts`` for a span of days. The network has a row on each of them, with zeros if need be."""
+    """``user_counts`` for a span of days. The network has a row on each of them, with zeros if need be.
+
+    A stray day key that sorts inside the span, such as a padded one, counts as history but gets no row.
+    """
     days = day_range(first_day, last_day)
     pt = F.col("pt")
     # All earlier days become one, the empty key, so history shrinks to a row per pair before it is shuffled.
     folded = seen.where(pt <= last_day).withColumn("pt", F.when(pt >= first_day, pt).otherwise(""))
     nobody = seen.sparkSession.range(1).select(F.explode(F.lit(days)).alias("pt"))
-    return user_counts(folded.unionByName(nobody, allowMissingColumns=True)).where(pt != "")
+    return user_counts(folded.unionByName(nobody, allowMissingColumns=True)).where(pt.isin(days))

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-import time
+import re
 from collections.abc import Mapping
 from typing import Any
 
@@ -10,7 +10,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from adtally.functions.fields import filled
-from adtally.functions.times import HOUR
 from adtally.operators.users import PAIR, visits
 from adtally.sinks.archive import Archive
 from adtally.sinks.parquet_tables import ParquetStore
@@ -21,9 +20,6 @@ from adtally.workspace import Workspace
 
 FIRST_SEEN = Layout("first_seen", text(*PAIR), text("first_pt", "last_pt", "merge_state"))
 
-# A file is stamped when it is written, which may be this long before it appears in the archive.
-PUBLISHING_SECONDS = 6 * HOUR
-
 
 class Registry:
     """The registry in a store. Each merge is one upsert, so a stopped one leaves the registry as it was."""
@@ -34,33 +30,38 @@ class Registry:
     def merge(self, log: DataFrame, notes: Mapping[str, Any] | None = None) -> None:
         """Widen the pairs' spans to cover some log rows, writing only the pairs that change.
 
-        ``merge_state`` says how a pair last changed: ``inserted``, ``backdated`` or ``extended``. It is
-        ``unchanged`` for pairs that are as the first load left them.
+        ``merge_state`` says how a pair differs from the first load: it was ``inserted`` since, else ``backdated``,
+        else ``extended``, or it is ``unchanged``. How the later rows were divided among merges makes no difference.
         """
         spans = visits(log).where(filled("imei")).distinct().groupBy(*PAIR)
         spans = spans.agg(F.min("pt").alias("earliest"), F.max("pt").alias("latest"))
+        is_unknown, stored_state = F.isnull("first_pt"), F.col("merge_state")
+        is_earlier, is_later = F.col("earliest") < F.col("first_pt"), F.col("latest") > F.col("last_pt")
         state = (
-            F.when(F.isnull("first_pt"), "unchanged" if self.table.is_new() else "inserted")
-            .when(F.col("earliest") < F.col("first_pt"), "backdated")
-            .when(F.col("latest") > F.col("last_pt"), "extended")
-        )
-        merged = spans.join(self.table.read(), list(PAIR), "left").select(
-            *PAIR,
-            F.least("first_pt", "earliest").alias("first_pt"),
-            F.greatest("last_pt", "latest").alias("last_pt"),
-            state.alias("merge_state"),
+            F.when(is_unknown, "unchanged" if self.table.is_new() else "inserted")
+            .when(stored_state.isin("inserted", "backdated"), stored_state)
+            .when(is_earlier, "backdated")
+            .otherwise("extended")
         )
-        self.table.upsert(merged.where(filled("merge_state")), notes)
+        changed = spans.join(self.table.read(), list(PAIR), "left").where(is_unknown | is_earlier | is_later)
+        widened = {"first_pt": F.least("first_pt", "earliest"), "last_pt": F.greatest("last_pt", "latest")}
+        self.table.upsert(changed.withColumns({**widened, "merge_state": state}), notes)
 
     def catch_up(self, archive: Archive, day: str) -> None:
-        """Merge the days before ``day`` that no earlier call has, and the late files added to the others since."""
-        first_unread, last_read = self.table.note("first_unread_day") or "", self.table.note("read_at")
-        notes = {"first_unread_day": max(first_unread, day), "read_at": time.time()}
-        log, pt = archive.read(), F.col("pt")
-        unread = log.where((pt >= first_unread) & (pt < day))
-        if last_read:
-            since = F.timestamp_seconds(F.lit(last_read - PUBLISHING_SECONDS))
-            unread = unread.union(log.where((pt < first_unread) & (F.col("_metadata.file_modification_time") >= since)))
+        """Merge the days before ``day`` that no earlier call has, and the files added to the others since.
+
+        Those files are known from the archive's record of changes, however long ago they were written. A file that
+        has been compacted meanwhile comes in with the compaction. A folder without that record is read whole.
+        """
+        changes = {change: _numbered(change) for change in archive.changes()}
+        merged = self.table.note("merged_changes") or {}
+        first_unread = self.table.note("first_unread_day") if merged else ""
+        unread = archive.read().where((F.col("pt") >= first_unread) & (F.col("pt") < day))
+        if first_unread:
+            new_changes = [change for change, (writer, number) in changes.items() if number > merged.get(writer, -1)]
+            late = filter(archive.folder.exists, (name for new in new_changes for name in archive.files_added_by(new)))
+            unread = unread.union(archive.read_files(late).where(F.col("pt") < first_unread))
+        notes = {"first_unread_day": max(first_unread, day), "merged_changes": dict(sorted(changes.values()))}
         self.merge(unread, notes)
 
     def first_visits(self) -> DataFrame:
@@ -68,6 +69,12 @@ class Registry:
         return self.table.read().select(*PAIR, F.col("first_pt").alias("pt"))
 
 
+def _numbered(change: str) -> tuple[str, int]:
+    """A stream's batches take effect in order, so the number of the last one stands for all before it."""
+    batch = re.fullmatch(r"([0-9a-f-]{36})-([0-9]+)", change)
+    return (batch[1], int(batch[2])) if batch else (change, 0)
+
+
 def first_seen_merge(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
     """The registry built from the archive, after the topic's messages are merged into it."""
     data, registry = Dataset(spark, data_dir), Registry(Workspace(spark, work_dir).store)

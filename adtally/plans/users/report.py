@@ -29,13 +29,15 @@ DAY_REPORT = Layout("report_user_count_date", text("pt"), _FIGURES)
 def report_users(archive: Archive, store: Store, day: str, registry: Registry | None = None) -> bool:
     """Upsert the figures of one day. Returns False, having done nothing, without an archive.
 
-    A ``registry`` stands in for the earlier days, which may have expired. It is brought up to date first, so
-    a nightly run reads two days of the archive and its late files, instead of all days.
+    A ``registry`` stands in for the earlier days, and is required once any of them has expired. It is brought up
+    to date first, so a nightly run reads two days of the archive and its late files, instead of all days.
     """
     parse_day(day)
     if not archive.exists():
         logger.warning("there is no archive at %s, so nothing is reported", archive.folder.path)
         return False
+    if (expired := _last_expired_day(archive, registry)) and day <= expired:
+        raise ValueError(f"{day} has expired, so its users can no longer be counted")
     seen = visits(archive.read())
     if registry:
         registry.catch_up(archive, day)
@@ -45,9 +47,25 @@ def report_users(archive: Archive, store: Store, day: str, registry: Registry |
     return True
 
 
-def backfill_report(log: DataFrame, store: Store) -> None:
-    """Restate the figures of every day in the log, at the cost of a single daily run."""
-    write_report(user_counts(visits(log)), store, restate=True)
+def backfill_report(archive: Archive, store: Store, registry: Registry | None = None) -> None:
+    """Restate the figures of every day in the archive, at the cost of a single daily run.
+
+    Expired days keep their figures, and the ``registry`` that took their users is required to stand in for them.
+    """
+    seen, expired = visits(archive.read()), _last_expired_day(archive, registry)
+    if expired is None:
+        figures = user_counts(seen)
+    else:
+        is_expired = F.col("pt") <= expired
+        figures = user_counts(seen.unionByName(registry.first_visits().where(is_expired))).where(~is_expired)
+    write_report(figures, store, restate=True)
+
+
+def _last_expired_day(archive: Archive, registry: Registry | None) -> str | None:
+    expired = archive.last_expired_day()
+    if expired is not None and (registry is None or registry.table.is_new()):
+        raise ValueError(f"the days up to {expired} have expired; without their registry, known users would seem new")
+    return expired
 
 
 def write_report(figures: DataFrame, store: Store, restate: bool = False) -> None:
@@ -91,7 +109,7 @@ def user_report_from_registry(
 def user_report_backfill(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
     """Both user report tables, rebuilt for every archived day."""
     work = Workspace(spark, work_dir)
-    backfill_report(Dataset(spark, data_dir).log(), work.store)
+    backfill_report(Dataset(spark, data_dir).archive(), work.store)
     return read_report(work.store)
 
 

@@ -1,11 +1,15 @@
 """New and active users: a worked example, and the same figures by set difference."""
 
 import os
+import time
 
 import pytest
 from pyspark.sql import functions as F
 
+from adtally.functions.times import HOUR
 from adtally.operators.users import user_counts_between, visits
+from adtally.plans.archive.compaction import compact_archive
+from adtally.plans.archive.expiry import expire_days
 from adtally.plans.users.registry import Registry
 from adtally.plans.users.report import APP_REPORT, backfill_report, read_report, report_users
 from adtally.schema import local_rows
@@ -74,7 +78,7 @@ def test_backfill_equals_nightly_runs_on_the_registry_and_can_be_repeated(spark,
         report_users(work.archive(), work.store, day, registry=Registry(work.store))
     rebuilt = Workspace(spark).store
     for _ in range(2):
-        backfill_report(work.archive().read(), rebuilt)
+        backfill_report(work.archive(), rebuilt)
         assert rows_of(read_report(rebuilt)) == rows_of(read_report(work.store))
 
 
@@ -84,13 +88,62 @@ def test_nightly_run_takes_in_late_files_and_leaves_the_old_ones_unread(spark, w
     for file in tmp_path.glob(f"work/archive/pt={FIRST}/*.parquet"):
         # The damage is made up for the test: reading the file would fail.
         file.write_bytes(b"not parquet")
-        os.utime(file, (0, 0))
     late = [{"imei": "u4", "app_id": "A", "pt": day} for day in (FIRST, THIRD)]
     work.archive().append(log_frame(spark, late), "late")
     report_users(work.archive(), work.store, THIRD, registry)
     assert ("all", None, THIRD, 0, 1) in rows_of(read_report(work.store))
 
 
+def test_late_file_reaches_the_registry_however_long_it_was_staged(spark, work, tmp_path):
+    archive, registry = work.archive(), Registry(work.store)
+    staged = archive.stage(log_frame(spark, [{"imei": "u4", "app_id": "A", "pt": pt} for pt in (FIRST, THIRD)]), False)
+    for file in tmp_path.glob("work/archive/_staging/**/*.parquet"):
+        os.utime(file, (time.time() - 7 * HOUR,) * 2)
+    report_users(archive, work.store, SECOND, registry)
+    archive.commit("slow", staged)
+    compact_archive(archive, FIRST)
+    report_users(archive, work.store, THIRD, registry)
+    assert ("all", None, THIRD, 0, 1) in rows_of(read_report(work.store))
+
+
+def test_reports_after_an_expiry_need_the_registry_and_then_stay_the_same(spark, work):
+    archive, registry = work.archive(), Registry(work.store)
+    backfill_report(archive, work.store)
+    before = rows_of(read_report(work.store))
+    expire_days(archive, registry, SECOND)
+    archive.append(log_frame(spark, [{"imei": None, "app_id": "A", "pt": FIRST}]), "late")
+    backfill_report(archive, work.store, registry)
+    report_users(archive, work.store, SECOND, registry)
+    for report, arguments in [(backfill_report, ()), (report_users, (SECOND,)), (report_users, (FIRST, registry))]:
+        with pytest.raises(ValueError, match="expired"):
+            report(archive, work.store, *arguments)
+    assert rows_of(read_report(work.store)) == before
+
+
+def test_stray_day_key_inside_a_span_is_history_and_has_no_row(spark):
+    log = log_frame(spark, [{"imei": "u1", "app_id": "A", "pt": day} for day in (f"{FIRST} ", SECOND)])
+    figures = rows_of(user_counts_between(visits(log), FIRST, SECOND))
+    assert figures == [(None, FIRST, 0, 0), (None, SECOND, 0, 1), ("A", SECOND, None, 1)]
+
+
+def test_two_merges_equal_one(spark):
+    def seen(users, day):
+        return [{"imei": user, "app_id": "A", "pt": day} for user in users.split()]
+
+    first, second = seen("new early", FIRST) + seen("both", THIRD), seen("new early late", THIRD) + seen("both", FIRST)
+    for merges in ([first, second], [first + second]):
+        registry = Registry(Workspace(spark).store)
+        for rows in (seen("early late both same", SECOND), *merges):
+            registry.merge(log_frame(spark, rows))
+        assert rows_of(registry.table.read().drop("app_id")) == [
+            ("both", FIRST, THIRD, "backdated"),
+            ("early", FIRST, THIRD, "backdated"),
+            ("late", SECOND, THIRD, "extended"),
+            ("new", FIRST, THIRD, "inserted"),
+            ("same", SECOND, SECOND, "unchanged"),
+        ]
+
+
 def test_stopped_merge_leaves_the_registry_as_it_was(spark, work):
     registry = Registry(work.store)
     registry.merge(work.archive().read())
