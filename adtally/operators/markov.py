@@ -2,95 +2,73 @@
 
 from __future__ import annotations
 
-import numpy as np
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from adtally.folders import materialize
-from adtally.operators.joins import join_null_safe
-from adtally.schema import local_rows
+from adtally.folders import Scratch
 
-MAX_DENSE_STATES = 1000
+# Chances that add up to less than this are below the precision of the sums that they would be added to.
+_NEGLIGIBLE = 1e-17
+# Two chances that differ by less than this share are one number, reached by two ways of rounding.
+_ROUNDING = 1e-12
 
-_UNSETTLED_MASS = 1e-12
-_EFFECTS = {"state": "string", "success_without": "double", "success_through": "double"}
 
-
-def removal_effects(steps: DataFrame, max_dense_states: int = MAX_DENSE_STATES) -> DataFrame:
+def removal_effects(steps: DataFrame) -> DataFrame:
     """Per ``state``, the chances of reaching success from the start without it and through it.
 
     ``steps`` has a ``count`` per ``source`` (null for the start), ``target`` and whether the journey was
-    ``converted``; pass it stored. A journey ends wherever it enters a state and does not leave it. A chain
-    with few states is one small linear system; a larger one is iterated as a table.
+    ``converted``. A journey ends wherever it enters a state and does not leave it. All effects follow from one table
+    of expected visits: the chance to hit a state is its visits from the start over those from itself.
     """
+    with Scratch(steps.sparkSession, "chain") as scratch:
+        chances = scratch.store(_step_chances(steps))
+        visits = _expected_visits(chances, scratch)
+        last_steps = chances.where("is_success").select(F.col("source").alias("target"), F.col("chance").alias("wins"))
+        states = visits.join(last_steps, "target", "left").groupBy(F.col("source").alias("state"))
+        states = states.agg(
+            F.coalesce(F.sum(F.col("visits") * F.col("wins")), F.lit(0.0)).alias("success"),
+            F.sum(F.when(F.col("source") == F.col("target"), F.col("visits"))).alias("own_visits"),
+        )
+        overall = states.where("state IS NULL").agg(F.max("success")).first()[0] or 0.0
+        from_start = visits.where("source IS NULL").select(F.col("target").alias("state"), "visits")
+
+        through = F.col("visits") / F.col("own_visits") * F.col("success")
+        without = F.when(overall - through > _ROUNDING * overall, overall - through).otherwise(0.0)
+        effects = states.join(from_start, "state")
+        return scratch.keep(effects.select("state", without.alias("success_without"), through.alias("success_through")))
+
+
+def _step_chances(steps: DataFrame) -> DataFrame:
     # A null target is the end. Journeys that end in a state are those that enter it less those that leave it.
     flows = """
         stack(3, source, target, false, count,
                  target, NULL, converted, count,
                  source, NULL, converted, -count) AS (source, target, is_success, count)
     """
-    moves = (
+    return (
         steps.selectExpr(flows)
         .where(F.col("source").isNotNull() | F.col("target").isNotNull())
         .groupBy("source", "target", "is_success")
         .agg(F.sum("count").alias("count"))
         .where("count > 0")
+        .withColumn("chance", F.col("count") / F.sum("count").over(Window.partitionBy("source")))
     )
-    states = steps.select(F.col("target").alias("state")).distinct()
-    return _solve(moves) if states.count() <= max_dense_states else _iterate(moves, states)
-
-
-def _solve(moves: DataFrame) -> DataFrame:
-    """All effects from one inverse: the chance to hit a state is its visits from the start over those from itself."""
-    rows = moves.collect()
-    names = [None, *sorted({row.source for row in rows} - {None})]
-    number = {name: place for place, name in enumerate(names)}
-    counts = np.zeros((len(names), len(names) + 2))
-    for row in rows:
-        end = len(names) + row.is_success
-        counts[number[row.source], end if row.target is None else number[row.target]] = row["count"]
-    chances = counts / np.maximum(counts.sum(axis=1, keepdims=True), 1)
-    onward, to_success = chances[:, :-2], chances[:, -1]
 
-    visits = np.linalg.inv(np.eye(len(names)) - onward)
-    success = np.where(_can_succeed(onward, to_success), visits @ to_success, 0.0)
-    through = visits[0] / visits.diagonal() * success
-    without = np.maximum(success[0] - through, 0.0)
-    for state in np.flatnonzero((without > 0) & (without < 1e-9)):
-        without[state] *= _can_succeed(onward, to_success, avoiding=state)[0]
-    return local_rows(moves.sparkSession, list(zip(names, without.tolist(), through.tolist()))[1:], _EFFECTS)
 
+def _expected_visits(chances: DataFrame, scratch: Scratch) -> DataFrame:
+    """How often a journey from ``source`` ``visits`` each ``target``, by repeated squaring of the step table.
 
-def _can_succeed(onward: np.ndarray, to_success: np.ndarray, avoiding: int = -1) -> np.ndarray:
-    """The states with a path to success, so that an impossible event gets exactly 0 and no rounding residue."""
-    allowed = np.arange(len(onward)) != avoiding
-    reached = newest = (to_success > 0) & allowed
-    while newest.any():
-        newest = onward[:, newest].any(axis=1) & allowed & ~reached
-        reached = reached | newest
-    return reached
-
-
-def _iterate(moves: DataFrame, states: DataFrame) -> DataFrame:
-    """Push probability mass along the chain, once for each watched state, until all of it has come to an end."""
-    leaving = moves.groupBy("source").agg(F.sum("count").alias("leaving"))
-    chances = join_null_safe(moves, leaving, ["source"]).withColumn("chance", F.col("count") / F.col("leaving"))
-    chances = materialize(chances.select("source", "target", F.col("is_success").alias("wins"), "chance"), "chances")
-
-    mass = states.selectExpr("state", "string(NULL) AS source", "false AS passed", "boolean(NULL) AS won", "1d AS mass")
-    under_way = F.col("won").isNull()
-    while mass.where(under_way & (F.col("mass") > _UNSETTLED_MASS)).first():
-        moved = join_null_safe(mass.where(under_way), chances, ["source"]).selectExpr(
-            "state",
-            "target AS source",
-            "passed OR target <=> state AS passed",
-            "IF(target IS NULL, wins, NULL) AS won",
-            "mass * chance AS mass",
-        )
-        mass = moved.union(mass.where(~under_way)).groupBy("state", "source", "passed", "won")
-        mass = materialize(mass.agg(F.sum("mass").alias("mass")), "mass")
-    won = F.when(F.col("won"), F.col("mass")).otherwise(0.0)
-    return mass.groupBy("state").agg(
-        F.sum(F.when(F.col("passed"), 0.0).otherwise(won)).alias("success_without"),
-        F.sum(F.when(F.col("passed"), won).otherwise(0.0)).alias("success_through"),
-    )
+    The table holds the visits within the first n steps and the ``chance`` of being there after exactly n. Joining
+    it with itself doubles n, so journeys of thousands of steps take a dozen passes.
+    """
+    onward = chances.where("target IS NOT NULL").select("source", "target", F.lit(0.0).alias("visits"), "chance")
+    table = onward.union(chances.select("source").distinct().selectExpr("source", "source", "1d", "0d"))
+    while (table.agg(F.sum("chance")).first()[0] or 0) > _NEGLIGIBLE:
+        first_half = table.where("chance > 0").selectExpr("source", "target AS middle", "chance AS reached")
+        both = first_half.join(table.withColumnRenamed("source", "middle"), "middle")
+        later = both.selectExpr("source", "target", "reached * visits AS visits", "reached * chance AS chance")
+        doubled = later.union(table.withColumn("chance", F.lit(0.0))).groupBy("source", "target")
+        superseded = table
+        table = scratch.store(doubled.agg(F.sum("visits").alias("visits"), F.sum("chance").alias("chance")))
+        scratch.drop(superseded)
+    return table

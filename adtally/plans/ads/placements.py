@@ -2,20 +2,19 @@
 
 from __future__ import annotations
 
-import numpy as np
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from adtally.folders import materialize
+from adtally.folders import Scratch, materialize
 from adtally.functions.fields import count_event, filled, is_event
 from adtally.operators.columns import timed
+from adtally.operators.joins import look_up
 from adtally.operators.markov import removal_effects
 from adtally.operators.running import SlicedWindow, with_previous
 from adtally.schema import CLICK, IMPRESSION, INSTALL
 from adtally.sources.dataset import Dataset
 
 FITTING_PASSES = 20
-MAX_LOCAL_FACTORS = 1000
 
 _JOURNEY = ["imei", "ad_id"]
 
@@ -42,7 +41,7 @@ def removal_attribution(log: DataFrame) -> DataFrame:
         .groupBy(F.col("before.location_id").alias("source"), F.col("location_id").alias("target"), "converted")
         .count()
     )
-    effects = removal_effects(materialize(steps, "steps")).withColumnRenamed("state", "location_id")
+    effects = removal_effects(steps).withColumnRenamed("state", "location_id")
     all_effects = effects.agg(F.sum("success_through")).scalar()
     return (
         touches.groupBy("location_id")
@@ -53,12 +52,11 @@ def removal_attribution(log: DataFrame) -> DataFrame:
     )
 
 
-def adjusted_click_rates(
-    log: DataFrame, passes: int = FITTING_PASSES, max_local_factors: int = MAX_LOCAL_FACTORS
-) -> DataFrame:
+def adjusted_click_rates(log: DataFrame, passes: int = FITTING_PASSES) -> DataFrame:
     """Each ad's click rate in a model where a cell's rate is the ad's rate times the placement's factor.
 
-    Rates and factors are fitted in turn, each to match its own clicks given the other.
+    Rates and factors are fitted in turn, each to match its own clicks given the other. A pass shuffles the
+    cells once, by ad, and stores nothing but the placements' new factors.
     """
     cells = (
         log.where(filled("imei", "ad_id", "location_id"))
@@ -67,52 +65,21 @@ def adjusted_click_rates(
         .agg(count_event(IMPRESSION).alias("impressions"), count_event(CLICK).alias("clicks"))
         .where("impressions > 0")
     )
-    cells = materialize(cells, "cells")
-    locations = cells.groupBy("location_id").agg(F.sum("clicks").alias("clicks"))
-    few = locations.take(max_local_factors + 1)
-    if len(few) <= max_local_factors:
-        return _fit_with_local_factors(cells, dict(few), passes)
-
-    rates = _fit(cells.withColumn("weight", F.lit(1.0)), "ad_id")
-    for _ in range(passes - 1):
-        weights = materialize(rates.select("ad_id", "weight"), "ad-rates")
-        factors = _fit(cells.join(weights, "ad_id"), "location_id")
-        weights = materialize(factors.select("location_id", "weight"), "location-factors")
-        rates = _fit(cells.join(weights, "location_id"), "ad_id")
-    return rates.withColumnRenamed("weight", "adjusted_rate")
-
-
-def _fit(weighted_cells: DataFrame, key: str) -> DataFrame:
-    """The weight of each key that makes its expected clicks its actual ones."""
-    weight = F.try_divide(F.sum("clicks"), F.sum(F.col("impressions") * F.col("weight")))
-    totals = [F.sum(name).alias(name) for name in ("impressions", "clicks")]
-    return weighted_cells.groupBy(key).agg(*totals, F.coalesce(weight, F.lit(0.0)).alias("weight"))
-
-
-def _fit_with_local_factors(cells: DataFrame, location_clicks: dict[str, int], passes: int) -> DataFrame:
-    """The same fit for a short list of placements, which also bounds the cells of an ad.
-
-    The factors are then constants in the plan, and a pass is one scan of the ads without any join.
-    """
-    place = F.array_position(F.lit(list(location_clicks)).cast("array<string>"), F.col("location_id")) - 1
-    ads = cells.groupBy("ad_id").agg(
-        F.sum("impressions").alias("impressions"),
-        F.sum("clicks").alias("clicks"),
-        F.collect_list(F.struct(place.cast("int").alias("place"), F.col("impressions").alias("shown"))).alias("cells"),
-    )
-    ads = materialize(ads, "ad-cells")
-
-    def with_rates(factors: list[float]) -> DataFrame:
-        by_place = F.lit(np.array(factors, dtype=float))
-        exposure = F.aggregate("cells", F.lit(0.0), lambda total, cell: total + cell.shown * by_place[cell.place])
-        return ads.withColumn("adjusted_rate", F.coalesce(F.try_divide("clicks", exposure), F.lit(0.0)))
-
-    factors = [1.0] * len(location_clicks)
-    for _ in range(passes - 1):
-        rated = with_rates(factors).select("adjusted_rate", F.inline_outer("cells"))
-        expected = dict(rated.groupBy("place").agg(F.sum(F.col("shown") * F.col("adjusted_rate"))).collect())
-        factors = [clicks / expected[i] if expected[i] else 0.0 for i, clicks in enumerate(location_clicks.values())]
-    return with_rates(factors).drop("cells")
+    exposure, of_ad = F.sum(F.col("impressions") * F.col("factor")), Window.partitionBy("ad_id")
+    with Scratch(log.sparkSession, "click-rates") as scratch:
+        cells = scratch.store(cells)
+        factored = cells.withColumn("factor", F.lit(1.0))
+        for _ in range(passes - 1):
+            rated = factored.withColumn("rate", _ratio(F.sum("clicks").over(of_ad), exposure.over(of_ad)))
+            factor = _ratio(F.sum("clicks"), F.sum(F.col("impressions") * F.col("rate"))).alias("factor")
+            factored = look_up(cells, scratch.store(rated.groupBy("location_id").agg(factor)), ["location_id"], "ad_id")
+        totals = [F.sum(name).alias(name) for name in ("impressions", "clicks")]
+        rate = _ratio(F.sum("clicks"), exposure).alias("adjusted_rate")
+        return scratch.keep(factored.groupBy("ad_id").agg(*totals, rate))
+
+
+def _ratio(clicks: Column, expected: Column) -> Column:
+    return F.coalesce(F.try_divide(clicks, expected), F.lit(0.0))
 
 
 def placement_removal_attribution(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -3,9 +3,8 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
-from statistics import median
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from adtally.folders import materialize
@@ -17,71 +16,80 @@ from adtally.workspace import Workspace
 
 ACTIVE_DAYS = 14
 HORIZON_DAYS = 7
-TRAINING_CUTS = 2
-SPIKE_FACTOR = 3
+TRAINING_WEEKS = 2
 
 # Each of these rises with the risk of losing the user.
 _FEATURES = ("idleness", "few_days_last_week", "few_days", "few_rows", "is_newcomer")
 
 
+def weighted_activity(activity: DataFrame, cut: str) -> DataFrame:
+    """Add to each user's day the ``weight`` with which it shows that they are a regular, from the days up to the cut.
+
+    Ordinary days count in full. Beyond twice the median number of users, as in a campaign or a replay, a day's weight
+    falls with the square root of its size. Every day takes part, in the same way at any volume.
+    """
+    daily = activity.where(F.col("pt") <= cut).groupBy("pt").agg(F.count("*").alias("users"))
+    ordinary = daily.agg(2 * F.median("users")).first()[0]
+    # There is one weight per day of the few weeks that are read.
+    weights = F.broadcast(daily.select("pt", F.sqrt(F.lit(ordinary) / F.col("users")).alias("weight")))
+    return activity.join(weights, "pt", "left").withColumn("weight", F.least("weight", F.lit(1.0)))
+
+
 def users_at_cuts(activity: DataFrame, cuts: Sequence[str]) -> DataFrame:
     """Each user active in the two weeks up to a ``cut``: features as of then, and the next week's ``label``.
 
-    ``activity`` has the ``count`` of rows per user and day key.
+    ``activity`` has the ``count`` of rows and the ``weight`` per user and day key. ``presence`` and the label are
+    the chances that some recent day, and that no day of the next week, shows a regular.
     """
-    ago = F.datediff(F.col("cut").cast("date"), "day")
+    ago, weight = F.datediff(F.col("cut").cast("date"), "day"), F.col("weight")
     is_recent = ago.between(0, ACTIVE_DAYS - 1)
-    idle_days = F.min(F.when(is_recent, ago))
+
+    def few(amount: Column, when: Column) -> Column:
+        return -F.log1p(F.sum(F.when(when, amount).otherwise(0)))
+
+    def absence(when: Column) -> Column:
+        return F.product(F.when(when, 1 - weight).otherwise(1))
+
     return (
-        activity.select("imei", read_day("pt").alias("day"), "count", F.explode(F.lit(list(cuts))).alias("cut"))
+        activity.repartition("imei")
+        .select("*", read_day("pt").alias("day"), F.explode(F.lit(list(cuts))).alias("cut"))
         .groupBy("imei", "cut")
         .agg(
-            idle_days.alias("idle_days"),
-            F.log1p(idle_days).alias("idleness"),
-            (-F.log1p(F.count_if(ago.between(0, HORIZON_DAYS - 1)))).alias("few_days_last_week"),
-            (-F.log1p(F.count_if(is_recent))).alias("few_days"),
-            (-F.log1p(F.sum(F.when(is_recent, F.col("count"))))).alias("few_rows"),
-            (~F.bool_or(ago.between(HORIZON_DAYS, ACTIVE_DAYS - 1))).cast("double").alias("is_newcomer"),
-            (~F.bool_or(ago.between(-HORIZON_DAYS, -1))).cast("double").alias("label"),
+            F.min(F.when(is_recent, ago)).alias("idle_days"),
+            F.log1p(F.min(F.when(is_recent, weight * ago + (1 - weight) * ACTIVE_DAYS))).alias("idleness"),
+            few(weight, ago.between(0, HORIZON_DAYS - 1)).alias("few_days_last_week"),
+            few(weight, is_recent).alias("few_days"),
+            few(weight * F.col("count"), is_recent).alias("few_rows"),
+            absence(ago.between(HORIZON_DAYS, ACTIVE_DAYS - 1)).alias("is_newcomer"),
+            (1 - absence(is_recent)).alias("presence"),
+            absence(ago.between(-HORIZON_DAYS, -1)).alias("label"),
         )
         .where(filled("idle_days"))
     )
 
 
-def _relative_to_cut(users: DataFrame) -> DataFrame:
-    """Measure each feature from the average of its cut, which hides any shift common to all its users."""
-    averages = users.groupBy("cut").agg(F.struct(*(F.avg(name).alias(name) for name in _FEATURES)).alias("average"))
-    relative = {name: F.col(name) - F.col("average")[name] for name in _FEATURES}
-    # There is one row of averages per cut.
-    return users.join(F.broadcast(averages), "cut").withColumns(relative).drop("average")
-
-
-def _spike_days(activity: DataFrame) -> list[str]:
-    users = dict(activity.groupBy("pt").count().collect())
-    return [day for day, count in users.items() if count > SPIKE_FACTOR * median(users.values())]
-
-
-def predict_churn(log: DataFrame, cut: str, work: Workspace) -> DataFrame:
-    """Score the users at a cut with a model of the cuts in the weeks before, whose outcomes are known by now.
-
-    A day with a spike of users hides who left in its week, so that week's outcomes are not learnt if others
-    remain. It also moves everyone's features, so users are then only compared with others at the same cut.
-    """
-    earlier = [shift_day(cut, -weeks * HORIZON_DAYS) for weeks in range(1, TRAINING_CUTS + 1)]
+def predict_churn(log: DataFrame, cut: str, work: Workspace, training_weeks: int = TRAINING_WEEKS) -> DataFrame:
+    """Score the users at a cut with a model of all daily cuts whose outcomes lie in the last ``training_weeks``."""
+    earlier = day_range(shift_day(cut, -training_weeks * HORIZON_DAYS), shift_day(cut, -HORIZON_DAYS))
     days = day_range(shift_day(min(earlier), 1 - ACTIVE_DAYS), shift_day(cut, HORIZON_DAYS))
     activity = materialize(log.where(filled("imei") & F.col("pt").isin(days)).groupBy("imei", "pt").count(), "activity")
-    spikes = _spike_days(activity.where(F.col("pt") <= cut))
-    ordinary = [past for past in earlier if not any(past < day <= shift_day(past, HORIZON_DAYS) for day in spikes)]
-    users = materialize(users_at_cuts(activity, [cut, *(ordinary or earlier)]), "churn-users")
-    if spikes:
-        users = _relative_to_cut(users)
-    training, cases = users.where(F.col("cut") < cut), users.where(F.col("cut") == cut)
-    scored = train_and_score("churn_model", _FEATURES, training, cases, work)
+    users = materialize(users_at_cuts(weighted_activity(activity, cut), [cut, *earlier]), "churn-users")
+
+    outcomes = "stack(2, 1d, presence * label, 0d, presence * (1 - label)) AS (label, weight)"
+    training = users.where(F.col("cut") < cut).selectExpr(*_FEATURES, outcomes)
+    scored = train_and_score("churn_model", _FEATURES, training, users.where(F.col("cut") == cut), work)
     return scored.select("imei", "idle_days", (F.col("label") == 1).alias("churned"), "probability")
 
 
 def user_churn_prediction(
-    spark: SparkSession, data_dir: str, work_dir: str | None = None, cut: str = "2024-02-25"
+    spark: SparkSession,
+    data_dir: str,
+    work_dir: str | None = None,
+    cut: str = "2024-02-25",
+    training_weeks: int = TRAINING_WEEKS,
 ) -> DataFrame:
-    """The predicted chance that each recently active user stays away for a week, and whether they did."""
-    return predict_churn(Dataset(spark, data_dir).log(), cut, Workspace(spark, work_dir))
+    """The predicted chance that each recently active user stays away for a week, and whether they did.
+
+    The log must reach back ``training_weeks`` weeks before the cut, and two more for the first one's features.
+    """
+    return predict_churn(Dataset(spark, data_dir).log(), cut, Workspace(spark, work_dir), training_weeks)

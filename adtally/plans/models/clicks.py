@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from adtally.folders import materialize
 from adtally.functions.fields import count_event, filled, is_event
 from adtally.functions.times import between_days, read_day
+from adtally.operators.joins import look_up
 from adtally.plans.models.evaluation import train_and_score
 from adtally.schema import CLICK, IMPRESSION
 from adtally.sinks.tables import Layout, text
@@ -54,12 +55,16 @@ def id_lifts(training: DataFrame) -> DataFrame:
 
 
 def with_lifts(cases: DataFrame, lifts: DataFrame) -> DataFrame:
-    """Add each id's lift as learnt without the case's ``fold``, 0 leaving none out. An unseen id lifts nothing."""
-    for name in IDS:
+    """Add each id's lift as learnt without the case's ``fold``, 0 leaving none out. An unseen id lifts nothing.
+
+    Each field's lifts are measured on their own, so the few placements are broadcast even where the users are not.
+    """
+    cases = cases.withColumn("case_hash", F.xxhash64(*CASE))
+    for name in reversed(IDS):
         of_field = lifts.where(F.col("field") == name).select(F.col("id").alias(name), "lifts")
         lift = F.coalesce(F.get("lifts", "fold"), F.lit(0.0))
-        cases = cases.join(of_field, name, "left").withColumn(f"{name}_lift", lift).drop("lifts")
-    return cases
+        cases = look_up(cases, of_field, [name], "case_hash", "left").withColumn(f"{name}_lift", lift).drop("lifts")
+    return cases.drop("case_hash")
 
 
 def predict_clicks(log: DataFrame, first_day: str, last_day: str, work: Workspace) -> DataFrame:

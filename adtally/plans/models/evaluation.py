@@ -25,7 +25,6 @@ logger = logging.getLogger(__name__)
 MODEL_METRICS = Layout("model_metrics", text("model", "metric"), {"value": "double"})
 
 _LEAST_PROBABILITY = 1e-6
-_FEATURE_DECIMALS = 1
 _PENALTY = 0.01
 
 
@@ -35,12 +34,13 @@ def train_and_score(
     """Fit a logistic regression of ``label``, store it, and give the cases their ``probability`` by that copy.
 
     Each feature must speak for the label: no weight may be negative, so one odd day cannot turn a feature around.
-    Training rows whose features agree to a tenth become one weighted row, so the passes of the fit cost the
-    same however large the log is. Every run's model is kept in a folder of its own under ``models``. With
-    nothing to learn from, the probability is one half. The cases' log loss and ROC area are reported.
+    All training rows take part, each with its ``weight`` if they have one. Every run's model is kept in a folder of
+    its own under ``models``. With nothing to learn from, the probability is one half. The cases' log loss and ROC
+    area are reported.
     """
-    grid = [F.round(F.col(feature).cast("double"), _FEATURE_DECIMALS).alias(feature) for feature in features]
-    weighted = materialize(training.groupBy(*grid, "label").count(), "training")
+    weight = F.sum("weight") if "weight" in training.columns else F.count("*")
+    distinct = training.groupBy(*features, "label").agg(weight.alias("count"))
+    weighted = materialize(distinct.where("count > 0"), "training")
     if weighted.isEmpty():
         return cases.withColumn("probability", F.lit(0.5))
     regression = LogisticRegression(family="binomial", weightCol="count", regParam=_PENALTY, maxIter=30, tol=1e-4)
@@ -63,7 +63,8 @@ def classifier_metrics(scored: DataFrame) -> dict[str, float | None]:
     chance = F.when(F.col("label") == 1, F.col("probability")).otherwise(1 - F.col("probability"))
     log_loss, positive_share = scored.agg(-F.avg(F.log(chance)), F.avg("label")).first()
     is_mixed = positive_share is not None and 0 < positive_share < 1
-    area = BinaryClassificationEvaluator(rawPredictionCol="probability").evaluate(scored) if is_mixed else None
+    unbinned = BinaryClassificationEvaluator(rawPredictionCol="probability", numBins=0)
+    area = unbinned.evaluate(scored) if is_mixed else None
     return {"log_loss": log_loss, "area_under_roc": area, "positive_share": positive_share}
 
 

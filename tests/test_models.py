@@ -59,7 +59,7 @@ def test_click_model_beats_the_click_shares(spark, request, tmp_path, folder):
 
     metrics = reported(spark, tmp_path)
     assert metrics["log_loss"] == pytest.approx(log_loss(cases.probability, cases.clicked))
-    assert metrics["area_under_roc"] == pytest.approx(area_under_roc(cases.probability, cases.clicked), abs=0.005)
+    assert metrics["area_under_roc"] == pytest.approx(area_under_roc(cases.probability, cases.clicked))
     assert PipelineModel.load(str(next((tmp_path / "models").iterdir()))).stages
 
     if folder != "awkward_dir":

@@ -1,4 +1,4 @@
-"""Credit and click rates of placements, by both the small and the distributed way of solving them."""
+"""Credit and click rates of placements, against solving each case afresh."""
 
 from collections import Counter, defaultdict
 from itertools import pairwise
@@ -10,7 +10,6 @@ from adtally.operators.markov import removal_effects
 from adtally.plans.ads.placements import adjusted_click_rates, placement_removal_attribution, removal_attribution
 from adtally.schema import local_rows
 from adtally.sinks.tables import longs, text
-from adtally.sources.dataset import Dataset
 from tests.support import assert_same_rows, clock, log_frame, rows_of, sql_rows
 
 
@@ -57,15 +56,22 @@ def test_impossible_success_is_exactly_zero_and_without_installs_nobody_gets_cre
     assert rows_of(removal_attribution(log_frame(spark, rows[:-1]))) == [(*row[:2], 0.0, None) for row in expected]
 
 
-def test_large_chain_is_iterated_to_the_same_effects(spark):
-    journeys = [("ab", True), ("ac", False), ("b", False), ("bcc", True), *[("c", False)] * 200]
+def test_a_state_that_is_rarely_left_is_solved_exactly(spark):
+    journeys = [("ab", True), ("ac", False), ("b", False), ("b" + "c" * 400 + "a", True), ("cb", False)]
     counts = Counter((*step, converted) for places, converted in journeys for step in pairwise([None, *places]))
     columns = text("source", "target") | {"converted": "boolean"} | longs("count")
     steps = local_rows(spark, [(*step, count) for step, count in counts.items()], columns)
-    assert_same_rows(rows_of(removal_effects(steps, max_dense_states=0)), rows_of(removal_effects(steps)))
+    overall, without = chance_of_success(journeys), {place: chance_of_success(journeys, place) for place in "abc"}
+    assert_same_rows(rows_of(removal_effects(steps)), [(place, p, overall - p) for place, p in without.items()])
 
 
-def test_many_placements_are_fitted_by_joins_to_the_same_rates(spark, awkward_dir):
-    log = Dataset(spark, awkward_dir).log()
-    by_joins = adjusted_click_rates(log, passes=4, max_local_factors=0)
-    assert_same_rows(rows_of(by_joins), rows_of(adjusted_click_rates(log, passes=4)))
+def test_a_weak_placement_does_not_count_against_the_ad_shown_there(spark):
+    cells = [("x", "good", 10, 4), ("x", "weak", 10, 1), ("y", "weak", 20, 2), ("z", "dead", 5, 0), ("x", "none", 0, 3)]
+    rows = [
+        {"imei": "u", "ad_id": ad, "location_id": place, "event": code}
+        for ad, place, shown, clicked in cells
+        for code in ["100"] * shown + ["101"] * clicked
+    ]
+    x, y, z = rows_of(adjusted_click_rates(log_frame(spark, rows)))
+    assert (x[:3], y[:3], z) == (("x", 20, 5), ("y", 20, 2), ("z", 5, 0, 0.0))
+    assert y[3] == pytest.approx(x[3], rel=1e-4)
