@@ -1,7 +1,7 @@
 WITH moments AS (
     SELECT DISTINCT imei, ad_id, event, event_time
     FROM log_rows
-    WHERE trim(imei, '0') != '' AND ad_id IS NOT NULL AND event_time IS NOT NULL
+    WHERE imei IN (FROM single_handsets) AND ad_id IS NOT NULL AND event_time IS NOT NULL
 ),
 shown AS (
     SELECT *, row_number() OVER viewer AS place, lead(event_time) OVER viewer AS next_time

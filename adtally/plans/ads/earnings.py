@@ -5,9 +5,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from adtally.functions.fields import has_own_imei, is_event
+from adtally.functions.fields import is_event
 from adtally.operators.billing import billed_events, events_with, total_amount
 from adtally.operators.columns import timed
+from adtally.operators.handsets import of_single_handsets, shared_imei_values
 from adtally.operators.running import SlicedWindow, with_running
 from adtally.schema import CLICK, IMPRESSION, INSTALL
 from adtally.sources.dataset import Dataset
@@ -33,7 +34,7 @@ def fatigue_curve(log: DataFrame, open_exposure: int = OPEN_EXPOSURE) -> DataFra
     instant are one, and an imei that many handsets share has no exposures of its own and is left out.
     """
     viewer = ["imei", "ad_id"]
-    events = timed(log.where(is_event(IMPRESSION, CLICK) & has_own_imei()), *viewer)
+    events = timed(of_single_handsets(log.where(is_event(IMPRESSION, CLICK)), shared_imei_values(log)), *viewer)
     events = events.select(*viewer, "event_time", is_event(CLICK).alias("is_click")).distinct()
     in_order = SlicedWindow.by_minute(viewer, "event_time", "is_click")
     return (

@@ -1,7 +1,7 @@
 WITH own AS (
     SELECT imei, coalesce(app_id, '0') AS app_id, try_cast(pt AS DATE) AS day, uuid, event, value
     FROM ad_log_archive
-    WHERE trim(imei, '0') <> '' AND try_cast(pt AS DATE)::VARCHAR = pt AND pt <= '2024-03-03'
+    WHERE imei IN (FROM single_handsets) AND try_cast(pt AS DATE)::VARCHAR = pt AND pt <= '2024-03-03'
 ),
 priced AS (
     SELECT

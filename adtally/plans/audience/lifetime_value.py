@@ -7,9 +7,10 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from adtally.functions.fields import has_own_imei, price
+from adtally.functions.fields import price
 from adtally.functions.times import parse_day
 from adtally.operators.billing import AMOUNT_TYPE, billed_events, total_amount
+from adtally.operators.handsets import of_single_handsets, shared_imei_values
 from adtally.operators.users import PAIR, user_days
 from adtally.sources.dataset import LAST_ARCHIVED_DAY, Dataset
 
@@ -21,7 +22,7 @@ def cohort_earnings(log: DataFrame, report_day: str, offsets: Sequence[int] = VA
 
     An imei that many handsets share is left out, as it would credit all their earnings to a single user.
     """
-    own = log.where(has_own_imei() & (F.col("pt") <= report_day))
+    own = of_single_handsets(log.where(F.col("pt") <= report_day), shared_imei_values(log))
     billed = billed_events(own.where(price().isNotNull()), "imei")
 
     def earned_by(days: int) -> Column:

@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from adtally.folders import materialize
-from adtally.functions.fields import has_own_imei
+from adtally.operators.handsets import of_single_handsets, shared_imei_values
+from adtally.operators.joins import look_up
 from adtally.plans.ads.providers import monthly_settlement
 from adtally.plans.fraud.invalid_traffic import score_entities, warning_signs
 from adtally.sources.dataset import Dataset
@@ -14,10 +15,10 @@ from adtally.sources.dataset import Dataset
 def withheld_amounts(log: DataFrame, suspects: DataFrame) -> DataFrame:
     """The monthly settlement of just the rows whose ``imei`` is among the suspects.
 
-    Nothing is withheld for a default imei, since most of the handsets behind it have no part in what it does.
+    Nothing is withheld for a default or shared imei, since most of the handsets behind it have no part in what it does.
     """
-    listed = materialize(suspects.select("imei"), "suspects")
-    return monthly_settlement(log.where(has_own_imei()).join(listed, "imei", "left_semi"))
+    listed = materialize(of_single_handsets(suspects.select("imei"), shared_imei_values(log), "imei"), "suspects")
+    return monthly_settlement(look_up(log, listed, ["imei"], "server_time", "left_semi"))
 
 
 def settlement_holdback(spark: SparkSession, data_dir: str) -> DataFrame:

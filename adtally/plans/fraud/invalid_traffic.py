@@ -14,9 +14,10 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from adtally.folders import materialize
-from adtally.functions.fields import app_or_default, filled, has_own_imei, is_event
+from adtally.functions.fields import app_or_default, filled, is_event
 from adtally.functions.times import MINUTE, plus_seconds, time_slot
 from adtally.operators.columns import timed
+from adtally.operators.handsets import of_single_handsets, shared_imei_values
 from adtally.operators.sessions import activity_spans
 from adtally.plans.ads.installs import SUSPECT_SECONDS, install_delays
 from adtally.schema import CLICK, IMPRESSION
@@ -44,7 +45,7 @@ def warning_signs(log: DataFrame) -> DataFrame:
     )
     clicks = materialize(clicks, "clicks")
     # Many handsets behind one default imei would look like a burst, so only own ids are judged on bursts.
-    own_clicks = clicks.where(has_own_imei())
+    own_clicks = of_single_handsets(clicks, shared_imei_values(log), "event_time")
     minutes = own_clicks.groupBy("imei", "minute").agg(F.count_distinct("ad_id").alias("ads"))
 
     count, in_burst = F.col("count"), F.col("ads") >= BURST_ADS

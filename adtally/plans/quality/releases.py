@@ -5,17 +5,23 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from adtally.folders import materialize
 from adtally.functions.fields import usable_uuid
 from adtally.functions.times import utc_date, utc_day
 from adtally.operators.counts import is_counted_event, is_fresh
+from adtally.operators.repeats import first_per_uuid, held_uuids
 from adtally.sources.dataset import Dataset
 from adtally.sources.messages import parse_fields
+from adtally.sources.topic import POSITION
 
+_RELEASE_DAY = ("sdk_version", "arrival_day")
 
-def release_health(topic: DataFrame) -> DataFrame:
+
+def release_health(topic: DataFrame, archived: DataFrame) -> DataFrame:
     """Per library version and day of arrival: well-formed messages, and how many have each fault.
 
-    A message can have several faults. It is ``resent`` if that day has an earlier one with its uuid.
+    A message can have several faults. It is ``resent`` if its uuid has come before: on any day of the topic,
+    from any version, or in the ``archived`` rows that precede the topic.
     """
     faults = {
         "without_user": F.isnull("imei"),
@@ -24,19 +30,25 @@ def release_health(topic: DataFrame) -> DataFrame:
         "other_events": ~is_counted_event(),
         "stale": ~is_fresh(utc_date("arrived_at")),
     }
+    flags = [fault.alias(name) for name, fault in faults.items()]
+    messages = parse_fields(topic, "sdk_version", "imei", "event", "uuid").where("well_formed")
+    messages = messages.withColumns({"uuid": usable_uuid(), "arrival_day": utc_day("arrived_at")})
+    messages = materialize(messages.select(*_RELEASE_DAY, "uuid", "arrived_at", *POSITION, *flags), "messages")
+
+    firsts = materialize(first_per_uuid(messages, "arrived_at", *POSITION).select(*_RELEASE_DAY, "uuid"), "firsts")
+    originals = firsts.join(held_uuids(archived, firsts), "uuid", "left_anti").withColumnRenamed("uuid", "original")
     return (
-        parse_fields(topic, "sdk_version", "imei", "event", "uuid")
-        .where("well_formed")
-        .withColumn("uuid", usable_uuid())
-        .groupBy("sdk_version", utc_day("arrived_at").alias("arrival_day"))
+        messages.unionByName(originals, allowMissingColumns=True)
+        .groupBy(*_RELEASE_DAY)
         .agg(
-            F.count("*").alias("messages"),
-            *(F.count_if(fault).alias(name) for name, fault in faults.items()),
-            (F.count("uuid") - F.count_distinct("uuid")).alias("resent"),
+            F.count("arrived_at").alias("messages"),
+            *(F.count_if(name).alias(name) for name in faults),
+            (F.count("uuid") - F.count("original")).alias("resent"),
         )
     )
 
 
 def sdk_release_health(spark: SparkSession, data_dir: str) -> DataFrame:
     """The incomplete, stale and resent messages of each library version, day by day."""
-    return release_health(Dataset(spark, data_dir).topic())
+    data = Dataset(spark, data_dir)
+    return release_health(data.topic(), data.log())

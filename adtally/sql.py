@@ -12,7 +12,7 @@ from collections.abc import Callable
 from pathlib import Path
 
 # Views that the statements share, each in a file in ``sources``. A view may use those listed before it.
-_SHARED_VIEWS = ("message_fields", "messages", "log_rows")
+_SHARED_VIEWS = ("message_fields", "messages", "log_rows", "single_handsets")
 _SOURCES = Path(__file__).parent / "sources"
 _READ_TIME = re.compile(r"read_time\((\w+)\)")
 
