@@ -13,16 +13,20 @@ result stays exact.
 
 from __future__ import annotations
 
+from itertools import combinations
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from adtally.folders import materialize
-from adtally.operators.joins import spread
+from adtally.operators.joins import look_up, spread
 
 TILE_SIDE = 1000
 # A member is crowded if it has more neighbours than pairs of groups, within these limits.
 MIN_CROWDED_NEIGHBOURS = 100
 MAX_CROWDED_GROUPS = 1000
+# A member's clique is still recognised if this many of its other groups are larger than the clique's.
+_SPARE_GROUPS = 2
 
 
 def shared_memberships(memberships: DataFrame) -> DataFrame:
@@ -38,13 +42,17 @@ def shared_memberships(memberships: DataFrame) -> DataFrame:
 
 
 def overlapping_pairs(
-    shared: DataFrame, at_least: int, label: Column | None = None, large_groups: bool = False
+    shared: DataFrame,
+    at_least: int,
+    label: Column | None = None,
+    large_groups: bool = False,
+    cliques: DataFrame | None = None,
 ) -> DataFrame:
     """Members ``a`` < ``b`` of ``shared_memberships`` with their exact ``overlap``, if it is ``at_least``.
 
     The overlap is the number of common groups. With ``label``, an expression over ``group``, common groups
     that have the same label count once. Set ``large_groups`` if ordinary groups grow with the data; it changes
-    only the cost.
+    only the cost. With it, crowded members of the same of the ``cliques`` need not be paired, and mostly are not.
     """
     members = materialize(_cutoffs(shared, at_least, label), "cutoffs").withColumn("is_crowded", F.lit(False))
     if large_groups and at_least > 1:
@@ -53,10 +61,39 @@ def overlapping_pairs(
     pairs = _matched_on_one_group(marked, shared, label)
     if not members.where("is_crowded").isEmpty():
         crowded = marked.where("is_crowded").withColumn("label", F.col("group.id") if label is None else label)
-        pairs = pairs.unionByName(_matched_on_two_groups(crowded, at_least))
+        pairs = pairs.unionByName(_matched_on_two_groups(crowded, at_least, cliques))
     return pairs.where(F.col("overlap") >= at_least)
 
 
+def known_cliques(shared: DataFrame, at_least: int, label: Column) -> DataFrame:
+    """Each ``member`` with enough groups in one ``clique``, whose members all have the same ``at_least`` groups.
+
+    Those overlap pairwise, so their pairs can be counted instead of listed. Any choice would be correct. A member
+    takes the most popular combination of its largest groups, and a clique is named after its first member.
+    """
+    largest = shared.groupBy("member", label).agg(F.max("group").alias("group"))
+    from_largest = F.row_number().over(Window.partitionBy("member").orderBy(F.desc("group")))
+    considered = at_least + _SPARE_GROUPS
+    choices = [
+        F.when(F.size("groups") > places[-1], F.array(*(F.get("groups", place) for place in places)))
+        for places in combinations(range(considered), at_least)
+    ]
+    offers = (
+        largest.withColumn("place", from_largest)
+        .where(F.col("place") <= considered)
+        .groupBy("member")
+        .agg(F.sort_array(F.collect_list("group")).alias("groups"))
+        .select("member", F.explode(F.array_compact(F.array(*choices))).alias("choice"))
+        .withColumn("choice", F.unhex(F.sha2(F.to_json("choice"), 256)))
+    )
+    offers = materialize(offers, "clique-offers")
+    rated = look_up(offers, materialize(offers.groupBy("choice").count(), "popularity"), ["choice"], "member")
+    chosen = rated.groupBy("member").agg(F.max(F.struct("count", "choice"))["choice"].alias("choice"))
+    chosen = materialize(chosen, "clique-choices")
+    names = materialize(chosen.groupBy("choice").agg(F.min("member").alias("clique")), "clique-names")
+    return materialize(look_up(chosen, names, ["choice"], "member").drop("choice"), "cliques")
+
+
 def _cutoffs(shared: DataFrame, at_least: int, label: Column | None) -> DataFrame:
     """Each member that has enough groups, with the ``cutoff`` at which its prefix ends."""
     largest = shared if label is None else shared.groupBy("member", label).agg(F.max("group").alias("group"))
@@ -101,7 +138,7 @@ def _matched_on_one_group(marked: DataFrame, shared: DataFrame, label: Column |
     return candidates.unionByName(probed).groupBy(*pair).agg(overlap.alias("overlap"))
 
 
-def _matched_on_two_groups(crowded: DataFrame, at_least: int) -> DataFrame:
+def _matched_on_two_groups(crowded: DataFrame, at_least: int, cliques: DataFrame | None) -> DataFrame:
     """The overlap of the crowded members that share a group of their prefixes and a larger one of another label.
 
     The second group leaves room for the ``at_least - 2`` common groups that must be larger still.
@@ -119,7 +156,11 @@ def _matched_on_two_groups(crowded: DataFrame, at_least: int) -> DataFrame:
         .where("first.label != second.label")
         .select("member", F.xxhash64("first.group", "second.group").alias("group"))
     )
-    met = tiled_pairs(shared_memberships(materialize(signatures, "signatures")), _tiles_per_side())
+    signatures = shared_memberships(materialize(signatures, "signatures"))
+    if cliques is None:
+        met = tiled_pairs(signatures, _tiles_per_side())
+    else:
+        met = tiled_pairs(_with_majority(signatures, cliques), _tiles_per_side(), unless_both=F.col("in_majority"))
     return (
         spread(met.select("a", "b"), "a", "b")
         .distinct()
@@ -130,6 +171,14 @@ def _matched_on_two_groups(crowded: DataFrame, at_least: int) -> DataFrame:
     )
 
 
+def _with_majority(memberships: DataFrame, cliques: DataFrame) -> DataFrame:
+    """Mark the members of each group's largest clique as ``in_majority``."""
+    labelled = materialize(memberships.join(cliques, "member"), "clique-memberships")
+    sizes = labelled.groupBy("group", "clique").count()
+    largest = materialize(sizes.groupBy("group").agg(F.max(F.struct("count", "clique")).alias("largest")), "majorities")
+    return look_up(labelled, largest, ["group"], "member").withColumn("in_majority", F.expr("clique = largest.clique"))
+
+
 def tiled_pairs(members: DataFrame, tiles_per_side: Column, unless_both: Column | None = None) -> DataFrame:
     """Match members ``a`` < ``b`` of the same ``group``, a large group being cut into square tiles.
 

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from fractions import Fraction
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -38,22 +39,31 @@ def funnel(log: DataFrame) -> DataFrame:
     """Per apk ad, the users who reach each stage at or after the time they reached the one before.
 
     A user's events are not gathered in one place. Each minute of them is reduced to seven numbers: how far
-    the minute takes someone who enters it with 0 to 6 stages passed. Those are then chained in time order.
+    the minute takes someone who enters it with 0 to 6 stages passed. The minutes of a day are chained into seven
+    such numbers for the day, and the days into the result, so even the busiest user's lists stay short.
     """
     codes = list(STAGES.values())
     stage = (F.array_position(F.lit(codes), F.col("event")) - 1).cast("int").alias("stage")
 
-    def advance(passed: Column, event: Column) -> Column:
+    def exits(steps: str, advance: Callable[[Column, Column], Column]) -> Column:
+        entries = F.lit(list(range(len(codes) + 1)))
+        return F.transform(entries, lambda passed: F.aggregate(steps, passed, advance)).alias("exits")
+
+    def by_event(passed: Column, event: Column) -> Column:
         return passed + (event["stage"] == passed).cast("int")
 
-    exits = F.transform(F.lit(list(range(len(codes) + 1))), lambda passed: F.aggregate("events", passed, advance))
+    def by_span(passed: Column, span: Column) -> Column:
+        return span["exits"][passed]
+
     return (
         timed(log.where((F.col("ad_type") == "apk") & is_event(*codes)), *_VIEWER)
-        .groupBy(*_VIEWER, time_slot("event_time", MINUTE).alias("minute"))
+        .groupBy(*_VIEWER, time_slot("event_time", DAY).alias("day"), time_slot("event_time", MINUTE).alias("minute"))
         .agg(F.sort_array(F.collect_set(F.struct("event_time", stage))).alias("events"))
+        .groupBy(*_VIEWER, "day")
+        .agg(F.sort_array(F.collect_list(F.struct("minute", exits("events", by_event)))).alias("minutes"))
         .groupBy(*_VIEWER)
-        .agg(F.sort_array(F.collect_list(F.struct("minute", exits.alias("exits")))).alias("minutes"))
-        .select("ad_id", F.aggregate("minutes", F.lit(0), lambda passed, m: m["exits"][passed]).alias("passed"))
+        .agg(F.sort_array(F.collect_list(F.struct("day", exits("minutes", by_span)))).alias("days"))
+        .select("ad_id", F.aggregate("days", F.lit(0), by_span).alias("passed"))
         .groupBy("ad_id")
         .agg(*(F.count_if(F.col("passed") > place).alias(name) for place, name in enumerate(STAGES)))
         .where("shown > 0")

@@ -10,7 +10,8 @@ from adtally.functions.fields import has_own_imei, is_event
 from adtally.functions.times import MINUTE, time_slot
 from adtally.operators.columns import timed
 from adtally.operators.components import connected_components
-from adtally.operators.overlap import overlapping_pairs, shared_memberships
+from adtally.operators.joins import look_up
+from adtally.operators.overlap import known_cliques, overlapping_pairs, shared_memberships
 from adtally.schema import CLICK
 from adtally.sources.dataset import Dataset
 
@@ -23,7 +24,8 @@ def find_rings(log: DataFrame, partner_ads: int = PARTNER_ADS, min_size: int = M
 
     Two users are partners if they clicked ``partner_ads`` different ads in the same minutes as each other,
     and a ring is everyone connected by chains of partners. Users with the very same moments are handled as
-    one team, so a farm of a million handsets in lockstep is one node rather than half a trillion pairs.
+    one team, and teams with enough moments in common as one clique. The partners within a clique are counted and
+    never listed, so a farm of a million handsets does not become half a trillion pairs, whatever else they click.
     """
     moment = F.struct("ad_id", time_slot("event_time", MINUTE).alias("minute"))
     clicks = timed(log.where(is_event(CLICK) & has_own_imei()), "ad_id")
@@ -34,24 +36,32 @@ def find_rings(log: DataFrame, partner_ads: int = PARTNER_ADS, min_size: int = M
     teams = users.groupBy("fingerprint").agg(F.min("member").alias("team"), F.count("*").alias("members"))
     teams = materialize(teams, "teams")
     captains = shared.join(teams.select(F.col("team").alias("member")), "member", "left_semi")
-    between = overlapping_pairs(captains, partner_ads, F.col("group.id.ad_id"), large_groups=True).select("a", "b")
-    within = teams.where("members > 1").select("team", "team")
-    links = materialize(between.union(within), "links")
+    ad = F.col("group.id.ad_id")
+    cliques = known_cliques(captains, partner_ads, ad)
+    teams = materialize(teams.join(cliques.withColumnRenamed("member", "team"), "team"), "teams")
 
-    # A team counts as its own neighbour, so a user's partners are the members of all neighbours but one.
-    ends = links.select(F.explode(F.array("a", "b")).alias("team"), F.array("a", "b").alias("both"))
-    partners = (
-        ends.select("team", F.explode("both").alias("neighbour"))
-        .distinct()
-        .join(teams.select(F.col("team").alias("neighbour"), "members"), "neighbour")
-        .groupBy("team")
-        .agg((F.sum("members") - 1).alias("partners"))
+    pairs = overlapping_pairs(captains, partner_ads, ad, large_groups=True, cliques=cliques)
+    neighbours = teams.selectExpr("team AS neighbour", "clique AS other_clique", "members AS other_members")
+    across = (
+        pairs.selectExpr("stack(2, a, b, b, a) AS (team, neighbour)")
+        .join(teams.select("team", "clique"), "team")
+        .join(neighbours, "neighbour")
+        .where("clique != other_clique")
     )
-    in_rings = connected_components(links).select(F.col("node").alias("team"), F.col("component").alias("ring_id"))
-    in_rings = materialize(in_rings.join(teams, "team").join(partners, "team"), "ring-teams")
-    rings = in_rings.groupBy("ring_id").agg(F.sum("members").alias("ring_size"))
-    in_rings = in_rings.join(materialize(rings.where(F.col("ring_size") >= min_size), "rings"), "ring_id")
-    return users.join(in_rings, "fingerprint").selectExpr("member AS imei", "ring_id", "ring_size", "partners")
+    across = materialize(across, "links")
+    outside = across.groupBy("team").agg(F.sum("other_members").alias("outside"))
+
+    links = across.selectExpr("clique AS a", "other_clique AS b").distinct()
+    linked = connected_components(links).selectExpr("node AS clique", "component")
+    cliques = teams.groupBy("clique").agg(F.sum("members").alias("clique_size")).join(linked, "clique", "left")
+    cliques = materialize(cliques.withColumn("ring_id", F.coalesce("component", "clique")), "ring-cliques")
+    rings = cliques.groupBy("ring_id").agg(F.sum("clique_size").alias("ring_size"))
+    cliques = look_up(cliques, materialize(rings.where(F.col("ring_size") >= min_size), "rings"), ["ring_id"], "clique")
+
+    partners = (F.col("clique_size") - 1 + F.coalesce("outside", F.lit(0))).alias("partners")
+    in_rings = look_up(teams, cliques, ["clique"], "team").join(outside, "team", "left")
+    in_rings = materialize(in_rings.select("fingerprint", "ring_id", "ring_size", partners), "ring-teams")
+    return look_up(users, in_rings, ["fingerprint"], "member").drop("fingerprint").withColumnRenamed("member", "imei")
 
 
 def _with_fingerprint(shared: DataFrame, partner_ads: int) -> DataFrame:

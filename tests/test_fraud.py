@@ -97,6 +97,17 @@ def test_farm_in_lockstep_is_one_ring_without_listing_its_pairs(spark):
     assert rows_of(rings) == [("h0", handsets, handsets - 1, handsets)]
 
 
+def test_farm_whose_members_each_have_one_more_shared_moment_is_not_paired_either(spark):
+    handsets = 30_000
+    clicks = f"'101' AS event, '{clock()}' AS server_time".split(", ")
+    own_ad = "IF(id % 4 < 3, string(id % 4), concat('x', id div 8)) AS ad_id"
+    farm = spark.range(4 * handsets).selectExpr("concat('h', id div 4) AS imei", own_ad, *clicks)
+    visitor = spark.range(1).selectExpr("'visitor' AS imei", "explode(array('0', '1', 'x0')) AS ad_id", *clicks)
+    rings = find_rings(farm.union(visitor)).groupBy("ring_id", "ring_size", "partners").count()
+    by_partners = [(2, 1), (handsets - 1, handsets - 2), (handsets, 2)]
+    assert rows_of(rings) == [("h0", handsets + 1, *figures) for figures in by_partners]
+
+
 def test_identifier_links_ten_installs_but_not_eleven(spark):
     rows = [{"mid": f"{mac}{n:02d}", "mac": mac} for mac, installs in (("a", 10), ("b", 11)) for n in range(installs)]
     rows += [{"mid": "a09", "gaid": "g"}, {"mid": "c", "gaid": "g"}, {"mid": "d", "imei": "g"}]
