@@ -22,6 +22,7 @@ from adtally.schema import conform, ddl
 from adtally.sinks.tables import Layout
 
 MAX_REVISIONS = 12
+_MAX_LISTED_DAYS = 1000
 
 # A stored column that is true in the rows whose nulls hide older values.
 _RESTATED = "_restated"
@@ -71,22 +72,25 @@ class ParquetTable:
         self._commit(lambda live: [revision], {})
 
     def read(self) -> DataFrame:
-        """The current row of every key."""
+        """The current row of every key. Days that no later revision has come straight from the oldest one."""
         revisions = self._head().revisions
-        return self._newest(self._scan(revisions), revisions).drop(_RESTATED)
+        if len(revisions) < 2 or "pt" not in self.layout.keys:
+            return self._newest(self._scan(revisions), revisions).drop(_RESTATED)
+        is_revised = _on_days_of(self._scan(revisions[1:]))
+        revised = self._newest(self._scan(revisions).where(is_revised), revisions).drop(_RESTATED)
+        return revised.unionByName(self._scan(revisions[:1]).where(~is_revised).drop("_age", _RESTATED))
 
     def lookup(self, wanted: DataFrame, among: Column | None = None) -> DataFrame:
         """Current rows that match a row of ``wanted``, whose columns are some or all of the keys.
 
-        Other keys are dropped before revisions are compared. If the day key is among the columns, the list
-        of wanted days, which the calendar bounds, goes to the Parquet reader so that it skips the rest.
-        So does ``among``, a further condition that must stay true for a key once it has become true.
+        Other keys are dropped before revisions are compared. If the day key is among the columns, the wanted
+        days go to the Parquet reader so that it skips the rest. So does ``among``, a further condition that must
+        stay true for a key once it has become true.
         """
         revisions = self._head().revisions
         rows = self._scan(revisions).where(F.lit(True) if among is None else among)
         if revisions and "pt" in wanted.columns:
-            days = [row.pt for row in wanted.select("pt").dropna().distinct().collect()]
-            rows = rows.where(F.col("pt").isin(days) | F.col("pt").isNull())
+            rows = rows.where(_on_days_of(wanted))
         return self._newest(join_null_safe(rows, wanted, wanted.columns, "left_semi"), revisions).drop(_RESTATED)
 
     def keys_ever_matching(self, condition: Column) -> DataFrame:
@@ -122,6 +126,8 @@ class ParquetTable:
 
     def _write(self, rows: DataFrame) -> str:
         revision = self.folder.new_name("revision-")
+        if self.layout.order:
+            rows = rows.sortWithinPartitions(*map(F.expr, self.layout.order))
         rows.write.parquet(self.folder / revision)
         return revision
 
@@ -146,7 +152,7 @@ class ParquetTable:
         return rows.groupBy(*self.layout.keys).agg(*values, F.max(_RESTATED).alias(_RESTATED))
 
     def _fold(self) -> None:
-        """Merge recent revisions into one, sorted by key.
+        """Merge recent revisions into one, sorted in the layout's order or else by key.
 
         An old revision takes part only once the newer ones outweigh it, so a row is rewritten a logarithmic
         number of times. What a fold supersedes stays for running readers until the next fold, and is then
@@ -155,9 +161,9 @@ class ParquetTable:
         revisions = self._head().revisions
         sizes = [self.folder.size(revision) for revision in revisions]
         start = next((i for i, size in enumerate(sizes) if size <= sum(sizes[i + 1 :])), len(sizes) - 2)
-        recent, keys = revisions[start:], list(self.layout.keys)
+        recent, order = revisions[start:], [*map(F.expr, self.layout.order), *self.layout.keys]
         rows = self._newest(self._scan(recent), recent)
-        folded = self._write(rows.repartitionByRange(*keys).sortWithinPartitions(*keys))
+        folded = self._write(rows.repartitionByRange(*order).sortWithinPartitions(*order))
 
         def swap(live: list[str]) -> list[str]:
             untouched = live[: len(revisions)] == revisions
@@ -170,6 +176,12 @@ class ParquetTable:
         self._superseded = [*({*recent, folded} - {*self._head().revisions}), *old_commits]
 
 
+def _on_days_of(rows: DataFrame) -> Column:
+    """A condition that holds on all days of the rows. Wrong clocks can claim any number; then it always holds."""
+    days = [row.pt for row in rows.select("pt").dropna().distinct().take(_MAX_LISTED_DAYS + 1)]
+    return F.col("pt").isin(days) | F.col("pt").isNull() if len(days) <= _MAX_LISTED_DAYS else F.lit(True)
+
+
 @dataclass(frozen=True)
 class ParquetStore:
     """A folder with one subfolder per table."""

@@ -2,8 +2,8 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
-from dataclasses import dataclass
+from collections.abc import Mapping, Sequence
+from dataclasses import dataclass, field
 from typing import Protocol
 
 from pyspark.sql import DataFrame
@@ -11,11 +11,15 @@ from pyspark.sql import DataFrame
 
 @dataclass(frozen=True)
 class Layout:
-    """A table's name, and its key and value columns with their Spark types."""
+    """A table's name, and its key and value columns with their Spark types.
+
+    ``order`` has the SQL expressions by which stored rows are sorted, so that lookups can skip most of them.
+    """
 
     name: str
     keys: Mapping[str, str]
     values: Mapping[str, str]
+    order: Sequence[str] = field(default=(), compare=False)
 
     @property
     def columns(self) -> dict[str, str]:

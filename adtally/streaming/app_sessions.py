@@ -7,8 +7,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from adtally.functions.fields import app_or_default, count_event
-from adtally.functions.times import DAY, plus_seconds, utc_date, utc_day
+from adtally.functions.times import HOUR, plus_seconds, time_slot, utc_day
 from adtally.operators.columns import timed
+from adtally.operators.ranges import touches_any
 from adtally.operators.sessions import SESSION_GAP, activity_spans, with_session_no
 from adtally.operators.users import PAIR
 from adtally.schema import CLICK
@@ -19,11 +20,13 @@ from adtally.sources.messages import parse_fields
 from adtally.streaming.runner import StreamSettings, cached, start_stream
 from adtally.workspace import Workspace
 
-# ``pt`` is the day on which a session began, and ``is_long`` says that it has lasted more than a day.
+_HOURS = ("first_hour", "last_hour")
+# ``pt`` is the day on which a session began. Long sessions are stored apart, lest they widen the hours of every page.
 APP_SESSIONS = Layout(
     "app_sessions",
     text("pt", *PAIR) | instants("started_at"),
-    instants("ended_at") | longs("event_count", "clicks") | {"is_long": "boolean", "superseded": "boolean"},
+    instants("ended_at") | longs("event_count", "clicks", *_HOURS) | {"superseded": "boolean"},
+    order=["last_hour - first_hour > 3", "first_hour"],
 )
 
 
@@ -43,17 +46,17 @@ def start_app_sessions(
             return
         totals = F.count("*").alias("event_count"), count_event(CLICK).alias("clicks")
         with cached(activity_spans(news, PAIR, *totals, gap=gap)) as spans:
-            stored = table.lookup(spans.select(*PAIR), _within_reach(spans, gap)).where(~F.col("superseded"))
+            reach = spans.select(*_hours(margin=gap).values())
+            stored = table.lookup(spans.select(*PAIR), touches_any(reach, *_HOURS)).where(~F.col("superseded"))
             table.upsert(_merge(spans, stored, gap), {"batch": batch})
 
     return start_stream(events, write, settings)
 
 
-def _within_reach(spans: DataFrame, gap: int) -> Column:
-    """Whether a stored session began near enough to any span to touch it, so that older ones are not read."""
-    starts = F.sequence(utc_date(plus_seconds("started_at", -gap - DAY)), utc_date(plus_seconds("ended_at", gap)))
-    days = spans.select(F.explode(starts).alias("day")).distinct().selectExpr("string(day)").collect()
-    return F.col("pt").isin([day for (day,) in days]) | F.col("is_long")
+def _hours(margin: int = 0) -> dict[str, Column]:
+    """The hours in which a span begins and ends, when it is widened by some seconds on both sides."""
+    ends = plus_seconds("started_at", -margin), plus_seconds("ended_at", margin)
+    return {name: time_slot(end, HOUR).alias(name) for name, end in zip(_HOURS, ends)}
 
 
 def _merge(spans: DataFrame, stored: DataFrame, gap: int) -> DataFrame:
@@ -73,7 +76,7 @@ def _merge(spans: DataFrame, stored: DataFrame, gap: int) -> DataFrame:
             is_stored.alias("is_stored"),
         )
         .where("is_touched AND (is_stored OR NOT superseded)")
-        .withColumns({"pt": utc_day("started_at"), "is_long": F.col("ended_at") > plus_seconds("started_at", DAY)})
+        .withColumns({"pt": utc_day("started_at"), **_hours()})
         .select(*APP_SESSIONS.columns)
         .distinct()
     )
@@ -81,7 +84,7 @@ def _merge(spans: DataFrame, stored: DataFrame, gap: int) -> DataFrame:
 
 def current_sessions(store: ParquetStore) -> DataFrame:
     """The stored sessions that no other has absorbed."""
-    return store.table(APP_SESSIONS).read().where(~F.col("superseded")).drop("pt", "is_long", "superseded")
+    return store.table(APP_SESSIONS).read().where(~F.col("superseded")).drop("pt", *_HOURS, "superseded")
 
 
 def app_sessions_stream(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:

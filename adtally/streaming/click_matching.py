@@ -1,8 +1,8 @@
 """Matching each click to the impression that led to it.
 
 An impression may arrive weeks after its click, so no watermark can bound a stream-to-stream join. Both
-sides are kept in Parquet instead, under the half hour they fall in, and each trigger matches again only the
-half hours of those users and ads that it has news for.
+sides are kept in Parquet instead, ordered by the half hour they fall in. Each trigger reads only the half hours
+that it has news for, and matches again the users and ads concerned.
 """
 
 from __future__ import annotations
@@ -13,9 +13,10 @@ from pyspark.sql.streaming import StreamingQuery
 
 from adtally.functions.fields import filled, is_event
 from adtally.functions.times import MINUTE, time_slot, utc_day
+from adtally.operators.ranges import touches_any
 from adtally.operators.running import asof_join
 from adtally.schema import CLICK, IMPRESSION
-from adtally.sinks.parquet_tables import ParquetStore
+from adtally.sinks.parquet_tables import ParquetStore, ParquetTable
 from adtally.sinks.tables import Layout, instants, longs, text
 from adtally.sources.dataset import Dataset
 from adtally.sources.messages import parse_events
@@ -28,8 +29,8 @@ MATCH_WINDOW = 30 * MINUTE
 
 _VIEWER = ("imei", "ad_id")
 _SLOT = text("pt", *_VIEWER) | longs("slot")
-CLICK_MATCHES = Layout("click_matches", _SLOT | longs(*POSITION), instants("clicked_at", "shown_at"))
-_IMPRESSIONS = Layout("impressions", _SLOT | instants("shown_at"), {})
+CLICK_MATCHES = Layout("click_matches", _SLOT | longs(*POSITION), instants("clicked_at", "shown_at"), order=["slot"])
+_IMPRESSIONS = Layout("impressions", _SLOT | instants("shown_at"), {}, order=["slot"])
 
 
 def start_click_matching(topic: DataFrame, store: ParquetStore, settings: StreamSettings) -> StreamingQuery:
@@ -48,17 +49,18 @@ def start_click_matching(topic: DataFrame, store: ParquetStore, settings: Stream
             shown = news.where(is_event(IMPRESSION)).select(*_SLOT, F.col("event_time").alias("shown_at"))
             impressions.upsert(shown.distinct())
             clicked = news.where(is_event(CLICK)).select(*_SLOT, *POSITION, F.col("event_time").alias("clicked_at"))
-            affected = matches.lookup(_slots_beside(shown, 1))
+            affected = _stored_beside(matches, shown, 1)
             with cached(clicked.unionByName(affected, allowMissingColumns=True)) as clicks:
-                matches.upsert(_match(clicks, impressions.lookup(_slots_beside(clicks, -1))))
+                matches.upsert(_match(clicks, _stored_beside(impressions, clicks, -1)))
 
     return start_stream(events, write, settings)
 
 
-def _slots_beside(events: DataFrame, step: int) -> DataFrame:
-    """The events' own slots, and the next or previous ones."""
-    slots = events.select(*_VIEWER, F.explode(F.array("slot", F.col("slot") + step)).alias("slot")).distinct()
-    return slots.withColumn("pt", utc_day(F.timestamp_seconds(F.col("slot") * MATCH_WINDOW)))
+def _stored_beside(table: ParquetTable, events: DataFrame, step: int) -> DataFrame:
+    """The stored rows of the events' viewers in the events' own slots, and in the next or previous ones."""
+    slots = events.select(*_VIEWER, F.explode(F.array("slot", F.col("slot") + step)).alias("slot"))
+    wanted = slots.withColumn("pt", utc_day(F.timestamp_seconds(F.col("slot") * MATCH_WINDOW))).distinct()
+    return table.lookup(wanted, touches_any(slots.select("slot"), "slot"))
 
 
 def _match(clicks: DataFrame, shown: DataFrame) -> DataFrame:

@@ -9,10 +9,11 @@ from pyspark.sql.streaming import StreamingQuery
 from adtally.functions.fields import is_event
 from adtally.functions.times import MINUTE, plus_seconds
 from adtally.operators.columns import timed
+from adtally.operators.ranges import touches_any
 from adtally.operators.running import asof_join
 from adtally.schema import DOWNLOAD_BEGUN, DOWNLOAD_DONE
 from adtally.sinks.parquet_tables import ParquetStore
-from adtally.sinks.tables import Layout, instants, text
+from adtally.sinks.tables import Layout, instants, longs, text
 from adtally.sources.dataset import Dataset
 from adtally.sources.messages import may_hold, parse_fields
 from adtally.streaming.runner import StreamSettings, cached, start_stream
@@ -22,8 +23,14 @@ from adtally.workspace import Workspace
 DOWNLOAD_LIMIT = 30 * MINUTE
 
 _DOWNLOAD = ("imei", "ad_id")
-DOWNLOADS = Layout("downloads", text(*_DOWNLOAD), instants("begun_at", "done_at") | text("status"))
-_FINISHES = Layout("finishes", text(*_DOWNLOAD) | instants("done_at"), {})
+_KEY = longs("key_hash") | text(*_DOWNLOAD)
+# ``deadline`` is the microsecond after which a running download is stalled. Running downloads are stored apart in
+# that order, and all others by the hash of their key, so that either kind is found without reading the rest.
+_NO_DEADLINE = (1 << 63) - 1
+DOWNLOADS = Layout(
+    "downloads", _KEY, instants("begun_at", "done_at") | text("status") | longs("deadline"), ["deadline", "key_hash"]
+)
+_FINISHES = Layout("finishes", _KEY | instants("done_at"), {}, order=["key_hash"])
 
 
 def start_downloads(
@@ -42,25 +49,36 @@ def start_downloads(
 
     def write(news: DataFrame, batch: str) -> None:
         with cached(news):
-            arrivals = F.greatest(F.max(F.unix_micros("arrived_at")), F.lit(downloads.note("clock")))
-            micros = news.agg(arrivals).first()[0]
+            before = downloads.note("clock")
+            micros = news.agg(F.greatest(F.max(F.unix_micros("arrived_at")), F.lit(before))).first()[0]
             clock = F.timestamp_micros(F.lit(micros).cast("bigint"))
 
             begun, done = _events(news, DOWNLOAD_BEGUN, "begun_at"), _events(news, DOWNLOAD_DONE, "done_at")
             finishes.upsert(done.distinct())
-            overdue = downloads.keys_ever_matching((F.col("status") == "running") & _is_past(clock, limit))
-            touched = begun.select(*_DOWNLOAD).union(done.select(*_DOWNLOAD)).union(overdue).distinct()
-
-            stored = downloads.lookup(touched).select(*begun.columns)
-            starts = begun.union(stored).groupBy(*_DOWNLOAD).agg(F.min("begun_at").alias("begun_at"))
-            ended = asof_join(starts, finishes.lookup(touched), _DOWNLOAD, "begun_at", "done_at", forward=True)
-            downloads.upsert(ended.withColumn("status", _status(clock, limit)), {"clock": micros})
+            overdue = downloads.keys_ever_matching((F.col("deadline") >= before) & (F.col("deadline") < micros))
+            with cached(begun.select(*_KEY).union(done.select(*_KEY)).union(overdue).distinct()) as touched:
+                among = touches_any(touched.select("key_hash"), "key_hash")
+                stored = downloads.lookup(touched, among).select(*begun.columns)
+                starts = begun.union(stored).groupBy(*_KEY).agg(F.min("begun_at").alias("begun_at"))
+                ended = asof_join(starts, finishes.lookup(touched, among), [*_KEY], "begun_at", "done_at", forward=True)
+                judged = ended.withColumn("status", _status(clock, limit)).withColumn("deadline", _deadline(limit))
+                downloads.upsert(judged, {"clock": micros})
 
     return start_stream(messages, write, settings)
 
 
+def current_downloads(store: ParquetStore) -> DataFrame:
+    """Each download's ``begun_at``, ``done_at`` and ``status``."""
+    return store.table(DOWNLOADS).read().drop("key_hash", "deadline")
+
+
 def _events(messages: DataFrame, code: str, time: str) -> DataFrame:
-    return timed(messages, *_DOWNLOAD).where(is_event(code)).select(*_DOWNLOAD, F.col("event_time").alias(time))
+    events = timed(messages, *_DOWNLOAD).where(is_event(code))
+    return events.select(F.xxhash64(*_DOWNLOAD).alias("key_hash"), *_DOWNLOAD, F.col("event_time").alias(time))
+
+
+def _deadline(limit: int) -> Column:
+    return F.when(F.col("status") == "running", F.unix_micros(plus_seconds("begun_at", limit))).otherwise(_NO_DEADLINE)
 
 
 def _is_past(instant: Column, limit: int) -> Column:
@@ -80,4 +98,4 @@ def stalled_downloads_stream(spark: SparkSession, data_dir: str, work_dir: str |
     """The final status of each user's first download of each ad."""
     work = Workspace(spark, work_dir)
     start_downloads(Dataset(spark, data_dir).topic_stream(), work.store, work.replay).awaitTermination()
-    return work.store.table(DOWNLOADS).read()
+    return current_downloads(work.store)

@@ -11,7 +11,7 @@ from adtally.sinks.archive import Archive
 from adtally.sinks.tables import Store
 from adtally.sources.dataset import TODAY, Dataset
 from adtally.sources.messages import archive_rows
-from adtally.streaming.runner import StreamSettings, cached, start_stream
+from adtally.streaming.runner import StreamSettings, start_stream
 from adtally.streaming.state import RunningTotals
 from adtally.workspace import Workspace
 
@@ -30,8 +30,7 @@ def start_fanout(
     def write(messages: DataFrame, batch: str) -> None:
         archive.append(messages, batch)
         fresh = archive.read_change(batch, counts.last_stale_day(today))
-        with cached(counts.wide_counts(fresh)) as changes:
-            tables.upsert(totals.add(changes, batch))
+        tables.upsert(totals.add(counts.wide_counts(fresh), batch))
 
     return start_stream(archive_rows(topic, archive.schema), write, settings)
 

@@ -12,7 +12,7 @@ from adtally.sinks.tables import Layout, Store, longs, text
 from adtally.sources.dataset import Dataset
 from adtally.sources.messages import parse_fields
 from adtally.streaming.distinct import track_items
-from adtally.streaming.runner import StreamSettings, cached, start_stream
+from adtally.streaming.runner import StreamSettings, start_stream
 from adtally.streaming.state import RunningTotals, snapshot_stream
 from adtally.workspace import Workspace
 
@@ -41,8 +41,7 @@ def start_live_users(
     )
 
     def write(changed: DataFrame, batch: str) -> None:
-        with cached(_figure_changes(changed)) as changes:
-            table.upsert(totals.add(changes, batch))
+        table.upsert(totals.add(_figure_changes(changed), batch))
 
     return start_stream(tracked, write, settings, "update")
 

@@ -11,35 +11,50 @@ from adtally.operators.billing import AMOUNT_TYPE, BILLED_EVENTS
 from adtally.operators.columns import timed
 from adtally.sinks.tables import Layout, Store, longs, text
 from adtally.sources.dataset import Dataset
-from adtally.sources.messages import parse_fields
-from adtally.sources.topic import POSITION
+from adtally.sources.messages import may_hold, parse_fields
 from adtally.streaming.distinct import track_groups
-from adtally.streaming.runner import StreamSettings, cached, start_stream
+from adtally.streaming.runner import StreamSettings, start_stream
 from adtally.streaming.state import RunningTotals
 from adtally.workspace import Workspace
 
 AD_SPEND = Layout("ad_spend", text("pt", "provider", "ad_id"), longs("priced_events") | {"amount": AMOUNT_TYPE})
 
+_UNNAMED = longs("unnamed_events") | dict.fromkeys(["charges", "refunds"], AMOUNT_TYPE)
+_TOTALS = Layout("spend_totals", AD_SPEND.keys, longs("named_events") | {"named_amount": AMOUNT_TYPE} | _UNNAMED)
+
+
+def priced_events(topic: DataFrame, *fields: str) -> DataFrame:
+    """The billed messages with a readable time and a ``price``. Their ``uuid`` is null unless it is usable."""
+    messages = parse_fields(topic.where(may_hold("event", *BILLED_EVENTS)), *fields, "event", "value", "uuid")
+    priced = timed(messages).withColumns({"price": price(), "uuid": usable_uuid()})
+    return priced.where(is_event(*BILLED_EVENTS) & filled("price"))
+
 
 def start_ad_spend(topic: DataFrame, store: Store, settings: StreamSettings) -> StreamingQuery:
     """Add up the prices of billed events per day and ad. An event that is sent again on its day is paid once.
 
-    A message without a usable uuid is an event of its own, told from the others by its position in the topic.
+    Only an event with a usable uuid has a state row of its own. All others of an ad and day share one, which holds
+    their charges and refunds apart, as totals that never fall.
     """
-    table, totals = store.table(AD_SPEND), RunningTotals(topic.sparkSession, settings, AD_SPEND)
-    identity = [usable_uuid().alias("uuid"), *(F.when(usable_uuid().isNull(), F.col(p)).alias(p) for p in POSITION)]
-    priced = (
-        timed(parse_fields(topic, "provider", "ad_id", "event", "value", "uuid"))
-        .select(*AD_SPEND.keys, "event", price().alias("price"), *identity)
-        .where(is_event(*BILLED_EVENTS) & filled("price"))
+    table, totals = store.table(AD_SPEND), RunningTotals(topic.sparkSession, settings, _TOTALS, absolute=_UNNAMED)
+    is_named, amount = filled("uuid"), F.col("price")
+    events = priced_events(topic, "provider", "ad_id")
+    events = track_groups(
+        events.withColumn("identity", F.when(is_named, F.struct("uuid", "event", "price"))),
+        [*AD_SPEND.keys, "identity"],
+        F.count_if(~is_named).alias("unnamed_events"),
+        F.sum(F.when(~is_named & (amount > 0), amount).otherwise(0)).alias("charges"),
+        F.sum(F.when(~is_named & (amount < 0), -amount).otherwise(0)).alias("refunds"),
     )
 
-    def write(events: DataFrame, batch: str) -> None:
-        by_ad = events.where("is_new").groupBy(*AD_SPEND.keys)
-        with cached(by_ad.agg(F.count("*").alias("priced_events"), F.sum("price").alias("amount"))) as changes:
-            table.upsert(totals.add(changes, batch))
+    def write(changed: DataFrame, batch: str) -> None:
+        new_price = F.when(F.col("is_new"), F.col("identity.price"))
+        named = F.count(new_price).alias("named_events"), F.coalesce(F.sum(new_price), F.lit(0)).alias("named_amount")
+        by_ad = changed.groupBy(*AD_SPEND.keys).agg(*named, *(F.max(name).alias(name) for name in _UNNAMED))
+        sums = totals.add(by_ad, batch).withColumn("priced_events", F.expr("named_events + unnamed_events"))
+        table.upsert(sums.withColumn("amount", F.expr("named_amount + charges - refunds").cast(AMOUNT_TYPE)))
 
-    return start_stream(track_groups(priced, priced.columns), write, settings, "update")
+    return start_stream(events, write, settings, "update")
 
 
 def ad_spend_stream(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:

@@ -7,7 +7,7 @@ from collections.abc import Collection
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from adtally.folders import Folder
+from adtally.folders import Folder, Scratch
 from adtally.sinks.parquet_tables import ParquetStore
 from adtally.sinks.tables import Layout
 from adtally.streaming.runner import StreamSettings
@@ -48,12 +48,14 @@ class RunningTotals:
         self._combine = {name: F.max if name in absolute else F.sum for name in layout.values}
 
     def add(self, changes: DataFrame, batch: str) -> DataFrame:
-        """The totals of the keys that this batch changed. ``changes`` is read more than once."""
-        if self._table.note("batch") != batch:
-            both = self._table.lookup(changes.select(self._keys)).unionByName(changes)
-            totals = both.groupBy(self._keys).agg(*(f(name).alias(name) for name, f in self._combine.items()))
-            self._table.upsert(totals, {"batch": batch})
-        else:
-            # The stream's own state only advances when the replayed batch is computed.
-            changes.count()
+        """The totals of the keys that this batch changed.
+
+        ``changes`` is computed exactly once, also in a replay, since only that advances the stream's own state.
+        """
+        with Scratch(changes.sparkSession, "changes") as scratch:
+            changes = scratch.store(changes)
+            if self._table.note("batch") != batch:
+                both = self._table.lookup(changes.select(self._keys)).unionByName(changes)
+                totals = both.groupBy(self._keys).agg(*(f(name).alias(name) for name, f in self._combine.items()))
+                self._table.upsert(totals, {"batch": batch})
         return self._table.last_upsert()

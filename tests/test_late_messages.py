@@ -3,11 +3,14 @@
 from datetime import timedelta
 from decimal import Decimal
 
+import pyarrow.parquet as pq
+import pytest
+
 from adtally.functions.times import DAY
 from adtally.streaming.app_sessions import current_sessions, start_app_sessions
 from adtally.streaming.click_bursts import CLICK_BURSTS, start_click_bursts
 from adtally.streaming.click_matching import CLICK_MATCHES, start_click_matching
-from adtally.streaming.downloads import DOWNLOADS, start_downloads
+from adtally.streaming.downloads import current_downloads, start_downloads
 from adtally.streaming.live_users import LIVE_USERS, start_live_users
 from adtally.streaming.spend import AD_SPEND, start_ad_spend
 from tests.support import NOON, clock, log_frame, rows_of
@@ -56,7 +59,7 @@ def test_download_stalls_by_the_clock_and_late_messages_correct_it(work, feed):
     ]
     for message, arrived, status in arrivals:
         feed(start_downloads, [message], at(arrived))
-        assert stored(work, DOWNLOADS) == [status]
+        assert rows_of(current_downloads(work.store)) == [("u", "a", *status)]
 
 
 def test_late_message_takes_back_a_users_newness(spark, work, feed):
@@ -77,3 +80,25 @@ def test_event_sent_again_in_a_later_batch_is_paid_once(work, feed):
     for seconds in (0, 600):
         feed(start_ad_spend, [event(seconds, uuid="e1", value="1.25"), event(seconds, uuid="0-0", value="0.0001")])
     assert stored(work, AD_SPEND) == [(3, Decimal("1.2502"))]
+
+
+def test_events_without_an_id_share_one_state_row_and_refunds_lower_the_spend(work, feed):
+    feed(start_ad_spend, [event(second, value="2") for second in range(50)])
+    query = feed(start_ad_spend, [event(0, value="-0.0001"), event(0, uuid="e1", value="-1")])
+    assert stored(work, AD_SPEND) == [(52, Decimal("98.9999"))]
+    assert query.lastProgress.stateOperators[0].numRowsTotal == 2
+
+
+@pytest.mark.parametrize("start", [start_app_sessions, start_click_matching, start_downloads])
+def test_trigger_leaves_unrelated_stored_rows_unread(feed, tmp_path, start):
+    def visit(seconds, user):
+        return [event(seconds + step, code, imei=user) for step, code in enumerate(["100", "101", "801", "802"])]
+
+    feed(start, visit(-8 * 3600, "early"))
+    files = list(tmp_path.glob("work/**/revision-*/*.parquet"))
+    for file in files:
+        # The damage is made up for the test: only the footer with its statistics can still be read.
+        data, footer = file.read_bytes(), pq.read_metadata(file).serialized_size + 8
+        file.write_bytes(data[:4] + bytes(len(data) - footer - 4) + data[-footer:])
+        file.with_name(f".{file.name}.crc").unlink()
+    assert files and feed(start, visit(0, "late")).lastProgress.numInputRows == 4

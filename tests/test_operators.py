@@ -9,11 +9,12 @@ from random import Random
 import pytest
 from pyspark.sql import functions as F
 
-from adtally.operators import overlap
+from adtally.operators import joins, overlap
 from adtally.operators.bloom import bloom_words, build_bloom, with_bloom_match
 from adtally.operators.components import connected_components
 from adtally.operators.periods import validity_periods
 from adtally.operators.quantiles import exact_quantiles
+from adtally.operators.ranges import touches_any
 from adtally.operators.running import SlicedWindow, asof_join, with_running
 from adtally.schema import local_rows
 from adtally.sinks.tables import longs, text
@@ -140,3 +141,23 @@ def test_bloom_filter_knows_all_its_items_and_hardly_any_others(spark):
     matches = with_bloom_match(spark.range(100_000), "known", ["id"], bloom).where("known")
     assert matches.where("id < 50000").count() == 50_000
     assert matches.where("id >= 50000").count() < 50
+
+
+@pytest.mark.parametrize("how", ["inner", "left", "left_anti"])
+def test_lookup_beyond_a_broadcast_splits_hot_keys_and_loses_nothing(spark, monkeypatch, how):
+    monkeypatch.setattr(joins, "MAX_BROADCAST_BYTES", 0)
+    rows = spark.range(9000).selectExpr("id", "CASE id % 3 WHEN 0 THEN NULL WHEN 1 THEN -1 ELSE id END AS key")
+    table = local_rows(spark, [(None, 1), (-1, 2), (-1, 3), (5, 4), (6, 5)], longs("key", "value"))
+    found = joins.look_up(rows, table, ["key"], "id", how)
+    assert "_salt" in found._jdf.queryExecution().optimizedPlan().toString()
+    assert rows_of(found) == rows_of(joins.join_null_safe(rows, table, ["key"], how))
+
+
+def test_range_condition_covers_all_spans_with_few_ranges(spark):
+    numbers = spark.range(-50_000, 50_000)
+    few = local_rows(spark, [(-7, -5), (-6, -6), (3, 3), (4, 4)], longs("low", "high"))
+    assert rows_of(numbers.where(touches_any(few, "id"))) == [(-7,), (-6,), (-5,), (3,), (4,)]
+    assert numbers.where(touches_any(few.limit(0), "id")).isEmpty()
+    many = numbers.where("id % 3 = 0 AND abs(id) > 20000")
+    covered = numbers.where(touches_any(many, "id"))
+    assert many.subtract(covered).isEmpty() and covered.count() < 61_000
