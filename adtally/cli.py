@@ -16,6 +16,7 @@ from adtally.operators.counts import COUNTER_JOBS
 from adtally.schema import FULL_LOG, LogSchema
 from adtally.session import build_session
 from adtally.settings import Settings, SettingsError
+from adtally.streaming.event_counts import counts_layout
 from adtally.streaming.runner import TRIGGER_UNITS, trigger_interval
 
 AddCommand = Callable[..., argparse.ArgumentParser]
@@ -81,10 +82,14 @@ def _add_streams(add: AddCommand) -> None:
     stream.add_argument("job", choices=[*commands.TABLE_STREAMS, *commands.ARCHIVE_STREAMS])
     stream.add_argument("--archive", help=f"the archive folder, for {', '.join(commands.ARCHIVE_STREAMS)}")
 
-    for sub in (counts, stream):
+    tally = add(commands.tally)
+    tally.add_argument("table", help="the name of the table in the tables folder")
+    tally.add_argument("keys", type=lambda names: names.split(","), help="the log fields to count by, with commas")
+
+    for sub in (counts, stream, tally):
         sub.add_argument("amount", help="length of the trigger interval, a whole number")
         sub.add_argument("unit", help=f"its unit: {', '.join(TRIGGER_UNITS)}")
-    for sub in (counts, archive, stream, add(commands.zones)):
+    for sub in (counts, archive, stream, tally, add(commands.zones)):
         sub.add_argument("--once", action="store_true", help="process the waiting messages and end")
 
 
@@ -152,6 +157,8 @@ def _complete(args: argparse.Namespace) -> None:
         args.trigger = None if args.once else trigger_interval(0, "seconds")
     if args.command is commands.stream and args.job in commands.ARCHIVE_STREAMS and not args.archive:
         raise ValueError(f"{args.job} needs --archive")
+    if args.command is commands.tally:
+        counts_layout(args.keys, args.table)
     if args.command is commands.run:
         args.parameters = dict(_parameter(JOBS[args.job], assignment) for assignment in args.set)
 

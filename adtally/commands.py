@@ -62,7 +62,15 @@ def counts(spark: SparkSession, settings: Settings, args: Namespace) -> None:
     source, store = settings.source(), settings.report_store(spark)
     schedule = StreamSettings(settings.checkpoint(f"counts_{args.job}"), args.trigger)
     targets, history = COUNTER_JOBS[args.job], _log(spark, args) if args.archive else None
-    keep_running(lambda: start_counters(source.stream(spark), store, schedule, targets, settings.today, history))
+    start = partial(start_counters, store=store, settings=schedule, targets=targets, today=settings.today)
+    keep_running(lambda: start(source.stream(spark), history=history), settings.attempt_limit())
+
+
+def tally(spark: SparkSession, settings: Settings, args: Namespace) -> None:
+    """Keep daily counts by any list of log fields current in a table of your choice."""
+    source, schedule = settings.source(), StreamSettings(settings.checkpoint(f"tally_{args.table}"), args.trigger)
+    start = partial(start_event_counts, store=settings.parquet_store(spark), keys=args.keys, table=args.table)
+    keep_running(lambda: start(source.stream(spark), settings=schedule), settings.attempt_limit())
 
 
 def archive(spark: SparkSession, settings: Settings, args: Namespace) -> None:
@@ -70,10 +78,10 @@ def archive(spark: SparkSession, settings: Settings, args: Namespace) -> None:
     source = settings.source()
     if args.console:
         schedule = StreamSettings(scratch_path(spark, "console"), args.trigger)
-        keep_running(lambda: start_console(source.stream(spark), schedule, args.schema))
+        keep_running(lambda: start_console(source.stream(spark), schedule, args.schema), settings.attempt_limit())
     else:
         output, schedule = Archive(spark, args.output, args.schema), StreamSettings(args.checkpoint, args.trigger)
-        keep_running(lambda: start_archive(source.stream(spark), output, schedule))
+        keep_running(lambda: start_archive(source.stream(spark), output, schedule), settings.attempt_limit())
 
 
 def zones(spark: SparkSession, settings: Settings, args: Namespace) -> None:
@@ -95,18 +103,19 @@ def stream(spark: SparkSession, settings: Settings, args: Namespace) -> None:
         start = partial(start_live_users, history=_log(spark, args), store=settings.parquet_store(spark))
     else:
         start = partial(TABLE_STREAMS[args.job], store=settings.parquet_store(spark))
-    keep_running(lambda: start(source.stream(spark), settings=schedule))
+    keep_running(lambda: start(source.stream(spark), settings=schedule), settings.attempt_limit())
 
 
 def users(spark: SparkSession, settings: Settings, args: Namespace) -> None:
     """Upsert one day's new and active users into the two report tables."""
-    registry = Registry(settings.parquet_store(spark)) if args.registry else None
-    report_users(Archive(spark, args.archive), settings.report_store(spark), args.day, registry=registry)
+    stored = Archive(spark, args.archive)
+    report_users(stored, settings.report_store(spark), args.day, _registry_for(stored, settings, args.registry))
 
 
 def backfill(spark: SparkSession, settings: Settings, args: Namespace) -> None:
     """Rebuild the two user report tables for every archived day."""
-    backfill_report(_log(spark, args), settings.report_store(spark))
+    stored = Archive(spark, args.archive)
+    backfill_report(stored, settings.report_store(spark), _registry_for(stored, settings))
 
 
 def register(spark: SparkSession, settings: Settings, args: Namespace) -> None:
@@ -169,6 +178,12 @@ def _log(spark: SparkSession, args: Namespace) -> DataFrame:
     return Archive(spark, args.archive).read()
 
 
+def _registry_for(stored: Archive, settings: Settings, wanted: bool = False) -> Registry | None:
+    """The registry if it is asked for, or if only it still knows the users of some days."""
+    is_needed = wanted or stored.last_expired_day() is not None
+    return Registry(settings.parquet_store(stored.spark)) if is_needed else None
+
+
 def _other_archive(source: Archive, path: str) -> Archive:
     target = Archive(source.spark, path, source.schema)
     if target.folder.path == source.folder.path:

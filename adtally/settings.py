@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+import re
 import tomllib
 from collections.abc import Mapping
 from dataclasses import dataclass, field, fields
@@ -15,8 +16,10 @@ from adtally.sinks.parquet_tables import ParquetStore
 from adtally.sinks.sql_tables import SqlStore
 from adtally.sinks.tables import Store
 from adtally.sources.topic import KafkaTopic, StoredTopic
+from adtally.streaming.runner import ATTEMPTS
 
 ENVIRONMENT_PREFIX = "ADTALLY_"
+ENDLESS = "endless"
 
 
 class SettingsError(ValueError):
@@ -40,6 +43,7 @@ class Settings:
     database_password: str | None = _setting("password of the database", secret=True)
     tables: str | None = _setting("folder for Parquet tables; also for those of the database if there is none")
     checkpoints: str | None = _setting("folder under which each streaming job keeps its checkpoint")
+    attempts: str | None = _setting(f"failures in a row that end a stream: a number (default {ATTEMPTS}) or {ENDLESS}")
     today: str | None = _setting("the day by which counts are fresh; by default the current UTC day")
 
     def __post_init__(self) -> None:
@@ -47,6 +51,8 @@ class Settings:
             parse_day(self.today)
         if self.max_messages and not self.max_messages.isdecimal():
             raise SettingsError(f"max_messages must be a whole number, not {self.max_messages!r}")
+        if self.attempts and not re.fullmatch(f"[1-9][0-9]*|{ENDLESS}", self.attempts):
+            raise SettingsError(f"attempts must be a number from 1 or the word {ENDLESS}, not {self.attempts!r}")
 
     @classmethod
     def load(cls, file: str | None = None, overrides: Mapping[str, str | None] | None = None) -> Settings:
@@ -81,5 +87,8 @@ class Settings:
     def parquet_store(self, spark: SparkSession) -> ParquetStore:
         return ParquetStore(spark, self.require("tables"))
 
+    def attempt_limit(self) -> int | None:
+        return None if self.attempts == ENDLESS else int(self.attempts or ATTEMPTS)
+
     def checkpoint(self, job: str) -> str:
         return f"{self.require('checkpoints')}/{job}"

@@ -2,7 +2,10 @@
 
 from __future__ import annotations
 
+import hashlib
 import importlib
+import json
+import logging
 from collections.abc import Callable, Iterator
 from contextlib import closing
 from dataclasses import dataclass, field
@@ -14,18 +17,24 @@ from urllib.parse import unquote, urlsplit
 from pyspark.sql import DataFrame, Row
 
 from adtally.schema import conform
-from adtally.sinks.tables import Layout
+from adtally.sinks.tables import Layout, text
+
+logger = logging.getLogger(__name__)
+
+# The latest values of each key that a table would not take, as JSON.
+REFUSED_ROWS = Layout("refused_rows", text("table_name", "key_digest"), text("content", "reason"))
 
 
 @dataclass(frozen=True)
 class Dialect:
-    """How a database spells an upsert. ``text_key`` is a column type that compares text exactly."""
+    """How a database spells an upsert. ``text_key`` compares text exactly, and ``long_text`` holds any."""
 
     quote: str
     placeholder: str
     on_conflict: str
     incoming: str
     text_key: str
+    long_text: str = "text"
 
     def name(self, identifier: str) -> str:
         return self.quote + identifier.replace(self.quote, self.quote * 2) + self.quote
@@ -35,7 +44,9 @@ class Dialect:
             f"{self.name(name)} {self.text_key if kind == 'string' else kind} NOT NULL"
             for name, kind in layout.keys.items()
         ]
-        values = [f"{self.name(name)} {kind}" for name, kind in layout.values.items()]
+        values = [
+            f"{self.name(name)} {self.long_text if kind == 'string' else kind}" for name, kind in layout.values.items()
+        ]
         primary = f"PRIMARY KEY ({', '.join(map(self.name, layout.keys))})"
         return f"CREATE TABLE IF NOT EXISTS {self.name(layout.name)} ({', '.join([*keys, *values, primary])})"
 
@@ -53,7 +64,7 @@ class Dialect:
         )
 
 
-MYSQL = Dialect("`", "%s", "ON DUPLICATE KEY UPDATE", "VALUES({})", "varbinary(255)")
+MYSQL = Dialect("`", "%s", "ON DUPLICATE KEY UPDATE", "VALUES({})", "varbinary(255)", "longtext")
 POSTGRESQL = Dialect('"', "%s", "ON CONFLICT ({}) DO UPDATE SET", "excluded.{}", "text")
 SQLITE = Dialect('"', "?", "ON CONFLICT ({}) DO UPDATE SET", "excluded.{}", "text")
 
@@ -111,19 +122,40 @@ class SqlTable:
         self._execute(self.store.dialect.upsert_statement(self.layout, null_replaces=True), rows)
 
     def _execute(self, statement: str, rows: DataFrame) -> None:
-        """Run a statement for each row. A database error fails the task, so that Spark writes its rows again.
+        """Run a statement for each row. An outage or other error fails the task, so that Spark writes its rows again.
 
-        Values are bound, never spliced into SQL. Each key belongs to one connection and keys are written in
-        order, which keeps the connections from waiting on each other's locks.
+        A row that the database refuses for its own values, such as a key that is too long, would fail every replay
+        of its batch. It is set aside in ``REFUSED_ROWS`` instead, and reported. Values are bound, never spliced into
+        SQL. Each key belongs to one connection and keys are written in order, which keeps the connections from
+        waiting on each other's locks.
         """
         connect, chunk_rows = self.store.connect, self.store.rows_per_transaction
+        name, keys, dialect = self.layout.name, list(self.layout.keys), self.store.dialect
+        create_aside, put_aside = dialect.create_statement(REFUSED_ROWS), dialect.upsert_statement(REFUSED_ROWS)
+        refused = rows.sparkSession.sparkContext.accumulator(0)
+
+        def write_or_halve(connection: Any, chunk: list[Row]) -> None:
+            try:
+                connection.cursor().executemany(statement, [tuple(row) for row in chunk])
+            except (connection.DataError, connection.IntegrityError) as refusal:
+                connection.rollback()
+                if half := len(chunk) // 2:
+                    write_or_halve(connection, chunk[:half])
+                    write_or_halve(connection, chunk[half:])
+                else:
+                    key_digest = hashlib.sha256(ascii(chunk[0][: len(keys)]).encode()).hexdigest()
+                    content = json.dumps(chunk[0].asDict(), default=str)
+                    connection.cursor().execute(create_aside)
+                    connection.cursor().execute(put_aside, (name, key_digest, content, ascii(refusal)))
+                    refused.add(1)
+            connection.commit()
 
         def write(partition: Iterator[Row]) -> None:
             with closing(connect()) as connection:
-                while chunk := [tuple(row) for row in islice(partition, chunk_rows)]:
-                    connection.cursor().executemany(statement, chunk)
-                    connection.commit()
+                while chunk := list(islice(partition, chunk_rows)):
+                    write_or_halve(connection, chunk)
 
-        keys = list(self.layout.keys)
         spread = conform(rows, self.layout.columns).repartition(self.store.connections, *keys)
         spread.sortWithinPartitions(*keys).foreachPartition(write)
+        if refused.value:
+            logger.warning("the database refused %d rows of %s; they are in %s", refused.value, name, REFUSED_ROWS.name)

@@ -41,6 +41,10 @@ class Dataset:
         """The raw messages as a batch."""
         return StoredTopic(self.path("ad_log_topic")).read(self.spark)
 
-    def topic_stream(self, at_once: bool = False) -> DataFrame:
+    def topic_stream(self) -> DataFrame:
         """The raw messages as a stream."""
-        return StoredTopic(self.path("ad_log_topic"), at_once).stream(self.spark)
+        return StoredTopic(self.path("ad_log_topic")).stream(self.spark)
+
+    def topic_stream_in_order(self, staging: str) -> DataFrame:
+        """The raw messages as a stream in order of arrival, from a sorted copy in the folder ``staging``."""
+        return StoredTopic(self.path("ad_log_topic")).stream_in_order(self.spark, staging)

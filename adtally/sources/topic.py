@@ -2,12 +2,17 @@
 
 from __future__ import annotations
 
+import json
+import time
 from dataclasses import dataclass
+from math import ceil
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from adtally.folders import Folder
+from adtally.functions.times import utc_date
 from adtally.schema import ddl
 
 TOPIC_COLUMNS = {
@@ -19,8 +24,10 @@ TOPIC_COLUMNS = {
 
 # The columns that identify a message.
 POSITION = ("partition_no", "msg_offset")
+ARRIVAL_ORDER = ("arrived_at", *POSITION)
 
 _REPLAY_BYTES_PER_CORE = 256 << 20
+_COPY_NOTE = "_copy.json"
 
 
 @dataclass(frozen=True)
@@ -67,23 +74,54 @@ class StoredTopic:
     """A topic dumped to a Parquet file, or to a folder that may still be receiving files.
 
     A backlog is worked off in batches sized to the cluster. Files need not be in order of arrival, so a job
-    with a watermark sets ``at_once`` to take all waiting files in one batch.
+    whose result depends on that order uses ``stream_in_order``.
     """
 
     path: str
-    at_once: bool = False
 
     def read(self, spark: SparkSession) -> DataFrame:
         return spark.read.schema(ddl(TOPIC_COLUMNS)).parquet(self.path)
 
     def stream(self, spark: SparkSession) -> DataFrame:
-        reader = spark.readStream.schema(ddl(TOPIC_COLUMNS))
-        if not self.at_once:
-            cores = spark.sparkContext.defaultParallelism
-            reader = reader.option("maxBytesPerTrigger", cores * _REPLAY_BYTES_PER_CORE)
+        reader = spark.readStream.schema(ddl(TOPIC_COLUMNS)).option("maxBytesPerTrigger", _batch_bytes(spark))
         stored = Folder(spark, self.path)
         if not stored.is_file():
             return reader.parquet(stored.path)
         # The file source takes a folder or a pattern, so a single file is given as a pattern for itself.
         parent, _, name = stored.path.rpartition("/")
         return reader.parquet(f"{parent}/{{{name}}}")
+
+    def stream_in_order(self, spark: SparkSession, staging: str) -> DataFrame:
+        """The messages in order of arrival, about a day of them per trigger and never more than the cluster takes.
+
+        The dump's files that are not yet in the folder ``staging`` are first sorted into it.
+        """
+        folder = Folder(spark, staging)
+        copies = [json.loads(folder.read(f"{name}/{_COPY_NOTE}")) for name in folder.names()]
+        copied = {file for copy in copies for file in copy["sources"]}
+        if new_files := sorted(set(self.read(spark).inputFiles()) - copied):
+            copies.append(_sorted_copy(spark, new_files, folder, f"copy-{len(copies):06d}"))
+        reader = spark.readStream.schema(ddl(TOPIC_COLUMNS))
+        per_trigger = min((copy["files_per_trigger"] for copy in copies), default=1)
+        return reader.option("maxFilesPerTrigger", per_trigger).parquet(folder / "copy-*")
+
+
+def _batch_bytes(spark: SparkSession) -> int:
+    return spark.sparkContext.defaultParallelism * _REPLAY_BYTES_PER_CORE
+
+
+def _sorted_copy(spark: SparkSession, files: list[str], folder: Folder, name: str) -> dict:
+    """Copy messages into files of consecutive arrivals. Spark streams files by age, so they are stamped in order."""
+    messages = spark.read.schema(ddl(TOPIC_COLUMNS)).parquet(*map(unquote, files))
+    sizes = messages.select("_metadata.file_path", "_metadata.file_size").distinct()
+    size = sizes.agg(F.sum("file_size")).first()[0] or 1
+    triggers = max(messages.select(utc_date("arrived_at")).distinct().count(), ceil(size / _batch_bytes(spark)))
+    note = {"sources": files, "files_per_trigger": ceil(size / triggers / _REPLAY_BYTES_PER_CORE)}
+
+    draft = folder.new_name("_draft-")
+    messages.repartitionByRange(triggers * note["files_per_trigger"], *ARRIVAL_ORDER).write.parquet(folder / draft)
+    for millis, file in enumerate(folder.names(draft), time.time_ns() // 1_000_000):
+        folder.stamp(f"{draft}/{file}", millis)
+    if not (folder.create(f"{draft}/{_COPY_NOTE}", json.dumps(note)) and folder.move(draft, name)):
+        raise OSError(f"cannot publish {folder / name}")
+    return note

@@ -20,7 +20,10 @@ logger = logging.getLogger(__name__)
 
 TRIGGER_UNITS = ("seconds", "minutes", "hours", "days")
 
+ATTEMPTS = 20
+
 _MAX_PAUSE_SECONDS = 300
+_MAX_DOUBLINGS = 30
 _MIN_CLUSTER_PARTITIONS = 200
 
 # State is kept on disk rather than on the heap. A cached batch lives for seconds, so it is not compressed.
@@ -112,14 +115,14 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
         rows.unpersist()
 
 
-def keep_running(start: Callable[[], StreamingQuery], attempts: int = 20, pause: float = 1.0) -> None:
+def keep_running(start: Callable[[], StreamingQuery], attempts: int | None = ATTEMPTS, pause: float = 1.0) -> None:
     """Wait for a query to end, starting it again from its checkpoint whenever it fails.
 
-    An error in the first start points to wrong settings and is raised at once. Later ones, such as a
-    database that is still down, count as failures. The pause doubles while there is no progress, and after
-    ``attempts`` failures in a row the error is raised, so that a job which cannot work does not look alive.
+    The pause doubles while there is no progress, up to five minutes. After ``attempts`` failures in a row the error
+    is raised, so that a job which cannot work does not look alive; so is an error in the very first start, which
+    points to wrong settings. With None for ``attempts``, every failure is logged and none ends the job.
     """
-    query, failures = start(), 0
+    query, failures = start() if attempts else None, 0
     while True:
         try:
             query = query or start()
@@ -127,8 +130,8 @@ def keep_running(start: Callable[[], StreamingQuery], attempts: int = 20, pause:
             return
         except Exception:
             failures = 1 if query and query.lastProgress else failures + 1
-            if failures >= attempts:
+            if attempts and failures >= attempts:
                 raise
             logger.exception("the stream failed and will be restarted")
         query = None
-        time.sleep(min(pause * 2 ** (failures - 1), _MAX_PAUSE_SECONDS))
+        time.sleep(min(pause * 2 ** min(failures - 1, _MAX_DOUBLINGS), _MAX_PAUSE_SECONDS))

@@ -50,6 +50,8 @@ def query(database, statement):
         ("counts cp 15 seconds --settings absent.toml", "absent.toml"),
         ("archive 15 seconds out", "OUTPUT CHECKPOINT"),
         ("archive soon seconds out checkpoint", "whole number"),
+        ("counts cp 15 seconds --attempts 0", "attempts must be"),
+        ("tally mine app_id,colour 15 seconds", "unlike 'colour'"),
         ("stream fanout 1 hours", "needs --archive"),
         ("users archive 2024-3-1", "invalid day"),
         ("run top_ads_per_app data --set colour=red", "no parameter colour"),
@@ -100,8 +102,9 @@ def test_typed_archive_goes_through_its_whole_upkeep(spark, adtally, tmp_path):
 
     adtally("register @archive 2024-03-10 2024-03-10")
     adtally("expire @archive 2024-03-10")
-    adtally("users @archive 2024-03-10 --registry")
-    assert ("all", None, "2024-03-10", 1, 2) in rows_of(read_report(ParquetStore(spark, str(tmp_path / "tables"))))
+    for line in ("users @archive 2024-03-10 --registry", "users @archive 2024-03-10", "backfill @archive"):
+        adtally(line)
+        assert ("all", None, "2024-03-10", 1, 2) in rows_of(read_report(ParquetStore(spark, str(tmp_path / "tables"))))
     with pytest.raises(SystemExit):
         adtally("deduplicate @archive @archive/")
 
@@ -133,6 +136,21 @@ def test_console_commands_print_and_store_nothing(adtally, tmp_path, capsys):
     assert [path.name for path in tmp_path.iterdir()] == ["ad_log_topic.parquet"]
 
 
+def test_all_zones_are_printed_uncut(adtally, tmp_path, capsys):
+    zones = [f"a-zone-with-a-very-long-name-{number}" for number in range(1500)]
+    messages = [{"zone_id": zone, "create_time": "2024-03-08"} for zone in [*zones, None, "null", "", "lobby "]]
+    add_file(tmp_path, "ad_log_topic", topic_table(messages, first_offset=10))
+    adtally("zones --once")
+    shown = [line.split(" | ")[0][2:] for line in capsys.readouterr().out.splitlines() if "2024-03-08" in line]
+    assert sorted(shown) == sorted([*zones, "null", '"null"', '""', '"lobby "'])
+
+
+def test_counts_by_a_callers_keys(spark, adtally, tmp_path):
+    adtally("tally by_tag reportTag,imei 1 minutes --once --attempts endless")
+    counts = ParquetStore(spark, str(tmp_path / "tables")).stored_table("by_tag").read()
+    assert rows_of(counts) == [("1", "u1", "2024-03-01", 1), ("1", "u1", "2024-03-10", 1), ("1", "u2", "2024-03-10", 1)]
+
+
 @pytest.mark.parametrize("job", [*commands.TABLE_STREAMS, *commands.ARCHIVE_STREAMS])
 def test_every_other_stream_starts_and_writes_its_table(adtally, tmp_path, job):
     (tmp_path / "archive").mkdir()

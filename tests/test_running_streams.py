@@ -1,17 +1,23 @@
 """Sources, triggers and restarts of live jobs."""
 
+import re
 from datetime import UTC
+from itertools import count
 from types import SimpleNamespace
 
 import pytest
 
+from adtally.operators.counts import COUNT_KEYS
 from adtally.sinks.archive import Archive
+from adtally.sinks.parquet_tables import ParquetTable
 from adtally.sources.dataset import Dataset
 from adtally.sources.topic import TOPIC_COLUMNS, KafkaTopic, from_kafka_records
 from adtally.streaming.archiving import start_archive
+from adtally.streaming.event_counts import counts_bounded_state_stream, custom_counter_job_stream, event_counts_stream
 from adtally.streaming.runner import StreamSettings, keep_running, start_stream, trigger_interval
 from adtally.streaming.zones import zone_source
-from tests.support import NOON, add_file, rows_of, topic_table
+from tests.awkward import instalments
+from tests.support import NOON, add_file, rows_of, sql_rows, topic_table
 
 # The broker is made up for the tests.
 TOPIC = KafkaTopic("broker.example:9092", "ads")
@@ -95,3 +101,59 @@ def test_job_that_never_gets_anywhere_backs_off_and_gives_up(monkeypatch):
     with pytest.raises(OSError):
         keep_running(fail)
     assert pauses == [1, 2, 4]
+
+
+def test_unattended_job_outlasts_a_long_outage_of_its_table(spark, tmp_path, monkeypatch):
+    add_file(tmp_path, "ad_log_topic", topic_table([{"imei": "u", "packageName": "p", "server_time": "2024-03-10"}]))
+    pauses, starts, upserts = [], count(), count()
+    monkeypatch.setattr("adtally.streaming.runner.time", SimpleNamespace(sleep=pauses.append))
+
+    def failing(action, calls, failures):
+        def attempt(*arguments):
+            if next(calls) < failures:
+                raise OSError("outage made up for the test")
+            return action(*arguments)
+
+        return attempt
+
+    monkeypatch.setattr(Dataset, "topic_stream", failing(Dataset.topic_stream, starts, 1100))
+    monkeypatch.setattr(ParquetTable, "upsert", failing(ParquetTable.upsert, upserts, 2))
+    assert rows_of(custom_counter_job_stream(spark, str(tmp_path))) == [("p", None, None, None, 1, "2024-03-10")]
+    assert len(pauses) == 1102 and max(pauses) == 300
+    with pytest.raises(ValueError, match="log field"):
+        custom_counter_job_stream(spark, str(tmp_path), keys=("colour",))
+
+
+def assert_between_timely_and_all(result, data_dir):
+    limits = f"""
+        SELECT {", ".join(COUNT_KEYS)}, event_time::DATE::VARCHAR,
+            bool_or(timely), count(imei) FILTER (timely), count(imei)
+        FROM (
+            SELECT *, event_time > max(event_time) OVER (ORDER BY arrived_at) - INTERVAL 48 HOUR AS timely
+            FROM messages WHERE event_time <= arrived_at + INTERVAL 1 HOUR
+        ) GROUP BY ALL
+    """
+    counts = {row[:-1]: row[-1] for row in rows_of(result)}
+    for *group, is_required, timely, full in sql_rows(data_dir, limits):
+        assert timely <= counts.pop(tuple(group), -1 if is_required else 0) <= full
+    assert not counts
+
+
+@pytest.mark.slow
+def test_bounded_counts_keep_little_state_and_all_timely_messages(spark, sample_dir, caplog):
+    def run(job):
+        caplog.clear()
+        with caplog.at_level("INFO", "adtally"):
+            result = job(spark, sample_dir)
+        return result, [int(rows) for rows in re.findall(r"state_rows=(\d+)", caplog.text)]
+
+    (result, bounded), (_, unbounded) = run(counts_bounded_state_stream), run(event_counts_stream)
+    assert len(bounded) >= 7 and max(bounded) < 0.6 * max(unbounded)
+    assert_between_timely_and_all(result, sample_dir)
+
+
+@pytest.mark.slow
+def test_bounded_counts_resume_when_the_dump_grows(spark, tmp_path):
+    for _ in instalments(tmp_path / "data", 2):
+        result = counts_bounded_state_stream(spark, f"{tmp_path}/data", f"{tmp_path}/work")
+    assert_between_timely_and_all(result, tmp_path / "data")

@@ -1,5 +1,6 @@
 """Keyed tables behave alike in Parquet and in a database."""
 
+import json
 import sqlite3
 from contextlib import closing
 from random import Random
@@ -84,6 +85,19 @@ def test_database_error_fails_the_write(spark, tmp_path):
         upsert(spark, table, ("a", DAY, 1, 1))
 
 
+def test_rows_that_the_database_refuses_are_set_aside_and_reported(spark, tmp_path, caplog):
+    database = tmp_path / "reports.db"
+    execute(database, "CREATE TABLE clicks (ad_id CHECK (length(ad_id) < 9), pt, shown, clicked, UNIQUE (ad_id, pt))")
+    table = SqlStore.from_url(f"sqlite://{database}").table(CLICKS)
+    sound = [(f"ad{number}", DAY, 1, 1) for number in range(100)]
+    for clicks in (1, 2):
+        upsert(spark, table, *sound, ("x" * 300, DAY, 5, clicks))
+    ((name, content),) = execute(database, "SELECT table_name, content FROM refused_rows")
+    assert execute(database, "SELECT * FROM clicks") == in_order(sound)
+    assert (name, json.loads(content)) == ("clicks", {"ad_id": "x" * 300, "pt": DAY, "shown": 5, "clicked": 2})
+    assert "refused 1 rows of clicks" in caplog.text
+
+
 def test_server_dialects_spell_the_upsert():
     layout = Layout("t", text("pt"), longs("n"))
     assert MYSQL.upsert_statement(layout) == (
