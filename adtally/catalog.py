@@ -8,11 +8,15 @@ from pyspark.sql import DataFrame
 
 from adtally.plans.ads.delivery import ad_reach_frequency, frequency_cap_breaches, top_ads_per_app
 from adtally.plans.ads.earnings import ad_fatigue_curve, zone_yield_report
+from adtally.plans.ads.exports import provider_log_export
 from adtally.plans.ads.installs import click_to_install_times, install_funnel, install_last_click_attribution
 from adtally.plans.ads.placements import placement_adjusted_click_rates, placement_removal_attribution
 from adtally.plans.ads.providers import provider_settlement, provider_traffic_anomalies
+from adtally.plans.ads.rate_changes import click_rate_change_drivers
 from adtally.plans.archive.catchup import archive_catchup_merge
+from adtally.plans.archive.erasure import archive_user_erasure
 from adtally.plans.archive.expiry import archive_expiry
+from adtally.plans.archive.migration import archive_schema_migration
 from adtally.plans.archive.resends import archive_resend_removal
 from adtally.plans.audience.activity import active_users_cube, rolling_active_users
 from adtally.plans.audience.app_mix import app_audience_overlap, frequent_app_bundles
@@ -53,6 +57,7 @@ from adtally.plans.users.report import (
 from adtally.streaming.ad_monitors import approx_ad_reach_stream, sliding_click_rate_stream
 from adtally.streaming.app_sessions import app_sessions_stream
 from adtally.streaming.archiving import log_archive_stream, log_console_stream, typed_log_archive_stream
+from adtally.streaming.budgets import ad_budget_alerts_stream
 from adtally.streaming.click_bursts import click_burst_alerts_stream
 from adtally.streaming.click_matching import impression_click_match_stream
 from adtally.streaming.counters import (
@@ -63,7 +68,7 @@ from adtally.streaming.counters import (
     gs_counts_stream_upsert,
 )
 from adtally.streaming.downloads import stalled_downloads_stream
-from adtally.streaming.event_counts import counts_bounded_state_stream, event_counts_stream
+from adtally.streaming.event_counts import counts_bounded_state_stream, custom_counter_job_stream, event_counts_stream
 from adtally.streaming.fanout import all_outputs_fanout_stream
 from adtally.streaming.live_users import live_user_counts_stream
 from adtally.streaming.quarantine import log_quarantine_stream
@@ -89,6 +94,7 @@ JOBS: dict[str, Callable[..., DataFrame]] = {
         counts_recovery_stream,
         stalled_downloads_stream,
         event_counts_stream,
+        custom_counter_job_stream,
         counts_bounded_state_stream,
         all_outputs_fanout_stream,
         live_user_counts_stream,
@@ -96,6 +102,7 @@ JOBS: dict[str, Callable[..., DataFrame]] = {
         deduplicated_counts_stream,
         zone_counts_stream,
         ad_spend_stream,
+        ad_budget_alerts_stream,
         top_ads_per_app,
         ad_reach_frequency,
         frequency_cap_breaches,
@@ -107,9 +114,13 @@ JOBS: dict[str, Callable[..., DataFrame]] = {
         placement_removal_attribution,
         placement_adjusted_click_rates,
         provider_settlement,
+        provider_log_export,
+        click_rate_change_drivers,
         provider_traffic_anomalies,
         archive_catchup_merge,
         archive_expiry,
+        archive_user_erasure,
+        archive_schema_migration,
         archive_resend_removal,
         rolling_active_users,
         active_users_cube,

@@ -35,11 +35,16 @@ class Workspace:
     def archive(self, schema: LogSchema = FULL_LOG) -> Archive:
         return Archive(self.spark, self / "archive", schema)
 
-    def archive_copy(self, data: Dataset) -> Archive:
-        """The workspace's archive, starting as a day-partitioned copy of the data folder's."""
+    def archive_copy(self, data: Dataset, min_files_per_day: int = 1) -> Archive:
+        """The workspace's archive, starting as a day-partitioned copy of the data folder's.
+
+        Every task writes a file for each of its days. A log of fewer files than ``min_files_per_day`` is dealt out.
+        """
         archive, log = self.archive(), data.log()
-        is_by_day = bool(data.archive().day_folders())
-        archive.append(log, "history", rebalance=not is_by_day and needs_rebalance(log))
+        rebalance = not data.archive().day_folders() and needs_rebalance(log)
+        if not rebalance and len(log.inputFiles()) < min_files_per_day:
+            log = log.repartition(max(min_files_per_day, log.rdd.getNumPartitions()))
+        archive.append(log, "history", rebalance)
         return archive
 
     def counter_copies(self, data: Dataset, targets: Sequence[CounterTarget]) -> CounterTables:

@@ -9,7 +9,9 @@ from __future__ import annotations
 import json
 from collections.abc import Iterator
 from datetime import UTC, datetime, timedelta
+from decimal import Decimal
 from functools import cache
+from itertools import cycle
 from pathlib import Path
 from random import Random
 
@@ -36,6 +38,7 @@ CHOICES = {
     "zone_id": [None, "", "7", "z"],
     **dict.fromkeys(("brand", "model", "channel", "os_version", "language", "oper", "packagename"), ODD_TEXT),
 }
+SINGLE_HANDSETS = {"hot", *ODD_TEXT[4:], *(f"user{n}" for n in range(10, 30))}
 HOT = {"imei": "hot", "app_id": "a", "ad_id": "a", "provider": "p", "ad_type": "apk"}
 STEPS = ["100", "100", "100", "101", "102", "801", "802", "803", "804", "103", "999", None]
 PAUSES = [0, 0, 0, 0.25, 1, 9, 9.75, 10, 59, 60, 1799, 1800, 1800, 1800.001, 1801, -1, -1800, DAY - 1, DAY, 7 * DAY]
@@ -68,6 +71,8 @@ def awkward_tables() -> dict[str, pa.Table]:
         "prior_mid_counts": _figures(random, ("target", *COUNTER_KEYS), sorted(counter_keys), tuple(COUNTERS)),
         "prior_app_user_counts": _figures(random, ("app_id", "pt"), [(a, d) for a in apps for d in days[1:]], figures),
         "prior_day_user_counts": _figures(random, ("pt",), [(day,) for day in days], figures),
+        "erasure_requests": _requests([None, "", "unknown", "000", "0", "a ", "user7", "user7", "user8 ", "nobody"]),
+        "ad_budgets": _budgets(apps, day_range("2024-03-06", "2024-03-11")),
     }
 
 
@@ -86,6 +91,8 @@ def _events(random: Random, start: datetime, days: int, journeys: int) -> list[d
     events = []
     for journey in range(journeys):
         fields = {name: random.choice(values) for name, values in CHOICES.items()} | (HOT if journey % 3 == 0 else {})
+        if fields["imei"] in SINGLE_HANDSETS:
+            fields["model"] = fields["model"] and "one model"
         at = start + timedelta(days=random.randrange(days), minutes=random.choice([0, 570, 600, 959, 960, 1410, 1439]))
         if journey % 40 == 39:
             at = random.choice([datetime(1969, 12, 31, 23, 59), datetime(2031, 5, 17)])
@@ -168,3 +175,14 @@ def _figures(random: Random, key_names: tuple, keys: list[tuple], figures: tuple
     columns = dict.fromkeys(key_names, pa.string()) | dict.fromkeys(figures, pa.int64())
     rows = [dict(zip(key_names, key)) | {name: random.choice([None, 0, 1, 2]) for name in figures[:2]} for key in keys]
     return pa.Table.from_pylist(rows, pa.schema(columns))
+
+
+def _requests(users: list[str | None]) -> pa.Table:
+    made_at = pa.array([datetime(2024, 2, 20, tzinfo=UTC)] * len(users), TOPIC_TYPE.field("arrived_at").type)
+    return pa.table({"request_id": range(len(users)), "imei": users, "requested_at": made_at})
+
+
+def _budgets(ads: list[str], days: list[str]) -> pa.Table:
+    limits = cycle([Decimal(0), None, Decimal(12), Decimal("0.0008"), Decimal("999999999999.9999")])
+    rows = [{"ad_id": ad, "pt": day, "budget": next(limits)} for ad in ads for day in days]
+    return pa.Table.from_pylist(rows, pa.schema({"ad_id": "string", "pt": "string", "budget": pa.decimal128(18, 4)}))

@@ -13,13 +13,12 @@ from tests.support import assert_same_table, run_sql
 
 pytestmark = pytest.mark.slow
 
-# The job with a watermark may drop late messages, so its result does depend on the batches.
 STREAMS = [name for name, job in JOBS.items() if "stream" in name and sql_definition(job)]
-STREAMS.remove("counts_bounded_state_stream")
 STREAMS.append("topic_to_user_report")
 
 # Jobs that write several outputs per batch or keep state of their own, and the plain archive job.
 CRASHED = [
+    "ad_budget_alerts_stream",
     "ad_spend_stream",
     "all_outputs_fanout_stream",
     "apk_link_counts_stream_upsert",
