@@ -15,6 +15,7 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.pandas.types import from_arrow_type
 
 from adtally.folders import Folder
 from adtally.schema import FULL_LOG
@@ -121,4 +122,11 @@ def assert_same_rows(found: Iterable[Sequence], expected: Iterable[Sequence]) ->
 
 def assert_same_table(found: DataFrame, expected: pa.Table) -> None:
     assert found.columns == expected.column_names, (found.columns, expected.column_names)
-    assert_same_rows(rows_of(found), rows_of(expected))
+    table = found.toArrow()
+    assert _types_of(table) == _types_of(expected), (_types_of(table), _types_of(expected))
+    assert_same_rows(rows_of(table), rows_of(expected))
+
+
+def _types_of(table: pa.Table) -> list[str]:
+    """The columns' Spark types. DuckDB's instants are in UTC without saying so."""
+    return [from_arrow_type(kind).simpleString() for kind in table.schema.types]
