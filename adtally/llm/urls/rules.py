@@ -33,6 +33,12 @@ class Rule(NamedTuple):
     host: str
     path: str = "/"
 
+    @classmethod
+    def named(cls, verdict: Literal["allow", "block"], name: str) -> Rule:
+        """The rule that is written like ``example.com/en/``, or as a bare host."""
+        host, _, path = name.partition("/")
+        return cls(verdict, host, "/" + path)
+
     @property
     def name(self) -> str:
         return self.host + self.path

@@ -2,12 +2,15 @@
 
 from __future__ import annotations
 
+import os
 import random
 from collections.abc import Iterable, Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from adtally.llm.packing.sequences import WORD_TOKENIZER
+
 DOCUMENT_TYPES = "doc_id long, text string, lang string, source string, n_chars long"
 
 # Names that the operators use for their own columns.
@@ -57,3 +60,7 @@ def by_id(result: DataFrame) -> dict:
     rows = result.collect()
     assert len({row[0] for row in rows}) == len(rows)
     return {row[0]: row for row in rows}
+
+
+def tokenizer_file(name: str = WORD_TOKENIZER) -> str:
+    return os.path.join(os.environ["TOKENIZER_DIR"], name)

@@ -1,6 +1,5 @@
 """The plan against best fit over single pieces, and packed sequences against the tokenizer itself."""
 
-import os
 import random
 import zlib
 from collections import Counter, defaultdict
@@ -13,11 +12,7 @@ from adtally.llm.corpus import read_table
 from adtally.llm.packing.pieces import TOKEN, token_pieces
 from adtally.llm.packing.plan import plan_slots
 from adtally.llm.packing.sequences import WORD_TOKENIZER, assemble_sequences, packed_documents, place_pieces
-from tests.llm.support import ODD_TEXTS, documents, prose, untidy
-
-
-def tokenizer_file(name=WORD_TOKENIZER):
-    return os.path.join(os.environ["TOKENIZER_DIR"], name)
+from tests.llm.support import ODD_TEXTS, documents, prose, tokenizer_file, untidy
 
 
 def best_fit_loads(lengths, capacity):
