@@ -58,7 +58,7 @@ def test_crash_after_any_output_loses_and_doubles_nothing(spark, tmp_path, monke
         monkeypatch.setattr(Folder, "create", create_then_crash)
         try:
             job(spark, str(data_dir), work_dir)
-        except StreamingQueryException as error:
+        except (StreamingQueryException, OSError) as error:
             assert "crash made up for the test" in str(error)
             return False
         finally:
