@@ -7,19 +7,23 @@ and comments vary from page to page just as articles do.
 
 from __future__ import annotations
 
+import re
 from collections.abc import Iterator
 
 from adtally.llm.html.tokens import COMMENTS, HEADER, HEADINGS, MAIN, TEXT_ELEMENTS, Page
-from adtally.llm.html.wrappers import GROUP, TEXT, Node, matched_slots
+from adtally.llm.html.wrappers import GROUP, TEXT, Node, matched_parts
 
 # Text is part of the template if it stands unchanged on this many different pages, and on half of those like it.
 _MIN_TEMPLATE_PAGES = 3
 _MAX_LINK_SHARE = 0.7
-# The share of the prose that makes one element stand for its parent, and the share that does if it has the headline.
-_DOMINANT_SHARE, _HEADLINE_SHARE = 0.75, 0.4
-_MIN_ARTICLE_SHARE = 0.2
+# The share of the prose that makes one element stand for its parent.
+_DOMINANT_SHARE = 0.75
+# A smaller share is enough for an article element, or for one with the headline and a paragraph's worth of prose.
+_MIN_ARTICLE_SHARE, _PARAGRAPH_CHARS = 0.2, 250
 # Repeated containers are mostly lists of teasers or comments, so their prose counts for less.
 _RECORD_DISCOUNT = 0.25
+# Headings in English, German, French and Spanish below which the readers have the word.
+_COMMENTS_HEADING = re.compile(r"(?i)[\d\s]*(reader )?(comments?|replies|kommentare|commentaires|comentarios)[\d\W]*")
 
 
 def main_text(page: Page, wrapper: Node) -> str:
@@ -27,14 +31,17 @@ def main_text(page: Page, wrapper: Node) -> str:
     layout = _Layout(page, wrapper)
     region = layout.article_region()
     slots = list(layout.slots(region, with_headers=region.label.tag == "article"))
-    kept, fixed_headings = set(), []
+    kept, headings = set(), []
     for tag, slot in slots:
         if slot in layout.prose or (tag == "h1" and slot not in layout.template):
             kept.update(slot.blocks)
-        elif tag in HEADINGS:
-            fixed_headings += slot.blocks
+        if tag in HEADINGS:
+            headings += slot.blocks
+    start = min(kept, default=0)
+    ends = [number for number in headings if number > start and _COMMENTS_HEADING.fullmatch(page.blocks[number])]
+    kept.difference_update(range(min(ends, default=len(page.blocks)), len(page.blocks)))
     # A heading that every article has, or that is a link, belongs to whatever follows it.
-    for number in sorted(fixed_headings, reverse=True):
+    for number in sorted(headings, reverse=True):
         if number + 1 in kept:
             kept.add(number)
     if kept and all(tag != "h1" for tag, _ in slots):
@@ -48,8 +55,9 @@ class _Layout:
     def __init__(self, page: Page, wrapper: Node) -> None:
         self._root = page.root
         nodes = list(page.root.walk())
-        self._usual = {node: node.evidence for node in nodes if node.evidence}
-        self._usual.update((own, known.evidence) for known, own in matched_slots(wrapper, page.root))
+        known = {own: other for other, own in matched_parts(wrapper, page.root)}
+        self._usual = {node: known.get(node, node).evidence for node in nodes if node.evidence}
+        self._repeated = {node for node in nodes if node.repeated or known.get(node, node).repeated}
         varying = [(usual.chars, usual.pages) for usual in self._usual.values() if usual.text is None]
         _, like_pages = max(varying, default=(0, 0))
         least_pages = max(_MIN_TEMPLATE_PAGES, like_pages / 2)
@@ -74,7 +82,8 @@ class _Layout:
                 weight = (usual.chars - usual.link_chars) / usual.pages
             else:
                 weight = 0 if node in self._apart else sum(self._weight[part] for part in node.parts)
-            self._weight[node] = weight * _RECORD_DISCOUNT if node.repeated and _is_container(node) else weight
+            is_record = node in self._repeated and _is_container(node) and any(part.parts for part in node.parts)
+            self._weight[node] = weight * _RECORD_DISCOUNT if is_record else weight
 
     def _frames_page(self, node: Node) -> bool:
         """Whether a hint misleads, as that of a form around the whole page or of a layout named after its sidebar."""
@@ -89,11 +98,12 @@ class _Layout:
         articles = [node for node in self._visible(region) if node.label.tag == "article"]
         if plausible := [node for node in articles if self._weight[node] >= least or _has(node, "h1")]:
             return max(plausible, key=self._weight.get)
-        while inner := [part for part in region.parts if _is_container(part) and not part.repeated]:
-            best = max(inner, key=self._weight.get)
-            share = _HEADLINE_SHARE if _has(best, "h1") else _DOMINANT_SHARE
+        while inner := [part for part in region.parts if _is_container(part) and part not in self._repeated]:
+            least = max(_MIN_ARTICLE_SHARE * self._weight[region], _PARAGRAPH_CHARS)
+            headed = [part for part in inner if self._weight[part] >= least and _has(part, "h1")]
+            best = max(headed or inner, key=self._weight.get)
             has_own_text = any(part.label.tag == "p" and self._weight[part] for part in region.parts)
-            if self._weight[best] <= share * self._weight[region] or (has_own_text and not _has(best, "h1")):
+            if not headed and (has_own_text or self._weight[best] <= _DOMINANT_SHARE * self._weight[region]):
                 break
             region = best
         return region
@@ -107,14 +117,19 @@ class _Layout:
                 yield from self.slots(part, with_headers)
 
     def headline_before(self, block: int) -> list[int]:
-        """The nearest top heading before a block. One in a page header counts only if it varies between pages."""
+        """The nearest top heading before a block, or any heading right before it.
+
+        One in a page header counts only if it is known to vary between pages.
+        """
         in_body = {slot for _, slot in self.slots(self._root, with_headers=False)}
-        headlines = [
-            slot
+        numbers = [
+            number
             for tag, slot in self.slots(self._root, with_headers=True)
-            if tag == "h1" and (self._usual[slot].text is None or (slot in in_body and slot in self.prose))
+            if tag in HEADINGS and (self._usual[slot].text is None or (slot in in_body and slot in self.prose))
+            for number in slot.blocks
+            if number == block - 1 or (number < block and tag == "h1")
         ]
-        return sorted(number for slot in headlines for number in slot.blocks if number < block)[-1:]
+        return sorted(numbers)[-1:]
 
     def _visible(self, node: Node) -> Iterator[Node]:
         if node not in self._apart:

@@ -49,6 +49,7 @@ _HINTS = {hint: frozenset(words.split()) for hint, words in _HINT_WORDS.items()}
 
 # Elements nested deeper than this add their text to their ancestor, which keeps recursion bounded.
 _MAX_DEPTH = 60
+_MAX_NAME_CHARS = 40
 
 _MARKUP = re.compile(
     r"""<(?:
@@ -142,6 +143,7 @@ class _Reader:
     def finish(self) -> Page:
         self._end_block()
         root, blocks = self._open[0][1], self._blocks
+        self._name_by_opening(root)
         fold_repeats(root)
         story = xxh32_intdigest("\n".join([*self._headings, max(blocks, key=len, default="")]).encode())
         for slot in root.walk():
@@ -151,6 +153,16 @@ class _Reader:
                 slot.evidence = Evidence(1, len(text) + 1, link_chars, xxh32_intdigest(text.encode()), story)
         return Page(root, blocks)
 
+    def _name_by_opening(self, node: Node) -> None:
+        """Name each container without a class after what it begins with, so that a menu is no repeat of an article."""
+        for part in node.parts:
+            self._name_by_opening(part)
+            if part.parts and not part.label.name and part.label.tag not in TEXT_ELEMENTS:
+                first = part.parts[0]
+                is_link = first.blocks and 2 * self._link_chars[first.blocks[0]] > len(self._blocks[first.blocks[0]])
+                opening = "a" if is_link else first.label.tag + first.label.name
+                part.label = part.label._replace(name=f"/{opening}"[:_MAX_NAME_CHARS])
+
     def _close(self) -> str:
         """End the innermost element, and with it any inline element that was left open inside."""
         tag, _ = self._open.pop()
@@ -190,5 +202,5 @@ def _label(tag: str, attributes: str) -> Label:
         hint = MAIN
     else:
         hint = next((hint for hint, known in _HINTS.items() if known & words), "")
-    # Numbers in a name, as in post-1234, differ between the pages of one template.
-    return Label(tag, re.sub(r"\d+", "", names[0]) if names else "", hint)
+    # A number that is appended to a name, as in post-1234, differs between the pages of one template.
+    return Label(tag, re.sub(r"[-_]\d+", "", names[0]) if names else "", hint)

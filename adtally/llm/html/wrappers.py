@@ -136,13 +136,12 @@ def fold_repeats(node: Node) -> None:
         node.parts = folded
 
 
-def matched_slots(wrapper: Node, page: Node) -> Iterator[tuple[Node, Node]]:
-    """The pairs of a wrapper's slot and the page's slot that it stands for."""
-    if page.label == TEXT:
-        yield wrapper, page
+def matched_parts(wrapper: Node, page: Node) -> Iterator[tuple[Node, Node]]:
+    """The pairs of a wrapper's part and the page's part that it stands for."""
+    yield wrapper, page
     for own, other in _aligned(wrapper.parts, page.parts):
         if own and other:
-            yield from matched_slots(own, other)
+            yield from matched_parts(own, other)
 
 
 def _labels(parts: list[Node]) -> list[Label]:

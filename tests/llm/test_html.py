@@ -12,7 +12,7 @@ from adtally.llm.corpus import read_table
 from adtally.llm.html.content import main_text
 from adtally.llm.html.extraction import extract_main_text, learn_wrappers, page_texts
 from adtally.llm.html.tokens import read_page
-from adtally.llm.html.wrappers import Node, generalise, matched_slots
+from adtally.llm.html.wrappers import Node, generalise, matched_parts
 from tests.llm.support import by_id, pages, prose, untidy
 
 
@@ -68,20 +68,37 @@ def table_page(seed):
     )
 
 
+def bare_page(seed):
+    headline, *paragraphs = story(seed)
+    comments = "".join(f"<div><h4>by {n}</h4><div>{prose(-seed - n, 100)}</div></div>" for n in range(seed % 4))
+    return (
+        f"<div><a href=/>{prose(seed, 4)}</a></div><div>{prose(-seed, 12)}</div><div><h1>{headline}</h1>"
+        f"{''.join(f'<div>{text}</div>' for text in paragraphs)}</div><div>{comments}</div><div>Page {seed}</div>"
+    )
+
+
+def numbered_page(seed):
+    headline, *paragraphs = story(seed)
+    return (
+        f"<div class=c1><p>{prose(-seed, 9)}</div><div class=c2><h2>{headline}</h2><div class=c3><p>"
+        f"{'<p>'.join(paragraphs)}<h3>{seed} Comments</h3><div>{prose(-seed, 30)}</div></div></div>"
+    )
+
+
 @pytest.mark.parametrize(
     "sources, expression",
     [
         (["<ul><li>a</ul>", "<ul><li>a<li>b<li>c</ul>"], "<ul><li>#text</li>+</ul>"),
-        (["<h1>a</h1><p>b", "<h1>a</h1><div>x</div><p>c"], "<h1>#text</h1><div>#text</div>?<p>#text</p>"),
+        (["<h1>a</h1><p>b", "<h1>a</h1><h2>x</h2><p>c"], "<h1>#text</h1><h2>#text</h2>?<p>#text</p>"),
         (["<dl><dt>a<dd>b</dl>", "<dl><dt>a<dd>b<dt>c<dd>d</dl>"], "<dl>(<dt>#text</dt><dd>#text</dd>)+</dl>"),
-        (["<div><p>a<p>b</div><div></div>", "<div><p>a</div>"], "<div><p>#text</p>*</div>+"),
+        (["<div id=c><p>a<p>b</div><div id=c></div>", "<div id=c><p>a</div>"], "<div c><p>#text</p>*</div>+"),
     ],
 )
 def test_mismatches_become_optional_and_repeated_parts(sources, expression):
     for ordered in (sources, sources[::-1]):
         assert str(wrapper_of(ordered)) == f"<html>{expression}</html>"
     for page in map(read_page, sources):
-        filled = [number for _, slot in matched_slots(wrapper_of(sources), page.root) for number in slot.blocks]
+        filled = [number for _, slot in matched_parts(wrapper_of(sources), page.root) for number in slot.blocks]
         assert sorted(filled) == list(range(len(page.blocks)))
 
 
@@ -90,7 +107,7 @@ def test_differing_text_becomes_a_slot_and_equal_text_stays_fixed():
     assert fixed.text is not None and slot.text is None and slot.pages == 2
 
 
-@pytest.mark.parametrize("layout", [marked_page, unmarked_page, table_page])
+@pytest.mark.parametrize("layout", [marked_page, unmarked_page, table_page, bare_page, numbered_page])
 def test_only_the_article_is_kept(layout):
     assert texts_of(*map(layout, range(1, 13))) == ["\n".join(story(seed)) for seed in range(1, 13)]
 
