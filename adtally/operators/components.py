@@ -3,12 +3,13 @@
 from __future__ import annotations
 
 from itertools import count
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from adtally.folders import Scratch
-from adtally.operators.joins import look_up
+from adtally.operators.joins import fits_broadcast, look_up, salted_join
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -21,28 +22,47 @@ def connected_components(edges: DataFrame) -> DataFrame:
     around its smallest node. Every pass is stored, so a lost executor costs one pass at most.
     """
     with Scratch(edges.sparkSession, "components") as scratch:
-        passes = []
+        passes, is_small = [], False
         edges = scratch.store(edges.select("a", "b"))
         for seed in count():
-            leaders = scratch.store(_leaders(edges, seed))
-            passes.append(leaders)
-            contracted = _relabel(_relabel(edges, "a", leaders), "b", leaders).where(F.col("a") != F.col("b"))
-            ordered = contracted.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"))
-            superseded, edges = edges, scratch.store(ordered.distinct())
+            table = scratch.store(_leaders(edges, seed))
+            # Each pass has only nodes of the one before, so none after a small one needs measuring.
+            is_small = is_small or fits_broadcast(table)
+            passes.append(leaders := _Leaders(table, is_small))
+            renamed = leaders.relabel(leaders.relabel(edges, "a"), "b").where("a != b")
+            contracted = renamed.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
+            superseded, edges = edges, scratch.store(contracted)
             scratch.drop(superseded)
+            # This reads only the files' footers.
             if not edges.count():
                 break
 
         # Later passes are the smaller tables, so they are joined first.
-        roots = passes.pop()
-        if passes:
-            while passes:
-                roots = _relabel(passes.pop(), "leader", roots)
-            roots = scratch.store(roots)
+        for earlier in reversed(passes[:-1]):
+            joined = leaders.relabel(earlier.table, "leader")
+            leaders = _Leaders(joined if earlier.is_small else scratch.store(joined), earlier.is_small)
+        roots = scratch.store(leaders.table) if leaders.is_small else leaders.table
         components = roots.groupBy("leader").agg(F.min("node").alias("component"), F.count("*").alias("size"))
         return scratch.keep(look_up(roots, scratch.store(components), ["leader"], "node").drop("leader"))
 
 
+class _Leaders(NamedTuple):
+    """The ``leader`` of each ``node``, and whether that table is known to fit a broadcast."""
+
+    table: DataFrame
+    is_small: bool
+
+    def relabel(self, pairs: DataFrame, column: str) -> DataFrame:
+        """Replace the nodes in one of two columns by their leaders; a node that has none stays."""
+        renamed = self.table.select(F.col("node").alias(column), F.col("leader").alias("_next"))
+        if self.is_small:
+            joined = pairs.join(F.broadcast(renamed), column, "left")
+        else:
+            (other,) = set(pairs.columns) - {column}
+            joined = salted_join(pairs, renamed, [column], other, "left")
+        return joined.withColumn(column, F.coalesce("_next", column)).drop("_next")
+
+
 def _leaders(edges: DataFrame, seed: int) -> DataFrame:
     ends = F.array("a", "b")
     offers = edges.select(F.explode(ends).alias("node"), F.least(*(_lot(end, seed) for end in "ab")).alias("lot"))
@@ -52,9 +72,3 @@ def _leaders(edges: DataFrame, seed: int) -> DataFrame:
 def _lot(node: str, seed: int) -> Column:
     draw = F.xxhash64(F.lit(seed), node) if seed else F.lit(0)
     return F.struct(draw.alias("hash"), F.col(node).alias("node"))
-
-
-def _relabel(rows: DataFrame, column: str, leaders: DataFrame) -> DataFrame:
-    """Replace the nodes in a column by their leaders; a node that has none stays."""
-    renamed = leaders.select(F.col("node").alias(column), F.col("leader").alias("_next"))
-    return rows.join(renamed, column, "left").withColumn(column, F.coalesce("_next", column)).drop("_next")

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from adtally.folders import materialize
 from adtally.functions.fields import app_or_default, filled, is_event
 from adtally.functions.times import read_day
-from adtally.operators.joins import join_null_safe, spread
+from adtally.operators.joins import join_null_safe, look_up, spread
 from adtally.operators.running import SlicedWindow, with_running
 from adtally.operators.users import PAIR, with_network
 from adtally.plans.models.evaluation import report_metrics
@@ -54,7 +54,7 @@ def scored_candidates(clicks: DataFrame, places: int = PLACES) -> DataFrame:
     lookups = spread(routes, *PAIR).withColumn("place", F.explode(F.sequence(F.lit(1).cast("bigint"), depth)))
     score = F.col("weight") / F.col("all_weight") * F.col("clickers") / F.col("chart_votes")
     return (
-        join_null_safe(lookups, charts, ["app_id", "place"])
+        look_up(lookups, charts, ["app_id", "place"], "imei")
         .groupBy(_CLICKED)
         .agg(F.max(score).alias("score"), F.max(F.when(in_network, F.col("clickers"))).alias("popularity"))
         .join(clicked.where(in_network), _CLICKED, "left_anti")

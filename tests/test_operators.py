@@ -93,7 +93,9 @@ def test_quantiles_are_exact_for_any_range_of_values(spark, value_bits):
     assert_same_rows(rows_of(exact_quantiles(histogram, ["key"], "value", shares, value_bits)), expected)
 
 
-def test_components_of_a_long_chain_a_star_and_a_random_graph(spark):
+def test_components_of_a_long_chain_a_star_and_a_random_graph(spark, monkeypatch):
+    # The first passes are then too large for a broadcast, and the last ones are not.
+    monkeypatch.setattr(joins, "MAX_BROADCAST_BYTES", 5000)
     random = Random(7)
     edges = [*pairwise(random.sample(range(400), 400)), *((1000, leaf) for leaf in range(900, 1100)), (5000, 5000)]
     edges += [(random.randrange(2000, 2200), random.randrange(2000, 2200)) for _ in range(110)] * 2
