@@ -13,7 +13,7 @@ in collections that are complete for their anchors:
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from functools import partial
 
 import numpy as np
@@ -25,7 +25,7 @@ from adtally.folders import Scratch, scratch_path
 from adtally.llm.batches import Columns, each_row, flat_bytes, map_batches, map_partitions, map_rows, ranges
 from adtally.llm.corpus import one_per_id, read_table, utf8
 from adtally.llm.substrings.fragments import Fragments, fragments_of
-from adtally.llm.substrings.transform import Rows, sorted_suffixes
+from adtally.llm.substrings.transform import BLOCK_ROWS, Rows, sorted_suffixes
 from adtally.operators.joins import broadcast_if_small, spread
 
 # Fragments are independent unless they share an anchor, so a task sorts them in collections that suit the cache.
@@ -33,7 +33,9 @@ _COLLECTION_FRAGMENTS = 16_384
 _HELD_FRAGMENTS = 100_000
 
 
-def without_repeated_substrings(docs: DataFrame, window_bytes: int = 100, max_per_anchor: int = 50_000) -> DataFrame:
+def without_repeated_substrings(
+    docs: DataFrame, window_bytes: int = 100, max_per_anchor: int = 50_000, block_rows: int = BLOCK_ROWS
+) -> DataFrame:
     """Each document less the bytes covered by a string of ``window_bytes`` bytes that also starts earlier.
 
     Earlier means in a smaller ``doc_id``, or further left in the same text. Strings are judged on the input, may
@@ -42,10 +44,13 @@ def without_repeated_substrings(docs: DataFrame, window_bytes: int = 100, max_pe
     length are read whole, repeated and null ids go by ``one_per_id``, and other columns are ignored.
 
     An anchor with more than ``max_per_anchor`` different fragments is too much for one task. Its fragments are
-    cut into single windows, each of which is its own anchor. The result does not depend on this limit.
+    cut into single windows, each of which is its own anchor. An index of more than ``block_rows`` suffixes passes
+    through a file in the shared folder in each round; where files are dear, a few million rows keep nearly all of
+    them in memory. The result depends on neither limit.
     """
     spark = docs.sparkSession
     texts = one_per_id(docs.select("doc_id", "text")).select(F.col("doc_id").cast("long"), utf8("text"))
+    sort_suffixes = partial(sorted_suffixes, folder=scratch_path(spark, "generations"), block_rows=block_rows)
     with Scratch(spark, "substrings") as scratch:
         lone = scratch.keep(_lone_fragments(texts, window_bytes))
         sent = map_partitions(
@@ -57,7 +62,7 @@ def without_repeated_substrings(docs: DataFrame, window_bytes: int = 100, max_pe
         fragments = _without_crowds(fragments, window_bytes, max_per_anchor, scratch)
         originals = map_partitions(
             spread(fragments, "anchor").sortWithinPartitions("anchor"),
-            partial(_original_runs, window_bytes=window_bytes, folder=scratch_path(spark, "generations")),
+            partial(_original_runs, window_bytes=window_bytes, sort_suffixes=sort_suffixes),
             "doc_id long, start long, windows long",
         )
         runs = F.flatten(F.collect_list(F.array("start", "windows"))).alias("originals")
@@ -158,7 +163,7 @@ def _whole_anchors(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch
         yield held
 
 
-def _original_runs(batches: Iterable[pa.RecordBatch], window_bytes: int, folder: str) -> Iterator[Columns]:
+def _original_runs(batches: Iterable[pa.RecordBatch], window_bytes: int, sort_suffixes: Callable) -> Iterator[Columns]:
     """The runs of windows that occur nowhere earlier in their collection, and so nowhere earlier at all."""
     for collection in _whole_anchors(batches):
         _, anchor, uses = np.unique(collection["anchor"].to_numpy(), return_inverse=True, return_counts=True)
@@ -171,7 +176,7 @@ def _original_runs(batches: Iterable[pa.RecordBatch], window_bytes: int, folder:
         is_original = np.zeros(len(data), bool)
         is_original[ranges(offsets[:-1], np.diff(offsets) - window_bytes + 1)] = True
         indexed = offsets[: np.count_nonzero(~is_single) + 1]
-        for later in _later_windows(sorted_suffixes(data[: indexed[-1]], indexed, folder), window_bytes):
+        for later in _later_windows(sort_suffixes(data[: indexed[-1]], indexed), window_bytes):
             is_original[later] = False
 
         windows = np.flatnonzero(is_original)
