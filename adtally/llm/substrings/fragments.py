@@ -2,8 +2,8 @@
 
 A *window* is a string of the length that counts as a repeat. Its *anchor* is its minimizer (Roberts et al., 2004): of
 its substrings of half that length, the one with the smallest hash. Equal windows have equal anchors, and neighbouring
-windows mostly share theirs. A *fragment* is a run of windows with one occurrence of an anchor. Hashes only decide
-which fragments meet, so a collision costs work and never changes a result.
+windows mostly share theirs. A *fragment* is a short run of windows with the same anchor. Hashes only decide which
+fragments meet, so a collision costs work and never changes a result.
 """
 
 from __future__ import annotations
@@ -31,20 +31,34 @@ def fragments_of(text: bytes, window_bytes: int) -> Fragments:
     if count <= 0:
         return Fragments(*[np.empty(0, np.int64)] * 3)
     anchor_bytes = (window_bytes + 1) // 2
-    anchors, starts = [], []
+    per_window, anchors, starts = window_bytes - anchor_bytes + 1, [], []
     for first in range(0, count, _STRETCH):
         hashes = _substring_hashes(text[first : first + _STRETCH + window_bytes - 1], anchor_bytes)
-        least = _sliding_minimum(hashes, window_bytes - anchor_bytes + 1)
-        # A fragment ends where a smaller hash enters the window, or where its anchor leaves it.
-        opens = np.ones(len(least), bool)
-        opens[1:] = (least[1:] != least[:-1]) | (hashes[: len(least) - 1] == least[:-1])
-        places = np.flatnonzero(opens)
+        least = _sliding_minimum(hashes, per_window)
+        places = _openings(hashes, least, per_window)
         anchors.append(least[places])
         starts.append(first + places)
     bounds = np.concatenate([*starts, [count]])
     return Fragments(np.concatenate(anchors).view(np.int64), bounds[:-1], bounds[1:] - bounds[:-1])
 
 
+def _openings(hashes: np.ndarray, least: np.ndarray, per_window: int) -> np.ndarray:
+    """The windows that begin a fragment: those that a smaller hash has entered, or that the anchor has left.
+
+    In periodic text, an anchor that leaves is at once followed by itself. The first such fragment stays as it is, and
+    the later ones are joined to about the usual length. Only those can repeat a window within themselves, and
+    since they differ from the first, they never have their anchor to themselves.
+    """
+    is_new = np.ones(len(least), bool)
+    is_new[1:] = least[1:] != least[:-1]
+    opens = is_new.copy()
+    opens[1:] |= hashes[: len(least) - 1] == least[:-1]
+    places = np.flatnonzero(opens)
+    is_needed = is_new[places]
+    is_needed[1:] |= is_new[places[:-1]] | (np.diff(places // per_window) > 0)
+    return places[is_needed]
+
+
 def _substring_hashes(text: bytes, size: int) -> np.ndarray:
     """A hash of each substring of ``size`` bytes, made by joining the hashes of ever longer halves."""
     span = 8 if size > 8 else 1

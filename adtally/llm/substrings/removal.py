@@ -1,8 +1,8 @@
 """Removing every byte string of some length that has occurred before in the corpus.
 
 A column-wise construction takes as many rounds as its longest string has bytes, and a round reads the whole index.
-Whole documents would make that quadratic. So its strings are fragments of them, at most one and a half windows long,
-in collections that are complete for their anchors:
+Whole documents would make that quadratic. So its strings are fragments of them, at most two windows long, in
+collections that are complete for their anchors:
 
 1. Anchors are counted. A fragment whose anchor occurs once cannot hold a repeat, and need not be moved.
 2. All other fragments are folded with their exact copies and dealt out by anchor.

@@ -67,6 +67,12 @@ def test_equal_windows_have_equal_anchors_wherever_they_stand():
             assert anchors.setdefault(text[start : start + 100], anchor) == anchor
 
 
+@pytest.mark.parametrize("period", [1, 3, 17, 49])
+def test_periodic_text_has_few_fragments(period):
+    fragments = fragments_of(prose(1, 20).encode()[:period] * (200_000 // period), 100)
+    assert len(fragments.start) < 4200 and fragments.windows.max() <= 101
+
+
 def test_only_later_copies_of_a_whole_window_go(spark):
     passage = prose(1, 40)[:100]
     texts = [f"1{passage}2", f"3{passage}4", f"5{passage[:99]}6", passage[:50], passage[50:]]
@@ -79,6 +85,7 @@ def test_only_later_copies_of_a_whole_window_go(spark):
 def test_removal_matches_a_search_of_all_windows(spark, window, max_per_anchor):
     base, line = prose(1, 300), prose(2, 14)
     texts = [*ODD_TEXTS, base, base, "abc" * 200, "ab" * 80 + "é" * 90, prose(3, 15_000) + base[:400] + prose(3, 50)]
+    texts += [(prose(size, 20)[: size % 53 + 1] * size)[:size] for size in range(101, 260)]
     texts += [edited(base, seed, 5) for seed in range(10)]
     texts += [f"{prose(seed, 9, vocabulary=2)} {line} {prose(-seed, 9, vocabulary=2)}" for seed in range(60)]
     found = removal_of(untidy(documents(spark, texts)), window_bytes=window, max_per_anchor=max_per_anchor)
