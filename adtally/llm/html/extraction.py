@@ -23,6 +23,7 @@ from adtally.operators.joins import look_up
 
 # A host's layouts are merged in a tree with this many branches at each level, so no task sees a large host whole.
 _BRANCHES = (4096, 64, 1)
+_SHARES = 4096
 # A wrapper of this size takes in no further parts. A page's slots beyond it are judged on that page's own evidence.
 _MAX_NODES = 2000
 
@@ -35,6 +36,9 @@ def learn_wrappers(pages: DataFrame) -> DataFrame:
     """
     schema = "host string, layout long, wrapper string"
     wrappers = map_batches(pages.select(host_of("url").alias("host"), utf8("html")), _distinct_layouts, schema)
+    # The most common layout of a large host comes from nearly every batch, so its copies are first merged in shares.
+    shares = wrappers.repartition("host", "layout", F.spark_partition_id() % _SHARES)
+    wrappers = map_partitions(shares.sortWithinPartitions("host", "layout"), _merged_copies, schema)
     for branches in _BRANCHES:
         dealt = wrappers.select("host", (F.col("layout") % branches).alias("branch"), "layout", "wrapper")
         ordered = dealt.repartition("host", "branch").sortWithinPartitions("host", "branch", "layout")
@@ -72,12 +76,21 @@ def _distinct_layouts(batch: pa.RecordBatch) -> Columns:
     return list(zip(*((*key, _merged(group).to_json()) for key, group in samples.items())))
 
 
+def _merged_copies(batches: Iterable[pa.RecordBatch]) -> Iterator[Columns]:
+    layouts = groupby(each_row(batches), key=itemgetter(0, 1))
+    return in_columns((*key, _merged_rows(rows).to_json()) for key, rows in layouts)
+
+
 def _aligned_branches(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple]:
     for (host, branch), rows in groupby(each_row(batches), key=itemgetter(0, 1)):
-        layouts = (_merged(Node.from_json(row[-1]) for row in parts) for _, parts in groupby(rows, key=itemgetter(2)))
+        layouts = (_merged_rows(parts) for _, parts in groupby(rows, key=itemgetter(2)))
         yield host, branch, _merged(layouts).to_json()
 
 
+def _merged_rows(rows: Iterable[tuple]) -> Node:
+    return _merged(Node.from_json(wrapper) for *_, wrapper in rows)
+
+
 def _merged(samples: Iterable[Node]) -> Node:
     def take_in(wrapper: Node, sample: Node) -> Node:
         return generalise(wrapper, sample, may_grow=sum(1 for _ in wrapper.walk()) < _MAX_NODES)
