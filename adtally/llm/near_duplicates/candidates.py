@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from adtally.folders import Scratch
-from adtally.operators.joins import look_up
+from adtally.operators.joins import look_up, salted_join
 
 
 def bucket_members(signatures: DataFrame, scratch: Scratch) -> DataFrame:
@@ -20,7 +20,7 @@ def bucket_members(signatures: DataFrame, scratch: Scratch) -> DataFrame:
     rows = signatures.select("doc_id", F.explode("buckets").alias("bucket"))
     pivots = rows.groupBy("bucket").agg(F.min("doc_id").alias("pivot"), F.count("*").alias("members"))
     shared = scratch.store(pivots.where("members > 1").drop("members"))
-    return look_up(rows, shared, ["bucket"], "doc_id").where(F.col("doc_id") != F.col("pivot"))
+    return salted_join(rows, shared, ["bucket"], "doc_id").where(F.col("doc_id") != F.col("pivot"))
 
 
 def unsettled_documents(members: DataFrame, classes: DataFrame, scratch: Scratch) -> DataFrame:
@@ -36,7 +36,7 @@ def prefix_index(sets: DataFrame, min_percent: int, scratch: Scratch) -> DataFra
     that could be similar enough if this ``shingle`` were the first that the two have in common.
     """
     rows = sets.select("doc_id", "component", F.size("shingles").alias("size"), F.explode("shingles").alias("shingle"))
-    shared = look_up(rows, scratch.store(_in_several_classes(rows, "shingle")), ["shingle"], "doc_id")
+    shared = salted_join(rows, scratch.store(_in_several_classes(rows, "shingle")), ["shingle"], "doc_id")
     remaining = F.row_number().over(Window.partitionBy("doc_id").orderBy(F.desc("uses"), "shingle")).cast("long")
     return (
         shared.withColumn("remaining", remaining)

@@ -21,7 +21,7 @@ from adtally.llm.near_duplicates.candidates import (
 )
 from adtally.llm.near_duplicates.signatures import CirculantMinHash, shingle_sets
 from adtally.operators.components import connected_components
-from adtally.operators.joins import broadcast_if_small, look_up
+from adtally.operators.joins import broadcast_if_small, look_up, salted_join
 
 
 def near_duplicate_classes(
@@ -79,7 +79,8 @@ class _Classes:
         pairs = self._scratch.store(pairs.select("doc_id", "pivot").distinct())
         if not pairs.count():
             return
-        with_sets = look_up(pairs, self._sets.toDF("pivot", "others"), ["pivot"], "doc_id").join(self._sets, "doc_id")
+        with_sets = salted_join(pairs, self._sets.toDF("pivot", "others"), ["pivot"], "doc_id")
+        with_sets = with_sets.join(self._sets, "doc_id")
         common = F.size(F.array_intersect("shingles", "others")).cast("long")
         both = F.size("shingles").cast("long") + F.size("others")
         similar = with_sets.where((100 + self._min_percent) * common >= self._min_percent * both)
