@@ -2,11 +2,13 @@
 
 from __future__ import annotations
 
+import os
 from functools import cache, partial
-from itertools import pairwise
+from itertools import chain, compress, pairwise
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
@@ -17,7 +19,8 @@ from adtally.llm.words import BETWEEN_SPACES, Words
 
 TOKEN = np.dtype("<u4")
 _REMEMBERED_WORDS = 400_000
-_WORDS_PER_CALL = 1000
+_WORDS_PER_CALL = 250
+_SEPARATOR = b" ^ "
 
 
 def token_pieces(
@@ -56,13 +59,13 @@ class _Encoder:
         self._tokenizer = Tokenizer.from_file(tokenizer_file)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
+        self._separator_ids = self._encode(_SEPARATOR)
         # A word is forgotten when it has gone unused for two fillings of the recent table.
         self._recent: dict[bytes, bytes] = {}
         self._older: dict[bytes, bytes] = {}
 
     def whole(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        encode = partial(self._tokenizer.encode, add_special_tokens=False)
-        ids = [np.array(encode(text.decode(errors="replace")).ids, TOKEN) for text in texts.to_pylist()]
+        ids = [self._encode(text) for text in texts.to_pylist()]
         return np.concatenate(ids), offsets_of([len(part) for part in ids])
 
     def by_word(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -70,27 +73,39 @@ class _Encoder:
         distinct = words.distinct()
         if len(self._recent) > _REMEMBERED_WORDS:
             self._recent, self._older = {}, self._recent
-        self._learn([word for word in distinct if word not in self._recent])
-        data, offsets = flat_bytes(pa.array([self._recent[word] for word in distinct], pa.binary()).take(words.codes))
+        known = pa.array(list(map(self._recent.get, distinct)), pa.binary())
+        missing = list(compress(distinct, known.is_null().to_numpy(zero_copy_only=False).tolist()))
+        known = pc.replace_with_mask(known, known.is_null(), pa.array(self._learn(missing), pa.binary()))
+        data, offsets = flat_bytes(known.take(words.codes))
         return data.view(TOKEN), offsets[words.offsets] // TOKEN.itemsize
 
-    def _learn(self, words: list[bytes]) -> None:
-        unknown = []
-        for word in words:
-            if (ids := self._older.pop(word, None)) is None:
-                unknown.append(word)
-            else:
-                self._recent[word] = ids
-        for first in range(0, len(unknown), _WORDS_PER_CALL):
-            some = unknown[first : first + _WORDS_PER_CALL]
-            spelled = [word.decode(errors="replace") for word in some]
-            encoded = self._tokenizer.encode(spelled, is_pretokenized=True, add_special_tokens=False)
-            data = np.array(encoded.ids, TOKEN).tobytes()
-            bounds = np.searchsorted(encoded.word_ids, np.arange(len(some) + 1)) * TOKEN.itemsize
-            self._recent.update(zip(some, (data[start:end] for start, end in pairwise(bounds.tolist()))))
+    def _learn(self, words: list[bytes]) -> list[bytes]:
+        """The ids of words that the recent table lacks, which it holds from now on."""
+        older = list(map(self._older.get, words))
+        unknown = [word for word, ids in zip(words, older) if ids is None]
+        calls = (unknown[first : first + _WORDS_PER_CALL] for first in range(0, len(unknown), _WORDS_PER_CALL))
+        fresh = chain.from_iterable(map(self._encode_each, calls))
+        found = [next(fresh) if ids is None else ids for ids in older]
+        self._recent.update(zip(words, found))
+        return found
+
+    def _encode_each(self, words: list[bytes]) -> list[bytes]:
+        """One call costs more than a word, so the words are joined by a separator, unless one of them has it too."""
+        ids = self._encode(_SEPARATOR.join(words))
+        cuts = np.flatnonzero(np.isin(ids, self._separator_ids))
+        if len(self._separator_ids) != 1 or len(cuts) != len(words) - 1:
+            return [self._encode(word).tobytes() for word in words]
+        data, size = ids.tobytes(), TOKEN.itemsize
+        return [data[start + size : end] for start, end in pairwise([-size, *(cuts * size).tolist(), len(data)])]
+
+    def _encode(self, text: bytes) -> np.ndarray:
+        (encoded,) = self._tokenizer.encode_batch_fast([text.decode(errors="replace")], add_special_tokens=False)
+        return np.array(encoded.ids, TOKEN)
 
 
 @cache
 def _encoder(tokenizer_file: str) -> _Encoder:
     """One encoder per worker process, so that its words serve all tasks that run there."""
+    # Spark gives a task one core, so the tokenizer must not start threads of its own.
+    os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
     return _Encoder(tokenizer_file)
