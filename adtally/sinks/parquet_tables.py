@@ -22,6 +22,8 @@ from adtally.schema import conform, ddl
 from adtally.sinks.tables import Layout
 
 MAX_REVISIONS = 12
+# A smaller revision is regrouped in less time than it takes to list the revised days.
+MIN_SPLIT_BYTES = 32 << 20
 _MAX_LISTED_DAYS = 1000
 
 # A stored column that is true in the rows whose nulls hide older values.
@@ -74,7 +76,7 @@ class ParquetTable:
     def read(self) -> DataFrame:
         """The current row of every key. Days that no later revision has come straight from the oldest one."""
         revisions = self._head().revisions
-        if len(revisions) < 2 or "pt" not in self.layout.keys:
+        if len(revisions) < 2 or "pt" not in self.layout.keys or self.folder.size(revisions[0]) < MIN_SPLIT_BYTES:
             return self._newest(self._scan(revisions), revisions).drop(_RESTATED)
         is_revised = _on_days_of(self._scan(revisions[1:]))
         revised = self._newest(self._scan(revisions).where(is_revised), revisions).drop(_RESTATED)

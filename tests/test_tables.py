@@ -132,6 +132,16 @@ def test_folding_deletes_nothing_that_an_earlier_run_wrote(spark, parquet_table,
     assert earlier <= set(tmp_path.rglob("*"))
 
 
+def test_days_that_no_upsert_touched_are_read_without_regrouping(spark, parquet_table, monkeypatch):
+    upsert(spark, parquet_table, ("a", DAY, 1, 1), ("b", DAY, 2, 2), ("a", "2024-03-01", 3, 3), ("a", None, 4, 4))
+    upsert(spark, parquet_table, ("a", DAY, None, 5))
+    expected = [("a", None, 4, 4), ("a", "2024-03-01", 3, 3), ("a", DAY, 1, 5), ("b", DAY, 2, 2)]
+    assert rows_of(parquet_table.read()) == expected
+    monkeypatch.setattr(parquet_tables, "MIN_SPLIT_BYTES", 0)
+    assert rows_of(parquet_table.read()) == expected
+    assert parquet_table.read()._jdf.queryExecution().optimizedPlan().nodeName() == "Union"
+
+
 def test_rows_and_notes_appear_together_or_not_at_all(spark, parquet_table):
     upsert(spark, parquet_table, ("a", DAY, 1, 1), notes={"batch": "first"})
     with crash_at("move"):
