@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from adtally.folders import materialize
 from adtally.llm.corpus import read_table
-from adtally.llm.quality.sketches import quantiles, sketch
+from adtally.llm.quality.sketches import merge, quantiles, sketch
 from adtally.llm.quality.statistics import text_statistics
 from adtally.operators.joins import join_null_safe, look_up
 
@@ -117,7 +117,7 @@ def quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _quartiles(sketches: DataFrame, keys: Sequence[str], min_values: int) -> DataFrame:
-    found = quantiles(sketches, keys, {"lower": 0.25, "upper": 0.75}).where(F.col("values") >= min_values)
+    found = quantiles(merge(sketches, keys), keys, {"lower": 0.25, "upper": 0.75}).where(F.col("values") >= min_values)
     return found.select(*keys, F.struct("lower", "upper").alias("quartiles"))
 
 

@@ -10,7 +10,7 @@ from __future__ import annotations
 import math
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 RELATIVE_ERROR = 0.005
@@ -32,16 +32,6 @@ def merge(sketches: DataFrame, keys: Sequence[str]) -> DataFrame:
 
 def quantiles(sketches: DataFrame, keys: Sequence[str], shares: Mapping[str, float]) -> DataFrame:
     """Per key, the number of ``values`` and each named quantile, within ``RELATIVE_ERROR`` of the true one."""
-    whole = Window.partitionBy(*keys)
-    running = merge(sketches, keys).withColumns(
-        {
-            "values": F.sum("count").over(whole),
-            "so_far": F.sum("count").over(whole.orderBy(F.asc_nulls_first("bucket"))),
-            "middle": F.coalesce(2 * F.pow(F.lit(_GROWTH), "bucket") / (_GROWTH + 1), F.lit(0.0)),
-        }
-    )
-    found = [
-        F.min(F.when(F.col("so_far") >= share * F.col("values"), F.col("middle"))).alias(name)
-        for name, share in shares.items()
-    ]
-    return running.groupBy(*keys).agg(F.max("values").alias("values"), *found)
+    middle = F.coalesce(2 * F.pow(F.lit(_GROWTH), "bucket") / (_GROWTH + 1), F.lit(0.0))
+    found = [F.percentile(middle, share, F.col("count")).alias(name) for name, share in shares.items()]
+    return sketches.groupBy(*keys).agg(F.sum("count").alias("values"), *found)

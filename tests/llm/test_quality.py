@@ -40,7 +40,7 @@ def test_sketches_merge_without_loss_and_keep_their_error_bound(spark):
     merged = merge(sketch(rows, ["part", "key"], "v"), ["key"])
     assert set(merged.collect()) == set(sketch(rows, ["key"], "v").collect())
     _, count, *found = quantiles(merged, ["key"], {"a": 0.05, "b": 0.5, "c": 0.99}).first()
-    exact = np.quantile(values, [0.05, 0.5, 0.99], method="inverted_cdf")
+    exact = np.quantile(values, [0.05, 0.5, 0.99])
     assert count == 3000 and found == pytest.approx(exact, rel=RELATIVE_ERROR * 1.001)
 
 
