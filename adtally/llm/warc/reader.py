@@ -16,7 +16,7 @@ from adtally.llm.batches import map_rows
 from adtally.llm.files import open_file
 from adtally.llm.warc.normaliser import one_task_per_file
 from adtally.llm.warc.records import GZIP_MEMBER, SEPARATOR, head_fields, payload_digest, read_block, read_head
-from adtally.operators.joins import look_up
+from adtally.operators.joins import salted_join
 
 _FIELDS = {
     "page_id": "page-id",
@@ -57,7 +57,7 @@ def capture_summary(records: DataFrame) -> DataFrame:
     payload = ["payload_bytes", "payload_digest"]
     responses, revisits = (sized.where(F.col("record_type") == kind) for kind in ("response", "revisit"))
     originals = responses.select(F.col("record_id").alias("refers_to"), F.col("page_id").alias("original"), *payload)
-    resolved = look_up(revisits.drop(*payload), originals, ["refers_to"], "record_id", "left")
+    resolved = salted_join(revisits.drop(*payload), originals, ["refers_to"], "record_id", "left")
     captures = responses.unionByName(resolved, allowMissingColumns=True)
     return captures.select("page_id", *payload, "record_type", F.col("original").alias("refers_to"))
 
