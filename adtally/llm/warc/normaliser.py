@@ -50,13 +50,13 @@ def normalise_archives(files: DataFrame, folder: str, level: int = 6) -> DataFra
     """
     rewrite = partial(_rewrite, folder=Folder(files.sparkSession, folder).path, level=level)
     schema = "source string, path string, index string, records long, error string"
-    return materialize(map_rows(one_task_per_file(files.select("path")), rewrite, schema), "normalised-archives")
+    return materialize(map_rows(one_task_per_row(files.select("path")), rewrite, schema), "normalised-archives")
 
 
-def one_task_per_file(manifest: DataFrame) -> DataFrame:
+def one_task_per_row(manifest: DataFrame) -> DataFrame:
     """The distinct rows of a manifest, spread out. Judging by their own size, Spark would give all to one task."""
-    files = manifest.dropna().distinct()
-    return files.repartition(max(files.count(), 1))
+    rows = manifest.dropna().distinct()
+    return rows.repartition(max(rows.count(), 1))
 
 
 def _rewrite(source: str, folder: str, level: int) -> Iterator[tuple]:

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from adtally.folders import materialize
 from adtally.llm.batches import map_rows
 from adtally.llm.files import open_file
-from adtally.llm.warc.normaliser import one_task_per_file
+from adtally.llm.warc.normaliser import one_task_per_row
 from adtally.llm.warc.records import GZIP_MEMBER, SEPARATOR, head_fields, payload_digest, read_block, read_head
 from adtally.operators.joins import salted_join
 
@@ -37,13 +37,16 @@ def read_record(archive: BinaryIO, offset: int, length: int) -> tuple[dict[str,
     return fields, block.partition(SEPARATOR)[2] if is_http else block
 
 
-def read_archives(manifest: DataFrame) -> DataFrame:
+def read_archives(manifest: DataFrame, records_per_task: int = 20_000) -> DataFrame:
     """Every record of the files that ``normalise_archives`` listed, with its ``payload`` as it is stored.
 
     ``payload_digest`` is computed from those bytes. ``page_id`` is null for records that were written elsewhere.
+    The index lets several tasks share a file, each with about ``records_per_task`` records, so no file is too large.
     """
     schema = ", ".join(f"{name} string" for name in _FIELDS) + ", payload binary, payload_digest string"
-    records = map_rows(one_task_per_file(manifest.select("path", "index")), _indexed_records, schema)
+    files = manifest.where("records > 0").withColumn("parts", F.ceil(F.col("records") / records_per_task))
+    parts = files.select("path", "index", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)).alias("part"), "parts")
+    records = map_rows(one_task_per_row(parts), _indexed_records, schema)
     return records.withColumn("page_id", F.col("page_id").try_cast("long"))
 
 
@@ -62,8 +65,18 @@ def capture_summary(records: DataFrame) -> DataFrame:
     return captures.select("page_id", *payload, "record_type", F.col("original").alias("refers_to"))
 
 
-def _indexed_records(path: str, index: str) -> Iterator[tuple]:
+def _indexed_records(path: str, index: str, part: int, parts: int) -> Iterator[tuple]:
     with io.BufferedReader(open_file(path), 1 << 20) as archive, io.BufferedReader(open_file(index), 1 << 20) as lines:
-        for entry in map(json.loads, lines):
+        for entry in map(json.loads, _lines_of_part(lines, part, parts)):
             fields, payload = read_record(archive, entry["offset"], entry["length"])
             yield *map(fields.get, _FIELDS.values()), payload, payload_digest(payload)
+
+
+def _lines_of_part(lines: BinaryIO, part: int, parts: int) -> Iterator[bytes]:
+    """The lines that begin in one of several equal ranges of a file's bytes."""
+    size = lines.seek(0, io.SEEK_END)
+    start, end = size * part // parts, size * (part + 1) // parts
+    position = lines.seek(start - 1) + len(lines.readline()) if start else lines.seek(0)
+    while position < end and (line := lines.readline()):
+        yield line
+        position += len(line)

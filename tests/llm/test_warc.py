@@ -53,6 +53,17 @@ def test_every_record_becomes_a_member_that_the_index_finds(spark, tmp_path):
                 assert read_record(archive, entry["offset"], entry["length"])[1] == BLOCKS[number]
 
 
+@pytest.mark.parametrize("records_per_task, tasks", [(1, 12), (5, 3), (12, 1)])
+def test_tasks_share_one_file_and_read_each_record_once(spark, tmp_path, records_per_task, tasks):
+    urls = [f"x:{'long' * 500 * (number == 3)}{number}" for number in range(12)]
+    records = [record_bytes({"WARC-Type": "resource", "WARC-Target-URI": url}, url.encode()) for url in urls]
+    (row,) = normalised(spark, tmp_path, {"one.warc.gz": gzip.compress(b"".join(records))}).values()
+    manifest = spark.createDataFrame([(row.path, row["index"], row.records)] * 2, ["path", "index", "records"])
+    read = read_archives(manifest, records_per_task)
+    assert read.rdd.getNumPartitions() == tasks
+    assert sorted((row.url, row.payload.decode()) for row in read.collect()) == sorted(zip(urls, urls))
+
+
 def test_damaged_files_keep_their_complete_records_and_say_so(spark, tmp_path):
     # These files are corrupted on purpose.
     sources = {
