@@ -12,6 +12,7 @@ import unicodedata
 from collections.abc import Callable, Sequence
 from datetime import date
 from functools import cache
+from ipaddress import IPv6Address
 from math import prod
 from typing import NamedTuple
 
@@ -19,10 +20,39 @@ from typing import NamedTuple
 Permute = Callable[[int, int, str], int]
 
 _FIRST_DAY, _END_DAY = date(1900, 1, 1).toordinal(), date(2100, 1, 1).toordinal()
-_MONTHS = "January February March April May June July August September October November December".split()
+_YEAR = "(?:19|20)[0-9]{2}"
+# The heading of a table, which passes the check of a card number one time in ten.
+_FOUR_YEARS = re.compile(rf"{_YEAR}(?:[ -]{_YEAR}){{3}}")
+# The names of the months.
+_ENGLISH = "January February March April May June July August September October November December".split()
+_GERMAN = "Januar Februar März April Mai Juni Juli August September Oktober November Dezember".split()
+_FRENCH = "janvier février mars avril mai juin juillet août septembre octobre novembre décembre".split()
+_SPANISH = "enero febrero marzo abril mayo junio julio agosto septiembre octubre noviembre diciembre".split()
 _OCTETS_BY_WIDTH = {1: range(10), 2: range(10, 100), 3: range(100, 256)}
+_HEXTETS_BY_WIDTH = [range(16**width // 16, 16**width) for width in range(5)]
 # The areas, groups and serials that United States social security numbers are issued from.
 _SSN_PARTS = ([area for area in range(1, 900) if area != 666], range(1, 100), range(1, 10_000))
+# The countries that issue international bank account numbers, by the length of those numbers (ISO 13616).
+_IBAN_COUNTRIES = {
+    15: "NO",
+    16: "BE",
+    18: "DK FI FK FO GL NL SD",
+    19: "MK SI",
+    20: "AT BA EE KZ LT LU MN XK",
+    21: "CH HR LI LV",
+    22: "BG BH CR DE GB GE IE ME RS VA",
+    23: "AE GI IL IQ OM SO TL",
+    24: "AD CZ ES MD PK RO SA SE SK TN VG",
+    25: "LY PT ST",
+    26: "IS TR",
+    27: "BI DJ FR GR IT MC MR SM",
+    28: "AL AZ BY CY DO GT HN HU LB NI PL SV",
+    29: "BR EG PS QA UA",
+    30: "JO KW MU YE",
+    31: "MT SC",
+    32: "LC",
+    33: "RU",
+}
 
 
 def luhn_sum(digits: str) -> int:
@@ -38,7 +68,7 @@ def iban_remainder(account: str) -> int:
 def _card(text: str, permute: Permute) -> str | None:
     """The first digit, which names the network, stays, and the check digit is computed anew."""
     digits = _digits(text)
-    if luhn_sum(digits):
+    if luhn_sum(digits) or _FOUR_YEARS.fullmatch(text):
         return None
     body = digits[0] + _permuted_digits(digits[1:-1], permute, f"card {digits[0]}")
     return _refilled(text, f"{body}{-luhn_sum(body + '0') % 10}")
@@ -46,9 +76,9 @@ def _card(text: str, permute: Permute) -> str | None:
 
 def _iban(text: str, permute: Permute) -> str | None:
     account = text.replace(" ", "")
-    if len(account) < 15 or iban_remainder(account) != 1 or account[2:4] in ("00", "01", "99"):
+    country, issuers = account[:2], _IBAN_COUNTRIES.get(len(account), "").split()
+    if country not in issuers or iban_remainder(account) != 1 or account[2:4] in ("00", "01", "99"):
         return None
-    country = account[:2]
     body = _permuted_characters(account[4:], permute, f"iban {country}")
     return _refilled(text, f"{country}{98 - iban_remainder(f'{country}00{body}'):02d}{body}")
 
@@ -77,6 +107,22 @@ def _ip_address(text: str, permute: Permute) -> str | None:
     return ".".join(map(str, _permuted_choices(octets, ranges, permute, f"ip {re.sub('[0-9]', '0', text)}")))
 
 
+def _ipv6_address(text: str, permute: Permute) -> str | None:
+    """The first group stays and the others keep their width, so the pseudonym can be shortened just like the value."""
+    try:
+        first, *groups = IPv6Address(text).exploded.split(":")
+    except ValueError:
+        return None
+    widths = [len(group.lstrip("0")) for group in groups]
+    if not any(widths):
+        return None
+    ranges = [_HEXTETS_BY_WIDTH[width] for width in widths]
+    permuted = _permuted_choices([int(group, 16) for group in groups], ranges, permute, f"ip {first} {widths}")
+    written = (f"{group:x}" for group in [int(first, 16), *permuted] if group)
+    pseudonym = re.sub("[^0:][^:]*", lambda _: next(written), text)
+    return pseudonym.upper() if text.isupper() else pseudonym
+
+
 def _email(text: str, permute: Permute) -> str | None:
     """The mailbox is permuted and the domain stays."""
     mailbox, domain = text.split("@")
@@ -88,22 +134,22 @@ def _email(text: str, permute: Permute) -> str | None:
     return f"{''.join(cased)}@{domain}"
 
 
-def _date(order: str) -> Callable[[str, Permute], str | None]:
-    """Rewrites the days of 1900 to 2099 that are written in an order such as ``dmy``."""
+def _date(order: str, months: Sequence[str] = ()) -> Callable[[str, Permute], str | None]:
+    """Rewrites the days of 1900 to 2099 in an order such as ``dmy``, whose month is a number or in ``months``."""
+    field = re.compile("|".join(["[0-9]+", *months]))
 
     def rewrite(text: str, permute: Permute) -> str | None:
-        parts = dict(zip(order, re.findall(r"\w+", text)))
-        is_named = parts["m"] in _MONTHS
+        parts = dict(zip(order, field.findall(text)))
         try:
-            day = date(int(parts["y"]), _MONTHS.index(parts["m"]) + 1 if is_named else int(parts["m"]), int(parts["d"]))
+            day = date(int(parts["y"]), months.index(parts["m"]) + 1 if months else int(parts["m"]), int(parts["d"]))
         except ValueError:
             return None
         day = date.fromordinal(_FIRST_DAY + permute(day.toordinal() - _FIRST_DAY, _END_DAY - _FIRST_DAY, "date"))
         written = {"y": f"{day.year}", "m": f"{day.month:02d}", "d": f"{day.day:02d}"}
-        if is_named:
-            written |= {"m": _MONTHS[day.month - 1], "d": f"{day.day}"}
+        if months:
+            written |= {"m": months[day.month - 1], "d": f"{day.day}"}
         fields = iter(order)
-        return re.sub(r"\w+", lambda _: written[next(fields)], text)
+        return field.sub(lambda _: written[next(fields)], text)
 
     return rewrite
 
@@ -124,7 +170,12 @@ def _alone(pattern: str) -> str:
     return rf"(?<![0-9A-Za-z_])(?<![0-9]\.)(?:{pattern})(?![0-9A-Za-z_]|\.[0-9])"
 
 
-_YEAR, _MONTH = "(?:19|20)[0-9]{2}", f"(?:{'|'.join(_MONTHS)})"
+def _named_date(layout: str, months: Sequence[str]) -> Format:
+    """Dates with the name of their month, in a pattern that has ``{d}``, ``{m}`` and ``{y}`` for their parts."""
+    order = "".join(re.findall(r"\{(.)\}", layout))
+    pattern = layout.format(d="[0-9]{1,2}", m=f"(?:{'|'.join(months)})", y=_YEAR)
+    return Format("date", _alone(pattern), _date(order, months))
+
 
 # Where two formats fit at one place, the first that validates is taken.
 FORMATS = (
@@ -133,9 +184,14 @@ FORMATS = (
     Format("card", _alone(r"[2-9][0-9]{3}(?:[0-9]{9,15}|(?:[ -][0-9]{4}){3}|[ -][0-9]{6}[ -][0-9]{4,5})"), _card),
     Format("ssn", _alone(r"[0-9]{3}-[0-9]{2}-[0-9]{4}"), _social_security_number),
     Format("ip", _alone(r"[0-9]{1,3}(?:\.[0-9]{1,3}){3}"), _ip_address),
+    Format("ip", _alone(r"(?i:(?:[23][0-9a-f]{3}|fe80)(?:::?[0-9a-f]{1,4}){1,7})"), _ipv6_address),
     Format("date", rf"(?<![0-9A-Za-z]){_YEAR}[-/][0-9]{{2}}[-/][0-9]{{2}}(?![0-9])", _date("ymd")),
-    Format("date", _alone(rf"[0-9]{{1,2}}\.[0-9]{{1,2}}\.{_YEAR}|[0-9]{{1,2}} {_MONTH} {_YEAR}"), _date("dmy")),
-    Format("date", _alone(rf"{_MONTH} [0-9]{{1,2}},? {_YEAR}"), _date("mdy")),
+    Format("date", _alone(rf"[0-9]{{1,2}}\.[0-9]{{1,2}}\.{_YEAR}"), _date("dmy")),
+    _named_date("{d} {m} {y}", _ENGLISH),
+    _named_date("{m} {d},? {y}", _ENGLISH),
+    _named_date(r"{d}\. {m} {y}", _GERMAN),
+    _named_date("{d} {m} {y}", _FRENCH),
+    _named_date("{d} de {m} de {y}", _SPANISH),
     Format("date", _alone(rf"[0-9]{{1,2}}/[0-9]{{1,2}}/{_YEAR}"), _slashed_date),
     Format("phone", _alone(r"(?:\+1[ .-]?)?(?:\([0-9]{3}\) ?|[0-9]{3}[ .-])[0-9]{3}[ .-][0-9]{4}"), _phone),
     Format("phone", _alone(r"\+[1-9](?:[ .-]?\(?[0-9]\)?){6,13}[ .-]?[0-9]"), _phone),

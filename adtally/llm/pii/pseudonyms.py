@@ -49,7 +49,7 @@ def pseudonymise_text(text: str, key: bytes, reverse: bool = False) -> tuple[str
 def pseudonymise(docs: DataFrame, key: bytes, kinds_column: str | None = None, reverse: bool = False) -> DataFrame:
     """All rows and columns, with ``pseudonymise_text`` applied to ``text`` and ``n_chars`` kept true if it is there.
 
-    Cards, IBANs, social security numbers, phone numbers, IPv4 addresses, dates and mailboxes become other valid
+    Cards, IBANs, social security numbers, phone numbers, IP addresses, dates and mailboxes become other valid
     ones. A number that fails its check stays. Null and empty texts stay as they are, texts of any length are
     searched whole, and repeated rows are each rewritten. ``kinds_column`` adds or replaces a column that lists the
     kind of each replacement.
@@ -83,12 +83,33 @@ def pseudonymised_documents(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _replacements(line: str, permute: Permute) -> Iterator[tuple[int, int, str, str]]:
-    """The leftmost valid values that do not overlap, each with its kind and pseudonym."""
-    matches = [(match, known) for pattern, known in _PATTERNS for match in pattern.finditer(line)]
+    """The leftmost valid values that do not overlap, each with its kind and pseudonym.
+
+    A match that fails validation may hide a value that starts inside it, as when a card number follows an order
+    number. Its format is therefore searched again from the next character on.
+    """
+    upcoming = {known: match for pattern, known in _PATTERNS if (match := pattern.search(line))}
     reached = 0
-    for match, known in sorted(matches, key=lambda found: found[0].start()):
-        if match.start() >= reached and (pseudonym := known.rewrite(match[0], permute)) is not None:
-            yield match.start(), (reached := match.end()), known.kind, pseudonym
+    while upcoming:
+        known, match = min(upcoming.items(), key=lambda found: found[1].start())
+        for value in _readings(match) if match.start() >= reached else ():
+            if (pseudonym := known.rewrite(value, permute)) is not None:
+                reached = match.start() + len(value)
+                yield match.start(), reached, known.kind, pseudonym
+                break
+        if following := match.re.search(line, max(reached, match.start() + 1)):
+            upcoming[known] = following
+        else:
+            del upcoming[known]
+
+
+def _readings(match: re.Match[str]) -> Iterator[str]:
+    """A match and then its shorter forms, since a word after a number in groups can pass for its last group."""
+    value = match[0]
+    while value:
+        if match.re.fullmatch(value):
+            yield value
+        value = value.rpartition(" ")[0]
 
 
 def _rewritten(text: bytes, key: bytes, reverse: bool) -> tuple[bytes, list[str]] | None:

@@ -2,6 +2,7 @@
 
 import re
 from datetime import date
+from ipaddress import IPv6Address
 
 import pytest
 
@@ -68,16 +69,45 @@ def test_spellings_of_one_value_stay_linked():
     assert pseudonym("31.12.1999, 31/12/1999, December 31, 1999") == f"{day:%d.%m.%Y, %d/%m/%Y, %B %-d, %Y}"
 
 
+@pytest.mark.parametrize("text", ["3. März 1980", "3 mars 1980", "3 de marzo de 1980", "3 March 1980", "March 3, 1980"])
+def test_a_date_stays_linked_across_languages(text):
+    day, replaced = date.fromisoformat(pseudonym("1980-03-03")), pseudonym(text)
+    assert re.findall(r"\d+", replaced) == [str(day.day), str(day.year)]
+    assert pseudonymise_text(replaced, KEY, reverse=True) == (text, ["date"])
+
+
+@pytest.mark.parametrize("text", ["2001:db8::8a2e:370:7334", "2001:DB8:0:1:A:B0:C00:D000", "fe80::1"])
+def test_an_ipv6_address_stays_linked_whether_short_or_written_out(text):
+    replaced = pseudonym(text)
+    assert replaced != text and list(map(len, replaced.split(":"))) == list(map(len, text.split(":")))
+    assert pseudonym(IPv6Address(text).exploded) == IPv6Address(replaced).exploded
+    assert pseudonymise_text(f"[{replaced}]:80", KEY, reverse=True) == (f"[{text}]:80", ["ip"])
+
+
 def test_neighbouring_values_are_told_apart():
     for first in ("+1 (017) 555-0113", "4111111111111111", "192.0.2.17", "a.1@example.com"):
         for second in VALUES:
             assert pseudonym(f"{first} {second}") == f"{pseudonym(first)} {pseudonym(second)}"
 
 
+@pytest.mark.parametrize(
+    "before, value, after",
+    [
+        ("order 5821 ", "4111 1111 1111 1111", " 123"),
+        ("", "BE68 5390 0754 7034", " BIC MADEUPBB"),
+        ("AB12 ", "BE68 5390 0754 7034", " RENT 2024"),
+    ],
+)
+def test_a_failed_match_hides_no_value_that_it_overlaps(before, value, after):
+    assert pseudonym(before + value + after) == before + pseudonym(value) + after != before + value + after
+
+
 @pytest.mark.parametrize(
     "text",
     [
         "4111111111111112 and DE00 3704 0044 0532 0130 00",
+        "Sales in 2015 2016 2017 2018 2019 2020",
+        "Oct/2024:12:30:45, face::add and 2001::1::2",
         "666-12-3456, 256.1.1.1, 1.2.3.4.5 and 2023-02-29",
         "Licensed under CC BY-NC 4.0, version 3. Write to @someone, or pin left-pad@1.3.0",
         "ab4111111111111111cd, 0.4111111111111111 and 1709510400000",
