@@ -17,27 +17,38 @@ from adtally.llm.batches import Columns, each_row, in_columns, map_batches, map_
 from adtally.llm.corpus import read_table, utf8
 from adtally.llm.html.content import main_text
 from adtally.llm.html.tokens import read_page
-from adtally.llm.html.wrappers import Node, generalise
+from adtally.llm.html.wrappers import Node, generalise, label_paths, leave_gaps
 from adtally.llm.urls.rules import host_of
-from adtally.operators.joins import look_up
+from adtally.operators.joins import join_null_safe, look_up, spread
 
 # A host's layouts are merged in a tree with this many branches at each level, so no task sees a large host whole.
 _BRANCHES = (4096, 64, 1)
 _SHARES = 4096
-# A wrapper of this size takes in no further parts. A page's slots beyond it are judged on that page's own evidence.
-_MAX_NODES = 2000
+# A wrapper up to this size travels beside each page. A larger one is sent once for each share of its host's pages.
+_SMALL_WRAPPER_BYTES = 64 << 10
+_PAGES_PER_SHARE = 2000
 
 
-def learn_wrappers(pages: DataFrame) -> DataFrame:
+def learn_wrappers(pages: DataFrame, for_other_pages: bool = True) -> DataFrame:
     """For each ``host`` the ``wrapper`` that all its pages align to, as JSON of a ``Node``.
 
+    Every slot has the evidence of all its pages, however large the wrapper gets. Unless the wrappers are also meant
+    ``for_other_pages``, a part that only one page and its copies have is left as a gap: that page brings the same
+    evidence along when it is read, and generated class names then do not make the wrapper grow with every page.
+
     Only expressions are shuffled, never pages. Layouts are aligned in the order of their hashes, so the wrappers do
     not depend on the order or the partitioning of the pages.
     """
     schema = "host string, layout long, wrapper string"
-    wrappers = map_batches(pages.select(host_of("url").alias("host"), utf8("html")), _distinct_layouts, schema)
+    hosted = pages.select(host_of("url").alias("host"), utf8("html"))
+    layouts = map_batches(hosted, _distinct_layouts, f"{schema}, paths array<long>, least long, greatest long")
     # The most common layout of a large host comes from nearly every batch, so its copies are first merged in shares.
-    shares = wrappers.repartition("host", "layout", F.spark_partition_id() % _SHARES)
+    layouts = layouts.withColumn("share", F.spark_partition_id() % _SHARES)
+    if for_other_pages:
+        layouts = layouts.withColumn("gaps", F.lit(None).cast("array<long>"))
+    else:
+        layouts = _with_gaps(materialize(layouts, "layouts"))
+    shares = layouts.repartition("host", "layout", "share").select("host", "layout", "gaps", "wrapper")
     wrappers = map_partitions(shares.sortWithinPartitions("host", "layout"), _merged_copies, schema)
     for branches in _BRANCHES:
         dealt = wrappers.select("host", (F.col("layout") % branches).alias("branch"), "layout", "wrapper")
@@ -55,11 +66,16 @@ def extract_main_text(pages: DataFrame, wrappers: DataFrame | None = None) -> Da
     copies of a page do not make its article look like a template. Other columns are ignored.
     """
     if wrappers is None:
-        wrappers = materialize(learn_wrappers(pages), "wrappers")
+        wrappers = materialize(learn_wrappers(pages, for_other_pages=False), "wrappers")
+    is_large = F.octet_length("wrapper") > _SMALL_WRAPPER_BYTES
+    small = wrappers.select("host", F.when(~is_large, F.col("wrapper")).alias("wrapper"), is_large.alias("is_large"))
     hosted = pages.select("page_id", "url", utf8("html"), host_of("url").alias("host"))
-    joined = look_up(hosted, wrappers, ["host"], "page_id", "left")
+    joined = look_up(hosted, small, ["host"], "page_id", "left")
     text = map_values(pages.sparkSession, F.struct("html", "wrapper"), lambda row: _extract(**row), "string")
-    return joined.select("page_id", "url", text.alias("text")).withColumn("n_chars", F.length("text").cast("long"))
+    texts = joined.where("is_large IS NOT TRUE").select("page_id", "url", text.alias("text"))
+    if not (large := wrappers.where(is_large)).isEmpty():
+        texts = texts.union(_texts_in_shares(joined.where("is_large").select(*hosted.columns), large))
+    return texts.withColumn("n_chars", F.length("text").cast("long"))
 
 
 def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -68,34 +84,65 @@ def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _distinct_layouts(batch: pa.RecordBatch) -> Columns:
-    """The pages' own expressions, with those of one host and layout already merged."""
-    samples: dict[tuple[str, int], list[Node]] = {}
+    """The pages' own expressions, with those of one host and layout already merged.
+
+    Each comes with its ``label_paths``, and with the least and the greatest hash of its pages.
+    """
+    samples: dict[tuple[str, int], list[tuple[Node, int]]] = {}
     for host, html in each_row([batch]):
         root = read_page(html.decode(errors="replace")).root
-        samples.setdefault((host, xxh3_64_intdigest(str(root).encode()) >> 1), []).append(root)
-    return list(zip(*((*key, _merged(group).to_json()) for key, group in samples.items())))
+        layout = xxh3_64_intdigest(str(root).encode()) >> 1
+        samples.setdefault((host, layout), []).append((root, xxh3_64_intdigest(html) >> 1))
+    rows = []
+    for key, group in samples.items():
+        roots, hashes = zip(*group)
+        merged = reduce(generalise, roots)
+        rows.append((*key, merged.to_json(), list(set(label_paths(merged).values())), min(hashes), max(hashes)))
+    return list(zip(*rows))
+
+
+def _with_gaps(layouts: DataFrame) -> DataFrame:
+    """Stored layouts with their ``gaps``: the paths that no page of the host has but one and its copies."""
+    uses = layouts.select("host", "layout", "least", "greatest", F.explode("paths").alias("path"))
+    is_alone = F.min("least") == F.max("greatest")
+    paths = uses.groupBy("host", "path").agg(F.min("layout").alias("layout"), is_alone.alias("is_alone"))
+    gaps = paths.where("is_alone").groupBy("host", "layout").agg(F.collect_list("path").alias("gaps"))
+    return look_up(layouts, materialize(gaps, "gaps"), ["host", "layout"], "share", "left")
 
 
 def _merged_copies(batches: Iterable[pa.RecordBatch]) -> Iterator[Columns]:
-    layouts = groupby(each_row(batches), key=itemgetter(0, 1))
-    return in_columns((*key, _merged_rows(rows).to_json()) for key, rows in layouts)
+    layouts = groupby(each_row(batches), key=itemgetter(0, 1, 2))
+    return in_columns((*key, leave_gaps(_merged_rows(rows), gaps or ()).to_json()) for (*key, gaps), rows in layouts)
 
 
 def _aligned_branches(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple]:
     for (host, branch), rows in groupby(each_row(batches), key=itemgetter(0, 1)):
         layouts = (_merged_rows(parts) for _, parts in groupby(rows, key=itemgetter(2)))
-        yield host, branch, _merged(layouts).to_json()
+        yield host, branch, reduce(generalise, layouts).to_json()
 
 
 def _merged_rows(rows: Iterable[tuple]) -> Node:
-    return _merged(Node.from_json(wrapper) for *_, wrapper in rows)
-
-
-def _merged(samples: Iterable[Node]) -> Node:
-    def take_in(wrapper: Node, sample: Node) -> Node:
-        return generalise(wrapper, sample, may_grow=sum(1 for _ in wrapper.walk()) < _MAX_NODES)
-
-    return reduce(take_in, samples)
+    return reduce(generalise, (Node.from_json(wrapper) for *_, wrapper in rows))
+
+
+def _texts_in_shares(pages: DataFrame, wrappers: DataFrame) -> DataFrame:
+    """Deal each host's pages out in shares, and read each share behind a single copy of the host's wrapper."""
+    counts = materialize(pages.groupBy("host").agg(F.ceil(F.count("*") / _PAGES_PER_SHARE).alias("shares")), "shares")
+    own_share, every_share = F.pmod(F.xxhash64("page_id", "url"), "shares"), F.sequence(F.lit(0), F.col("shares") - 1)
+    dealt = look_up(pages, counts, ["host"], "page_id").withColumn("share", own_share)
+    copies = join_null_safe(wrappers, counts, ["host"]).withColumn("share", F.explode(every_share))
+    rows = spread(dealt.unionByName(copies, allowMissingColumns=True), "host", "share")
+    rows = rows.sortWithinPartitions("host", "share", F.isnull("wrapper")).select("page_id", "url", "html", "wrapper")
+    schema = f"page_id {pages.schema['page_id'].dataType.simpleString()}, url string, text string"
+    return map_partitions(rows, lambda batches: in_columns(_extract_shares(batches)), schema)
+
+
+def _extract_shares(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple]:
+    for page_id, url, html, stored in each_row(batches):
+        if stored:
+            wrapper = Node.from_json(stored)
+        else:
+            yield page_id, url, main_text(read_page(html.decode(errors="replace")), wrapper)
 
 
 def _extract(html: bytes, wrapper: str | None) -> str:

@@ -8,11 +8,13 @@ repeated group, and tags that only one side has become optional.
 from __future__ import annotations
 
 import json
-from collections.abc import Iterator
+from collections.abc import Collection, Iterator
 from dataclasses import dataclass, field
 from difflib import SequenceMatcher
 from typing import NamedTuple
 
+from xxhash import xxh3_64_intdigest
+
 # The most tags in a row that are recognised as one repeated group.
 _MAX_GROUP = 4
 
@@ -27,6 +29,7 @@ class Label(NamedTuple):
 
 TEXT = Label("#text")
 GROUP = "#group"
+_GAP = Label("#gap")
 
 
 class Evidence(NamedTuple):
@@ -92,11 +95,8 @@ class Node:
         return build(*json.loads(text))
 
 
-def generalise(wrapper: Node, sample: Node, may_grow: bool = True) -> Node:
-    """Change a wrapper so that it also matches a sample with the same label. The sample is used up.
-
-    A wrapper that may not grow still takes in the evidence of all slots that it has.
-    """
+def generalise(wrapper: Node, sample: Node) -> Node:
+    """Change a wrapper so that it also matches a sample with the same label. The sample is used up."""
     wrapper.optional |= sample.optional
     wrapper.repeated |= sample.repeated
     wrapper.blocks += sample.blocks
@@ -105,8 +105,8 @@ def generalise(wrapper: Node, sample: Node, may_grow: bool = True) -> Node:
     parts = []
     for own, other in _aligned(wrapper.parts, sample.parts):
         if own and other:
-            parts.append(generalise(own, other, may_grow))
-        elif own or may_grow:
+            parts.append(generalise(own, other))
+        else:
             parts.append(own or other)
             parts[-1].optional = True
     wrapper.parts = parts
@@ -144,6 +144,27 @@ def matched_parts(wrapper: Node, page: Node) -> Iterator[tuple[Node, Node]]:
             yield from matched_parts(own, other)
 
 
+def label_paths(root: Node) -> dict[Node, int]:
+    """For each part a hash of the labels that lead to it, groups aside. Only parts with equal paths can align."""
+    paths = {root: 0}
+    for node in root.walk():
+        for part in node.parts:
+            path = xxh3_64_intdigest(" ".join(part.label).encode(), seed=paths[node]) >> 1
+            paths[part] = paths[node] if part.label.tag == GROUP else path
+    return paths
+
+
+def leave_gaps(root: Node, paths: Collection[int]) -> Node:
+    """Put an empty gap in the place of each part with one of these ``label_paths``, and of any group named after it."""
+    if paths:
+        unwanted, gaps = set(paths), set()
+        for node, path in reversed(label_paths(root).items()):
+            if path in unwanted or (node.label.tag == GROUP and not gaps.isdisjoint(node.parts)):
+                gaps.add(node)
+            node.parts = [Node(_GAP) if part in gaps else part for part in node.parts]
+    return root
+
+
 def _labels(parts: list[Node]) -> list[Label]:
     return [part.label for part in parts]
 

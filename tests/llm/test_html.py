@@ -168,6 +168,40 @@ def test_hosts_odd_rows_and_stored_wrappers(spark):
     assert [row.text for row in extract_main_text(later, wrappers).collect()] == ["alone", "\n".join(story(20))]
 
 
+def crowded_page(template, seed):
+    """One of many templates of 1,200 parts, none of which another template has."""
+    boxes = "".join(f"<div class=k{number}>{prose(seed + number, 2)}</div>" for number in range(600))
+    return f"<div class=t{template}>{boxes}</div>"
+
+
+def test_every_template_of_a_large_host_keeps_its_evidence(spark, monkeypatch):
+    monkeypatch.setattr("adtally.llm.html.extraction._PAGES_PER_SHARE", 10, raising=False)
+    sources = [unmarked_page(seed) for seed in range(1, 13)]
+    sources += [crowded_page(template, seed) for template in range(30) for seed in (1, 2)]
+    rows = [(f"https://a.example/{number}", source) for number, source in enumerate(sources)]
+    table = pages(spark, [*rows, ("https://a.example/", None), ("https://b.example/", "<p>small")])
+    expected = [*("\n".join(story(seed)) for seed in range(1, 13)), *texts_of(*sources[12:]), "", "small"]
+    stored = materialize(learn_wrappers(table), "wrappers")
+    for wrappers in (None, stored):
+        assert [row.text for row in sorted(extract_main_text(table, wrappers).collect())] == expected
+
+    def chars(root):
+        return sum(node.evidence.chars for node in root.walk() if node.evidence)
+
+    wrapper = Node.from_json(by_id(stored)["a.example"].wrapper)
+    assert chars(wrapper) == sum(chars(read_page(source).root) for source in sources)
+
+
+def test_generated_names_neither_grow_the_wrapper_nor_lose_their_text(spark):
+    sources = [unmarked_page(seed).replace("<h1>", f"<h1 id=h{seed}>") for seed in range(1, 301)]
+    table = pages(spark, [("https://a.example/", source) for source in sources * 2])
+    found = [row.text for row in sorted(extract_main_text(table).collect())]
+    assert found == ["\n".join(story(seed)) for seed in range(1, 301)] * 2
+    wrappers = by_id(learn_wrappers(table, for_other_pages=False))
+    assert wrappers == by_id(learn_wrappers(table.repartition(5), for_other_pages=False))
+    assert len(list(Node.from_json(wrappers["a.example"].wrapper).walk())) < 50
+
+
 def test_no_pages(spark):
     assert extract_main_text(pages(spark, [])).isEmpty()
 
