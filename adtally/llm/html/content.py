@@ -22,6 +22,7 @@ _DOMINANT_SHARE = 0.75
 _MIN_ARTICLE_SHARE, _PARAGRAPH_CHARS = 0.2, 250
 # Repeated containers are mostly lists of teasers or comments, so their prose counts for less.
 _RECORD_DISCOUNT = 0.25
+_LANDMARKS = frozenset(["main", "article", "h1"])
 # Headings in English, German, French and Spanish below which the readers have the word.
 _COMMENTS_HEADING = re.compile(r"(?i)[\d\s]*(reader )?(comments?|replies|kommentare|commentaires|comentarios)[\d\W]*")
 
@@ -69,6 +70,10 @@ class _Layout:
         links = {slot for slot, usual in self._usual.items() if usual.link_chars > _MAX_LINK_SHARE * usual.chars}
         self.prose = self._usual.keys() - self.template - links
 
+        self._landmarks: dict[Node, frozenset[str]] = {}
+        for node in reversed(nodes):
+            self._landmarks[node] = (_LANDMARKS & {node.label.tag}).union(*map(self._landmarks.get, node.parts))
+
         self._apart: set[Node] = set()
         self._weigh(nodes)
         self._apart = {node for node in nodes if node.label.hint not in ("", MAIN) and not self._frames_page(node)}
@@ -89,20 +94,22 @@ class _Layout:
         """Whether a hint misleads, as that of a form around the whole page or of a layout named after its sidebar."""
         if 2 * self._weight[node] <= self._weight[self._root] or node.label.tag in ("header", "nav", "aside", "footer"):
             return False
-        return _has(node, "main", "h1") or (node.label.hint != COMMENTS and _has(node, "article"))
+        return self._has(node, "main", "h1") or (node.label.hint != COMMENTS and self._has(node, "article"))
 
     def article_region(self) -> Node:
         """The marked article if it is a plausible one, or else the smallest element with nearly all the prose."""
         region = next((node for node in self._visible(self._root) if node.label.hint == MAIN), self._root)
         least = _MIN_ARTICLE_SHARE * self._weight[region]
         articles = [node for node in self._visible(region) if node.label.tag == "article"]
-        if plausible := [node for node in articles if self._weight[node] >= least or _has(node, "h1")]:
+        if plausible := [node for node in articles if self._weight[node] >= least or self._has(node, "h1")]:
             return max(plausible, key=self._weight.get)
         while inner := [part for part in region.parts if _is_container(part) and part not in self._repeated]:
             least = max(_MIN_ARTICLE_SHARE * self._weight[region], _PARAGRAPH_CHARS)
-            headed = [part for part in inner if self._weight[part] >= least and _has(part, "h1")]
+            headed = [part for part in inner if self._weight[part] >= least and self._has(part, "h1")]
             best = max(headed or inner, key=self._weight.get)
-            has_own_text = any(part.label.tag == "p" and self._weight[part] for part in region.parts)
+            # Paragraphs in unclosed tags form a chain of equal elements, each with its text before the next.
+            own_tags = ("p", TEXT.tag) if best.label == region.label else ("p",)
+            has_own_text = any(part.label.tag in own_tags and self._weight[part] for part in region.parts)
             if not headed and (has_own_text or self._weight[best] <= _DOMINANT_SHARE * self._weight[region]):
                 break
             region = best
@@ -110,11 +117,13 @@ class _Layout:
 
     def slots(self, node: Node, with_headers: bool) -> Iterator[tuple[str, Node]]:
         """The slots below a node that no hint sets apart, each with the tag around it."""
-        for part in node.parts:
+        pending = [(node.label.tag, part) for part in reversed(node.parts)]
+        while pending:
+            tag, part = pending.pop()
             if part.label == TEXT:
-                yield node.label.tag, part
+                yield tag, part
             elif part not in self._apart or (with_headers and part.label.hint == HEADER):
-                yield from self.slots(part, with_headers)
+                pending += [(part.label.tag, inner) for inner in reversed(part.parts)]
 
     def headline_before(self, block: int) -> list[int]:
         """The nearest top heading before a block, or any heading right before it.
@@ -132,15 +141,15 @@ class _Layout:
         return sorted(numbers)[-1:]
 
     def _visible(self, node: Node) -> Iterator[Node]:
-        if node not in self._apart:
-            yield node
-            for part in node.parts:
-                yield from self._visible(part)
+        pending = [node]
+        while pending:
+            if (part := pending.pop()) not in self._apart:
+                yield part
+                pending += reversed(part.parts)
+
+    def _has(self, node: Node, *landmarks: str) -> bool:
+        return not self._landmarks[node].isdisjoint(landmarks)
 
 
 def _is_container(node: Node) -> bool:
     return node.label.tag not in TEXT_ELEMENTS and node.label.tag not in (TEXT.tag, GROUP)
-
-
-def _has(node: Node, *tags: str) -> bool:
-    return any(inner.label.tag in tags for inner in node.walk())

@@ -47,8 +47,6 @@ _HINT_WORDS = {
 }
 _HINTS = {hint: frozenset(words.split()) for hint, words in _HINT_WORDS.items()}
 
-# Elements nested deeper than this add their text to their ancestor, which keeps recursion bounded.
-_MAX_DEPTH = 60
 _MAX_NAME_CHARS = 40
 
 _MARKUP = re.compile(
@@ -113,10 +111,8 @@ class _Reader:
             self._end_block()
             while self._open[-1][0] == "p" or self._open[-1][0] in _IMPLIED_ENDS.get(tag, ()):
                 self._close()
-            label, node = _label(tag, attributes), self._open[-1][1]
-            if len(self._open) < _MAX_DEPTH or (label.hint and not node.label.hint):
-                node.parts.append(Node(label))
-                node = node.parts[-1]
+            node = Node(_label(tag, attributes))
+            self._open[-1][1].parts.append(node)
             self._open.append((tag, node))
             self._open_tags[tag] += 1
         elif tag in _BREAKS:
@@ -153,10 +149,10 @@ class _Reader:
                 slot.evidence = Evidence(1, len(text) + 1, link_chars, xxh32_intdigest(text.encode()), story)
         return Page(root, blocks)
 
-    def _name_by_opening(self, node: Node) -> None:
+    def _name_by_opening(self, root: Node) -> None:
         """Name each container without a class after what it begins with, so that a menu is no repeat of an article."""
-        for part in node.parts:
-            self._name_by_opening(part)
+        _, *parts = root.walk()
+        for part in reversed(parts):
             if part.parts and not part.label.name and part.label.tag not in TEXT_ELEMENTS:
                 first = part.parts[0]
                 is_link = first.blocks and 2 * self._link_chars[first.blocks[0]] > len(self._blocks[first.blocks[0]])

@@ -3,6 +3,8 @@
 After Crescenzi, Mecca and Merialdo (2001). A page is an expression that matches only itself. Aligning it with another
 page of the same template generalises it at each mismatch: differing text becomes a slot, a run of equal tags a
 repeated group, and tags that only one side has become optional.
+
+Unclosed tags nest without limit, so no walk over an expression is recursive.
 """
 
 from __future__ import annotations
@@ -73,75 +75,71 @@ class Node:
 
     def __str__(self) -> str:
         """The expression, such as ``<ul><li>#text</li>+</ul><p>#text</p>?``."""
-        tag, inner = self.label.tag, "".join(map(str, self.parts))
-        if self.label == TEXT:
-            body = tag
-        else:
-            body = f"({inner})" if tag == GROUP else f"<{' '.join(filter(None, self.label))}>{inner}</{tag}>"
-        return body + ("", "?", "+", "*")[self.optional + 2 * self.repeated]
+        pieces, pending = [], [self]
+        while pending:
+            if isinstance(node := pending.pop(), str):
+                pieces.append(node)
+                continue
+            tag, quantifier = node.label.tag, ("", "?", "+", "*")[node.optional + 2 * node.repeated]
+            if node.label == TEXT:
+                pieces.append(tag + quantifier)
+            else:
+                start, end = "()" if tag == GROUP else (f"<{' '.join(filter(None, node.label))}>", f"</{tag}>")
+                pieces.append(start)
+                pending += [end + quantifier, *reversed(node.parts)]
+        return "".join(pieces)
 
     def to_json(self) -> str:
+        """A flat list of all nodes, each with the number of its parts, since nested JSON is limited in depth."""
+
         def fields(node: Node) -> list:
-            return [node.label, node.parts, int(node.optional), int(node.repeated), node.evidence]
+            return [node.label, len(node.parts), int(node.optional), int(node.repeated), node.evidence]
 
-        return json.dumps(self, default=fields, separators=(",", ":"))
+        return json.dumps([fields(node) for node in self.walk()], separators=(",", ":"))
 
     @classmethod
     def from_json(cls, text: str) -> Node:
-        def build(label: list, parts: list, optional: int, repeated: int, evidence: list | None) -> Node:
-            parts = [build(*part) for part in parts]
-            return cls(Label(*label), parts, bool(optional), bool(repeated), evidence and Evidence(*evidence))
-
-        return build(*json.loads(text))
+        built = []
+        for label, size, optional, repeated, evidence in reversed(json.loads(text)):
+            parts = [built.pop() for _ in range(size)]
+            built.append(cls(Label(*label), parts, bool(optional), bool(repeated), evidence and Evidence(*evidence)))
+        return built.pop()
 
 
 def generalise(wrapper: Node, sample: Node) -> Node:
     """Change a wrapper so that it also matches a sample with the same label. The sample is used up."""
-    wrapper.optional |= sample.optional
-    wrapper.repeated |= sample.repeated
-    wrapper.blocks += sample.blocks
-    if sample.evidence:
-        wrapper.evidence += sample.evidence
-    parts = []
-    for own, other in _aligned(wrapper.parts, sample.parts):
-        if own and other:
-            parts.append(generalise(own, other))
-        else:
+    pending = [(wrapper, sample)]
+    while pending:
+        node, match = pending.pop()
+        node.optional |= match.optional
+        node.repeated |= match.repeated
+        node.blocks += match.blocks
+        if match.evidence:
+            node.evidence += match.evidence
+        parts = []
+        for own, other in _aligned(node.parts, match.parts):
             parts.append(own or other)
-            parts[-1].optional = True
-    wrapper.parts = parts
+            if own and other:
+                pending.append((own, other))
+            else:
+                parts[-1].optional = True
+        node.parts = parts
     return wrapper
 
 
-def fold_repeats(node: Node) -> None:
+def fold_repeats(root: Node) -> None:
     """Turn each run of equal tags, or of equal short rows of tags, into one repeated part; innermost first."""
-    for part in node.parts:
-        fold_repeats(part)
-    for size in range(1, min(_MAX_GROUP, len(node.parts) // 2) + 1):
-        labels, folded, start = _labels(node.parts), [], 0
-        while start < len(labels):
-            end = start + size
-            while labels[end : end + size] == labels[start : start + size]:
-                end += size
-            if end == start + size:
-                folded.append(node.parts[start])
-                start += 1
-                continue
-            first, *others = (_as_one(node.parts[at : at + size]) for at in range(start, end, size))
-            for other in others:
-                generalise(first, other)
-            first.repeated = True
-            folded.append(first)
-            start = end
-        node.parts = folded
+    for node in reversed([node for node in root.walk() if len(node.parts) > 1]):
+        _fold_row(node)
 
 
 def matched_parts(wrapper: Node, page: Node) -> Iterator[tuple[Node, Node]]:
     """The pairs of a wrapper's part and the page's part that it stands for."""
-    yield wrapper, page
-    for own, other in _aligned(wrapper.parts, page.parts):
-        if own and other:
-            yield from matched_parts(own, other)
+    pending = [(wrapper, page)]
+    while pending:
+        node, match = pending.pop()
+        yield node, match
+        pending += reversed([(own, other) for own, other in _aligned(node.parts, match.parts) if own and other])
 
 
 def label_paths(root: Node) -> dict[Node, int]:
@@ -165,6 +163,26 @@ def leave_gaps(root: Node, paths: Collection[int]) -> Node:
     return root
 
 
+def _fold_row(node: Node) -> None:
+    for size in range(1, min(_MAX_GROUP, len(node.parts) // 2) + 1):
+        labels, folded, start = _labels(node.parts), [], 0
+        while start < len(labels):
+            end = start + size
+            while labels[end : end + size] == labels[start : start + size]:
+                end += size
+            if end == start + size:
+                folded.append(node.parts[start])
+                start += 1
+                continue
+            first, *others = (_as_one(node.parts[at : at + size]) for at in range(start, end, size))
+            for other in others:
+                generalise(first, other)
+            first.repeated = True
+            folded.append(first)
+            start = end
+        node.parts = folded
+
+
 def _labels(parts: list[Node]) -> list[Label]:
     return [part.label for part in parts]
 

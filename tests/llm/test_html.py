@@ -143,6 +143,21 @@ def test_markup_references_and_white_space(source, text):
     assert texts_of(source) == [text]
 
 
+@pytest.mark.parametrize("depth", [1, 70, 20_000])
+def test_structure_counts_at_any_depth(depth):
+    hinted = "<main><nav>menu</nav><h1>Head</h1><p>Body</p><div class=ad>buy</div><div id=comments>so true</div></main>"
+    marked = "<p>teaser</p><article><h1>Head</h1><p>Body</p></article><p>imprint</p>"
+    for source in (hinted, marked):
+        deep = "<div>" * depth + source
+        assert texts_of(deep, deep) == ["Head\nBody"] * 2
+        assert str(read_page(deep).root).count("</div>") == deep.count("<div")
+
+
+def test_paragraphs_in_unclosed_tags_are_all_kept():
+    paragraphs = [prose(seed, 20) for seed in range(200)]
+    assert texts_of("".join(f"<div>{text}" for text in paragraphs)) == ["\n".join(paragraphs)]
+
+
 SCRAPS = ["<p>", "</p>", "<div>", "</div>", "<li>", "<h1>", "<a href='", "<nav>", "<article>", "<!--", ">", "a", "b &"]
 
 
