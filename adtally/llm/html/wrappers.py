@@ -198,7 +198,8 @@ def _aligned(left: list[Node], right: list[Node]) -> Iterator[tuple[Node | None,
         yield from zip(left, right)
         return
     left, right = _with_groups_of(left, right), _with_groups_of(right, left)
-    matcher = SequenceMatcher(None, _labels(left), _labels(right))
+    # By default the matcher would pass over the frequent labels of a long row.
+    matcher = SequenceMatcher(None, _labels(left), _labels(right), autojunk=False)
     for action, start, end, other_start, other_end in matcher.get_opcodes():
         if action == "equal":
             yield from zip(left[start:end], right[other_start:other_end])

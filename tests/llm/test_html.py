@@ -102,6 +102,13 @@ def test_mismatches_become_optional_and_repeated_parts(sources, expression):
         assert sorted(filled) == list(range(len(page.blocks)))
 
 
+@pytest.mark.parametrize("length", [50, 300])
+def test_rows_of_frequent_labels_align_at_any_length(length):
+    row = "".join(f"<div class=k{number % 5}>{number}</div>" for number in range(length))
+    wrapper = wrapper_of([f"<h1>a</h1>{row}<h2>b</h2>", f"<h3>c</h3>{row}<h4>d</h4>"])
+    assert [part.parts[0].evidence.pages for part in wrapper.parts if part.label.tag == "div"] == [2] * length
+
+
 def test_differing_text_becomes_a_slot_and_equal_text_stays_fixed():
     fixed, slot = (node.evidence for node in wrapper_of(["<h2>By</h2><p>a", "<h2>By</h2><p>b"]).walk() if node.evidence)
     assert fixed.text is not None and slot.text is None and slot.pages == 2
