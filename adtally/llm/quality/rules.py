@@ -22,6 +22,7 @@ from adtally.operators.joins import join_null_safe, look_up
 PEERS = ("lang", "source")
 MIN_WORDS = 50
 MAX_REPEAT_PERCENT = 50
+_TAIL_QUANTILE = 0.99
 
 
 @dataclass(frozen=True)
@@ -29,7 +30,8 @@ class Signal:
     """A ratio of two text statistics. High values are suspect, and low ones too if it is ``two_sided``.
 
     Most texts have no symbol and no repeated line, so both quartiles are often 0. ``min_spread`` stands in for
-    their distance where that is smaller, lest a single ampersand make an outlier.
+    their distance where that is smaller, lest a single ampersand make an outlier. Such quartiles say nothing about
+    how much repetition is usual, so a signal that is judged ``by_tail`` also learns from a high quantile.
     """
 
     name: str
@@ -37,6 +39,7 @@ class Signal:
     denominator: str
     min_spread: float
     two_sided: bool = False
+    by_tail: bool = False
 
     @property
     def value(self) -> Column:
@@ -47,8 +50,8 @@ SIGNALS = (
     Signal("word_length", "word_chars", "n_words", min_spread=0.4, two_sided=True),
     Signal("symbols", "n_symbols", "n_words", min_spread=0.025),
     Signal("capitals", "n_capitals", "word_chars", min_spread=0.05),
-    Signal("duplicate_lines", "n_dup_lines", "n_lines", min_spread=0.125),
-    Signal("repeated_words", "n_repeat_words", "n_words", min_spread=0.125),
+    Signal("duplicate_lines", "n_dup_lines", "n_lines", min_spread=0.125, by_tail=True),
+    Signal("repeated_words", "n_repeat_words", "n_words", min_spread=0.125, by_tail=True),
 )
 
 
@@ -66,18 +69,28 @@ def judge_quality(docs: DataFrame, reach: float = 4.0, min_peers: int = 200) ->
 
 
 def signal_sketches(statistics: DataFrame) -> DataFrame:
-    """A quantile sketch per language, source and signal over all rows. Those of several crawls can be united."""
-    values = F.create_map(*(part for signal in SIGNALS for part in (F.lit(signal.name), signal.value)))
+    """A quantile sketch per language, source and signal. Those of several crawls can be united.
+
+    Signals that are judged ``by_tail`` count the rows that pass the base rule, since its rejects would make up their
+    tail. The others count all rows.
+    """
+
+    def counted(signal: Signal) -> Column:
+        return F.when(~_fails_base_rule(), signal.value) if signal.by_tail else signal.value
+
+    values = F.create_map(*(part for signal in SIGNALS for part in (F.lit(signal.name), counted(signal))))
     return sketch(statistics.select(*PEERS, F.explode(values).alias("signal", "value")), [*PEERS, "signal"], "value")
 
 
 def learned_thresholds(sketches: DataFrame, reach: float = 4.0, min_peers: int = 200) -> DataFrame:
     """The ``low`` and ``high`` threshold per language, source and signal: ``reach`` spreads beyond the quartiles.
 
+    A signal that is judged ``by_tail`` ends half as many spreads beyond its 99th percentile, if that is lower.
     A source with fewer than ``min_peers`` documents in a language takes the merged sketch of that language, and
     a language with fewer that of the corpus. ``low`` is null for a signal that is one-sided.
     """
-    rows = sketches.select(*PEERS, "signal").distinct()
+    names = F.array(*(F.lit(signal.name) for signal in SIGNALS))
+    rows = sketches.select(*PEERS).distinct().withColumn("signal", F.explode(names))
     levels = {"of_source": PEERS, "of_language": PEERS[:1], "of_corpus": ()}
     for name, keys in levels.items():
         quartiles = _quartiles(sketches, [*keys, "signal"], min_peers if keys else 0)
@@ -86,7 +99,9 @@ def learned_thresholds(sketches: DataFrame, reach: float = 4.0, min_peers: int =
     min_spread = F.coalesce(*(F.when(F.col("signal") == signal.name, signal.min_spread) for signal in SIGNALS))
     margin = reach * F.greatest(quartiles.upper - quartiles.lower, min_spread)
     is_two_sided = F.col("signal").isin([signal.name for signal in SIGNALS if signal.two_sided])
-    low, high = F.when(is_two_sided, quartiles.lower - margin), quartiles.upper + margin
+    is_by_tail = F.col("signal").isin([signal.name for signal in SIGNALS if signal.by_tail])
+    low = F.when(is_two_sided, quartiles.lower - margin)
+    high = F.least(quartiles.upper + margin, F.when(is_by_tail, quartiles.tail + margin / 2))
     return rows.select(*PEERS, "signal", low.alias("low"), high.alias("high"))
 
 
@@ -94,8 +109,7 @@ def apply_thresholds(statistics: DataFrame, thresholds: DataFrame) -> DataFrame:
     """Stored ``text_statistics`` with their verdicts. A group without thresholds has no outliers."""
     by_signal = F.map_from_entries(F.collect_list(F.struct("signal", F.struct("low", "high")))).alias("thresholds")
     per_group = materialize(thresholds.groupBy(*PEERS).agg(by_signal), "thresholds")
-    joined, words = look_up(statistics, per_group, PEERS, "doc_id", "left"), F.col("n_words")
-    base_failed = (words < MIN_WORDS) | (100 * F.col("n_repeat_words") > MAX_REPEAT_PERCENT * words)
+    joined, base_failed = look_up(statistics, per_group, PEERS, "doc_id", "left"), _fails_base_rule()
     outliers = F.array_compact(F.array(*(F.when(_is_outlier(signal), signal.name) for signal in SIGNALS)))
     verdicts = {"base_failed": base_failed, "outliers": outliers, "kept": ~base_failed & (F.size(outliers) == 0)}
     return joined.withColumns(verdicts).drop("thresholds")
@@ -117,8 +131,14 @@ def quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _quartiles(sketches: DataFrame, keys: Sequence[str], min_values: int) -> DataFrame:
-    found = quantiles(merge(sketches, keys), keys, {"lower": 0.25, "upper": 0.75}).where(F.col("values") >= min_values)
-    return found.select(*keys, F.struct("lower", "upper").alias("quartiles"))
+    shares = {"lower": 0.25, "upper": 0.75, "tail": _TAIL_QUANTILE}
+    found = quantiles(merge(sketches, keys), keys, shares).where(F.col("values") >= min_values)
+    return found.select(*keys, F.struct(*shares).alias("quartiles"))
+
+
+def _fails_base_rule() -> Column:
+    words = F.col("n_words")
+    return (words < MIN_WORDS) | (100 * F.col("n_repeat_words") > MAX_REPEAT_PERCENT * words)
 
 
 def _is_outlier(signal: Signal) -> Column:

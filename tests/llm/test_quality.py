@@ -61,6 +61,24 @@ def test_thresholds_follow_the_language_and_source(spark):
     assert rejected == {1: ["symbols"], 2: ["word_length"], 3: ["word_length"], 4: ["capitals"], 5: ["word_length"]}
 
 
+def test_repetition_below_the_base_rule_is_judged_by_the_source(spark):
+    def refrain(seed):
+        return f"{prose(seed, 20)} {prose(seed + 1000, 60)} {prose(seed, 20)}"
+
+    def chorus(seed):
+        return "".join(f"{prose(1000 * line + seed, 20)}\nla\n" for line in range(5))
+
+    # The texts are made up, and the last ones are deliberately corrupted: junk must not widen its source's limits.
+    rows = [(0, prose(seed, 80), "en", "news") for seed in range(300)]
+    rows += [(0, write(seed), "en", "songs") for write in (refrain, chorus) for seed in range(20)]
+    rows += [(0, prose(seed, 80), "en", "songs") for seed in range(260)]
+    rows += [(1, refrain(0), "en", "news"), (2, chorus(0), "en", "news")]
+    rows += [(3, "buy it now\n" * 30, "en", "news")] * 20
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string, source string")
+    rejected = judge_quality(docs).where("NOT kept AND NOT base_failed").collect()
+    assert {row.doc_id: row.outliers for row in rejected} == {1: ["repeated_words"], 2: ["duplicate_lines"]}
+
+
 def test_base_rules_at_their_limits_and_odd_rows(spark):
     half_repeated = f"{prose(1, 25)} {prose(2, 50)} {prose(1, 25)}"
     texts = [*ODD_TEXTS, prose(3, 49), f"{prose(1, 25)} {prose(2, 49)} {prose(1, 25)}", prose(3, 50), half_repeated]
