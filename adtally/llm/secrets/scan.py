@@ -42,10 +42,13 @@ class Span(NamedTuple):
     end: int
 
 
-def secret_spans(text: str) -> list[Span]:
-    """All secrets of a text by their start; at one start, the ``PATTERN_KINDS`` in order and then confirmed ones."""
+def secret_spans(text: str, with_names: bool = False) -> list[Span]:
+    """All secrets of a text by their start; at one start, the ``PATTERN_KINDS`` in order and then confirmed ones.
+
+    The span of an assignment is its value, or ``with_names`` everything from the name to the value's end.
+    """
     by_pattern = [
-        Span(kind, *match.span(1))
+        Span(kind, *match.span(0 if with_names else 1))
         for kind, (pattern, least) in PATTERN_KINDS.items()
         for match in pattern.finditer(text)
         if len(match[1]) >= least
@@ -53,7 +56,7 @@ def secret_spans(text: str) -> list[Span]:
     return sorted([*by_pattern, *_confirmed(text, _MAX_WRAPPINGS)], key=lambda span: span.start)
 
 
-def find_secrets(docs: DataFrame) -> DataFrame:
+def find_secrets(docs: DataFrame, with_names: bool = False) -> DataFrame:
     """For each row its ``doc_id`` and the ``secret_spans`` of its whole text as ``secrets``.
 
     Null and empty texts have none. Repeated rows are each scanned, with or without an id, and other columns are
@@ -61,7 +64,7 @@ def find_secrets(docs: DataFrame) -> DataFrame:
     """
 
     def scan(text: bytes) -> list[Span]:
-        return secret_spans(text.decode(errors="replace"))
+        return secret_spans(text.decode(errors="replace"), with_names)
 
     spans = map_values(docs.sparkSession, _bytes("text"), scan, "array<struct<kind: string, start: long, end: long>>")
     return docs.select("doc_id", F.coalesce(spans, F.array()).alias("secrets"))
@@ -82,7 +85,10 @@ def mask_secrets(docs: DataFrame, mask: str = "[SECRET]") -> DataFrame:
 
 
 def secret_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per document, the count of each pattern kind, a digest of those spans, and all spans as ``kind:start:end``."""
+    """Per document, the count of each pattern kind, a digest of those spans, and all spans as ``kind:start:end``.
+
+    A pattern's span is its whole match, so that of an assignment starts at the name.
+    """
 
     def of_kinds(*kinds: str) -> Column:
         return F.filter("secrets", lambda span: span.kind.isin(*kinds))
@@ -90,7 +96,7 @@ def secret_report(spark: SparkSession, data_dir: str) -> DataFrame:
     def listed(spans: Column) -> Column:
         return F.array_join(F.transform(spans, lambda span: F.concat_ws(":", span.kind, span.start, span.end)), ",")
 
-    return find_secrets(read_table(spark, data_dir, "documents")).select(
+    return find_secrets(read_table(spark, data_dir, "documents"), with_names=True).select(
         "doc_id",
         *(F.size(of_kinds(kind)).cast("long").alias(f"n_{kind}") for kind in PATTERN_KINDS),
         F.sha2(listed(of_kinds(*PATTERN_KINDS)), 256).alias("base_sha256"),

@@ -115,6 +115,15 @@ def test_odd_rows_and_masking(spark):
     assert find_secrets(documents(spark, [])).isEmpty()
 
 
+def test_report_spans_whole_assignments_while_masking_keeps_their_names(spark, tmp_path):
+    docs = documents(spark, [f"\U0001f600 Token = '{'0f' * 16}' secret=short apikey:{ACCESS}"])
+    docs.write.parquet(str(tmp_path / "documents.parquet"))
+    listed = "assign:2:43,hex:11:43,assign:58:81,access:65:81"
+    (row,) = secret_report(spark, str(tmp_path)).collect()
+    assert row[1:] == (2, 1, 1, hashlib.sha256(listed.encode()).hexdigest(), listed)
+    assert mask_secrets(docs).first().text == "\U0001f600 Token = '[SECRET]' secret=short apikey:[SECRET]"
+
+
 def test_report_on_the_sample(spark, sample_dir):
     assignment = r"""(?i)(password|passwd|secret|token|api_?key)["']? *[:=] *["']?([A-Za-z0-9+/_.=-]+)"""
     kinds = [("assign", assignment, 2, 8), ("access", "AKIA[A-Z0-9]+", 0, 16), ("hex", "[0-9a-f]+", 0, 32)]
@@ -122,7 +131,7 @@ def test_report_on_the_sample(spark, sample_dir):
     assert sum(row.n_assign for row in report.values())
     for doc in read_table(spark, sample_dir, "documents").collect():
         by_kind = [
-            [(kind, *match.span(group)) for match in re.finditer(pattern, doc.text) if len(match[group]) >= least]
+            [(kind, *match.span()) for match in re.finditer(pattern, doc.text) if len(match[group]) >= least]
             for kind, pattern, group, least in kinds
         ]
         listed = ",".join("{}:{}:{}".format(*span) for span in sorted(sum(by_kind, []), key=lambda span: span[1]))
