@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from adtally.folders import materialize
+from adtally.operators.joins import fits_broadcast
 from adtally.operators.repeats import first_per_uuid, held_uuids, without_uuid
 from adtally.sinks.archive import Archive, needs_rebalance
 from adtally.sources.dataset import Dataset
@@ -17,6 +18,30 @@ from adtally.sources.topic import POSITION
 from adtally.workspace import Workspace
 
 _LEDGER = "_merged_positions"
+# A block is a stretch of one partition's offsets, with a bit for each in this many words of 64.
+_BLOCK_WORDS = 16
+_BLOCK = ["partition_no", "_first_offset"]
+
+
+def messages_at(topic: DataFrame, positions: DataFrame) -> DataFrame:
+    """The messages at the given positions, which reach them as one bitmap per block of offsets.
+
+    The bitmaps of some 90 million consecutive offsets fit a broadcast, so the messages stay where they were read.
+    Beyond that the messages are shuffled to their blocks, but not sorted.
+    """
+    bit = F.expr("shiftleft(1L, _bit)")
+    words = [F.bit_or(F.when(F.col("_word") == word, bit).otherwise(0)) for word in range(_BLOCK_WORDS)]
+    marks = materialize(_with_places(positions).groupBy(_BLOCK).agg(F.array(words).alias("_marks")), "chosen")
+    marks = marks.hint("broadcast" if fits_broadcast(marks) else "shuffle_hash")
+    is_marked = F.getbit(F.get("_marks", "_word"), "_bit") == 1
+    return _with_places(topic).join(marks, _BLOCK).where(is_marked).select(topic.columns)
+
+
+def _with_places(messages: DataFrame) -> DataFrame:
+    place = f"pmod(msg_offset, {64 * _BLOCK_WORDS})"
+    return messages.selectExpr(
+        "*", f"msg_offset - {place} AS _first_offset", f"int({place} DIV 64) AS _word", f"int({place} % 64) AS _bit"
+    )
 
 
 def merge_messages(topic: DataFrame, archive: Archive) -> DataFrame:
@@ -31,16 +56,15 @@ def merge_messages(topic: DataFrame, archive: Archive) -> DataFrame:
     offered = parse_fields(topic, "uuid", time_field=archive.schema.time_field)
     offered = materialize(offered.select(*POSITION, "arrived_at", "uuid", "pt"), "offered")
 
-    events = materialize(first_per_uuid(offered, "arrived_at", *POSITION), "events")
-    new_events = events.join(held_uuids(before, events), "uuid", "left_anti")
+    events = first_per_uuid(offered, "arrived_at", *POSITION)
+    new_events = events.join(held_uuids(before, offered), "uuid", "left_anti")
     unnamed = without_uuid(offered)
     if merges := [name for name in archive.folder.names(_LEDGER) if archive.holds(name)]:
         ledger = archive.spark.read.parquet(*(archive.folder / f"{_LEDGER}/{name}" for name in merges))
         unnamed = unnamed.join(ledger, list(POSITION), "left_anti")
     unnamed.select(*POSITION).write.parquet(archive.folder / f"{_LEDGER}/{change}")
 
-    chosen = materialize(new_events.unionByName(unnamed).select(*POSITION), "chosen")
-    inserts = archive_rows(topic.join(chosen, list(POSITION), "left_semi"), archive.schema)
+    inserts = archive_rows(messages_at(topic, new_events.unionByName(unnamed)), archive.schema)
     staged = archive.stage(inserts, needs_rebalance(topic))
     planned = _rows_per_day(rows_before=before, offered=offered, inserted=archive.read_staged(staged))
     planned = materialize(planned, "planned")

@@ -23,6 +23,7 @@ from pyspark.sql import functions as F
 
 from adtally.folders import Folder
 from adtally.schema import FULL_LOG, LogSchema, conform, ddl
+from adtally.session import setting
 
 logger = logging.getLogger(__name__)
 
@@ -38,6 +39,8 @@ EXPIRY = "expiry-"
 _RENAME_THREADS = 8
 
 MAX_DIRECT_WRITERS = 64
+# A task keeps a file open for each of its days. Only when it meets this many does it sort its remaining rows by day.
+MAX_OPEN_DAYS = 64
 
 
 def needs_rebalance(scan: DataFrame) -> bool:
@@ -115,12 +118,16 @@ class Archive:
 
         Rebalancing gathers a small day into one file and splits a large one over many tasks. Its shuffle
         nearly doubles the cost of the write; see ``needs_rebalance``.
+
+        Rows go straight to their day's file, as sorting a task's whole rows would spill several times their stored
+        size. That takes a setting of the session, so threads that write at the same time need a session each.
         """
         self._require_plain_folder()
         rows = conform(rows, self.schema.archive_columns).withColumn("pt", _swap_day("", _EMPTY_DAY))
         staged = self.folder.new_name("_staging/")
         writer = (rows.hint("rebalance", "pt") if rebalance else rows).write
-        writer.partitionBy("pt").parquet(self.folder / staged)
+        with setting(rows.sparkSession, "spark.sql.maxConcurrentOutputFileWriters", str(MAX_OPEN_DAYS)):
+            writer.partitionBy("pt").parquet(self.folder / staged)
         return staged
 
     def stage_day(self, day_folder: str, rows: DataFrame) -> str:

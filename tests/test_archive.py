@@ -1,15 +1,18 @@
 """Every change to an archive takes effect once, wherever it is stopped."""
 
 import pytest
+from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
 from adtally.folders import Folder
+from adtally.operators import joins
 from adtally.plans.archive.catchup import merge_messages
 from adtally.plans.archive.compaction import compact_archive
 from adtally.plans.archive.expiry import debuts_per_day, expire_days
 from adtally.plans.archive.resends import copy_without_resends
 from adtally.plans.users.registry import Registry
 from adtally.schema import LogSchema
+from adtally.session import setting
 from adtally.sinks import archive as archive_module
 from adtally.sinks.archive import Archive
 from adtally.sources.dataset import Dataset
@@ -63,6 +66,31 @@ def test_many_tasks_do_not_each_write_a_file_per_day(spark, tmp_path, monkeypatc
     assert set(file_counts(archive).values()) == {1}
 
 
+def test_rows_are_written_to_their_days_without_a_sort(spark, tmp_path, all_rows, monkeypatch):
+    spark.sql("CREATE TABLE IF NOT EXISTS by_day (id long, pt string) USING parquet PARTITIONED BY (pt)")
+    write, sorted_writes = DataFrameWriter.parquet, []
+
+    def would_sort():
+        return "Sort" in spark.sql("EXPLAIN INSERT INTO by_day SELECT id, string(id) FROM range(9)").first().plan
+
+    def watched(writer, path):
+        sorted_writes.append(would_sort())
+        write(writer, path)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", watched)
+    archive = Archive(spark, str(tmp_path))
+    archive.append(log_frame(spark, ROWS), "all")
+    assert sorted_writes == [False] and would_sort()
+    assert rows_of(archive.read()) == all_rows
+
+
+def test_task_with_more_days_than_open_files_writes_them_all(spark, tmp_path, all_rows, monkeypatch):
+    monkeypatch.setattr(archive_module, "MAX_OPEN_DAYS", 2)
+    archive = Archive(spark, str(tmp_path))
+    archive.append(log_frame(spark, sorted(ROWS, key=lambda row: row["imei"])).coalesce(1), "all")
+    assert rows_of(archive.read()) == all_rows
+
+
 @pytest.mark.parametrize("renames", [1, 3, 6])
 def test_stopped_append_is_completed_or_repeated(spark, tmp_path, all_rows, renames):
     log = log_frame(spark, ROWS).coalesce(1)
@@ -164,6 +192,30 @@ def test_catchup_inserts_no_message_twice(spark, archive, renames):
     assert {day for day, files in files_by_day(archive).items() if files != before[day]} == {OPEN}
 
 
+@pytest.mark.parametrize("broadcast_bytes, shuffles", [(joins.MAX_BROADCAST_BYTES, 0), (0, 2)])
+def test_catchup_sorts_no_messages_and_shuffles_them_only_if_it_must(
+    spark, archive, monkeypatch, capsys, broadcast_bytes, shuffles
+):
+    offsets, stage = [0, 1, 63, 64, 1023, 1024, 2**40 + 63, 2**63 - 1], archive.stage
+    uuids = {(part, offset): f"new-{part}-{offset}" for part in (0, 1) for offset in offsets[part::2]}
+    offered = [(part, offset, uuids.get((part, offset), f"e0-{OLD}")) for part in (0, 1) for offset in offsets]
+    topic = spark.createDataFrame(offered, "partition_no long, msg_offset long, id string").selectExpr(
+        "partition_no", "msg_offset", "now() arrived_at", "binary(to_json(struct(id AS uuid, 'a' AS ad_id))) value"
+    )
+
+    def explained(rows, rebalance):
+        rows.explain()
+        return stage(rows, rebalance)
+
+    monkeypatch.setattr(archive, "stage", explained)
+    monkeypatch.setattr(joins, "MAX_BROADCAST_BYTES", broadcast_bytes)
+    with setting(spark, "spark.sql.autoBroadcastJoinThreshold", "-1"):
+        merge_messages(topic, archive)
+    plan = capsys.readouterr().out
+    assert "Join" in plan and "Sort" not in plan and plan.count("Exchange hashpartitioning") == shuffles
+    assert sorted(row.uuid for row in archive.read().where("ad_id = 'a'").collect()) == sorted(uuids.values())
+
+
 def test_copy_without_resends_keeps_whole_rows_and_is_replaced_by_a_rerun(spark, awkward_dir):
     log, copy = Dataset(spark, awkward_dir).log(), Workspace(spark).archive()
     reports = [rows_of(copy_without_resends(log, copy)) for _ in range(2)]
