@@ -24,19 +24,21 @@ def cohort_earnings(log: DataFrame, report_day: str, offsets: Sequence[int] = VA
     """
     own = of_single_handsets(log.where(F.col("pt") <= report_day), shared_imei_values(log))
     billed = billed_events(own.where(price().isNotNull()), "imei")
+    # Spark gives the smaller side of a union few tasks, so that side has one row per user and is not grouped again.
+    debuts = user_days(own).groupBy(*PAIR).agg(F.min("day").alias("day"))
+    debuts = debuts.withColumns({"amount": F.lit(0).cast(AMOUNT_TYPE), "is_debut": F.lit(True)})
 
     def earned_by(days: int) -> Column:
         amount = F.sum(F.when(F.datediff("day", "cohort") <= days, F.col("amount"))).cast(AMOUNT_TYPE)
         return F.struct(F.lit(days).alias("day_offset"), amount.alias("amount"))
 
     return (
-        user_days(own)
-        .unionByName(billed, allowMissingColumns=True)
-        .groupBy(*PAIR, "day")
+        billed.groupBy(*PAIR, "day")
         .agg(total_amount().alias("amount"))
+        .unionByName(debuts, allowMissingColumns=True)
         .withColumn("cohort", F.min("day").over(Window.partitionBy(*PAIR)))
         .groupBy("app_id", "cohort")
-        .agg(F.expr("count_if(day = cohort) AS cohort_size"), F.array(*map(earned_by, offsets)).alias("earnings"))
+        .agg(F.count_if("is_debut").alias("cohort_size"), F.array(*map(earned_by, offsets)).alias("earnings"))
         .select("app_id", "cohort", "cohort_size", F.inline("earnings"))
         .where(F.date_add("cohort", F.col("day_offset")) <= F.lit(parse_day(report_day)))
         .select("app_id", F.col("cohort").cast("string").alias("cohort_pt"), "day_offset", "cohort_size", "amount")

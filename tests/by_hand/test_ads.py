@@ -64,6 +64,14 @@ def test_three_times_the_median_is_not_yet_an_anomaly(check):
     check("provider_traffic_anomalies", "string string bigint bigint string", expected, [*log, event(provider="q")])
 
 
+def test_a_cohort_counts_each_user_once_whether_they_earn_at_once_later_or_never(check):
+    log = [on("03-02", "late"), on("03-03", "late", value="4"), on("03-02", "never"), on("03-03", "never")]
+    log += [on("03-03", "prompt", value="3")]
+    values = [("0", "2024-03-02", 0, 2, Decimal(0), 0.0), ("0", "2024-03-02", 1, 2, Decimal(4), 2.0)]
+    values += [("0", "2024-03-03", 0, 1, Decimal(3), 3.0)]
+    check("cohort_lifetime_value", "string string int bigint decimal(38,4) double", values, log)
+
+
 def test_an_imei_of_many_handsets_has_neither_a_lifetime_value_nor_fatigue(check):
     log = [on("03-02", value="1", model="m"), on("03-03", value="2", model="M"), on("03-03", event="101")]
     log += [on("03-02", "unknown", value="50", model=model) for model in "abc"] + [on("03-02", "000", value="70")]

@@ -15,6 +15,7 @@ from adtally.operators.repeats import held_uuids
 from adtally.operators.users import user_counts_between, visits
 from adtally.plans.ads.installs import funnel, last_click_attribution
 from adtally.plans.archive.resends import stage_without_resends
+from adtally.plans.audience.lifetime_value import cohort_earnings
 from adtally.session import setting
 from adtally.sinks.archive import Archive
 from adtally.sources.dataset import Dataset
@@ -79,6 +80,12 @@ def test_attribution_pairs_no_clicks_with_installs(log, plan_of):
     assert "Join" not in plan_of(last_click_attribution(log))
 
 
+def test_lifetime_value_shuffles_one_first_day_per_user_and_does_not_group_it_again(log, plan_of):
+    plan = plan_of(cohort_earnings(log, "2024-03-03"))
+    assert not re.search(r"hashpartitioning\(.*\bpt#", plan)
+    assert re.findall(r"^\(\d+\) (\w+)", plan[plan.index(") Union") :], re.MULTILINE)[0] == "Exchange"
+
+
 @pytest.fixture
 def no_broadcasts(spark):
     with setting(spark, "spark.sql.autoBroadcastJoinThreshold", "-1"):
