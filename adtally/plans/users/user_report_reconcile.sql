@@ -9,6 +9,7 @@ recounted AS (
         CASE WHEN app_id IS NULL OR bool_or(is_new) THEN count(imei) FILTER (is_new) END AS new_user_count,
         count(imei) AS active_user_count
     FROM (SELECT *, pt = min(pt) OVER (PARTITION BY app_id, imei) AS is_new FROM seen)
+    WHERE try_cast(pt AS DATE)::VARCHAR = pt
     GROUP BY app_id, pt
 ),
 stored AS (FROM prior_app_user_counts UNION ALL BY NAME FROM prior_day_user_counts),
