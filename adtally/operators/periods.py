sdk_version_history: shuffle ordinary users only once

Symptom: The job shuffled about three times the size of the archive that it reads.
Evidence: On 55 MB of input, six exchanges moved 161 MB, because every user and app was cut into minutes, linked and joined back, which only hot keys need.
Fix: Count rows by key bucket first, sort each ordinary key whole after one shuffle, and keep the minutes for hot keys; this costs one more narrow scan of the log, or two if a key is hot.
Effect: at 1 GB of input CPU 526 -> 388 s, shuffle 1.87 -> 0.22 GB, spill 0.00 -> 0.00 GB, read 0.37 -> 0.28 GB, longest task 16 -> 7 s, peak JVM execution memory of a task 201 -> 71 MB; at 6 GB of input CPU 1333 -> 819 s, shuffle 10.92 -> 1.32 GB, spill 0.00 -> 0.00 GB, read 2.27 -> 1.69 GB, longest task 14 -> 9 s, peak JVM execution memory of a task 570 -> 75 MB; with hot keys, at 1 GB of input CPU 424 -> 360 s, shuffle 1.87 -> 0.22 GB, spill 0.00 -> 0.00 GB, read 0.37 -> 0.28 GB, longest task 8 -> 6 s, peak JVM execution memory of a task 201 -> 71 MB.

@@ -8,28 +8,52 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from adtally.folders import materialize
+from adtally.functions.fields import filled
 from adtally.functions.times import MINUTE, time_slot
+from adtally.operators.joins import spread
+from adtally.operators.running import split_hot_keys
+from adtally.session import setting
 
 
 def validity_periods(observations: DataFrame, keys: Sequence[str], time: str, value: str) -> DataFrame:
     """One row per longest run of equal values: ``period_no``, the value, ``valid_from`` and ``valid_to``.
 
-    Needs non-null columns; of several values at one instant the greatest counts. Changes are found minute by
-    minute, and a second scan over one row per minute links those, so no task sees all observations of a key.
+    Needs non-null columns; of several values at one instant the greatest counts. The observations of an ordinary
+    key are shuffled once and sorted together. Only hot keys take the further shuffles that spread them over tasks.
     """
-    minute = [*keys, "_minute"]
-    in_minute = Window.partitionBy(*minute).orderBy(time, value)
-    steps = (
-        observations.select(*keys, time, value)
-        .distinct()
-        .withColumn("_minute", time_slot(time, MINUTE))
-        .withColumn("_next", F.lead(time).over(in_minute))
+    ordinary, hot = split_hot_keys(observations.select(*keys, time, value).where(filled(*keys, time)), keys)
+    periods = _steps(ordinary, keys, time, value).select(
+        *keys,
+        (F.col("_step") + 1).cast("bigint").alias("period_no"),
+        value,
+        F.col(time).alias("valid_from"),
+        F.col("_next").alias("valid_to"),
+    )
+    return periods.unionByName(_periods_by_minute(hot, keys, time, value))
+
+
+def _steps(observations: DataFrame, group: Sequence[str], time: str, value: str) -> DataFrame:
+    """The start of each run in a group: its ``_step`` from 0, the value ``_before`` it and the ``_next`` start."""
+    in_order = Window.partitionBy(*group).orderBy(time, value)
+    return (
+        observations.withColumn("_next", F.lead(time).over(in_order))
         .where(~F.col("_next").eqNullSafe(F.col(time)))
-        .withColumn("_before", F.lag(value).over(in_minute))
+        .withColumn("_before", F.lag(value).over(in_order))
         .where(~F.col("_before").eqNullSafe(F.col(value)))
-        .withColumns({"_step": F.row_number().over(in_minute) - 1, "_next": F.lead(time).over(in_minute)})
+        .withColumns({"_step": F.row_number().over(in_order) - 1, "_next": F.lead(time).over(in_order)})
     )
-    steps = materialize(steps, "value-changes")
+
+
+def _periods_by_minute(observations: DataFrame, keys: Sequence[str], time: str, value: str) -> DataFrame:
+    """``validity_periods`` without any task seeing all observations of a key.
+
+    Changes are found minute by minute, and a second scan over one row per minute links those.
+    """
+    minute = [*keys, "_minute"]
+    distinct = observations.distinct().withColumn("_minute", time_slot(time, MINUTE))
+    # The rows of a few keys compress well, so merging partitions by their size would give each task more to hold.
+    with setting(observations.sparkSession, "spark.sql.adaptive.coalescePartitions.enabled", "false"):
+        steps = materialize(_steps(distinct, minute, time, value), "value-changes")
 
     minutes = Window.partitionBy(*keys).orderBy("_minute")
     later_minutes = Window.partitionBy(*keys).orderBy(F.desc("_minute")).rowsBetween(Window.unboundedPreceding, -1)
@@ -52,8 +76,10 @@ def validity_periods(observations: DataFrame, keys: Sequence[str], time: str, va
         )
     )
 
+    # Both sides grow with the observations, so neither is broadcast.
     return (
-        steps.join(links, minute)
+        spread(steps, *minute)
+        .join(links.hint("merge"), minute)
         .where((F.col("_step") > 0) | F.col("_opens"))
         .select(
             *keys,

@@ -13,7 +13,14 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from adtally.folders import materialize
 from adtally.functions.times import MICROS_PER_SECOND, MINUTE, time_slot
+from adtally.operators.joins import spread
+
+# A key is hot if it has over this many rows, a few MB, and would also fill this share of an average partition.
+MIN_HOT_ROWS = 50_000
+_HOT_PARTITION_SHARE = 1 / 8
+_BUCKETS_PER_PARTITION = 32
 
 
 @dataclass(frozen=True)
@@ -30,6 +37,22 @@ class SlicedWindow:
         return cls(keys, (time, *ties), time_slot(time, MINUTE))
 
 
+def split_hot_keys(rows: DataFrame, keys: Sequence[str]) -> tuple[DataFrame, DataFrame]:
+    """The rows of ordinary keys, which a plain window can take whole, and those of hot keys, which need slices.
+
+    This reads the rows once to count them by a hash bucket of their keys, which shuffles far less than a count per
+    key. Ordinary keys in the bucket of a hot one go with it. Only the numbers of the hot buckets are collected.
+    """
+    partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    bucket = F.pmod(F.xxhash64(*keys), partitions * _BUCKETS_PER_PARTITION)
+    sizes = materialize(rows.groupBy(bucket.alias("bucket")).count(), "bucket-sizes")
+    total = sizes.agg(F.sum("count")).first()[0] or 0
+    limit = max(MIN_HOT_ROWS, total / partitions * _HOT_PARTITION_SHARE)
+    is_hot = bucket.isin([row.bucket for row in sizes.where(F.col("count") > limit).collect()])
+    # Whole keys compress well, so merging partitions by their size would give each task more rows to sort.
+    return spread(rows.where(~is_hot), *keys), rows.where(is_hot)
+
+
 def with_running(
     rows: DataFrame,
     name: str,

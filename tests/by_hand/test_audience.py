@@ -64,13 +64,22 @@ def test_profile_takes_each_field_from_its_latest_filled_row(check):
     check("user_profile_latest", f"string timestamp timestamp {strings(5)} {longs(5)}", expected, [*log, event(43_200)])
 
 
-def test_a_version_that_returns_opens_a_new_period(check):
+def test_a_version_that_returns_opens_a_new_period(check, any_hot_keys):
     versions = [(0, "9"), (1, "9"), (1, "10"), (2, "10"), (3, None), (4, "9")]
     log = [event(second, sdk_version=version) for second, version in versions]
     expected = [("u", "0", 1, "9", at(0), at(2)), ("u", "0", 2, "10", at(2), at(4)), ("u", "0", 3, "9", at(4), None)]
     check("sdk_version_history", "string string bigint string timestamp timestamp", expected, log)
 
 
+def test_version_history_ignores_repeats_and_unusable_rows_but_not_empty_text(check, any_hot_keys):
+    log = [event(second, sdk_version=version) for second, version in [(0, "1"), (59.5, ""), (60, ""), (61, "1")]]
+    log += [event(imei="", app_id="", sdk_version="1"), event(imei=None, sdk_version="2")]
+    log += [event(61, app_id="0", sdk_version="2"), event(server_time="soon", sdk_version="3"), {}]
+    expected = [("u", "0", 1, "1", at(0), at(59.5)), ("u", "0", 2, "", at(59.5), at(61))]
+    expected += [("u", "0", 3, "2", at(61), None), ("", "", 1, "1", at(0), None)]
+    check("sdk_version_history", "string string bigint string timestamp timestamp", expected, log * 2)
+
+
 def test_a_user_belongs_to_the_first_channel_and_is_followed_for_seven_days(check):
     log = [on("03-01", channel=channel) for channel in (None, "b", "a")] + [on("03-08", event="803", channel="z")]
     log += [on("03-01", "v"), on("03-09", "v", event="803")]

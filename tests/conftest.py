@@ -9,6 +9,7 @@ import pytest
 from pyspark.sql import SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
+from adtally.operators import running
 from adtally.session import build_session
 from adtally.sources.dataset import Dataset
 from adtally.workspace import Workspace
@@ -83,6 +84,12 @@ def empty_dir(tmp_path_factory: pytest.TempPathFactory) -> str:
     return str(folder)
 
 
+@pytest.fixture(params=[running.MIN_HOT_ROWS, 6, 0], ids=["no hot keys", "large keys hot", "small keys hot too"])
+def any_hot_keys(request: pytest.FixtureRequest, monkeypatch: pytest.MonkeyPatch) -> None:
+    """Run a test with its keys taken whole, and again with a few rows being enough to make a key hot."""
+    monkeypatch.setattr(running, "MIN_HOT_ROWS", request.param)
+
+
 @pytest.fixture
 def work(spark: SparkSession, tmp_path: Path) -> Workspace:
     return Workspace(spark, str(tmp_path / "work"))

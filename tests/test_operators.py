@@ -15,7 +15,7 @@ from adtally.operators.components import connected_components
 from adtally.operators.periods import validity_periods
 from adtally.operators.quantiles import exact_quantiles
 from adtally.operators.ranges import touches_any
-from adtally.operators.running import SlicedWindow, asof_join, with_running
+from adtally.operators.running import MIN_HOT_ROWS, SlicedWindow, asof_join, split_hot_keys, with_running
 from adtally.schema import local_rows
 from adtally.sinks.tables import longs, text
 from tests.support import assert_same_rows, rows_of
@@ -61,7 +61,26 @@ def test_asof_join_finds_the_nearest_row(spark, forward, within):
     assert_same_rows(rows_of(found), [(*ask, nearest(*ask)) for ask in asks])
 
 
-def test_periods_are_the_longest_runs_of_a_value(spark):
+@pytest.mark.parametrize("hot_key", [-1, None])
+def test_a_hot_key_is_split_off_whole_and_no_row_is_lost(spark, hot_key):
+    total = 5 * MIN_HOT_ROWS + 5
+    rows = spark.range(total).select(F.when(F.col("id") % 5 > 0, F.col("id")).otherwise(hot_key).alias("key"))
+    ordinary, hot = split_hot_keys(rows, ["key"])
+    assert hot.where(F.col("key").eqNullSafe(hot_key)).count() == total // 5
+    assert total - ordinary.count() == hot.count() < total // 4
+
+
+def test_evenly_spread_keys_do_not_become_hot_as_the_rows_grow(spark):
+    assert split_hot_keys(spark.range(200 * MIN_HOT_ROWS), ["id"])[1].isEmpty()
+
+
+def test_periods_leave_out_rows_without_a_key_or_time(spark, any_hot_keys):
+    rows = with_time(spark, [(None, 1, "a"), ("x", None, "a"), ("x", 2, "b")], "at", value="string")
+    found = validity_periods(rows, ["key"], "at", "value").withColumn("valid_from", F.unix_seconds("valid_from"))
+    assert rows_of(found) == [("x", 1, "b", 2, None)]
+
+
+def test_periods_are_the_longest_runs_of_a_value(spark, any_hot_keys):
     random = Random(4)
     rows = [(*moment, random.choice("aaab")) for moment in moments(4, "xy") + moments(5, "xy")]
     expected = []

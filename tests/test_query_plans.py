@@ -16,6 +16,7 @@ from adtally.operators.users import user_counts_between, visits
 from adtally.plans.ads.installs import funnel, last_click_attribution
 from adtally.plans.archive.resends import stage_without_resends
 from adtally.plans.audience.lifetime_value import cohort_earnings
+from adtally.plans.audience.profiles import version_periods
 from adtally.session import setting
 from adtally.sinks.archive import Archive
 from adtally.sources.dataset import Dataset
@@ -39,6 +40,22 @@ def plan_of(capsys):
     return explained
 
 
+@pytest.fixture
+def final_plan_of(capsys):
+    """The plan as it ran, after adaptive execution has dropped the branches without rows."""
+
+    def explained(rows):
+        assert rows.collect()
+        rows.explain()
+        return capsys.readouterr().out.partition("== Initial Plan ==")[0]
+
+    return explained
+
+
+def shuffle_keys(plan):
+    return [re.findall(r"(\w+)#", keys) for keys in re.findall(r"Exchange hashpartitioning\((.*)\)", plan)]
+
+
 def steps(plan, name):
     return len(re.findall(rf"^\(\d+\) {name}\b", plan, re.MULTILINE))
 
@@ -86,6 +103,18 @@ def test_lifetime_value_shuffles_one_first_day_per_user_and_does_not_group_it_ag
     assert re.findall(r"^\(\d+\) (\w+)", plan[plan.index(") Union") :], re.MULTILINE)[0] == "Exchange"
 
 
+def test_version_history_of_hot_users_is_joined_by_minute_on_all_partitions(log, final_plan_of, monkeypatch):
+    monkeypatch.setattr("adtally.operators.running.MIN_HOT_ROWS", 0)
+    plan = final_plan_of(version_periods(log.withColumn("imei", F.lit("0"))))
+    assert re.search(r"hashpartitioning\(.*_minute#.*REPARTITION_BY_NUM", plan) and "Broadcast" not in plan
+
+
+def test_version_history_of_ordinary_users_takes_one_shuffle_and_one_sort(log, final_plan_of):
+    plan = final_plan_of(version_periods(log))
+    assert shuffle_keys(plan) == [["imei", "app_id"]] and plan.count("Sort [") == 1
+    assert "server_time" in plan and "Join" not in plan and "coalesced" not in plan
+
+
 @pytest.fixture
 def no_broadcasts(spark):
     with setting(spark, "spark.sql.autoBroadcastJoinThreshold", "-1"):
