frequency_cap_breaches: shuffle ordinary impressions only once

Symptom: The job shuffled about twice the size of the archive that it reads.
Evidence: On 55 MB of input, six exchanges moved 109 MB: all impressions were counted per minute and per instant, then doubled for a join that read 51 MB, which only hot keys need.
Fix: Take the 24-hour load of each ordinary user and ad from one sorted window, and keep the minutes and the join for hot keys; the log is scanned twice as before, or four times if a key is hot.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 258 -> 182 s, shuffle 0.65 -> 0.18 GB, spill 0.00 -> 0.00 GB, read 0.18 -> 0.36 GB, longest task 6 -> 3 s, peak JVM execution memory of a task 235 -> 68 MB; at 6 GB of input CPU 881 -> 582 s, shuffle 6.61 -> 1.13 GB, spill 0.00 -> 0.00 GB, read 1.09 -> 2.14 GB, longest task 11 -> 6 s, peak JVM execution memory of a task 369 -> 203 MB; with hot keys, at 1 GB of input CPU 392 -> 225 s, shuffle 0.65 -> 0.19 GB, spill 0.00 -> 0.00 GB, read 0.18 -> 0.35 GB, longest task 8 -> 4 s, peak JVM execution memory of a task 235 -> 72 MB.

@@ -7,8 +7,10 @@ from pyspark.sql import functions as F
 
 from adtally.folders import materialize
 from adtally.functions.fields import app_or_default, count_event, filled, is_event
-from adtally.functions.times import HOUR, MINUTE, plus_seconds, time_slot
+from adtally.functions.times import HOUR, MICROS_PER_SECOND, MINUTE, plus_seconds, time_slot
 from adtally.operators.columns import timed
+from adtally.operators.joins import spread
+from adtally.operators.running import split_hot_keys
 from adtally.schema import CLICK, IMPRESSION
 from adtally.sources.dataset import Dataset
 
@@ -16,6 +18,8 @@ TOP_ADS = 5
 FREQUENCY_CAP = 5
 CAP_HOURS = 24
 
+_VIEWER = ("imei", "ad_id")
+
 
 def top_ads(log: DataFrame, places: int = TOP_ADS) -> DataFrame:
     """Each app's most clicked ads per day; of two with equal clicks, the one that was shown less is ahead."""
@@ -65,23 +69,58 @@ def reach_and_frequency(log: DataFrame) -> DataFrame:
 def cap_breaches(log: DataFrame, cap: int = FREQUENCY_CAP, hours: int = CAP_HOURS) -> DataFrame:
     """Each user and ad with more than ``cap`` impressions within some span of so many hours.
 
+    An impression's load is the number of impressions in the span that ends with it. Those of an ordinary user and
+    ad are shuffled once and sorted together. Only hot ones take the further shuffles that spread them over tasks.
+    """
+    shown = timed(log.where(is_event(IMPRESSION)), *_VIEWER)
+    ordinary, hot = split_hot_keys(shown, _VIEWER)
+    return (
+        _loads(ordinary, hours)
+        .unionByName(_loads_by_minute(hot, cap, hours))
+        .where(F.col("load") > cap)
+        .groupBy(*_VIEWER, "impressions")
+        .agg(F.sum("count").alias("over_cap"), F.max("load").alias("peak_load"), F.min("at").alias("first_breach_at"))
+    )
+
+
+def _loads(shown: DataFrame, hours: int) -> DataFrame:
+    """Each impression with its ``load`` and with all ``impressions`` of its user and ad.
+
+    The load is the difference of two running counts, since Spark would count a sliding frame anew for every row.
+    """
+    in_order = Window.partitionBy(*_VIEWER).orderBy("micros")
+
+    def shown_until(micros_later: int) -> Column:
+        return F.count("*").over(in_order.rangeBetween(Window.unboundedPreceding, micros_later))
+
+    return shown.withColumn("micros", F.unix_micros("event_time")).select(
+        *_VIEWER,
+        F.col("event_time").alias("at"),
+        F.lit(1).alias("count"),
+        (shown_until(0) - shown_until(-hours * HOUR * MICROS_PER_SECOND)).alias("load"),
+        shown_until(Window.unboundedFollowing).alias("impressions"),
+    )
+
+
+def _loads_by_minute(shown: DataFrame, cap: int, hours: int) -> DataFrame:
+    """``_loads`` for hot keys: a row with the ``count`` of impressions for each instant that may be over the cap.
+
     The load is a running sum to which an impression is added when shown and from which it is taken a span
-    later. Counts per minute give the load that each minute starts with and rule out most of them altogether.
+    later. Counts per minute give the load that each minute starts with and rule out the quiet ones altogether.
     The others are gone through instant by instant, each minute of a user and ad on its own.
     """
-    viewer, count, load = ["imei", "ad_id"], F.col("count"), F.col("load")
-    shown = timed(log.where(is_event(IMPRESSION)), *viewer)
-    minutes, in_minute = Window.partitionBy(viewer).orderBy("minute"), Window.partitionBy(*viewer, "minute")
+    count = F.col("count")
+    minutes, in_minute = Window.partitionBy(*_VIEWER).orderBy("minute"), Window.partitionBy(*_VIEWER, "minute")
 
     def shown_before(minutes_ago: int) -> Column:
         earlier = minutes.rangeBetween(Window.unboundedPreceding, -1 - minutes_ago)
         return F.coalesce(F.sum(count).over(earlier), F.lit(0))
 
     busy_minutes = (
-        shown.groupBy(*viewer, time_slot("event_time", MINUTE).alias("minute"))
+        shown.groupBy(*_VIEWER, time_slot("event_time", MINUTE).alias("minute"))
         .count()
         .withColumn("carried", shown_before(0) - shown_before(hours * HOUR // MINUTE))
-        .withColumn("impressions", F.sum(count).over(Window.partitionBy(viewer)))
+        .withColumn("impressions", F.sum(count).over(Window.partitionBy(*_VIEWER)))
         .where(F.col("carried") + count > cap)
         .drop("count")
     )
@@ -89,16 +128,19 @@ def cap_breaches(log: DataFrame, cap: int = FREQUENCY_CAP, hours: int = CAP_HOUR
         F.struct(F.col("event_time").alias("at"), count.alias("change")),
         F.struct(plus_seconds("event_time", hours * HOUR).alias("at"), (-count).alias("change")),
     )
-    return (
-        shown.groupBy(*viewer, "event_time")
+    changes = (
+        shown.groupBy(*_VIEWER, "event_time")
         .count()
-        .select(*viewer, F.inline(steps))
+        .select(*_VIEWER, F.inline(steps))
         .withColumn("minute", time_slot("at", MINUTE))
-        .join(materialize(busy_minutes, "busy-minutes"), [*viewer, "minute"])
+    )
+    # The rows of a few keys compress well, so merging partitions by their size would give each task more to sort.
+    return (
+        spread(changes, *_VIEWER, "minute")
+        .join(materialize(busy_minutes, "busy-minutes"), [*_VIEWER, "minute"])
         .withColumn("load", F.col("carried") + F.sum("change").over(in_minute.orderBy("at")))
-        .where((F.col("change") > 0) & (load > cap))
-        .groupBy(*viewer, "impressions")
-        .agg(F.sum("change").alias("over_cap"), F.max(load).alias("peak_load"), F.min("at").alias("first_breach_at"))
+        .where(F.col("change") > 0)
+        .select(*_VIEWER, "at", F.col("change").alias("count"), "load", "impressions")
     )
 
 

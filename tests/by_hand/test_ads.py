@@ -14,11 +14,19 @@ def test_funnel_takes_equal_times_and_stops_at_a_missed_stage(check):
     check("install_funnel", f"string {longs(6)}", [("a", 2, 2, 2, 1, 1, 1)], log)
 
 
-def test_an_impression_of_exactly_a_day_ago_no_longer_counts_towards_the_cap(check):
+def test_an_impression_of_exactly_a_day_ago_no_longer_counts_towards_the_cap(check, any_hot_keys):
     log = [event(0), *[event(DAY)] * 5, *[event(DAY + 1)] * 2, *[event(imei="v")] * 5]
     check("frequency_cap_breaches", f"string string {longs(3)} timestamp", [("u", "a", 8, 2, 7, at(DAY + 1))], log)
 
 
+def test_cap_counts_repeats_and_empty_ids_to_the_microsecond_but_no_unusable_rows(check, any_hot_keys):
+    log = [event(imei=None), event(ad_id=None), event(code=None), event(code="101"), event(server_time="soon"), {}]
+    log = [*log, event(imei="", ad_id="")] * 6
+    log += [event(0.5), event(0.500001), *[event(DAY + 0.5)] * 5, event(3 * DAY)]
+    expected = [("", "", 6, 6, 6, at(0)), ("u", "a", 8, 5, 6, at(DAY + 0.5))]
+    check("frequency_cap_breaches", f"string string {longs(3)} timestamp", expected, log)
+
+
 def test_a_resent_event_is_billed_once_on_its_first_day(check):
     log = [on(day, uuid="e1", value="1.25") for day in ("02-29", "03-01")] + [on("03-01", event="102", value="9")]
     log += [on("03-01", uuid="0-0", value="-0.5")] * 2 + [on("03-01", None, event="101", value="1.23456")]

@@ -13,6 +13,7 @@ from adtally.operators import joins
 from adtally.operators.counts import wide_counts
 from adtally.operators.repeats import held_uuids
 from adtally.operators.users import user_counts_between, visits
+from adtally.plans.ads.delivery import cap_breaches
 from adtally.plans.ads.installs import funnel, last_click_attribution
 from adtally.plans.archive.resends import stage_without_resends
 from adtally.plans.audience.lifetime_value import cohort_earnings
@@ -115,6 +116,19 @@ def test_version_history_of_ordinary_users_takes_one_shuffle_and_one_sort(log, f
     assert "server_time" in plan and "Join" not in plan and "coalesced" not in plan
 
 
+def test_cap_breaches_of_hot_users_are_sorted_by_minute_on_all_partitions(log, final_plan_of, monkeypatch):
+    monkeypatch.setattr("adtally.operators.running.MIN_HOT_ROWS", 0)
+    plan = final_plan_of(cap_breaches(log.withColumn("imei", F.lit("0")), cap=1))
+    assert re.search(r"hashpartitioning\(.*minute#.*REPARTITION_BY_NUM", plan)
+
+
+def test_cap_breaches_of_ordinary_users_take_one_shuffle_and_one_sort(log, final_plan_of):
+    plan = final_plan_of(cap_breaches(log, cap=1))
+    assert shuffle_keys(plan) == [["imei", "ad_id"]]
+    assert plan.count("Sort [") == plan.count("Window [") == 1
+    assert "Join" not in plan and "inline" not in plan
+
+
 @pytest.fixture
 def no_broadcasts(spark):
     with setting(spark, "spark.sql.autoBroadcastJoinThreshold", "-1"):
