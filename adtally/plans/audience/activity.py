active_users_cube: add up users before their subsets are shuffled

Symptom: The job shuffled more than the size of the whole archive, of which it reads five columns.
Evidence: On 55 MB of input, 43 of 62 MB came from one exchange that carried every user's day once for each of the eight subsets, 1,546,269 rows.
Fix: Keep the imei only where a user has several sets of values on one day, since nobody else can be counted twice, and shuffle all other users as a count per group.
Effect: at 1 GB of input CPU 329 -> 271 s, shuffle 0.68 -> 0.23 GB, spill 0.00 -> 0.00 GB, read 0.10 -> 0.10 GB, longest task 7 -> 6 s, peak JVM execution memory of a task 307 -> 110 MB; at 6 GB of input CPU 905 -> 524 s, shuffle 3.57 -> 1.19 GB, spill 1.98 -> 0.00 GB, read 0.60 -> 0.60 GB, longest task 32 -> 10 s, peak JVM execution memory of a task 881 -> 294 MB; with hot keys, at 1 GB of input CPU 320 -> 269 s, shuffle 0.68 -> 0.23 GB, spill 0.00 -> 0.00 GB, read 0.10 -> 0.10 GB, longest task 6 -> 6 s, peak JVM execution memory of a task 307 -> 110 MB.

@@ -5,7 +5,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 from itertools import combinations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from adtally.folders import materialize
@@ -43,22 +43,35 @@ def rolling_users(log: DataFrame) -> DataFrame:
 
 
 def users_cube(log: DataFrame, attributes: Sequence[str]) -> DataFrame:
-    """New and active users per day and subset of the attributes. ``rolled_up`` has a bit for each one left out."""
+    """New and active users per day and subset of the attributes. ``rolled_up`` has a bit for each one left out.
+
+    Only a user with several sets of values on one day can fall into a group twice. All others lose their imei
+    before the subsets are formed, so that they are shuffled as a count per group and not as a row each.
+    """
     seen = log.where(filled("imei", "pt")).select("imei", "pt", *attributes).distinct()
     seen = materialize(seen, "user-attributes")
     # Joining on the day as well spreads a very large imei over as many tasks as it has days.
     debuts = seen.groupBy("imei").agg(F.min("pt").alias("pt"), F.lit(True).alias("is_new"))
+    has_several = F.count("*").over(Window.partitionBy("imei", "pt")) > 1
     subsets = [
-        ["pt", "imei", "is_new", *subset]
-        for size in range(len(attributes) + 1)
-        for subset in combinations(attributes, size)
+        ["pt", "imei", *subset] for size in range(len(attributes) + 1) for subset in combinations(attributes, size)
     ]
+
+    def users(rows: str) -> Column:
+        """Aggregate: each row without an imei is a user, while those of one imei are one user together."""
+        return F.sum(F.when(F.isnull("imei"), F.col(rows)).otherwise(F.least(rows, F.lit(1))))
+
     return (
         seen.join(debuts, ["imei", "pt"], "left")
+        .withColumn("imei", F.when(has_several, F.col("imei")))
         .groupingSets(subsets, *subsets[-1])
-        .agg(F.grouping_id().cast("int").alias("rolled_up"))
+        .agg(
+            F.grouping_id().cast("int").alias("rolled_up"),
+            F.count("is_new").alias("new_rows"),
+            F.count("*").alias("rows"),
+        )
         .groupBy("pt", "rolled_up", *attributes)
-        .agg(F.count("is_new").alias("new_user_count"), F.count("imei").alias("active_user_count"))
+        .agg(users("new_rows").alias("new_user_count"), users("rows").alias("active_user_count"))
     )
 
 

@@ -50,6 +50,17 @@ def test_cube_counts_a_user_once_per_group_and_keeps_null_apart(check):
     check("active_users_cube", f"string int {strings(3)} bigint bigint", expected, log)
 
 
+def test_cube_adds_up_users_with_one_channel_and_with_several_despite_repeats_and_nulls(check):
+    log = [on("03-01", "old"), on("03-02", "old"), on("03-02", "old", channel="")]
+    log += [on("03-02", "new"), on("03-02", "new", channel=""), on("03-02", "", channel=""), on("03-02", channel="")]
+    log += [on("03-02", None), on("03-01", pt=None), {}]
+    expected = [("2024-03-01", level, None, None, None, 1, 1) for level in range(8)]
+    expected += [("2024-03-02", level, None, None, None, 1, 2) for level in range(4)]
+    expected += [("2024-03-02", level, "", None, None, 3, 4) for level in range(4)]
+    expected += [("2024-03-02", level, None, None, None, 3, 4) for level in range(4, 8)]
+    check("active_users_cube", f"string int {strings(3)} bigint bigint", expected, log * 2)
+
+
 def test_bundles_need_three_users_and_overlaps_two(check):
     baskets = {"1": "xyz", "2": "xyzz", "3": "xy", "4": "w", None: "xyz", "5": [None]}
     log = [event(imei=user, app_id=app) for user, apps in baskets.items() for app in apps]

@@ -16,6 +16,7 @@ from adtally.operators.users import user_counts_between, visits
 from adtally.plans.ads.delivery import cap_breaches
 from adtally.plans.ads.installs import funnel, last_click_attribution
 from adtally.plans.archive.resends import stage_without_resends
+from adtally.plans.audience.activity import users_cube
 from adtally.plans.audience.lifetime_value import cohort_earnings
 from adtally.plans.audience.profiles import version_periods
 from adtally.session import setting
@@ -23,6 +24,7 @@ from adtally.sinks.archive import Archive
 from adtally.sources.dataset import Dataset
 from adtally.sources.messages import archive_rows, parse_events
 from adtally.streaming.archiving import Transcript
+from tests.support import log_frame
 
 
 @pytest.fixture(scope="module")
@@ -57,6 +59,19 @@ def shuffle_keys(plan):
     return [re.findall(r"(\w+)#", keys) for keys in re.findall(r"Exchange hashpartitioning\((.*)\)", plan)]
 
 
+def rows_shuffled(rows):
+    """How many rows the query writes to all of its shuffles."""
+
+    def written(node):
+        if node.nodeName().endswith("QueryStage"):
+            return written(node.plan())
+        own = node.metrics().apply("shuffleRecordsWritten").value() if node.nodeName() == "Exchange" else 0
+        return own + sum(written(node.children().apply(child)) for child in range(node.children().size()))
+
+    rows.collect()
+    return written(rows._jdf.queryExecution().executedPlan().executedPlan())
+
+
 def steps(plan, name):
     return len(re.findall(rf"^\(\d+\) {name}\b", plan, re.MULTILINE))
 
@@ -129,6 +144,12 @@ def test_cap_breaches_of_ordinary_users_take_one_shuffle_and_one_sort(log, final
     assert "Join" not in plan and "inline" not in plan
 
 
+def test_cube_does_not_shuffle_each_user_once_for_each_of_its_eight_subsets(spark):
+    users = 500
+    log = log_frame(spark, [{"imei": str(user), "pt": "2024-03-01", "brand": str(user % 2)} for user in range(users)])
+    assert 0 < rows_shuffled(users_cube(log, ["channel", "brand", "os_version"])) < 4 * users
+
+
 @pytest.fixture
 def no_broadcasts(spark):
     with setting(spark, "spark.sql.autoBroadcastJoinThreshold", "-1"):
